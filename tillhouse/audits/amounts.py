@@ -20,12 +20,19 @@ def order_total_gaps(spark: SparkSession, source: Location) -> DataFrame:
     Channel revenue adds up billed amounts while the fact adds up lines; these orders are why they disagree.
     """
     sources = Sources(spark, source)
-    measures = {"line_count": F.count("*"), "unpriced_lines": F.count_if(F.isnull(net_amount())), "line_amount": total(net_amount())}
-    lines = sources.items("order_id", *PRICING_COLUMNS).groupBy("order_id").agg(*(m.alias(name) for name, m in measures.items()))
+    lines = (
+        sources.items("order_id", *PRICING_COLUMNS)
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(F.isnull(net_amount())).alias("unpriced_lines"),
+            total(net_amount()).alias("line_amount"),
+        )
+    )
     return (
         sources.orders("order_date", "final_amount")
         .join(lines, "order_id", "left")
-        .withColumns({name: or_zero(name) for name in measures})
+        .withColumns({name: or_zero(name) for name in ("line_count", "unpriced_lines", "line_amount")})
         .withColumn("gap", F.col("final_amount") - F.col("line_amount"))
         .where(~F.col("gap").eqNullSafe(0))
     )
@@ -40,13 +47,15 @@ def revenue_restatement(spark: SparkSession, source: Location) -> DataFrame:
         )
         for side in (sources, sources.with_corrections())
     )
-    sides = {"before": ~F.col("corrected"), "after": F.col("corrected")}
+    corrected = F.col("corrected")
     return (
         before.unionByName(after)
         .groupBy("order_date", "channel_id")
         .agg(
-            *(or_zero(F.sum(F.when(side, F.col("order_count")))).alias(f"orders_{name}") for name, side in sides.items()),
-            *(total("gross_revenue", where=side).alias(f"revenue_{name}") for name, side in sides.items()),
+            F.sum(F.when(~corrected, F.col("order_count")).otherwise(0)).alias("orders_before"),
+            F.sum(F.when(corrected, F.col("order_count")).otherwise(0)).alias("orders_after"),
+            total("gross_revenue", where=~corrected).alias("revenue_before"),
+            total("gross_revenue", where=corrected).alias("revenue_after"),
         )
         .withColumn("revenue_change", F.col("revenue_after") - F.col("revenue_before"))
         .where((F.col("orders_after") != F.col("orders_before")) | (F.col("revenue_change") != 0))

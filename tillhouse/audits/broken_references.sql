@@ -11,7 +11,8 @@ WITH missing(link, missing_id, recorded_at) AS (
     UNION ALL
     SELECT 'employee', employee_id, recorded_at FROM unique_orders ANTI JOIN employees USING (employee_id)
 )
-SELECT link, missing_id, count(*) AS row_count, min(recorded_at)::DATE AS first_seen, max(recorded_at)::DATE AS last_seen
+SELECT link, missing_id, count(*) AS row_count,
+    min(recorded_at)::DATE AS first_seen, max(recorded_at)::DATE AS last_seen
 FROM missing
 WHERE missing_id IS NOT NULL
 GROUP BY ALL

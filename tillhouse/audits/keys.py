@@ -19,16 +19,14 @@ from tillhouse.transforms.channels import with_channel
 ACCEPTED_ITEMS = Table("accepted_items", columns(**ITEM_COLUMNS, recorded_at=TIME))
 QUARANTINED_ITEMS = Table("quarantined_items", columns(**ITEM_COLUMNS, recorded_at=TIME, reason=TEXT, broken_rules=INT))
 
-# Each link's pointing column, and the master table and column that it points to.
-_ITEM_LINKS = {
-    "order": ("order_id", "retail_orders", "order_id"),
-    "product": ("product_id", "products", "product_id"),
-}
-_ORDER_LINKS = {
-    "channel": ("channel", "channels", "channel_id"),
-    "customer": ("customer_id", "retail_customers", "customer_id"),
-    "store": ("store_id", "stores", "store_id"),
-    "employee": ("employee_id", "employees", "employee_id"),
+# The master table and id column behind each kind of link.
+_MASTERS = {
+    "order": ("retail_orders", "order_id"),
+    "product": ("products", "product_id"),
+    "channel": ("channels", "channel_id"),
+    "customer": ("retail_customers", "customer_id"),
+    "store": ("stores", "store_id"),
+    "employee": ("employees", "employee_id"),
 }
 
 
@@ -59,9 +57,9 @@ def staging_key_violations(spark: SparkSession, source: Location) -> DataFrame:
     """The line keys that would be staged twice if deliveries and corrections were loaded as they come."""
     sources = Sources(spark, source)
     delivered = sources.table("retail_orders", "order_id", "order_date").withColumn("copies", F.lit(1))
-    corrected = sources.table("order_changes").where(~is_delete()).select("order_id", "order_date", F.lit(0).alias("copies"))
+    corrected = sources.table("order_changes").where(~is_delete()).select("order_id", "order_date")
     orders = (
-        delivered.unionByName(corrected)
+        delivered.unionByName(corrected.withColumn("copies", F.lit(0)))
         .groupBy("order_id")
         .agg(
             F.sum("copies").alias("order_copies"),
@@ -82,22 +80,25 @@ def staging_key_violations(spark: SparkSession, source: Location) -> DataFrame:
 def broken_references(spark: SparkSession, source: Location) -> DataFrame:
     """The ids that orders and lines point to but that their master tables lack, with when they were seen."""
     sources = Sources(spark, source)
-    missing = []
-    for read, links in ((sources.items, _ITEM_LINKS), (sources.orders, _ORDER_LINKS)):
-        rows = read("recorded_at", *(column for column, _, _ in links.values()))
-        for link, (column, master, master_id) in links.items():
-            known = sources.table(master, master_id).distinct().toDF("id")
-            missing.append(
-                rows.groupBy(F.col(column).alias("id"))
-                .agg(
-                    F.count("*").alias("row_count"),
-                    F.to_date(F.min("recorded_at")).alias("first_seen"),
-                    F.to_date(F.max("recorded_at")).alias("last_seen"),
-                )
-                .join(known, "id", "left_anti")
-                .select(F.lit(link).alias("link"), F.col("id").cast("string").alias("missing_id"), "row_count", "first_seen", "last_seen")
-            )
-    return reduce(DataFrame.unionByName, missing).where(F.isnotnull("missing_id"))
+    items = sources.items("recorded_at", "order_id", "product_id")
+    orders = sources.orders("recorded_at", "channel", "customer_id", "store_id", "employee_id")
+    from_items = _links(items, order="order_id", product="product_id")
+    from_orders = _links(orders, channel="channel", customer="customer_id", store="store_id", employee="employee_id")
+    masters = (
+        sources.table(table, column).select(F.lit(link).alias("link"), F.col(column).cast("string").alias("id"))
+        for link, (table, column) in _MASTERS.items()
+    )
+    return (
+        from_items.unionByName(from_orders)
+        .groupBy("link", "id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.to_date(F.min("recorded_at")).alias("first_seen"),
+            F.to_date(F.max("recorded_at")).alias("last_seen"),
+        )
+        .join(reduce(DataFrame.unionByName, masters).distinct(), ["link", "id"], "left_anti")
+        .withColumnRenamed("id", "missing_id")
+    )
 
 
 def split_order_items(load: Load, sources: Sources) -> None:
@@ -135,3 +136,9 @@ def quarantine_bad_lines(spark: SparkSession, source: Location, store: Store | N
     store = store or Store(spark, scratch_folder(spark, "quarantine"))
     store.run(split_order_items, Sources(spark, source))
     return store.read(QUARANTINED_ITEMS).select("item_id", "order_id", "reason", "broken_rules")
+
+
+def _links(rows: DataFrame, **link_columns: str) -> DataFrame:
+    """One row per `link` for which a row names an `id`."""
+    ids = [F.col(column).cast("string").alias(link) for link, column in link_columns.items()]
+    return rows.select("recorded_at", *ids).unpivot("recorded_at", list(link_columns), "link", "id").dropna(subset="id")

@@ -82,8 +82,9 @@ def _value_counts(sources: Sources, table: str) -> DataFrame:
 def _declared_columns(spark: SparkSession, tables: Sequence[str]) -> DataFrame:
     """One row per declared column, so that an empty table is profiled too."""
     declared = [
-        F.struct(F.lit(table).alias("table_name"), F.lit(column.name).alias("column_name"), F.lit(column.dataType == TEXT).alias("is_text"))
+        F.struct(F.lit(table), F.lit(column.name), F.lit(column.dataType == TEXT))
         for table in tables
         for column in SOURCE_SCHEMAS[table]
     ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*declared)))
+    rows = spark.range(1, numPartitions=1).select(F.inline(F.array(*declared)))
+    return rows.toDF("table_name", "column_name", "is_text")

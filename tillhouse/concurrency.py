@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run `steps` concurrently under the caller's job group; wait for all, then raise the first failure."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

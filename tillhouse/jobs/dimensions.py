@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +56,8 @@ def rebuild_channel_history(load: Load, rules: ChannelRules = ChannelRules()) ->
     """Derive all channel versions from channel staging. Versions that were issued before keep their keys."""
     staged = _with_flags(load.read(STG_CHANNELS), rules)
     issued = load.read(DIM_CHANNEL)
-    _store_channel_versions(load, versions_from_days(staged, "channel_id", "order_date", _VERSIONED, rules.absent, issued))
+    versions = versions_from_days(staged, "channel_id", "order_date", _VERSIONED, rules.absent, issued)
+    _store_channel_versions(load, versions)
 
 
 def load_products(load: Load, sources: Sources) -> None:

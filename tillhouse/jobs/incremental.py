@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.days import ALL_DAYS, Days, days_in
-from tillhouse.jobs.backfill import prepare_fact_load
+from tillhouse.jobs.backfill import backfill, prepare_fact_load
 from tillhouse.jobs.facts import load_fact
 from tillhouse.jobs.staging import stage
 from tillhouse.operators.changes import CHANGE_ORDER, is_delete, latest
@@ -25,15 +25,17 @@ _GROWING_TABLES = ("retail_orders", "order_items")
 _NOTHING_READ = datetime.min.isoformat()
 
 
-def catch_up(load: Load, sources: Sources, before: datetime | None = None, rules: ChannelRules = ChannelRules()) -> Days:
+def catch_up(
+    load: Load, sources: Sources, before: datetime | None = None, rules: ChannelRules = ChannelRules()
+) -> Days:
     """Load the rows recorded since the last call, or only those recorded `before` a time (UTC clock).
 
     Only fact days that gained lines are replaced, and they are returned. How far each source table has been
     read is committed with them. If nothing is new, nothing is written.
     """
     seen = load.marks.get(READ_THROUGH)
-    newest = side_by_side(load.spark, *(partial(_newest_record, sources, name, seen, before) for name in _GROWING_TABLES))
-    through = dict(zip(_GROWING_TABLES, newest))
+    probes = [partial(_newest_record, sources, table, seen, before) for table in _GROWING_TABLES]
+    through = dict(zip(_GROWING_TABLES, side_by_side(load.spark, *probes)))
     if through == seen:
         return Days.of([])
     sources = sources.as_recorded(through)
@@ -55,6 +57,14 @@ def restage_corrections(load: Load, sources: Sources, job: str = "both") -> Days
     return touched
 
 
+def reload_corrections(load: Load, sources: Sources, rules: ChannelRules = ChannelRules()) -> Days:
+    """Like `restage_corrections`, but carry the touched days on into the dimensions and the fact."""
+    touched = corrected_days(sources)
+    if touched.listed:
+        backfill(load, sources.with_corrections(), touched, rules)
+    return touched
+
+
 def corrected_days(sources: Sources) -> Days:
     """The dates that corrected orders had at first, and those they have now."""
     changes = latest(sources.table("order_changes", "order_id", "order_date", "op", *CHANGE_ORDER), "order_id")
@@ -77,10 +87,14 @@ def _newest_record(sources: Sources, table: str, seen: dict[str, str] | None, be
 
 def _days_with_new_rows(sources: Sources, seen: dict[str, str]) -> tuple[Days, Days]:
     """The days that gained lines, through a new line or a new header, and the days that gained orders."""
-    orders = sources.dated_orders("recorded_at")
-    items = sources.table("order_items", "order_id", "recorded_at")
-    new_orders = orders.where(~recorded_by(seen["retail_orders"]))
-    last_lines = items.groupBy("order_id").agg(F.bool_or(~recorded_by(seen["order_items"])).alias("has_new_line"))
-    gained = orders.join(last_lines, "order_id").where(F.col("has_new_line") | ~recorded_by(seen["retail_orders"]))
-    line_days, order_days = side_by_side(sources.spark, *(partial(days_in, rows, "order_date") for rows in (gained, new_orders)))
+    orders = sources.dated_orders("recorded_at").withColumn("is_new", ~recorded_by(seen["retail_orders"]))
+    with_lines = (
+        sources.table("order_items", "order_id", "recorded_at")
+        .groupBy("order_id")
+        .agg(F.bool_or(~recorded_by(seen["order_items"])).alias("has_new_line"))
+    )
+    gained = orders.join(with_lines, "order_id").where(F.col("is_new") | F.col("has_new_line"))
+    line_days, order_days = side_by_side(
+        sources.spark, partial(days_in, gained, "order_date"), partial(days_in, orders.where("is_new"), "order_date")
+    )
     return Days.of(line_days), Days.of(order_days)

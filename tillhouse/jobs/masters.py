@@ -66,7 +66,11 @@ def update_customer_totals(load: Load, sources: Sources) -> None:
         sources.orders("customer_id", "order_date", "final_amount")
         .dropna(subset="customer_id")
         .groupBy("customer_id")
-        .agg(F.sum("final_amount").alias("spend"), F.count("*").alias("orders"), F.max("order_date").alias("last_order_date"))
+        .agg(
+            F.sum("final_amount").alias("spend"),
+            F.count("*").alias("orders"),
+            F.max("order_date").alias("last_order_date"),
+        )
     )
     accounts = sources.table("retail_customers", "customer_id", "segment", "lifetime_value", "total_orders")
     is_stub = F.isnull("has_account")

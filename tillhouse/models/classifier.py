@@ -35,4 +35,5 @@ def with_probability(
     learner = LogisticRegression(labelCol=label, weightCol="_weight", family="binomial", regParam=1e-3, tol=1e-5)
     model = learner.fit(hasher.transform(combinations.unionByName(prior, allowMissingColumns=True)))
     probability = F.round(vector_to_array("probability")[1], PROBABILITY_DIGITS)
-    return model.transform(hasher.transform(scored.withColumns(inputs))).select(*scored.columns, probability.alias(name))
+    predictions = model.transform(hasher.transform(scored.withColumns(inputs)))
+    return predictions.select(*scored.columns, probability.alias(name))

@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import side_by_side
 from tillhouse.days import DateLike, parse_date
 from tillhouse.functions.keys import or_unknown
 from tillhouse.functions.text import fold
 from tillhouse.models.classifier import in_steps, with_probability
+from tillhouse.models.clustering import with_cluster
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import totals_before
 from tillhouse.reports.customers import customer_activity, customer_orders
@@ -24,9 +21,6 @@ from tillhouse.storage import materialize
 QUARTER_DAYS = 91
 TRAINING_QUARTERS = 3
 
-GRID_STEPS = 32
-CLUSTER_SEEDS = (1, 2, 3)
-
 # How many purchases a customer needs before their own taste weighs as much as everyone's.
 TASTE_PRIOR = 10
 _PLACES_PER_BLOCK = 1000
@@ -63,39 +57,20 @@ def predict_customer_return(spark: SparkSession, source: Location, first_day: Da
     counts = ("past_orders", "orders_last_quarter", "orders_last_half", "days_silent", "days_known")
     features = {name: in_steps(F.log1p(name), 0.125) for name in counts}
     now, earlier = histories.where(F.col("quarters_back") == 0), histories.where(F.col("quarters_back") > 0)
-    return with_probability(now, "chance", earlier, "came_back", features).select(
-        "customer_id", "past_orders", F.date_sub(F.lit(first_day), "days_silent").alias("last_order_date"), "came_back", "chance"
+    return (
+        with_probability(now, "chance", earlier, "came_back", features)
+        .withColumn("last_order_date", F.date_sub(F.lit(first_day), "days_silent"))
+        .select("customer_id", "past_orders", "last_order_date", "came_back", "chance")
     )
 
 
 def cluster_customers(spark: SparkSession, source: Location, segments: int = 6) -> DataFrame:
-    """Group buyers by k-means on the standardized logarithms of recency, frequency and spend.
-
-    Customers are first pooled in the cells of a fixed grid, and k-means runs on the weighted cells, so its
-    iterations cost the same for any number of customers. Segments are numbered by rising spend.
-    """
+    """Group buyers by the logarithms of their recency, frequency and spend. Segments rise with spend."""
     activity = materialize(customer_activity(Sources(spark, source)))
     recency = F.datediff(activity.agg(F.max("last_order_date")).scalar(), "last_order_date")
     customers = activity.select("customer_id", recency.alias("recency_days"), "orders", "spend")
-
-    # Whole millionths add up to the same sum in any order.
-    axes = [F.round(F.log1p(F.greatest(name, F.lit(0))) * 1e6) for name in ("recency_days", "orders", "spend")]
-    shapes = customers.agg(*(F.struct(F.min(axis), F.max(axis), F.round(F.stddev_pop(axis))) for axis in axes)).first()
-    if not any(deviation for _, _, deviation in shapes):
-        return customers.withColumn("cluster_id", F.lit(0))
-    cell = F.array(*(F.floor((axis - low) * GRID_STEPS / (high - low + 1)) for axis, (low, high, _) in zip(axes, shapes)))
-    scales = [1 / deviation if deviation else 0.0 for _, _, deviation in shapes]
-
-    def point(coordinates: list[Column]) -> Column:
-        return array_to_vector(F.array(*(value * scale for value, scale in zip(coordinates, scales)))).alias("features")
-
-    centre = point([F.avg(axis.cast("decimal(12,0)")).cast("double") for axis in axes])
-    cells = materialize(customers.groupBy(cell.alias("cell")).agg(centre, F.count("*").alias("weight")))
-    model = _best_k_means(cells.repartition(4, "cell").sortWithinPartitions("cell"), segments)
-
-    by_spend = sorted(range(len(model.clusterCenters())), key=lambda index: tuple(reversed(model.clusterCenters()[index])))
-    cluster_id = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int") - 1
-    return model.transform(customers.select("*", point(axes))).select(*customers.columns, cluster_id.alias("cluster_id"))
+    axes = [F.log1p(F.greatest(name, F.lit(0))) for name in ("spend", "orders", "recency_days")]
+    return with_cluster(customers, "cluster_id", axes, segments)
 
 
 def recommend_products(
@@ -149,9 +124,5 @@ def _each_position(rows: DataFrame, depth: Column) -> DataFrame:
     """Repeat each row for every `position` below `depth`, spreading a deep row over tasks block by block."""
     starts = F.sequence(F.lit(0), depth - 1, F.lit(_PLACES_PER_BLOCK))
     blocks = rows.withColumn("block", F.explode(starts)).repartition(*rows.columns, "block")
-    return blocks.withColumn("position", F.explode(F.sequence("block", F.least(F.col("block") + _PLACES_PER_BLOCK, depth) - 1)))
-
-
-def _best_k_means(points: DataFrame, segments: int) -> KMeansModel:
-    fits = (partial(KMeans(k=segments, seed=seed, weightCol="weight", tol=1e-2).fit, points) for seed in CLUSTER_SEEDS)
-    return min(side_by_side(points.sparkSession, *fits), key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
+    last = F.least(F.col("block") + _PLACES_PER_BLOCK, depth) - 1
+    return blocks.withColumn("position", F.explode(F.sequence("block", last)))

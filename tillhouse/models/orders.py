@@ -35,19 +35,24 @@ def forecast_channel_revenue(
     first_day = parse_date(first_day)
     series = daily_revenue(Sources(spark, source), parse_date(history_start), first_day + timedelta(days - 1))
     weeks_ago = F.ceil(F.datediff(F.lit(first_day), "full_date") / 7)
-    sales = F.greatest(F.col("revenue").cast("double"), F.lit(0.0))
+    is_past = weeks_ago > 0
+    sales = F.greatest("revenue", F.lit(0))
+
     channel = Window.partitionBy("channel_id")
+    week = Window.partitionBy("channel_id", weeks_ago)
+    weekday = Window.partitionBy("channel_id", F.weekday("full_date"))
     level = F.median(F.when(weeks_ago.between(1, LEVEL_WEEKS), F.col("week_sales"))).over(channel)
-    share = F.median(F.when(weeks_ago.between(1, PROFILE_WEEKS), ratio(sales, "week_sales")))
+    share = F.median(F.when(weeks_ago.between(1, PROFILE_WEEKS), ratio(sales, "week_sales"))).over(weekday)
+    baseline = ratio(F.sum(F.when(is_past, F.col("revenue"))).over(channel), F.count_if(is_past).over(channel))
     return (
         series.repartition("channel_id")
-        .withColumn("week_sales", F.sum(F.greatest("revenue", F.lit(0))).over(Window.partitionBy("channel_id", weeks_ago)))
+        .withColumn("week_sales", F.sum(sales).over(week))
         .select(
             "channel_id",
             "full_date",
             F.col("revenue").alias("actual"),
-            ratio(F.sum(F.when(weeks_ago > 0, F.col("revenue"))).over(channel), F.count_if(weeks_ago > 0).over(channel)).alias("baseline"),
-            or_zero(level * share.over(Window.partitionBy("channel_id", F.weekday("full_date")))).alias("forecast"),
+            baseline.alias("baseline"),
+            or_zero(level * share).alias("forecast"),
         )
         .where(F.col("full_date") >= first_day)
     )

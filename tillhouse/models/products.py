@@ -46,7 +46,8 @@ def fill_product_categories(spark: SparkSession, source: Location) -> DataFrame:
         .join(evidence.groupBy("product_id").agg(F.count("*").alias("clues")), "product_id")
     )
     surprise = F.col("clues") * F.log(F.col("size") + SMOOTHING) - F.log("size") - F.col("support")
-    best = lookup(candidates, sizes, "guess").groupBy("product_id").agg(F.min(F.struct(surprise, "guess"))["guess"].alias("guess"))
+    likeliest = F.min(F.struct(surprise, "guess"))["guess"]
+    best = lookup(candidates, sizes, "guess").groupBy("product_id").agg(likeliest.alias("guess"))
     commonest = sizes.agg(F.min(F.struct(-F.col("size"), "guess"))["guess"]).scalar()
     return asked.join(best, "product_id", "left").select(
         "product_id", "known_category", F.coalesce("guess", commonest).alias("predicted_category")
@@ -68,11 +69,15 @@ def discount_response(spark: SparkSession, source: Location) -> DataFrame:
         .where(F.col("rate").between(0, 1))
     )
     both_vary = (F.min("rate") < F.max("rate")) & (F.min("quantity") < F.max("quantity"))
-    fit = {"intercept": F.regr_intercept, "slope": F.regr_slope, "r_squared": F.regr_r2}
     return (
         lookup(lines, sources.products("category"), "product_id", "inner")
         .groupBy(or_unknown("category").alias("category"))
-        .agg(F.count("*").alias("lines"), *(F.when(both_vary, of("quantity", "rate")).alias(name) for name, of in fit.items()))
+        .agg(
+            F.count("*").alias("lines"),
+            F.when(both_vary, F.regr_intercept("quantity", "rate")).alias("intercept"),
+            F.when(both_vary, F.regr_slope("quantity", "rate")).alias("slope"),
+            F.when(both_vary, F.regr_r2("quantity", "rate")).alias("r_squared"),
+        )
     )
 
 

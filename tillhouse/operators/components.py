@@ -19,7 +19,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     `links` has two columns, the ends of an undirected link.
     """
     a, b = (F.col(name) for name in links.columns)
-    edges = materialize(links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct())
+    edges = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
+    edges = materialize(edges.distinct())
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges

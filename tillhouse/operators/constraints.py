@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
+
 _EXAMPLES = 5
 
 
@@ -21,12 +25,10 @@ def require_none(offenders: DataFrame, problem: str) -> None:
         raise IntegrityError(f"{problem}, for example {[row.asDict() for row in examples]}")
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-
-
 def require_unique(rows: DataFrame, key: Sequence[str], problem: str) -> None:
-    require_none(repeated_keys(rows, key), problem)
+    """Fail unless `key` could be a primary key: never repeated and never null."""
+    keys = rows.groupBy(*key).agg(F.count("*").alias("copies"))
+    require_none(keys.where(reduce(or_, map(F.isnull, key), F.col("copies") > 1)), problem)
 
 
 def require_disjoint(new: DataFrame, stored: DataFrame, key: Sequence[str], problem: str) -> None:
@@ -42,7 +44,6 @@ def require_disjoint(new: DataFrame, stored: DataFrame, key: Sequence[str], prob
 
 
 def require_equal_counts(expected: DataFrame, actual: DataFrame, problem: str) -> None:
-    sides = [rows.select(F.lit(is_actual).alias("is_actual")) for is_actual, rows in ((False, expected), (True, actual))]
-    wanted, found = sides[0].union(sides[1]).agg(F.count_if(~F.col("is_actual")), F.count_if("is_actual")).first()
+    wanted, found = side_by_side(expected.sparkSession, expected.count, actual.count)
     if wanted != found:
         raise IntegrityError(f"{problem}: expected {wanted} rows, found {found}")

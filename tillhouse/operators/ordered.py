@@ -70,7 +70,8 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], *
 
 def _sorted_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     cut = rows.repartitionByRange(*group, *order)
-    return materialize(cut.withColumns({"_range": F.spark_partition_id(), "_group": F.struct(*group) if group else F.lit(0)}))
+    group_key = F.struct(*group) if group else F.lit(0)
+    return materialize(cut.withColumns({"_range": F.spark_partition_id(), "_group": group_key}))
 
 
 def _with_carried(ranges: DataFrame, carried: DataFrame) -> DataFrame:

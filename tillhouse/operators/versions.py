@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -41,8 +41,8 @@ def merge_day(
     stays = F.col("held").eqNullSafe(F.col("seen"))
     if absent == Absent.KEEP:
         stays = stays | F.isnull("seen")
-    old = F.struct(F.col("held").alias("state"), "from_date", F.when(~stays, F.lit(day - timedelta(1))).alias("to_date"))
-    new = F.struct(F.col("seen").alias("state"), F.lit(day).alias("from_date"), F.lit(None).cast("date").alias("to_date"))
+    old = _version(F.col("held"), F.col("from_date"), F.when(~stays, F.lit(day - timedelta(1))))
+    new = _version(F.col("seen"), F.lit(day), F.lit(None).cast("date"))
     outcomes = F.array(
         F.when(stays | (F.col("from_date") < F.lit(day)), old),
         F.when(~stays & F.isnotnull("seen"), new),
@@ -119,3 +119,7 @@ def faulty_versions(versions: DataFrame, key: str) -> DataFrame:
         .when(has_next & ~ends_in_time, "overlaps the next version")
     )
     return versions.select(key, "from_date", "to_date", fault.alias("fault")).where(F.isnotnull("fault"))
+
+
+def _version(state: Column, from_date: Column, to_date: Column) -> Column:
+    return F.struct(state.alias("state"), from_date.alias("from_date"), to_date.alias("to_date"))

@@ -77,7 +77,7 @@ def backfill_warehouse(
     sources, store = trial(spark, source)
     store.run(backfill, sources, Days.between(first, last))
     return star_join(store.release(), DIM_PRODUCT, DIM_CHANNEL).select(
-        "order_id", "order_item_id", "order_date", "date_key", "channel_id", "channel_from_date", "product_id", *_MEASURES
+        *FACT_SALES.key, "order_date", "date_key", "channel_id", "channel_from_date", "product_id", *_MEASURES
     )
 
 

@@ -103,7 +103,8 @@ def channel_change_log(spark: SparkSession, source: Location) -> DataFrame:
     return (
         today.join(eve, ["run_date", "channel_id"], "full")
         .where(F.col("run_date") <= sources.last_order_date())
-        .select("run_date", "channel_id", outcome.alias("outcome"), F.concat_ws(",", *differing).alias("changed_columns"))
+        .withColumns({"outcome": outcome, "changed_columns": F.concat_ws(",", *differing)})
+        .drop("today", "eve")
     )
 
 

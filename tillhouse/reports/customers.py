@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import month_index, month_start
-from tillhouse.functions.money import TOTAL, or_zero, ratio, total
+from tillhouse.functions.money import TOTAL, ratio, total
 from tillhouse.functions.text import fold, phone_digits
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import lookup
@@ -33,7 +33,11 @@ def customer_activity(sources: Sources) -> DataFrame:
     return (
         customer_orders(sources, "final_amount")
         .groupBy("customer_id")
-        .agg(F.max("order_date").alias("last_order_date"), F.count("*").alias("orders"), total("final_amount").alias("spend"))
+        .agg(
+            F.max("order_date").alias("last_order_date"),
+            F.count("*").alias("orders"),
+            total("final_amount").alias("spend"),
+        )
     )
 
 
@@ -91,7 +95,10 @@ def channel_acquisition_payback(spark: SparkSession, source: Location) -> DataFr
     days = (
         customer_orders(sources, "channel", "final_amount", "recorded_at")
         .groupBy("customer_id", "order_date")
-        .agg(F.min(F.struct("recorded_at", "order_id", "channel")).alias("opening"), F.sum("final_amount").alias("spend"))
+        .agg(
+            F.min(F.struct("recorded_at", "order_id", "channel")).alias("opening"),
+            F.sum("final_amount").alias("spend"),
+        )
         .withColumn("age", F.datediff("order_date", F.min("order_date").over(Window.partitionBy("customer_id"))))
     )
     revenues = {f"revenue_{limit}d": F.col("age") < limit for limit in PAYBACK_DAYS} | {"revenue_total": None}
@@ -147,6 +154,8 @@ def customer_identity_groups(spark: SparkSession, source: Location) -> DataFrame
     )
     links = lookup(contacts, shared, ["kind", "contact"], "inner").select("customer_id", "first_holder")
     followers = component_roots(links).toDF("customer_id", "master_id")
-    sizes = followers.groupBy("master_id").agg(F.count("*").alias("followers"))
-    mastered = accounts.join(followers, "customer_id", "left").withColumn("master_id", F.coalesce("master_id", "customer_id"))
-    return lookup(mastered, sizes, "master_id").select("customer_id", "master_id", (or_zero("followers") + 1).alias("group_size"))
+    sizes = followers.groupBy("master_id").agg((F.count("*") + 1).alias("group_size"))
+    mastered = accounts.join(followers, "customer_id", "left").select(
+        "customer_id", F.coalesce("master_id", "customer_id").alias("master_id")
+    )
+    return lookup(mastered, sizes, "master_id").fillna({"group_size": 1})

@@ -64,7 +64,7 @@ def approx_order_value_quantiles(spark: SparkSession, source: Location) -> DataF
     return (
         with_channel(orders, sources.channel_terms())
         .groupBy(month_start("order_date").alias("month_start"), "channel_id")
-        .agg(F.count("*").alias("orders"), *(estimates[position].alias(name) for position, name in enumerate(QUANTILES)))
+        .agg(F.count("*").alias("orders"), *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)))
     )
 
 

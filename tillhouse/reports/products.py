@@ -61,7 +61,9 @@ def product_abc_classes(spark: SparkSession, source: Location) -> DataFrame:
         .where(F.col("amount") > 0)
     )
     ranked = totals_before(sales, [], [F.desc("amount"), "product_id"], ahead=F.lit(1), amount_ahead=F.col("amount"))
-    classes = [F.when(F.col("amount_ahead") * 100 < F.col("all_sales") * limit, name) for name, limit in ABC_LIMITS.items()]
+    classes = [
+        F.when(F.col("amount_ahead") * 100 < F.col("all_sales") * percent, name) for name, percent in ABC_LIMITS.items()
+    ]
     return ranked.withColumn("all_sales", sales.agg(F.sum("amount")).scalar()).select(
         "product_id",
         "amount",
@@ -74,8 +76,8 @@ def product_abc_classes(spark: SparkSession, source: Location) -> DataFrame:
 def cost_at_sale_as_of(spark: SparkSession, source: Location) -> DataFrame:
     """Each line costed at the price of its own day; `cost_shift` is what costing with one catalog gets wrong."""
     sources = Sources(spark, source)
-    edits = sources.table("product_changes").where(~is_delete())
-    edits = edits.select("product_id", F.to_date("changed_at").alias("order_date"), *CHANGE_ORDER, F.col("cost_price").alias("edited"))
+    edits = sources.table("product_changes").where(~is_delete()).withColumn("order_date", F.to_date("changed_at"))
+    edits = edits.select("product_id", "order_date", *CHANGE_ORDER, F.col("cost_price").alias("edited"))
     day_ends = latest(edits, ["product_id", "order_date"]).drop("changed_at")
     lines = as_of_join(sources.lines("product_id", "quantity"), day_ends, "product_id", "order_date")
     lines = lookup(lines, sources.products("cost_price").withColumnRenamed("cost_price", "listed"), "product_id")

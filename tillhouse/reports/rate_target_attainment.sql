@@ -3,7 +3,8 @@ WITH actuals AS (
         count(*) FILTER (lower(trim(status, ' ')) = 'fulfilled') AS completed,
         count(*) FILTER (lower(trim(status, ' ')) = 'returned') AS returned,
         sum(final_amount) FILTER (lower(trim(status, ' ')) = 'fulfilled') AS completed_revenue,
-        count(*) FILTER ((SELECT count(DISTINCT product_id) FROM order_items i WHERE i.order_id = o.order_id) > 1) AS upsold
+        count(*) FILTER ((SELECT count(DISTINCT product_id) FROM order_items i WHERE i.order_id = o.order_id) > 1)
+            AS upsold
     FROM target_orders o
     GROUP BY target_id
 ),
@@ -11,7 +12,8 @@ payrolls AS (
     SELECT target_id, sum(base_salary) AS payroll
     FROM read_targets t
     JOIN (
-        SELECT *, unnest(['store', 'team', 'employee']) AS target_level, unnest([store_id, team_id, employee_id]) AS owner
+        SELECT *, unnest(['store', 'team', 'employee']) AS target_level,
+            unnest([store_id, team_id, employee_id]) AS owner
         FROM employees
     ) e ON e.target_level = t.target_level AND e.owner = t.owner
     WHERE coalesce(year(hire_date) * 12 + month(hire_date), -1e18) <= t.year::BIGINT * 12 + month_number
@@ -21,7 +23,8 @@ payrolls AS (
 SELECT t.target_id, target_level, owner, year, month_number AS month, coalesce(taken, 0) AS orders,
     completed / taken AS conversion_rate, target_conversion_rate,
     CASE WHEN target_conversion_rate > 0 THEN conversion_rate / target_conversion_rate END AS conversion_attainment,
-    CASE WHEN target_conversion_rate > 0 THEN coalesce(taken, 0)::DOUBLE / target_conversion_rate END AS visits_at_target,
+    CASE WHEN target_conversion_rate > 0 THEN coalesce(taken, 0)::DOUBLE / target_conversion_rate END
+        AS visits_at_target,
     revenue::DOUBLE / taken AS avg_order, target_avg_order,
     CASE WHEN target_avg_order > 0 THEN avg_order / target_avg_order END AS avg_order_attainment,
     upsold / taken AS upsell_rate, completed / nullif(completed + returned, 0) AS kept_rate,

@@ -56,11 +56,13 @@ def sales_rollup(spark: SparkSession, source: Location, store: Store | None = No
     its count adds up along both; only categories need orders counted a second time.
     """
     sources = Sources(spark, source)
-    lines = with_profit(sources.lines("channel", "product_id", *PRICING_COLUMNS), sources.products("cost_price", "category"))
+    products = sources.products("cost_price", "category")
+    lines = with_profit(sources.lines("channel", "product_id", *PRICING_COLUMNS), products)
     lines = with_channel(lines, sources.channel_terms(), "type").withColumns(
         {"month": month_start("order_date"), "channel_type": or_unknown("type"), "category": or_unknown("category")}
     )
     order = ["order_id", "month", "channel_type"]
+    cell = ["period", "category"]
     sums = [F.sum("lines").alias("lines"), *(total(name).alias(name) for name in _MEASURES.values())]
     summary = (
         lines.groupingSets([[*order, "category"], order], *order, "category")
@@ -68,7 +70,7 @@ def sales_rollup(spark: SparkSession, source: Location, store: Store | None = No
         .groupBy("month", "channel_type", "category")
         .agg(F.count("*").alias("orders"), *sums)
         .withColumn("period", each_period("month"))
-        .groupingSets([["period", "category", "channel_type"], ["period", "category"]], "period", "category", "channel_type")
+        .groupingSets([[*cell, "channel_type"], cell], *cell, "channel_type")
         .agg(F.sum("orders").alias("orders"), *sums)
     )
     store = store or Store(spark, scratch_folder(spark, "summary"))

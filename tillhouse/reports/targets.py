@@ -98,13 +98,14 @@ def store_target_pacing(spark: SparkSession, source: Location) -> DataFrame:
         _targets(sources)
         .where((F.col("target_level") == "store") & F.col("year").between(CALENDAR_START.year, CALENDAR_END.year))
         .dropna(subset=["store_id", "target_revenue", "month"])
-        .select("target_id", "store_id", "target_revenue", each_day(first_day, F.last_day(first_day)).alias("full_date"))
+        .withColumn("full_date", each_day(first_day, F.last_day(first_day)))
     )
     earned = (
         sources.dated_orders("store_id", "final_amount")
         .groupBy("store_id", F.col("order_date").alias("full_date"))
         .agg(total("final_amount").alias("revenue"))
     )
+    so_far = Window.partitionBy("target_id").orderBy("full_date")
     due = to_cents(F.col("target_revenue") * F.dayofmonth("full_date") / days_in_month("full_date"))
     return (
         lookup(target_days, earned, ["store_id", "full_date"])
@@ -112,7 +113,7 @@ def store_target_pacing(spark: SparkSession, source: Location) -> DataFrame:
             "target_id",
             "full_date",
             "store_id",
-            F.sum(or_zero("revenue")).over(Window.partitionBy("target_id").orderBy("full_date")).alias("revenue_to_date"),
+            F.sum(or_zero("revenue")).over(so_far).alias("revenue_to_date"),
             due.cast(TOTAL).alias("target_to_date"),
         )
         .withColumn("ahead_by", F.col("revenue_to_date") - F.col("target_to_date"))
@@ -120,7 +121,9 @@ def store_target_pacing(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def _targets(sources: Sources) -> DataFrame:
-    owners = [F.when(F.col("target_level") == level, F.col(name).cast("string")) for level, name in OWNER_COLUMNS.items()]
+    owners = [
+        F.when(F.col("target_level") == level, F.col(name).cast("string")) for level, name in OWNER_COLUMNS.items()
+    ]
     return sources.table("monthly_targets").withColumns({"owner": F.coalesce(*owners), "month": month_number("month")})
 
 

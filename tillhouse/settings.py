@@ -13,7 +13,6 @@ from tillhouse.storage import Store
 PREFIX = "spark.tillhouse."
 
 _FOLDER_FORMATS = {"parquet": ParquetFolder, "csv": CsvFolder}
-_CHANNEL_LISTS = ("snapshots", "current")
 
 
 @dataclass(frozen=True)
@@ -32,21 +31,24 @@ class Settings:
     source: Location
     target: str
     current_channels: bool = False
+    corrected: bool = False
     channel_rules: ChannelRules = ChannelRules()
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Settings:
-        values = _entries(spark, PREFIX)
-        if "target.path" not in values:
+        target = spark.conf.get(f"{PREFIX}target.path", None)
+        if not target:
             raise ValueError(f"set {PREFIX}target.path to the folder of the warehouse")
-        channels = values.get("source.channels", "snapshots")
-        if channels not in _CHANNEL_LISTS:
-            raise ValueError(f"{PREFIX}source.channels must be one of {_CHANNEL_LISTS}, got {channels!r}")
-        rules = ChannelRules(Absent(values.get("quietChannels", Absent.EXPIRE)))
-        return cls(source_location(spark), values["target.path"], channels == "current", rules)
+        return cls(
+            source=source_location(spark),
+            target=target,
+            current_channels=_choice(spark, "source.channels", "snapshots", "current") == "current",
+            corrected=_choice(spark, "source.orders", "recorded", "corrected") == "corrected",
+            channel_rules=ChannelRules(Absent(_choice(spark, "quietChannels", *Absent))),
+        )
 
     def sources(self, spark: SparkSession) -> Sources:
-        return Sources(spark, self.source, self.current_channels)
+        return Sources(spark, self.source, self.current_channels, self.corrected)
 
     def store(self, spark: SparkSession) -> Store:
         return Store(spark, self.target)
@@ -54,12 +56,8 @@ class Settings:
 
 def source_location(spark: SparkSession) -> Location:
     """The configured source: a folder if `source.path` is set, or else the database at `source.url`."""
-    values = _entries(spark, f"{PREFIX}source.")
-    if "path" in values:
-        folder_format = values.get("format", "parquet")
-        if folder_format not in _FOLDER_FORMATS:
-            raise ValueError(f"{PREFIX}source.format must be one of {tuple(_FOLDER_FORMATS)}, got {folder_format!r}")
-        return _FOLDER_FORMATS[folder_format](values["path"])
+    if path := spark.conf.get(f"{PREFIX}source.path", None):
+        return _FOLDER_FORMATS[_choice(spark, "source.format", *_FOLDER_FORMATS)](path)
     database = configured_database(spark, "source")
     if database is None:
         raise ValueError(f"set {PREFIX}source.path to a folder of tables, or {PREFIX}source.url to a database")
@@ -84,5 +82,13 @@ def configured_database(spark: SparkSession, role: str) -> Database | None:
     )
 
 
+def _choice(spark: SparkSession, name: str, *choices: str) -> str:
+    """A setting that is one of `choices`, by default the first."""
+    value = spark.conf.get(f"{PREFIX}{name}", None) or choices[0]
+    if value not in choices:
+        raise ValueError(f"{PREFIX}{name} must be one of {', '.join(choices)}, got {value!r}")
+    return value
+
+
 def _entries(spark: SparkSession, prefix: str) -> dict[str, str]:
     return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}

@@ -190,11 +190,11 @@ def _sql_condition(days: Days, column: str) -> str:
 def _require_columns(table: str, actual: StructType, declared: StructType) -> None:
     found = {column.name.lower(): column.dataType for column in actual}
     problems = []
-    for column in declared:
-        if column.name not in found:
-            problems.append(f"{column.name} is missing")
-        elif not _fits(found[column.name], column.dataType):
-            problems.append(f"{column.name} is {found[column.name].simpleString()}, not {column.dataType.simpleString()}")
+    for name, expected in ((column.name, column.dataType) for column in declared):
+        if name not in found:
+            problems.append(f"{name} is missing")
+        elif not _fits(found[name], expected):
+            problems.append(f"{name} is {found[name].simpleString()}, not {expected.simpleString()}")
     if problems:
         raise IntegrityError(f"{table} differs from its declared schema: {'; '.join(problems)}")
 

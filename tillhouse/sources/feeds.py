@@ -1,6 +1,6 @@
 """CSV files sent in by franchise tills and suppliers, checked line by line against a declared schema.
 
-Spark's CSV parser repairs stray quotes and rounds surplus decimals. A sender's mistakes must be reported
+Spark's CSV parser tolerates stray quotes and surplus decimals. A sender's mistakes must be reported
 instead, so lines are matched against the format itself. All quantifiers are possessive, which keeps matching
 linear on lines of any length.
 """
@@ -81,8 +81,7 @@ def _unquoted(field: Column) -> Column:
 
 
 # Tills name the channel where the orders table has its id.
-ORDERS_FEED = Feed(
-    "orders",
-    columns(**dict(("channel_name", TEXT) if name == "channel" else (name, kind) for name, kind in ORDER_COLUMNS.items())),
-)
+_TILL_COLUMNS = [("channel_name", TEXT) if name == "channel" else (name, kind) for name, kind in ORDER_COLUMNS.items()]
+
+ORDERS_FEED = Feed("orders", columns(**dict(_TILL_COLUMNS)))
 PRODUCTS_FEED = Feed("products", columns(**PRODUCT_COLUMNS))

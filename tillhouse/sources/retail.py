@@ -69,7 +69,8 @@ class Sources:
         """
         orders = self.table("retail_orders", "order_id", *columns).distinct()
         if self.corrected:
-            return apply_changes(orders, self.table("order_changes"), "order_id").select(*orders.columns)
+            changes = self.table("order_changes").withColumn("recorded_at", F.col("changed_at"))
+            return apply_changes(orders, changes, "order_id").select(*orders.columns)
         return orders
 
     def dated_orders(self, *columns: str, days: Days = ALL_DAYS) -> DataFrame:

@@ -16,7 +16,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, TypeVar
 from uuid import uuid4
 
@@ -202,10 +202,10 @@ class Load(Release):
         folder = f"{table.name}/{uuid4().hex}"
         _write_parquet(table, table.conform(rows), f"{self.root}/{folder}", fully_sorted)
         written = self._scan(table, [f"{self.root}/{folder}"])
-        days, _ = side_by_side(
+        days, *_ = side_by_side(
             self.spark,
             lambda: days_in(written, table.day) if table.day else set(),
-            lambda: self._check_key(table, written, kept),
+            *self._key_checks(table, written, [] if within and table.day in table.key else kept),
         )
         strays = [] if within is None else sorted(str(day) for day in days if day not in within)
         if strays:
@@ -217,12 +217,14 @@ class Load(Release):
         self._writes[table.name] = kept
         return written
 
-    def _check_key(self, table: Table, written: DataFrame, kept: list[_Write]) -> None:
+    def _key_checks(self, table: Table, written: DataFrame, others: list[_Write]) -> list[Callable[[], None]]:
         if not (table.key and table.check_key):
-            return
-        require_unique(written, table.key, f"{table.name} would hold a key twice")
-        if kept:
-            require_disjoint(written, self._read(table, kept), table.key, f"{table.name} already holds a key")
+            return []
+        checks = [partial(require_unique, written, table.key, f"{table.name} would hold a key twice, or a null key")]
+        if others:
+            stored = self._read(table, others)
+            checks.append(partial(require_disjoint, written, stored, table.key, f"{table.name} already holds a key"))
+        return checks
 
 
 class Store:

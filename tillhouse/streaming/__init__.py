@@ -5,3 +5,16 @@ never expire is not kept in the state store. Each micro-batch is merged into sto
 only the days it concerns, and is committed as one release. Merging a batch again changes nothing, which makes
 the result independent of batch boundaries, arrival order and restarts.
 """
+
+from tillhouse.streaming.channels import stream_dim_channel
+from tillhouse.streaming.lines import stream_order_line_match, stream_stage_sales
+from tillhouse.streaming.orders import stream_channel_daily, stream_channel_windows, stream_corrected_revenue
+
+__all__ = [
+    "stream_channel_daily",
+    "stream_channel_windows",
+    "stream_corrected_revenue",
+    "stream_dim_channel",
+    "stream_order_line_match",
+    "stream_stage_sales",
+]

@@ -28,7 +28,15 @@ ORDER_HEADERS = Table(
 )
 LINE_MATCHES = Table(
     "line_matches",
-    columns(item_id=TEXT, order_id=TEXT, matched=BOOLEAN, order_date=DATE, channel=BIGINT, recorded_at=TIME, recorded_on=DATE),
+    columns(
+        item_id=TEXT,
+        order_id=TEXT,
+        matched=BOOLEAN,
+        order_date=DATE,
+        channel=BIGINT,
+        recorded_at=TIME,
+        recorded_on=DATE,
+    ),
     key=("item_id",),
     day="recorded_on",
     check_key=False,
@@ -44,7 +52,7 @@ def stream_stage_sales(spark: SparkSession, source: str, options: StreamOptions
     stream = FileStream(spark, source, "stage_sales", options)
     stream.run(stream.read("order_items"), partial(stage_new_lines, sources=Sources(spark, source)))
     return stream.store.read(STG_SALES).select(
-        "order_id", "order_item_id", "order_date", "channel_id", "product_id", "qty", "subtotal", "cost_at_sale", "profit_amount"
+        *STG_SALES.key, "order_date", "channel_id", "product_id", "qty", "subtotal", "cost_at_sale", "profit_amount"
     )
 
 

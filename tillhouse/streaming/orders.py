@@ -79,7 +79,8 @@ def stream_channel_windows(spark: SparkSession, source: str, options: StreamOpti
     """Keep each channel's order intake over the last hour, for every quarter of an hour of recording time."""
     stream = FileStream(spark, source, "channel_windows", options)
     orders = stream.read("retail_orders").withColumn("recorded_on", F.to_date("recorded_at"))
-    stream.run(orders.select(*_COUNTED_IN_WINDOWS.schema.names), partial(count_window_orders, sources=Sources(spark, source)))
+    orders = orders.select(*_COUNTED_IN_WINDOWS.schema.names)
+    stream.run(orders, partial(count_window_orders, sources=Sources(spark, source)))
     return stream.store.read(CHANNEL_WINDOWS).drop("window_day")
 
 

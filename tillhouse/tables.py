@@ -1,5 +1,7 @@
 """The staging tables and the star schema."""
 
+from dataclasses import replace
+
 from tillhouse.functions.money import MONEY, RATE
 from tillhouse.sources.schemas import BIGINT, DATE, INSTANT, INT, TEXT, columns
 from tillhouse.storage import Table
@@ -82,7 +84,7 @@ DIM_PRODUCT = Table(
 )
 
 # Members that facts point to although the catalog lacks them. Every refresh of the dimension keeps them.
-LATE_PRODUCTS = Table("late_products", DIM_PRODUCT.schema, DIM_PRODUCT.key, check_key=False, defaults=DIM_PRODUCT.defaults)
+LATE_PRODUCTS = replace(DIM_PRODUCT, name="late_products", check_key=False)
 
 DIM_DATE = Table(
     "dim_date",
