@@ -26,7 +26,6 @@ def spark():
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny queries, for which the JVM's optimizing compiler only costs time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.buffer.pageSize": "1m",
             "spark.log.level": "OFF",

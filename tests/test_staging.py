@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from tests.builders import DAY, change, channel, item, jan, order, product, snapshots
 from tests.compare import rows_of
 from tillhouse.days import Days
-from tillhouse.jobs.incremental import restage_corrections
+from tillhouse.jobs.incremental import apply_corrections
 from tillhouse.jobs.staging import run_staging, stage, stage_channels, stage_sales
 from tillhouse.operators.constraints import IntegrityError
 from tillhouse.reports import channel_costs_daily
@@ -81,7 +81,7 @@ def test_a_moved_order_is_refused_unless_both_its_days_are_restaged(store, sourc
     with pytest.raises(IntegrityError, match="already holds a key"):
         store.run(stage_sales, sources.with_corrections(), Days.one(jan(24)))
 
-    assert store.run(restage_corrections, sources, "sales_tx") == Days.of([jan(23), jan(24)])
+    assert store.run(apply_corrections, sources) == Days.of([jan(23), jan(24)])
     assert rows_of(store.read(STG_SALES, Days.between(jan(1), None)), "order_id", "order_date") == [("A", jan(24))]
     assert store.read(STG_SALES, Days.one("2024-12-01")).inputFiles() == untouched
 

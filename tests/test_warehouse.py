@@ -9,11 +9,11 @@ import pytest
 from tests.builders import change, channel, deliver, item, jan, order, product, snapshots
 from tests.compare import rows_of
 from tillhouse.days import ALL_DAYS, Days
-from tillhouse.jobs import backfill as backfill_module
+from tillhouse.jobs import facts
 from tillhouse.jobs.backfill import backfill, backfill_in_steps
 from tillhouse.jobs.dimensions import load_calendar, load_products, merge_channel_day
 from tillhouse.jobs.facts import compact_months, load_fact, repair_product_keys
-from tillhouse.jobs.incremental import catch_up, reload_corrections
+from tillhouse.jobs.incremental import apply_corrections, catch_up
 from tillhouse.jobs.staging import stage_sales
 from tillhouse.jobs.warehouse import load_day, require_consistent_star, star_join
 from tillhouse.operators.constraints import IntegrityError
@@ -131,7 +131,7 @@ def test_compaction_leaves_one_folder_of_ordered_files_of_bounded_size(loaded_ni
 
 def test_a_correction_that_splits_a_channel_version_rekeys_the_later_days(loaded_nightly, sources_of):
     load = loaded_nightly.begin()
-    reload_corrections(load, sources_of(**three_days(), order_changes=[change(1, jan(30), "D", {"order_id": "A23"})]))
+    apply_corrections(load, sources_of(**three_days(), order_changes=[change(1, jan(30), "D", {"order_id": "A23"})]))
     versions = star_join(load, DIM_CHANNEL).select("order_date", "channel_from_date").distinct()
     assert rows_of(versions) == [(jan(22), jan(22)), (jan(24), jan(24))]
 
@@ -144,7 +144,7 @@ def test_a_failed_backfill_resumes_without_its_sources_or_redoing_a_day(
             raise OSError("the cluster went away")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(backfill_module, "require_complete_fact", fail_on_the_second_day)
+        patch.setattr(facts, "require_complete_fact", fail_on_the_second_day)
         backfill_in_steps(store, sources_of(**three_days()), "history", days_per_step=1)
     finished = store.read(FACT_SALES).inputFiles()
     assert store.release().days(FACT_SALES) == {jan(22)}

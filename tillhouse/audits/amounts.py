@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import net_amount, or_zero, total
-from tillhouse.jobs.backfill import backfill
+from tillhouse.jobs.backfill import build_star
 from tillhouse.sources import Location, Sources
 from tillhouse.storage import Store, scratch_folder
 from tillhouse.tables import FACT_SALES
@@ -70,7 +70,7 @@ def reconcile_source_to_fact(spark: SparkSession, source: Location, store: Store
     sources = Sources(spark, source)
     if store is None:
         store = Store(spark, scratch_folder(spark, "warehouse"))
-        store.run(backfill, sources)
+        store.run(build_star, sources)
     stored = store.read(FACT_SALES).select(
         "order_date", F.col("order_item_id").alias("item_id"), "amount", F.lit(True).alias("in_fact")
     )

@@ -13,7 +13,7 @@ from tillhouse.operators.changes import is_delete
 from tillhouse.operators.joins import lookup
 from tillhouse.sources import Location, Sources
 from tillhouse.sources.schemas import INT, ITEM_COLUMNS, TEXT, TIME, columns
-from tillhouse.storage import Load, Store, Table, materialize, scratch_folder
+from tillhouse.storage import Load, Store, Table, materialized, scratch_folder
 from tillhouse.transforms.channels import with_channel
 
 ACCEPTED_ITEMS = Table("accepted_items", columns(**ITEM_COLUMNS, recorded_at=TIME))
@@ -117,18 +117,17 @@ def split_order_items(load: Load, sources: Sources) -> None:
         "no_price": F.isnull("unit_price"),
         "no_product": F.isnull("has_product"),
     }
-    checked = materialize(
-        items.select(
-            *ACCEPTED_ITEMS.schema.names,
-            F.coalesce(*(F.when(broken, name) for name, broken in rules.items())).alias("reason"),
-            sum(F.when(broken, 1).otherwise(0) for broken in rules.values()).alias("broken_rules"),
-        )
-    )
-    side_by_side(
-        load.spark,
-        partial(load.overwrite, ACCEPTED_ITEMS, checked.where(F.isnull("reason"))),
-        partial(load.overwrite, QUARANTINED_ITEMS, checked.where(F.isnotnull("reason"))),
+    judged = items.select(
+        *ACCEPTED_ITEMS.schema.names,
+        F.coalesce(*(F.when(broken, name) for name, broken in rules.items())).alias("reason"),
+        sum(F.when(broken, 1).otherwise(0) for broken in rules.values()).alias("broken_rules"),
     )
+    with materialized(judged) as checked:
+        side_by_side(
+            load.spark,
+            partial(load.overwrite, ACCEPTED_ITEMS, checked.where(F.isnull("reason"))),
+            partial(load.overwrite, QUARANTINED_ITEMS, checked.where(F.isnotnull("reason"))),
+        )
 
 
 def quarantine_bad_lines(spark: SparkSession, source: Location, store: Store | None = None) -> DataFrame:

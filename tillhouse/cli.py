@@ -16,7 +16,7 @@ from tillhouse.jobs.backfill import backfill, backfill_in_steps
 from tillhouse.jobs.dimensions import load_product_history
 from tillhouse.jobs.exchange import extract_orders, publish_tables
 from tillhouse.jobs.facts import compact_months, repair_product_keys
-from tillhouse.jobs.incremental import catch_up, reload_corrections
+from tillhouse.jobs.incremental import apply_corrections, catch_up
 from tillhouse.jobs.ingest import ingest_orders, ingest_products
 from tillhouse.jobs.masters import merge_order_log, store_orders, update_customer_totals
 from tillhouse.jobs.staging import STAGING_JOBS, run_staging
@@ -72,9 +72,9 @@ def _catch_up(spark: SparkSession, _: argparse.Namespace) -> None:
 
 
 def _correct(spark: SparkSession, _: argparse.Namespace) -> None:
-    """Reload the days that the log of order corrections touches."""
+    """Reload the days that new order corrections touch."""
     settings = Settings.from_session(spark)
-    settings.store(spark).run(reload_corrections, settings.sources(spark), settings.channel_rules)
+    settings.store(spark).run(apply_corrections, settings.sources(spark), settings.channel_rules)
 
 
 def _repair(spark: SparkSession, _: argparse.Namespace) -> None:

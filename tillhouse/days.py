@@ -78,6 +78,11 @@ class Days:
 ALL_DAYS = Days()
 
 
+def rows_per_day(rows: DataFrame, column: str) -> dict[date | None, int]:
+    """Count rows by a date column. The calendar bounds the result, whatever the number of rows."""
+    return dict(rows.groupBy(column).count().collect())
+
+
 def days_in(rows: DataFrame, column: str) -> set[date | None]:
-    """The distinct values of a date column. The calendar bounds their number, whatever the row count."""
-    return {day for (day,) in rows.select(column).distinct().collect()}
+    """The distinct values of a date column."""
+    return set(rows_per_day(rows, column))

@@ -33,6 +33,7 @@ PRODUCT_HISTORY = Table(
     check_key=False,
 )
 
+CALENDAR_SPAN = "calendar span"
 CATALOG_COLUMNS = ("name", "category", "brand", "cost_price", "selling_price")
 _VERSIONED = (*CHANNEL_ATTRIBUTES, "is_active", "is_digital")
 
@@ -82,10 +83,16 @@ def load_product_history(load: Load, sources: Sources) -> None:
 
 
 def load_calendar(load: Load, first: DateLike = CALENDAR_START, last: DateLike = CALENDAR_END) -> None:
-    """Replace the date dimension with the days from `first` to `last`, widened to every staged day."""
-    span = Days.between(first, last)
-    days = {span.first, span.last} | load.days(STG_CHANNELS)
-    load.overwrite(DIM_DATE, calendar(load.spark, min(days), max(days)))
+    """Make the date dimension hold the days from `first` to `last`, widened to every staged day.
+
+    It is rewritten only when that span changes.
+    """
+    asked = Days.between(first, last)
+    days = {asked.first, asked.last} | load.days(STG_CHANNELS)
+    span = f"{min(days)} to {max(days)}"
+    if load.marks.get(CALENDAR_SPAN) != span:
+        load.overwrite(DIM_DATE, calendar(load.spark, min(days), max(days)))
+        load.marks[CALENDAR_SPAN] = span
 
 
 def _with_flags(channels: DataFrame, rules: ChannelRules) -> DataFrame:

@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.days import ALL_DAYS, Days, days_in
 from tillhouse.jobs.backfill import backfill, prepare_fact_load
 from tillhouse.jobs.facts import load_fact
-from tillhouse.jobs.staging import stage
+from tillhouse.jobs.staging import stage_channels, stage_sales
 from tillhouse.operators.changes import CHANGE_ORDER, is_delete, latest
+from tillhouse.operators.joins import prefilter
 from tillhouse.settings import ChannelRules
 from tillhouse.sources import Sources
 from tillhouse.sources.retail import recorded_by
-from tillhouse.sources.schemas import TIME
-from tillhouse.storage import Load
+from tillhouse.sources.schemas import BIGINT, DATE, TEXT, TIME, columns
+from tillhouse.storage import Load, Table
+from tillhouse.tables import FACT_SALES, STG_CHANNELS, STG_SALES
 
 READ_THROUGH = "sources read through"
 
+# Each corrected order's latest change that has been loaded, and the date it left the order on.
+APPLIED_CORRECTIONS = Table(
+    "applied_corrections",
+    columns(order_id=TEXT, change_id=BIGINT, order_date=DATE),
+    key=("order_id",),
+    check_key=False,
+)
+
 _GROWING_TABLES = ("retail_orders", "order_items")
 _NOTHING_READ = datetime.min.isoformat()
 
@@ -46,31 +57,36 @@ def catch_up(
     return fact_days
 
 
-def restage_corrections(load: Load, sources: Sources, job: str = "both") -> Days:
-    """Restage, from the corrected orders, the days that corrections touch, and return those days.
+def apply_corrections(load: Load, sources: Sources, rules: ChannelRules = ChannelRules()) -> Days:
+    """Reload, from the corrected orders, the days that corrections have touched since the last call.
 
-    A day that an order left is replaced together with the day it moved to, so its key is never stored twice.
+    Those days are returned. They are replaced in the staging tables that exist, and in the dimensions and the
+    fact if there is one. A day that an order left is replaced together with the day it moved to, so its key is
+    never stored twice.
     """
-    touched = corrected_days(sources)
-    if touched.listed:
-        stage(load, sources.with_corrections(), touched, job)
-    return touched
-
-
-def reload_corrections(load: Load, sources: Sources, rules: ChannelRules = ChannelRules()) -> Days:
-    """Like `restage_corrections`, but carry the touched days on into the dimensions and the fact."""
-    touched = corrected_days(sources)
-    if touched.listed:
-        backfill(load, sources.with_corrections(), touched, rules)
+    touched = _record_corrections(load, sources)
+    if not touched.listed:
+        return touched
+    corrected, existing = sources.with_corrections(), load.table_names()
+    if FACT_SALES.name in existing:
+        backfill(load, corrected, touched, rules)
+    else:
+        jobs = {STG_SALES.name: stage_sales, STG_CHANNELS.name: stage_channels}
+        side_by_side(load.spark, *(partial(jobs[name], load, corrected, touched) for name in jobs if name in existing))
     return touched
 
 
-def corrected_days(sources: Sources) -> Days:
-    """The dates that corrected orders had at first, and those they have now."""
-    changes = latest(sources.table("order_changes", "order_id", "order_date", "op", *CHANGE_ORDER), "order_id")
-    at_first = sources.dated_orders().join(changes, "order_id", "left_semi")
-    dates = at_first.select("order_date").union(changes.where(~is_delete()).select("order_date"))
-    return Days.of(days_in(dates, "order_date") - {None})
+def _record_corrections(load: Load, sources: Sources) -> Days:
+    """Store each order's latest change. Return the first, previous and new dates of those where it is new."""
+    log = sources.table("order_changes").select(
+        "order_id", *CHANGE_ORDER, F.when(~is_delete(), F.col("order_date")).alias("order_date")
+    )
+    applied = load.read(APPLIED_CORRECTIONS)
+    load.overwrite(APPLIED_CORRECTIONS, latest(log, "order_id"))
+    pending = load.read(APPLIED_CORRECTIONS).join(applied, "change_id", "left_anti")
+    earlier = sources.table("retail_orders", "order_id", "order_date").unionByName(applied.drop("change_id"))
+    left = prefilter(earlier, pending, "order_id").distinct().join(pending, "order_id", "left_semi")
+    return Days.of(days_in(left.unionByName(pending.drop("change_id")), "order_date") - {None})
 
 
 def _newest_record(sources: Sources, table: str, seen: dict[str, str] | None, before: datetime | None) -> str:
@@ -87,14 +103,17 @@ def _newest_record(sources: Sources, table: str, seen: dict[str, str] | None, be
 
 def _days_with_new_rows(sources: Sources, seen: dict[str, str]) -> tuple[Days, Days]:
     """The days that gained lines, through a new line or a new header, and the days that gained orders."""
-    orders = sources.dated_orders("recorded_at").withColumn("is_new", ~recorded_by(seen["retail_orders"]))
-    with_lines = (
-        sources.table("order_items", "order_id", "recorded_at")
-        .groupBy("order_id")
-        .agg(F.bool_or(~recorded_by(seen["order_items"])).alias("has_new_line"))
-    )
-    gained = orders.join(with_lines, "order_id").where(F.col("is_new") | F.col("has_new_line"))
-    line_days, order_days = side_by_side(
-        sources.spark, partial(days_in, gained, "order_date"), partial(days_in, orders.where("is_new"), "order_date")
+    orders, items = sources.dated_orders("recorded_at"), sources.table("order_items", "order_id", "recorded_at")
+    new_orders = orders.where(~recorded_by(seen["retail_orders"]))
+    new_items = items.where(~recorded_by(seen["order_items"]))
+    by_line, by_header, order_days = side_by_side(
+        sources.spark,
+        lambda: _days_with_lines(prefilter(orders, new_items, "order_id"), new_items),
+        lambda: _days_with_lines(new_orders, prefilter(items, new_orders, "order_id")),
+        lambda: days_in(new_orders, "order_date"),
     )
-    return Days.of(line_days), Days.of(order_days)
+    return Days.of(by_line | by_header), Days.of(order_days)
+
+
+def _days_with_lines(orders: DataFrame, items: DataFrame) -> set[date]:
+    return days_in(orders.join(items.select("order_id").distinct(), "order_id", "left_semi"), "order_date")

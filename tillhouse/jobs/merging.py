@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.days import Days, days_in
 from tillhouse.operators.changes import latest
-from tillhouse.storage import Load, Table, materialize
+from tillhouse.operators.joins import prefilter
+from tillhouse.storage import Load, Table, materialized
 
 
 def upsert(load: Load, table: Table, rows: DataFrame, version: Sequence[str] = ()) -> Days:
@@ -27,14 +28,30 @@ def upsert(load: Load, table: Table, rows: DataFrame, version: Sequence[str] = (
 
     state = F.struct(*(version or table.schema.names))
     stored_day = F.col(table.day) if table.day else F.lit(None).cast("date")
-    # The semi-join lets a small delivery be broadcast, so that the stored keys are scanned but not shuffled.
-    rivals = load.read(table).join(rows.select(*key).distinct(), key, "left_semi")
+    rivals = prefilter(load.read(table), rows, key[0])
     rivals = rivals.select(*key, state.alias("_stored"), stored_day.alias("_stored_day"))
     wins = state > F.col("_stored") if version else state != F.col("_stored")
-    winners = materialize(incoming.join(rivals, key, "left").where(F.isnull("_stored") | wins))
+    with materialized(incoming.join(rivals, key, "left").where(F.isnull("_stored") | wins)) as winners:
+        return _store_winners(load, table, winners)
 
+
+def insert_new(load: Load, table: Table, rows: DataFrame) -> DataFrame:
+    """Append the rows whose key is not stored yet, and return them.
+
+    `rows` must be unique by key. In a dated table a key always comes with the same date, so only the stored
+    days that `rows` touch are searched.
+    """
+    if not load.is_loaded(table):
+        return load.append(table, rows)
+    with materialized(rows) as delivered:
+        days = Days.of(days_in(delivered, table.day)) if table.day else None
+        rivals = prefilter(load.read(table, days), delivered, table.key[0])
+        return load.append(table, delivered.join(rivals, list(table.key), "left_anti"))
+
+
+def _store_winners(load: Load, table: Table, winners: DataFrame) -> Days:
     def merged(stored: DataFrame) -> DataFrame:
-        return stored.join(winners, key, "left_anti").unionByName(winners.select(*table.schema.names))
+        return stored.join(winners, list(table.key), "left_anti").unionByName(winners.select(*table.schema.names))
 
     if not table.day:
         if not winners.isEmpty():
@@ -45,18 +62,3 @@ def upsert(load: Load, table: Table, rows: DataFrame, version: Sequence[str] = (
     if days.listed:
         load.replace_days(table, merged(load.read(table, days)), days)
     return days
-
-
-def insert_new(load: Load, table: Table, rows: DataFrame) -> DataFrame:
-    """Append the rows whose key is not stored yet, and return them.
-
-    `rows` must be unique by key. In a dated table a key always comes with the same date, so only the stored
-    days that `rows` touch are searched.
-    """
-    if not load.is_loaded(table):
-        return load.append(table, rows)
-    days = None
-    if table.day:
-        rows = materialize(rows)
-        days = Days.of(days_in(rows, table.day))
-    return load.append(table, rows.join(load.read(table, days), list(table.key), "left_anti"))

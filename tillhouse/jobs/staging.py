@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.days import ALL_DAYS, DateLike, Days
@@ -17,11 +17,15 @@ from tillhouse.transforms.channels import channel_performance
 from tillhouse.transforms.sales import PRICING_COLUMNS, STAGED_ORDER_COLUMNS, sales_transactions
 
 
-def stage_sales(load: Load, sources: Sources, days: Days = ALL_DAYS) -> None:
-    """Replace `days` in sales staging. A line that is stored on another day already stops the job."""
+def enriched_lines(sources: Sources, days: Days = ALL_DAYS) -> DataFrame:
+    """The rows that sales staging holds for `days`."""
     lines = sources.lines("product_id", *PRICING_COLUMNS, *STAGED_ORDER_COLUMNS, days=days)
-    rows = sales_transactions(lines, sources.products("cost_price"), sources.channel_terms(days))
-    load.replace_days(STG_SALES, rows, days)
+    return sales_transactions(lines, sources.products("cost_price"), sources.channel_terms(days))
+
+
+def stage_sales(load: Load, sources: Sources, days: Days = ALL_DAYS) -> None:
+    """Replace `days` in sales staging. A line that comes twice, or is stored on another day, stops the job."""
+    load.replace_days(STG_SALES, enriched_lines(sources, days), days)
 
 
 def stage_channels(load: Load, sources: Sources, days: Days = ALL_DAYS) -> None:

@@ -53,6 +53,10 @@ def _standardized(values: Sequence[Column], extents: Sequence[Row]) -> Column:
 
 
 def _best_fit(points: DataFrame, clusters: int) -> KMeansModel:
-    """Fit from several starts and keep the tightest, ignoring differences that are only rounding."""
-    fits = [partial(KMeans(k=clusters, seed=seed, weightCol="weight", tol=1e-2).fit, points) for seed in SEEDS]
+    """Fit from several starts and keep the tightest, ignoring differences that are only rounding.
+
+    Spark's k-means fails unless it starts with exactly k centres, which only a random start guarantees.
+    """
+    learner = KMeans(k=min(clusters, points.count()), initMode="random", weightCol="weight", tol=1e-2)
+    fits = [partial(learner.fit, points, {learner.seed: seed}) for seed in SEEDS]
     return min(side_by_side(points.sparkSession, *fits), key=lambda model: float(f"{model.summary.trainingCost:.6g}"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import side_by_side
+from tillhouse.operators.joins import prefilter
 
 _EXAMPLES = 5
 
@@ -19,8 +21,11 @@ class IntegrityError(ValueError):
 
 
 def require_none(offenders: DataFrame, problem: str) -> None:
-    """Fail if `offenders` has rows, and quote a few of them."""
-    examples = offenders.take(_EXAMPLES)
+    """Fail if `offenders` has rows, and quote the first few.
+
+    Asking for them in order searches all partitions at once, where a plain `take` would go through them in waves.
+    """
+    examples = offenders.orderBy(*offenders.columns).take(_EXAMPLES)
     if examples:
         raise IntegrityError(f"{problem}, for example {[row.asDict() for row in examples]}")
 
@@ -32,18 +37,14 @@ def require_unique(rows: DataFrame, key: Sequence[str], problem: str) -> None:
 
 
 def require_disjoint(new: DataFrame, stored: DataFrame, key: Sequence[str], problem: str) -> None:
-    """Fail if a new key is stored already.
-
-    Only the range of the first key column that `new` covers is read, so where ids grow with time, Parquet
-    statistics rule out most of the stored files.
-    """
-    low, high = new.agg(F.min(key[0]), F.max(key[0])).first()
-    if low is not None:
-        candidates = stored.where(F.col(key[0]).between(F.lit(low), F.lit(high))).select(*key)
-        require_none(candidates.join(new.select(*key), list(key), "left_semi"), problem)
+    """Fail if a new key is stored already."""
+    new = new.select(*key)
+    require_none(prefilter(stored.select(*key), new, key[0]).join(new, list(key), "left_semi"), problem)
 
 
-def require_equal_counts(expected: DataFrame, actual: DataFrame, problem: str) -> None:
-    wanted, found = side_by_side(expected.sparkSession, expected.count, actual.count)
-    if wanted != found:
-        raise IntegrityError(f"{problem}: expected {wanted} rows, found {found}")
+def require_equal_counts(expected: Counter[date], found: Counter[date], problem: str) -> None:
+    """Fail unless two tables have the same number of rows on every day."""
+    differing = [day for day in expected | found if expected[day] != found[day]]
+    if differing:
+        day = min(differing)
+        raise IntegrityError(f"{problem}: expected {expected[day]} rows on {day}, found {found[day]}")

@@ -1,12 +1,16 @@
-"""Many-to-one joins that stay balanced when one key is hot."""
+"""Joins that stay balanced when one key is hot, and cheap when few keys are wanted."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most that is broadcast on the strength of a measurement, and what a hash table adds to each row.
+BROADCAST_BYTES = 64 * 2**20
+_ROW_OVERHEAD_BYTES = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key. A null key matches a null key.
@@ -21,6 +25,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, ahead of any shuffle, most `rows` whose `key` is not in `wanted`. No row that has a partner is lost.
+
+    Use it before joining a whole table to one day or one delivery: Spark would shuffle the table before it
+    learns how small the other side is. The range of the wanted keys goes to the scan, where it rules out most
+    files if ids grow with time. The keys themselves are broadcast too if they measure small enough.
+    """
+    keys = wanted.select(key)
+    low, high, size = keys.agg(F.min(key), F.max(key), _broadcast_size(keys)).first()
+    if low is None:
+        return rows.limit(0)
+    in_range = rows.where(F.col(key).between(F.lit(low), F.lit(high)))
+    return in_range.join(F.broadcast(keys), key, "left_semi") if size <= BROADCAST_BYTES else in_range
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table is small enough to send to every executor."""
+    (size,) = table.agg(_broadcast_size(table)).first()
+    return (size or 0) <= BROADCAST_BYTES
+
+
 def as_of_join(rows: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:
     """Give each row the other columns of its key's latest `history` row on or before its `day`.
 
@@ -38,3 +63,8 @@ def as_of_join(rows: DataFrame, history: DataFrame, key: str, day: str) -> DataF
         .select(key, day, "_state.*")
     )
     return lookup(rows, answers, [key, day])
+
+
+def _broadcast_size(table: DataFrame) -> Column:
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
+    return F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES)

@@ -17,7 +17,7 @@ from tillhouse.storage import materialize
 
 
 def totals_before(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: Column
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], /, **amounts: Column
 ) -> DataFrame:
     """Add one column per amount: its sum over the group's earlier rows, 0 on the first.
 

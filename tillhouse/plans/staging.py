@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.days import DateLike, Days
 from tillhouse.functions.money import total
-from tillhouse.jobs.incremental import restage_corrections
+from tillhouse.jobs.incremental import apply_corrections
 from tillhouse.jobs.staging import run_staging, stage_channels, stage_sales
 from tillhouse.plans.trial import RUN_DATE, trial, trial_settings
 from tillhouse.sources import Location
@@ -75,7 +75,7 @@ def restage_corrected_days(spark: SparkSession, source: Location) -> DataFrame:
     """Stage all sales, restage the days that corrections touch, and return the lines with a `restaged` flag."""
     sources, store = trial(spark, source)
     store.run(stage_sales, sources)
-    touched = store.run(restage_corrections, sources, "sales_tx")
+    touched = store.run(apply_corrections, sources)
     return store.read(STG_SALES).select(
         "order_id",
         "order_item_id",

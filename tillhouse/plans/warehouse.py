@@ -10,16 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.days import ALL_DAYS, DateLike, Days, parse_date
+from tillhouse.days import DateLike, Days, parse_date
 from tillhouse.functions.calendar import month_key
 from tillhouse.functions.keys import or_unknown
 from tillhouse.functions.money import total
-from tillhouse.jobs.backfill import backfill, backfill_in_steps, prepare_fact_load
+from tillhouse.jobs.backfill import backfill, backfill_in_steps, build_star
 from tillhouse.jobs.facts import compact_months, load_fact, repair_product_keys
 from tillhouse.jobs.incremental import catch_up
 from tillhouse.jobs.warehouse import load_day, run_warehouse_load, star_join
 from tillhouse.plans.trial import RUN_DATE, trial, trial_settings
-from tillhouse.settings import ChannelRules
 from tillhouse.sources import Location
 from tillhouse.storage import Store
 from tillhouse.tables import DIM_CHANNEL, DIM_DATE, DIM_PRODUCT, FACT_SALES
@@ -121,7 +120,7 @@ def catch_up_late_rows(spark: SparkSession, source: Location, cutoff: datetime =
 def repair_fact_product_keys(spark: SparkSession, source: Location) -> DataFrame:
     """Load all dates, repair the missed product lookups, and return where each repaired line now points."""
     sources, store = trial(spark, source)
-    store.run(backfill, sources)
+    store.run(build_star, sources)
     store.run(repair_product_keys, sources)
     return (
         star_join(store.release(), DIM_PRODUCT)
@@ -134,8 +133,7 @@ def repair_fact_product_keys(spark: SparkSession, source: Location) -> DataFrame
 def compact_fact_months(spark: SparkSession, source: Location) -> DataFrame:
     """Store the fact in daily pieces as nightly loads do, compact it, and return its totals per month."""
     sources, store = trial(spark, source)
-    store.run(prepare_fact_load, sources, ALL_DAYS, ALL_DAYS, ChannelRules())
-    store.run(load_fact, fact=replace(FACT_SALES, folder_per="day"))
+    store.run(build_star, sources, fact=replace(FACT_SALES, folder_per="day"))
     store.run(compact_months)
     # An order lies on one day, so counting by order, day and month in turn gives exact distinct counts.
     return (

@@ -8,29 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (
-    DataType,
-    DecimalType,
-    IntegralType,
-    StringType,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, StructField, StructType
 
 from tillhouse.days import Days
 from tillhouse.operators.constraints import IntegrityError
+from tillhouse.sources.dialects import Dialect, dialect_of, quoted
 from tillhouse.storage import Table
 
-# The second of the minute in which a row was recorded never changes and is evenly spread, even within a day.
-_RECORDED_SECOND = 'CAST({fn SECOND("recorded_at")} AS INTEGER)'
-
 
 @dataclass(frozen=True)
 class Database:
@@ -38,7 +29,7 @@ class Database:
 
     `table_names` maps this library's table names to the database's, such as `retail_orders` to
     `public.orders`. Large tables are read over `connections` connections, split by an integer SQL expression:
-    the one in `split_by`, or else one derived from `recorded_at`. `options` go to Spark's connector.
+    the one in `split_by`, or else the dialect's own. `options` go to Spark's connector.
     """
 
     url: str = field(repr=False)
@@ -47,7 +38,6 @@ class Database:
     jdbc_class: str | None = None
     connections: int = 8
     batch_rows: int = 10_000
-    text_type: str = "VARCHAR(32000)"
     table_names: Mapping[str, str] = field(default_factory=dict)
     split_by: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
@@ -61,20 +51,34 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:memory:db{uuid4().hex};create=true", jdbc_class="org.apache.derby.jdbc.EmbeddedDriver")
 
+    @property
+    def dialect(self) -> Dialect:
+        return dialect_of(self.url)
+
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        """The columns of `schema`, once the table is known to have them. Filters are sent to the database."""
+        """The columns of `schema`, once the table is known to have them.
+
+        Filters on dates and numbers are sent to the database. Those on text are not, because its collation may
+        order or equate texts differently, which would lose rows; appending nothing to them keeps them in Spark.
+        """
         name = self._name(table)
-        rows = spark.read.jdbc(self.url, name, properties=self._properties)
-        _require_columns(name, rows.schema, schema)
-        split = self.split_by.get(table, _RECORDED_SECOND if "recorded_at" in rows.columns else None)
-        if split:
-            slices = [f"COALESCE(ABS(MOD({split}, {self.connections})), 0) = {n}" for n in range(self.connections)]
-            rows = spark.read.jdbc(self.url, name, predicates=slices, properties=self._properties)
-        return rows.to(schema)
-
-    def query(self, spark: SparkSession, sql: str) -> DataFrame:
-        """The result of a statement in the database's own dialect, read over one connection."""
-        return spark.read.format("jdbc").options(url=self.url, query=sql, **self._properties).load()
+        actual = spark.read.jdbc(self.url, name, properties=self._properties).schema
+        _require_columns(table, actual, schema)
+        rows = self._scan(spark, name, self.split_by.get(table) or self.dialect.spread(actual.names)).to(schema)
+        texts = [column.name for column in schema if isinstance(column.dataType, StringType)]
+        return rows.withColumns({text: F.concat(text, F.lit("")) for text in texts})
+
+    def query(self, spark: SparkSession, sql: str, split_by: str | None = None) -> DataFrame:
+        """The result of a statement in the database's own SQL; read in parallel if `split_by` is given."""
+        return self._scan(spark, f"({sql}) selected", split_by)
+
+    def restricted(self, table: str, key: str, parents: Sequence[str], day: str, days: Days) -> Database:
+        """The same database, serving only the rows of `table` whose text `key` a parent table has on `days`."""
+        ids = self.dialect.comparable(StructField(key, StringType()))
+        on_days = _sql_condition(days, day)
+        tests = (f"{ids} IN (SELECT {ids} FROM {self._name(parent)} WHERE {on_days})" for parent in parents)
+        subset = f"(SELECT * FROM {self._name(table)} WHERE {' OR '.join(tests)}) subset"
+        return replace(self, table_names={**self.table_names, table: subset})
 
     def write(self, rows: DataFrame, table: str, mode: str = "append") -> None:
         """Write rows in parallel with one of Spark's save modes; `overwrite` keeps the table's definition."""
@@ -84,16 +88,8 @@ class Database:
     def create(self, spark: SparkSession, table: Table) -> None:
         """Create the table with its primary key and column defaults, unless it exists."""
         name = self._name(table.name)
-        if self._exists(spark, name):
-            return
-        parts = []
-        for column in table.schema:
-            default = f" DEFAULT {table.defaults[column.name]}" if column.name in table.defaults else ""
-            required = " NOT NULL" if column.name in table.key else ""
-            parts.append(f'"{column.name}" {self._sql_type(column.dataType)}{default}{required}')
-        if table.key:
-            parts.append(f"PRIMARY KEY ({_quoted(table.key)})")
-        self.execute(spark, f"CREATE TABLE {name} ({', '.join(parts)})")
+        if not self._exists(spark, name):
+            self.execute(spark, *self.dialect.create_table(name, table))
 
     def replace(self, table: Table, rows: DataFrame, days: Days | None = None) -> None:
         """Make `rows` the content of `days`, or of the whole table, in one database transaction.
@@ -104,34 +100,27 @@ class Database:
         """
         spark, name = rows.sparkSession, self._name(table.name)
         self.create(spark, table)
-        rows = rows.to(table.columns(*rows.columns))
+        schema = table.columns(*rows.columns)
         if days is not None:
             rows = rows.where(days.condition(table.day))
-        scope = "" if days is None else f" WHERE {_sql_condition(days, table.day)}"
-        values = ", ".join(f'CAST("{c}" AS {self._sql_type(table.schema[c].dataType)})' for c in rows.columns)
+        scope = "1 = 1" if days is None else _sql_condition(days, table.day)
         side = f"{name}_{uuid4().hex[:12]}"
+        self.execute(spark, self.dialect.create_side_table(side, schema))
         try:
-            self.write(rows, side, mode="errorifexists")
-            self.execute(
-                spark,
-                f"DELETE FROM {name}{scope}",
-                f"INSERT INTO {name} ({_quoted(rows.columns)}) SELECT DISTINCT {values} FROM {side}",
-            )
+            self.write(rows.to(schema), side)
+            self.execute(spark, f"DELETE FROM {name} WHERE {scope}", self.dialect.copy_distinct(side, name, schema))
         finally:
-            if self._exists(spark, side):
-                self.execute(spark, f"DROP TABLE {side}")
+            self.execute(spark, f"DROP TABLE {side}")
 
     def execute(self, spark: SparkSession, *statements: str) -> None:
-        """Run statements as one transaction: all take effect, or none."""
-        with self._connection(spark) as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().execute(statement)
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
+        """Run statements in order. If the database has transactions, all take effect or none."""
+        with self._connection(spark) as connection, self._transaction(connection):
+            for statement in statements:
+                connection.createStatement().execute(statement)
+
+    def _scan(self, spark: SparkSession, relation: str, split_by: str | None) -> DataFrame:
+        slices = [f"COALESCE(ABS(MOD({split_by}, {self.connections})), 0) = {n}" for n in range(self.connections)]
+        return spark.read.jdbc(self.url, relation, predicates=slices if split_by else None, properties=self._properties)
 
     def _exists(self, spark: SparkSession, name: str) -> bool:
         with self._connection(spark) as connection:
@@ -152,6 +141,19 @@ class Database:
         finally:
             connection.close()
 
+    @contextmanager
+    def _transaction(self, connection: Any) -> Iterator[None]:
+        if not self.dialect.has_transactions:
+            yield
+            return
+        connection.setAutoCommit(False)
+        try:
+            yield
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+
     @property
     def _properties(self) -> dict[str, str]:
         login = {"user": self.user, "password": self.password, "driver": self.jdbc_class}
@@ -166,25 +168,15 @@ class Database:
     def _name(self, table: str) -> str:
         return self.table_names.get(table, table)
 
-    def _sql_type(self, data_type: DataType) -> str:
-        if isinstance(data_type, StringType):
-            return self.text_type
-        if isinstance(data_type, (TimestampType, TimestampNTZType)):
-            return "TIMESTAMP"
-        return data_type.simpleString().upper()
-
-
-def _quoted(names: Sequence[str]) -> str:
-    return ", ".join(f'"{name}"' for name in names)
-
 
-def _sql_condition(days: Days, column: str) -> str:
+def _sql_condition(days: Days, day: str) -> str:
+    column = quoted(day)
     if days.listed is None:
-        bounds = [f"\"{column}\" {sign} '{day}'" for sign, day in ((">=", days.first), ("<=", days.last)) if day]
-        return " AND ".join([f'"{column}" IS NOT NULL', *bounds])
-    dates = ", ".join(f"'{day}'" for day in sorted(days.listed - {None}))
-    dated = f'"{column}" IN ({dates})' if dates else "1 = 0"
-    return f'{dated} OR "{column}" IS NULL' if None in days.listed else dated
+        bounds = [f"{column} {sign} '{bound}'" for sign, bound in ((">=", days.first), ("<=", days.last)) if bound]
+        return " AND ".join([f"{column} IS NOT NULL", *bounds])
+    dates = ", ".join(f"'{listed}'" for listed in sorted(days.listed - {None}))
+    dated = f"{column} IN ({dates})" if dates else "1 = 0"
+    return f"{dated} OR {column} IS NULL" if None in days.listed else dated
 
 
 def _require_columns(table: str, actual: StructType, declared: StructType) -> None:

@@ -19,6 +19,7 @@ from tillhouse.sources.schemas import DATE, INT, ORDER_COLUMNS, PRODUCT_COLUMNS,
 
 # A field has no commas and quotes, or is wholly quoted with its inner quotes doubled.
 _ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_NO_ID = r'\A(?:"")?,'
 _VALUE_PATTERNS = {
     DATE: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
     MONEY: r"-?+[0-9]{1,16}+(?:\.[0-9]{1,2}+)?+",
@@ -36,7 +37,7 @@ class Feed:
     def accepted(self, export_lines: DataFrame) -> DataFrame:
         """The feed's faultless lines as typed records, each with its `line_id`."""
         fields = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
-        lines = self._checked(export_lines).where(F.isnull("reason")).select("line_id", fields.alias("fields"))
+        lines = self._records(export_lines).where(self._is_faultless()).select("line_id", fields.alias("fields"))
         values = (
             _unquoted(F.col("fields")[position]).cast(column.dataType).alias(column.name)
             for position, column in enumerate(self.schema)
@@ -45,25 +46,26 @@ class Feed:
 
     def rejected(self, export_lines: DataFrame) -> DataFrame:
         """The feed's other lines, each with its first fault as `reason`."""
-        return self._checked(export_lines).where(F.isnotnull("reason")).drop("text")
-
-    def _checked(self, export_lines: DataFrame) -> DataFrame:
         text = F.col("text")
         reason = (
             F.when(text == "", "blank")
             .when(~text.rlike(_line_pattern(_ANY_FIELD for _ in self.schema)), "shape")
-            .when(text.rlike(r'\A(?:"")?,'), "no_id")
-            .when(~self._has_valid_values(text), "bad_value")
-        )
-        return (
-            export_lines.where((F.col("feed") == self.name) & (F.col("line_no") != 1))
-            .withColumn("text", F.regexp_replace("raw_line", r"\r\z", ""))
-            .withColumn("reason", reason)
+            .when(text.rlike(_NO_ID), "no_id")
+            .otherwise("bad_value")
         )
+        return self._records(export_lines).where(~self._is_faultless()).withColumn("reason", reason).drop("text")
 
-    def _has_valid_values(self, text: Column) -> Column:
+    def _records(self, export_lines: DataFrame) -> DataFrame:
+        """The feed's lines below the header, each with its `text`: the line without a final carriage return."""
+        raw = F.col("raw_line")
+        text = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
+        return export_lines.where((F.col("feed") == self.name) & (F.col("line_no") != 1)).withColumn("text", text)
+
+    def _is_faultless(self) -> Column:
+        text = F.col("text")
         values = (_VALUE_PATTERNS.get(column.dataType) for column in self.schema)
-        valid = text.rlike(_line_pattern(f'(?:"(?:{v})?+"|(?:{v})?+)' if v else _ANY_FIELD for v in values))
+        fields = (f'(?:"(?:{value})?+"|(?:{value})?+)' if value else _ANY_FIELD for value in values)
+        valid = text.rlike(f"(?!{_NO_ID}){_line_pattern(fields)}")
         for position, column in enumerate(self.schema):
             if column.dataType == DATE:
                 day = F.regexp_extract(text, rf'\A(?:{_ANY_FIELD},){{{position}}}"?+([0-9-]*+)', 1)

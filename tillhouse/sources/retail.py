@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.days import ALL_DAYS, Days
 from tillhouse.operators.changes import apply_changes
+from tillhouse.operators.joins import prefilter
+from tillhouse.sources.database import Database
 from tillhouse.sources.folders import ParquetFolder
 from tillhouse.sources.schemas import ORDER_COLUMNS, SOURCE_SCHEMAS, TIME
 
@@ -36,7 +39,7 @@ class Sources:
     """The source tables at `location`; a plain path means a `ParquetFolder`.
 
     `current_channels` is for sources that keep no nightly channel snapshots: today's channel list then
-    holds for every day.
+    holds for every day. With `corrected`, orders are as the log of corrections leaves them.
     """
 
     spark: SparkSession
@@ -89,11 +92,8 @@ class Sources:
     def lines(self, *columns: str, days: Days = ALL_DAYS) -> DataFrame:
         """One row per line sold on `days`: its ids, `order_date`, and `columns` of the line or its order."""
         orders = self.dated_orders(*(name for name in columns if name in ORDER_COLUMNS), days=days)
-        item_columns = ("order_id", *(name for name in columns if name not in ORDER_COLUMNS))
-        if days == ALL_DAYS:
-            return self.items(*item_columns).join(orders, "order_id")
-        # Lines carry no date. Joining first means that only the window's lines are shuffled to drop repeats.
-        return self.table("order_items", "item_id", *item_columns).join(orders, "order_id").dropDuplicates(["item_id"])
+        items = self._delivered_items(days, *(name for name in columns if name not in ORDER_COLUMNS))
+        return items.distinct().join(orders, "order_id")
 
     def products(self, *columns: str) -> DataFrame:
         """The catalog: `product_id` and `columns`."""
@@ -105,6 +105,18 @@ class Sources:
             return self.table("channels")
         return self.table("channel_snapshots").where(days.condition("snapshot_date"))
 
+    def _delivered_items(self, days: Days, *columns: str) -> DataFrame:
+        """All lines of `days` and few others. Lines carry no date, so they are found by their orders' ids."""
+        columns = ("item_id", "order_id", *columns)
+        if days == ALL_DAYS:
+            return self.table("order_items", *columns)
+        headers = ("retail_orders", "order_changes") if self.corrected else ("retail_orders",)
+        if isinstance(self.location, Database):
+            database = self.location.restricted("order_items", "order_id", headers, "order_date", days)
+            return replace(self, location=database).table("order_items", *columns)
+        orders = reduce(DataFrame.union, (self.table(name, "order_id", "order_date") for name in headers))
+        return prefilter(self.table("order_items", *columns), orders.where(days.condition("order_date")), "order_id")
+
     @property
     def _reader(self) -> TableReader:
         if isinstance(self.location, (str, os.PathLike)):

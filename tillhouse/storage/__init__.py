@@ -1,7 +1,18 @@
 """Where results are kept: Parquet folders written by Spark, and numbered releases that name the current ones."""
 
-from tillhouse.storage.scratch import materialize, scratch_folder
+from tillhouse.storage.layout import Arrange
+from tillhouse.storage.scratch import materialize, materialized, scratch_folder
 from tillhouse.storage.store import ConcurrentLoad, Load, Release, Store
 from tillhouse.storage.table import Table
 
-__all__ = ["ConcurrentLoad", "Load", "Release", "Store", "Table", "materialize", "scratch_folder"]
+__all__ = [
+    "Arrange",
+    "ConcurrentLoad",
+    "Load",
+    "Release",
+    "Store",
+    "Table",
+    "materialize",
+    "materialized",
+    "scratch_folder",
+]

@@ -10,27 +10,28 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system for a path, and the path in its full form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -40,7 +41,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_once(spark: SparkSession, path: str, text: str) -> bool:
     """Make a file appear with its whole content, unless it exists. Of two racing callers one gets `True`."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     draft = target.suffix(f".{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.storage import files
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that no other run uses and that every executor can reach."""
@@ -19,7 +23,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy survives lost executors, cuts the lineage, and tells the planner its real size.
     """
+    return _copy(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for a step that is done with its copy when the block ends. The copy is then removed."""
     folder = scratch_folder(rows.sparkSession, "step")
+    copy = _copy(rows, folder)
+    try:
+        yield copy
+    finally:
+        file_system, own_copy = files.resolve(rows.sparkSession, folder)
+        file_system.delete(own_copy, True)
+
+
+def _copy(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -13,30 +13,27 @@ from __future__ import annotations
 
 import json
 import logging
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial, reduce
-from typing import Any, TypeVar
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.days import Days, days_in
+from tillhouse.days import Days, rows_per_day
 from tillhouse.operators.constraints import IntegrityError, require_disjoint, require_unique
 from tillhouse.storage import files
+from tillhouse.storage.layout import UNDATED, Arrange, day_folder, write_parquet
 from tillhouse.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
-Result = TypeVar("Result")
-
-# How many characters of an ISO date name its folder.
-_LABEL_LENGTH = {"month": 7, "day": 10}
-_UNDATED = "undated"
-
 
 class ConcurrentLoad(RuntimeError):
     """Another load was committed after this one began."""
@@ -44,32 +41,35 @@ class ConcurrentLoad(RuntimeError):
 
 @dataclass(frozen=True)
 class _Write:
-    """One Spark write: the days it still holds for its table, and those that later writes took over."""
+    """One Spark write: its row count on each day it still holds, and the days that later writes took over."""
 
     folder: str
     folder_per: str | None = None
-    days: frozenset[date | None] = frozenset()
+    days: dict[date | None, int] = field(default_factory=dict)
     replaced: frozenset[date | None] = frozenset()
 
     def path(self, day: date | None) -> str:
-        label = day.isoformat()[: _LABEL_LENGTH[self.folder_per]] if day else _UNDATED
-        return f"{self.folder}/stored_{self.folder_per}={label}"
+        return f"{self.folder}/{day_folder(self.folder_per, day)}"
 
     def without(self, days: Days) -> _Write:
-        gone = {day for day in self.days if day in days}
-        return replace(self, days=self.days - gone, replaced=self.replaced | gone)
+        held = {day: rows for day, rows in self.days.items() if day not in days}
+        return replace(self, days=held, replaced=self.replaced | (self.days.keys() - held.keys()))
 
     def to_json(self) -> dict[str, Any]:
-        days, replaced = (sorted(str(day or _UNDATED) for day in group) for group in (self.days, self.replaced))
-        return {"folder": self.folder, "folder_per": self.folder_per, "days": days, "replaced": replaced}
+        return {
+            "folder": self.folder,
+            "folder_per": self.folder_per,
+            "days": {str(day or UNDATED): rows for day, rows in self.days.items()},
+            "replaced": sorted(str(day or UNDATED) for day in self.replaced),
+        }
 
     @classmethod
     def from_json(cls, entry: dict[str, Any]) -> _Write:
-        days, replaced = (
-            frozenset(None if day == _UNDATED else date.fromisoformat(day) for day in entry[group])
-            for group in ("days", "replaced")
-        )
-        return cls(entry["folder"], entry["folder_per"], days, replaced)
+        def parse(day: str) -> date | None:
+            return None if day == UNDATED else date.fromisoformat(day)
+
+        days = {parse(day): rows for day, rows in entry["days"].items()}
+        return cls(entry["folder"], entry["folder_per"], days, frozenset(map(parse, entry["replaced"])))
 
 
 class Release:
@@ -80,40 +80,58 @@ class Release:
 
     def __init__(self, spark: SparkSession, root: str, number: int):
         self.spark, self.root, self.number = spark, root, number
-        state = json.loads(files.read_text(spark, _release_file(root, number))) if number else {}
-        tables = state.get("tables", {})
-        self.marks: dict[str, Any] = state.get("marks", {})
-        self._schemas = {name: entry["schema"] for name, entry in tables.items()}
-        self._writes = {name: [_Write.from_json(write) for write in entry["writes"]] for name, entry in tables.items()}
+        self._open(number)
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """The table, or some of its days; only the folders that hold those days are opened."""
         return self._read(table, self._writes.get(table.name, []), days)
 
+    def row_counts(self, table: Table, within: Days | None = None) -> Counter[date | None]:
+        """A dated table's rows per day, as counted in its files when they were written. No job is run."""
+        counts = Counter()
+        for write in self._writes.get(table.name, []):
+            counts.update({day: rows for day, rows in write.days.items() if within is None or day in within})
+        return counts
+
     def days(self, table: Table, within: Days | None = None) -> set[date | None]:
-        """The days on which a dated table has rows. No data file is read."""
-        held = (day for write in self._writes.get(table.name, []) for day in write.days)
-        return {day for day in held if within is None or day in within}
+        """The days on which a dated table has rows."""
+        return set(self.row_counts(table, within))
 
     def fragmented_days(self, table: Table) -> set[date]:
         """The days of all months that are spread over several folders, or share files with replaced rows."""
         pieces: dict[date, set[tuple[str, bool]]] = {}
         for write in self._writes.get(table.name, []):
             live = {write.path(day) for day in write.days}
-            for day in (write.days | write.replaced) - {None}:
+            for day in (write.days.keys() | write.replaced) - {None}:
                 if write.path(day) in live:
                     pieces.setdefault(day.replace(day=1), set()).add((write.path(day), day in write.days))
         return {day for day in self.days(table) - {None} if len(pieces[day.replace(day=1)]) > 1}
 
     def is_loaded(self, table: Table) -> bool:
+        """Whether anything has been written to the table."""
         return bool(self._writes.get(table.name))
 
     def table_names(self) -> list[str]:
         return sorted(self._schemas)
 
     def folders(self) -> set[str]:
+        """Every folder that this release reads from."""
         return {f"{self.root}/{write.folder}" for writes in self._writes.values() for write in writes}
 
+    def _open(self, number: int) -> None:
+        state = json.loads(files.read_text(self.spark, _release_file(self.root, number))) if number else {}
+        tables = state.get("tables", {})
+        self.marks: dict[str, Any] = state.get("marks", {})
+        self._schemas = {name: entry["schema"] for name, entry in tables.items()}
+        self._writes = {name: [_Write.from_json(write) for write in entry["writes"]] for name, entry in tables.items()}
+
+    def _state(self) -> str:
+        tables = {
+            name: {"schema": schema, "writes": [write.to_json() for write in self._writes[name]]}
+            for name, schema in self._schemas.items()
+        }
+        return json.dumps({"tables": tables, "marks": self.marks}, sort_keys=True)
+
     def _read(self, table: Table, writes: list[_Write], days: Days | None = None) -> DataFrame:
         paths_by_exclusion: dict[frozenset[date | None], list[str]] = {}
         for write in writes:
@@ -135,13 +153,6 @@ class Release:
             rows = rows.where(F.isnull(table.day) | ~Days.of(excluded - {None}).condition(table.day))
         return rows
 
-    def _state(self) -> str:
-        tables = {
-            name: {"schema": schema, "writes": [write.to_json() for write in self._writes[name]]}
-            for name, schema in self._schemas.items()
-        }
-        return json.dumps({"tables": tables, "marks": self.marks}, sort_keys=True)
-
 
 class Load(Release):
     """The next release while it is being built. It reads its own writes; others see them after `commit`.
@@ -171,14 +182,20 @@ class Load(Release):
         self.create(table)
         return self._add(table, rows, kept=self._writes[table.name])
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Days, fully_sorted: bool = False) -> None:
-        """Make `rows` the content of `days`. A day without rows is cleared; other days are left alone.
-
-        `fully_sorted` orders rows across files as well as within them, at the price of a sampling pass.
-        """
+    def replace_days(self, table: Table, rows: DataFrame, days: Days, arrange: Arrange = Arrange.BY_DAY) -> None:
+        """Make `rows` the content of `days`. A day without rows is cleared; other days are left alone."""
         self.create(table)
         kept = [rest for write in self._writes[table.name] if (rest := write.without(days)).days]
-        self._add(table, rows, kept, within=days, fully_sorted=fully_sorted)
+        self._add(table, rows, kept, within=days, arrange=arrange)
+
+    def restore(self, number: int) -> None:
+        """Undo everything since an earlier release. No data is copied, and the undone releases stay readable."""
+        if not 1 <= number <= self.number:
+            raise ValueError(f"{self.root} has releases 1 to {self.number}, not {number}")
+        self._open(number)
+        expired = sorted(folder for folder in self.folders() if not files.exists(self.spark, folder))
+        if expired:
+            raise IntegrityError(f"release {number} needs folders that no longer exist, such as {expired[0]}")
 
     def commit(self) -> None:
         """Publish everything written since the load began. A load that changed nothing writes nothing."""
@@ -196,33 +213,36 @@ class Load(Release):
         rows: DataFrame,
         kept: list[_Write],
         within: Days | None = None,
-        fully_sorted: bool = False,
+        arrange: Arrange = Arrange.BY_DAY,
     ) -> DataFrame:
         """Write rows aside and check them there; only then do they join `kept` as the table's content."""
         folder = f"{table.name}/{uuid4().hex}"
-        _write_parquet(table, table.conform(rows), f"{self.root}/{folder}", fully_sorted)
+        write_parquet(table, table.conform(rows), f"{self.root}/{folder}", arrange)
         written = self._scan(table, [f"{self.root}/{folder}"])
+        # A key that includes the date cannot collide with the days that a replacement keeps.
+        rivals = [] if within and table.day in table.key else kept
         days, *_ = side_by_side(
             self.spark,
-            lambda: days_in(written, table.day) if table.day else set(),
-            *self._key_checks(table, written, [] if within and table.day in table.key else kept),
+            lambda: rows_per_day(written, table.day) if table.day else {},
+            *self._key_checks(table, written, rivals),
         )
         strays = [] if within is None else sorted(str(day) for day in days if day not in within)
         if strays:
-            raise IntegrityError(f"{table.name} was given rows outside the days to replace: {strays[:5]}")
+            raise IntegrityError(f"{table.name} was given rows outside the days to replace, such as {strays[0]}")
         if days:
-            kept = [*kept, _Write(folder, table.folder_per, frozenset(days))]
+            kept = [*kept, _Write(folder, table.folder_per, days)]
+            logger.info("wrote %d rows on %d days to %s", sum(days.values()), len(days), table.name)
         elif not table.day and not (kept and written.isEmpty()):
             kept = [*kept, _Write(folder)]
         self._writes[table.name] = kept
         return written
 
-    def _key_checks(self, table: Table, written: DataFrame, others: list[_Write]) -> list[Callable[[], None]]:
+    def _key_checks(self, table: Table, written: DataFrame, rivals: list[_Write]) -> list[Callable[[], None]]:
         if not (table.key and table.check_key):
             return []
         checks = [partial(require_unique, written, table.key, f"{table.name} would hold a key twice, or a null key")]
-        if others:
-            stored = self._read(table, others)
+        if rivals:
+            stored = self._read(table, rivals)
             checks.append(partial(require_disjoint, written, stored, table.key, f"{table.name} already holds a key"))
         return checks
 
@@ -238,12 +258,14 @@ class Store:
         return Release(self.spark, self.root, self._newest() if number is None else number)
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
+        """One table of the newest release."""
         return self.release().read(table, days)
 
     def begin(self) -> Load:
+        """Start a load on top of the newest release."""
         return Load(self.spark, self.root, self._newest())
 
-    def run(self, job: Callable[..., Result], *args: Any, attempts: int = 3, **kwargs: Any) -> Result:
+    def run[Result](self, job: Callable[..., Result], *args: Any, attempts: int = 3, **kwargs: Any) -> Result:
         """Call `job(load, ...)` and commit. If another load commits first, run the job again on top of it."""
         while True:
             load = self.begin()
@@ -259,6 +281,8 @@ class Store:
 
     def unused_folders(self, keep_releases: int = 1) -> list[str]:
         """Folders that none of the newest releases names, for a retention job to expire while no load runs."""
+        if keep_releases < 1:
+            raise ValueError("at least the newest release must be kept")
         newest = self._newest()
         releases = [self.release(number) for number in range(newest, max(newest - keep_releases, 0), -1)]
         used = set().union(*(release.folders() for release in releases))
@@ -267,26 +291,16 @@ class Store:
         return [folder for folder in present if folder not in used]
 
     def _newest(self) -> int:
-        names = files.list_names(self.spark, f"{self.root}/_releases")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """Releases are numbered without gaps, so a few probes find the last however many a stream has added."""
 
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, _release_file(self.root, number))
 
-def _release_file(root: str, number: int) -> str:
-    return f"{root}/_releases/{number:010d}.json"
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
 
-def _write_parquet(table: Table, rows: DataFrame, path: str, fully_sorted: bool) -> None:
-    """Cluster dated rows so that a file covers few days; a busy day is split over as many tasks as it needs."""
-    if not table.day:
-        rows.write.option("maxRecordsPerFile", table.rows_per_file).parquet(path)
-        return
-    folder = f"stored_{table.folder_per}"
-    label = F.substring(F.col(table.day).cast("string"), 1, _LABEL_LENGTH[table.folder_per])
-    clustered = rows.repartitionByRange(*table.order) if fully_sorted else rows.hint("rebalance", table.day)
-    (
-        clustered.withColumn(folder, F.coalesce(label, F.lit(_UNDATED)))
-        .sortWithinPartitions(folder, *table.order)
-        .write.option("maxRecordsPerFile", table.rows_per_file)
-        .partitionBy(folder)
-        .parquet(path)
-    )
+def _release_file(root: str, number: int) -> str:
+    return f"{root}/_releases/{number:010d}.json"

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import side_by_side
 from tillhouse.days import Days, days_in
 from tillhouse.jobs.merging import insert_new
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, prefilter
 from tillhouse.sources import Sources
 from tillhouse.sources.schemas import BIGINT, BOOLEAN, DATE, TEXT, TIME, columns
-from tillhouse.storage import Load, Table
+from tillhouse.storage import Load, Release, Table
 from tillhouse.streaming.runner import FileStream, StreamOptions
 from tillhouse.tables import STG_SALES
 from tillhouse.transforms.sales import PRICING_COLUMNS, STAGED_ORDER_COLUMNS, sales_transactions
@@ -26,8 +26,9 @@ ORDER_HEADERS = Table(
     day="recorded_on",
     check_key=False,
 )
-LINE_MATCHES = Table(
-    "line_matches",
+# Every line with its outcome on arrival, and those that a later header has matched since. Both only grow.
+ARRIVED_LINES = Table(
+    "arrived_lines",
     columns(
         item_id=TEXT,
         order_id=TEXT,
@@ -41,6 +42,7 @@ LINE_MATCHES = Table(
     day="recorded_on",
     check_key=False,
 )
+LATE_MATCHES = replace(ARRIVED_LINES, name="late_matches")
 
 # How long before and after its header a line may be recorded. Neither exceeds a day.
 EARLIEST_LINE = timedelta(hours=-1)
@@ -50,16 +52,19 @@ LATEST_LINE = timedelta(hours=24)
 def stream_stage_sales(spark: SparkSession, source: str, options: StreamOptions = StreamOptions()) -> DataFrame:
     """Add order lines to sales staging as they arrive, each exactly once, and return the staged lines."""
     stream = FileStream(spark, source, "stage_sales", options)
-    stream.run(stream.read("order_items"), partial(stage_new_lines, sources=Sources(spark, source)))
+    stream.run(stream.read("order_items"), partial(stage_new_lines, sources=stream.sources))
     return stream.store.read(STG_SALES).select(
         *STG_SALES.key, "order_date", "channel_id", "product_id", "qty", "subtotal", "cost_at_sale", "profit_amount"
     )
 
 
 def stage_new_lines(load: Load, items: DataFrame, sources: Sources) -> None:
-    """Stage the lines of a batch that are not staged yet, against the other sources as they are now."""
-    items = items.select("item_id", "order_id", "product_id", *PRICING_COLUMNS).distinct()
-    lines = items.join(sources.dated_orders(*STAGED_ORDER_COLUMNS), "order_id")
+    """Stage the lines of a batch that are not staged yet, against the other sources as they are now.
+
+    A line whose order is not recorded yet is left to `catch_up`, which stages it once the order appears.
+    """
+    orders = prefilter(sources.dated_orders(*STAGED_ORDER_COLUMNS), items, "order_id")
+    lines = items.select("item_id", "order_id", "product_id", *PRICING_COLUMNS).distinct().join(orders, "order_id")
     insert_new(load, STG_SALES, sales_transactions(lines, sources.products("cost_price"), sources.channel_terms()))
 
 
@@ -72,40 +77,45 @@ def stream_order_line_match(spark: SparkSession, source: str, options: StreamOpt
     headers = stream.read("retail_orders").select("order_id", "order_date", "channel", "recorded_at")
     items = stream.read("order_items").select("item_id", "order_id", "recorded_at")
     stream.run(headers.unionByName(items, allowMissingColumns=True), match_lines)
-    return stream.store.read(LINE_MATCHES).drop("recorded_at", "recorded_on")
+    return line_outcomes(stream.store.release()).drop("recorded_at", "recorded_on")
+
+
+def line_outcomes(release: Release) -> DataFrame:
+    """Every line that has arrived, once, with its order if it has been matched by now."""
+    arrived, late = release.read(ARRIVED_LINES), release.read(LATE_MATCHES)
+    unmatched = arrived.where(~F.col("matched")).join(late, "item_id", "left_anti")
+    return arrived.where("matched").unionByName(late).unionByName(unmatched)
 
 
 def match_lines(load: Load, batch: DataFrame) -> None:
-    """Take in a batch of headers and lines (those with an `item_id`), and rematch the days it can affect.
+    """Take in a batch of headers and lines (the rows with an `item_id`).
 
-    Both are stored by the day they were recorded. Partners lie at most a day apart, so only neighbouring days
-    are read.
+    New headers meet the lines that were waiting, and new lines meet all headers. Both are stored by the day
+    they were recorded, and partners lie at most a day apart, so only neighbouring days are read.
     """
     batch = batch.withColumn("recorded_on", F.to_date("recorded_at"))
-    line_columns = ("item_id", "order_id", "recorded_at", "recorded_on")
-    new_lines = batch.where(F.isnotnull("item_id")).select(*line_columns)
-    header_days, line_days = side_by_side(
-        load.spark,
-        lambda: days_in(insert_new(load, ORDER_HEADERS, batch.where(F.isnull("item_id")).distinct()), "recorded_on"),
-        lambda: days_in(new_lines, "recorded_on"),
-    )
-    affected = line_days | (_with_neighbours(header_days) & load.days(LINE_MATCHES))
-    if not affected:
-        return
+    new_headers = insert_new(load, ORDER_HEADERS, batch.where(F.isnull("item_id")).distinct())
+    if load.is_loaded(ARRIVED_LINES):
+        waiting = load.read(ARRIVED_LINES, _days_around(new_headers)).where(~F.col("matched"))
+        load.append(LATE_MATCHES, _with_outcome(waiting, new_headers).where("matched"))
+
+    lines = batch.where(F.isnotnull("item_id"))
+    headers = prefilter(load.read(ORDER_HEADERS, _days_around(lines)), lines, "order_id")
+    insert_new(load, ARRIVED_LINES, _with_outcome(lines.distinct(), headers))
+
 
-    lines = load.read(LINE_MATCHES, Days.of(affected)).select(*line_columns).unionByName(new_lines).distinct()
-    headers = load.read(ORDER_HEADERS, Days.of(_with_neighbours(affected)))
+def _with_outcome(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    lines = lines.select("item_id", "order_id", "recorded_at", "recorded_on")
     headers = headers.select("order_id", "order_date", "channel", F.col("recorded_at").alias("header_at"))
     in_time = (F.col("recorded_at") - F.col("header_at")).between(F.lit(EARLIEST_LINE), F.lit(LATEST_LINE))
-    matches = lookup(lines, headers, "order_id").withColumns(
+    return lookup(lines, headers, "order_id").withColumns(
         {
             "matched": F.coalesce(in_time, F.lit(False)),
             "order_date": F.when(in_time, F.col("order_date")),
             "channel": F.when(in_time, F.col("channel")),
         }
     )
-    load.replace_days(LINE_MATCHES, matches, Days.of(affected))
 
 
-def _with_neighbours(days: set[date]) -> set[date]:
-    return {day + timedelta(offset) for day in days for offset in (-1, 0, 1)}
+def _days_around(rows: DataFrame) -> Days:
+    return Days.of(day + timedelta(offset) for day in days_in(rows, "recorded_on") for offset in (-1, 0, 1))

@@ -63,16 +63,15 @@ def stream_channel_daily(spark: SparkSession, source: str, options: StreamOption
     """Keep orders and revenue per business day and channel current, however late an order is recorded."""
     stream = FileStream(spark, source, "channel_daily", options)
     orders = stream.read("retail_orders").where(F.isnotnull("order_date")).select(*_COUNTED_DAILY.schema.names)
-    stream.run(orders, partial(count_daily_orders, sources=Sources(spark, source)))
+    stream.run(orders, partial(count_daily_orders, sources=stream.sources))
     return stream.store.read(CHANNEL_DAILY)
 
 
 def count_daily_orders(load: Load, orders: DataFrame, sources: Sources) -> None:
-    """Record a batch's unseen orders, and recount the business days they belong to."""
-    days = Days.of(days_in(insert_new(load, _COUNTED_DAILY, orders.distinct()), "order_date"))
-    if days.listed:
-        totals = channel_performance(load.read(_COUNTED_DAILY, days), sources.channel_terms(days))
-        load.replace_days(CHANNEL_DAILY, totals, days)
+    """Record a batch's unseen orders, and add them to the stored totals of their business days."""
+    unseen = insert_new(load, _COUNTED_DAILY, orders.distinct())
+    days = Days.of(days_in(unseen, "order_date"))
+    _add_to_totals(load, CHANNEL_DAILY, channel_performance(unseen, sources.channel_terms(days)), days)
 
 
 def stream_channel_windows(spark: SparkSession, source: str, options: StreamOptions = StreamOptions()) -> DataFrame:
@@ -80,7 +79,7 @@ def stream_channel_windows(spark: SparkSession, source: str, options: StreamOpti
     stream = FileStream(spark, source, "channel_windows", options)
     orders = stream.read("retail_orders").withColumn("recorded_on", F.to_date("recorded_at"))
     orders = orders.select(*_COUNTED_IN_WINDOWS.schema.names)
-    stream.run(orders, partial(count_window_orders, sources=Sources(spark, source)))
+    stream.run(orders, partial(count_window_orders, sources=stream.sources))
     return stream.store.read(CHANNEL_WINDOWS).drop("window_day")
 
 
@@ -97,21 +96,13 @@ def count_window_orders(load: Load, orders: DataFrame, sources: Sources) -> None
         )
         .withColumn("window_day", F.to_date("window_start"))
     )
-    days = Days.of(days_in(added, "window_day"))
-    if days.listed:
-        totals = (
-            load.read(CHANNEL_WINDOWS, days)
-            .unionByName(added)
-            .groupBy("window_day", "window_start", "channel_id")
-            .agg(F.sum("order_count").alias("order_count"), total("revenue").alias("revenue"))
-        )
-        load.replace_days(CHANNEL_WINDOWS, totals, days)
+    _add_to_totals(load, CHANNEL_WINDOWS, added, Days.of(days_in(added, "window_day")))
 
 
 def stream_corrected_revenue(spark: SparkSession, source: str, options: StreamOptions = StreamOptions()) -> DataFrame:
     """Apply corrections to the stored orders as they arrive, and keep daily store revenue in step with them."""
     stream = FileStream(spark, source, "corrected_revenue", options)
-    stream.store.run(_start_store_totals, Sources(spark, source))
+    stream.store.run(_start_store_totals, stream.sources)
     stream.run(stream.read("order_changes"), correct_orders)
     return stream.store.read(STORE_DAILY)
 
@@ -123,6 +114,19 @@ def correct_orders(load: Load, changes: DataFrame) -> None:
         _count_store_days(load, days)
 
 
+def _add_to_totals(load: Load, table: Table, added: DataFrame, days: Days) -> None:
+    """Add orders and revenue to the rows of `days` that agree with them in all other columns."""
+    if days.listed:
+        group = [name for name in table.schema.names if name not in ("order_count", "revenue")]
+        totals = (
+            load.read(table, days)
+            .unionByName(table.conform(added))
+            .groupBy(*group)
+            .agg(F.sum("order_count").alias("order_count"), total("revenue").alias("revenue"))
+        )
+        load.replace_days(table, totals, days)
+
+
 def _start_store_totals(load: Load, sources: Sources) -> None:
     store_orders(load, sources)
     if not load.is_loaded(STORE_DAILY):

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources import ParquetFolder
+from tillhouse.sources import ParquetFolder, Sources
 from tillhouse.storage import Load, Store, scratch_folder
 
 
@@ -17,19 +17,22 @@ class StreamOptions:
 
     Without a `store`, the stream starts from nothing in a scratch folder; with the store of an earlier run, it
     resumes. Without an `interval`, such as "1 minute", it takes in the files that are there and returns.
+    `current_channels` uses today's channel list, for days whose snapshot is only taken at night.
     """
 
     store: Store | None = None
     files_per_batch: int | None = 1000
     interval: str | None = None
+    current_channels: bool = False
 
 
 class FileStream:
-    """One named stream from a folder of Parquet tables into a store."""
+    """One named stream from a folder of Parquet tables into a `store`. `sources` are the tables that stand still."""
 
     def __init__(self, spark: SparkSession, source: str, name: str, options: StreamOptions):
         self.store = options.store or Store(spark, scratch_folder(spark, name))
         self._spark, self._folder, self._name, self._options = spark, ParquetFolder(str(source)), name, options
+        self.sources = Sources(spark, self._folder, options.current_channels)
 
     def read(self, table: str) -> DataFrame:
         """A source table as a stream with its declared schema."""
