@@ -33,6 +33,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, frame.select(*columns or ["*"]).collect()))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; after the DataFrame has been collected, the plan that was really run."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 

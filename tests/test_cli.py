@@ -1,12 +1,12 @@
 import pytest
 
-from tests.builders import DAY, channel, item, jan, order, product, snapshots
+from tests.builders import DAY, change, channel, deliver, item, jan, order, product, snapshots
 from tests.compare import rows_of
 from tillhouse.cli import main
 from tillhouse.operators.versions import Absent
 from tillhouse.settings import PREFIX, Settings
 from tillhouse.sources import CsvFolder, Database
-from tillhouse.tables import FACT_SALES
+from tillhouse.tables import FACT_SALES, STAR_TABLES
 
 
 @pytest.fixture
@@ -68,3 +68,27 @@ def test_a_night_from_the_command_line(spark, store, source_dir, set_up, tmp_pat
     published = database.read(spark, FACT_SALES.name, FACT_SALES.schema)
     for result in (published, spark.read.parquet(str(tmp_path / "report"))):
         assert rows_of(result, "order_date", "profit_amount") == [(jan(24), 6)]
+
+
+def test_upkeep_from_the_command_line(store, source_dir, set_up, tmp_path, capsys):
+    source = source_dir(retail_orders=[order("A")], order_items=[item("1", "A", "unlisted")])
+    set_up({"source.path": source, "target.path": store.root})
+    main(["stage", "--date", DAY])
+    for table in STAR_TABLES:
+        main(["load-table", table.name, "--date", DAY])
+    loaded = store.release().number
+
+    deliver(source, "order_changes", [change(1, jan(30), "U", order("A", jan(25)))])
+    for command in ("catch-up", "correct", "repair", "ingest", "merge", "compact", "status"):
+        main([command])
+    assert "fact_sales: 1 rows on 1 days from 2025-01-25 to 2025-01-25" in capsys.readouterr().out
+
+    main(["restore", "--release", str(loaded)])
+    assert rows_of(store.read(FACT_SALES), "order_date", "product_key") == [(jan(24), None)]
+    main(["unused", "--keep-releases", "1"])
+    assert store.release().folders().isdisjoint(capsys.readouterr().out.splitlines())
+
+    main(["export", "--output", str(tmp_path / "csv")])
+    set_up({"source.path": str(tmp_path / "csv"), "source.format": "csv"})
+    main(["extract", "--date", DAY])
+    assert "order_extract" in store.release().table_names()

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.builders import DAY, jan, order
-from tests.compare import in_order, rows_of, sql_rows
+from tests.compare import in_order, plan_of, rows_of, sql_rows
 from tillhouse.days import ALL_DAYS, Days
 from tillhouse.jobs.exchange import (
     ORDER_EXTRACT,
@@ -20,7 +20,9 @@ from tillhouse.jobs.exchange import (
 from tillhouse.jobs.warehouse import load_day
 from tillhouse.operators.constraints import IntegrityError
 from tillhouse.sources import CsvFolder, Database, Sources
-from tillhouse.sources.schemas import CORE_SOURCES
+from tillhouse.sources.dialects import dialect_of
+from tillhouse.sources.schemas import CORE_SOURCES, DATE, INSTANT, TEXT, columns
+from tillhouse.storage import Table
 from tillhouse.tables import FACT_SALES, STAR_TABLES, STG_CHANNELS, STG_SALES
 from tillhouse.transforms.channels import channel_performance
 
@@ -56,11 +58,61 @@ def test_the_database_filters_the_extract_and_serves_it_in_parallel(spark, store
 
     expected = sql_rows(awkward_dir, f"SELECT * EXCLUDE (recorded_at) FROM unique_orders WHERE order_date = '{DAY}'")
     assert rows_of(store.read(ORDER_EXTRACT)) == in_order(expected)
-    plan = sources.dated_orders(days=day)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(sources.dated_orders(days=day))
     assert f"*EqualTo(order_date,{DAY})" in plan
     assert "numPartitions=8" in plan
 
 
+def test_the_database_serves_only_the_lines_of_the_day_corrections_included(spark, database, awkward_dir):
+    files = Sources(spark, awkward_dir, corrected=True)
+    for table in ("retail_orders", "order_items", "order_changes"):
+        database.write(files.table(table), table)
+    lines = replace(files, location=database).lines("status", "quantity", days=Days.one(DAY))
+    assert rows_of(lines) == rows_of(files.lines("status", "quantity").where(f"order_date = '{DAY}'"))
+
+    served = database.restricted("order_items", "order_id", ["retail_orders"], "order_date", Days.one(DAY))
+    expected = sql_rows(awkward_dir, f"SELECT item_id FROM sold_lines WHERE order_date = '{DAY}'")
+    assert rows_of(Sources(spark, served).items()) == in_order(expected)
+
+
+def test_text_is_compared_by_spark_because_the_database_ignores_trailing_spaces(spark, database):
+    database.execute(spark, 'CREATE TABLE codes ("code" VARCHAR(9))', "INSERT INTO codes VALUES 'P1', 'P1 '")
+    assert rows_of(database.read(spark, "codes", columns(code=TEXT)).where("code != 'P1'")) == [("P1 ",)]
+
+
+def test_a_statement_can_be_read_over_several_connections(spark, database):
+    numbers = database.query(spark, "SELECT n FROM (VALUES -9, 0, 3, 8, CAST(NULL AS INT)) AS t (n)", split_by="n")
+    assert rows_of(numbers) == [(None,), (-9,), (0,), (3,), (8,)]
+    assert "numPartitions=8" in plan_of(numbers)
+
+
+@pytest.mark.parametrize(
+    ("url", "statements"),
+    [
+        (
+            "jdbc:postgresql://db.example/shop",
+            [
+                "CREATE SCHEMA IF NOT EXISTS stg",
+                'CREATE TABLE stg.t ("day" DATE, "id" TEXT NOT NULL, "at" TIMESTAMPTZ DEFAULT CURRENT_TIMESTAMP,'
+                ' PRIMARY KEY ("id"))',
+            ],
+        ),
+        (
+            "jdbc:clickhouse://db.example/shop",
+            [
+                "CREATE DATABASE IF NOT EXISTS stg",
+                'CREATE TABLE stg.t ("day" Nullable(Date32), "id" String, "at" Nullable(DateTime64(6))'
+                ' DEFAULT now64(6)) ENGINE = MergeTree PARTITION BY toYYYYMM("day") ORDER BY tuple("day", "id")'
+                " SETTINGS allow_nullable_key = 1",
+            ],
+        ),
+    ],
+)
+def test_each_database_gets_its_own_table_definition(url, statements):
+    table = Table("t", columns(day=DATE, id=TEXT, at=INSTANT), ("id",), "day", defaults={"at": "CURRENT_TIMESTAMP"})
+    assert dialect_of(url).create_table("stg.t", table) == statements
+
+
 def test_source_columns_are_checked_against_the_declared_schema(spark, database):
     database.execute(spark, 'CREATE TABLE channels ("channel_id" VARCHAR(9), "commission_rate" DECIMAL(9, 6))')
     with pytest.raises(IntegrityError, match=r"channel_id is string.*channel_name is missing.*is decimal\(9,6\)"):

@@ -11,7 +11,7 @@ from tests.awkward import awkward_tables
 from tests.builders import order, product
 from tests.compare import in_order, rows_of, sql_rows
 from tillhouse import models, reports
-from tillhouse.models.customers import TASTE_PRIOR
+from tillhouse.models.recommendations import TASTE_PRIOR
 
 WITHOUT_SQL = [
     models.forecast_channel_revenue,

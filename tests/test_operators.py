@@ -9,10 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import frame, jan
-from tests.compare import in_order, rows_of
+from tests.compare import in_order, plan_of, rows_of
+from tillhouse.operators import copies, joins
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.itemsets import Baskets
-from tillhouse.operators.joins import as_of_join, lookup
+from tillhouse.operators.joins import as_of_join, lookup, prefilter
 from tillhouse.operators.ordered import totals_before, with_previous
 
 
@@ -65,7 +66,48 @@ def test_a_hot_key_of_a_lookup_is_split_even_between_two_aggregations(spark, con
     smallest = rows.groupBy("key").agg(F.min("value").alias("smallest"))
     result = lookup(rows, smallest, "key").groupBy("key").agg(F.count_if(F.col("value") == F.col("smallest")))
     assert {count for _, count in result.collect()} == {1}
-    assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(result)
+
+
+@pytest.mark.parametrize(("limit", "kept"), [(joins.BROADCAST_BYTES, "bbd"), (0, "bbcd")])
+def test_a_prefilter_keeps_all_partners_whether_or_not_the_keys_can_be_broadcast(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    rows, wanted = (frame(spark, "id string", [(key,) for key in [None, *keys]]) for keys in ("abbcde", "bdd"))
+    assert rows_of(prefilter(rows, wanted, "id")) == [(key,) for key in kept]
+    assert rows_of(prefilter(rows, wanted.where("id IS NULL"), "id")) == []
+
+
+@pytest.fixture
+def deliveries(spark):
+    """Lines and headers. Order 0 has a third of the lines, a third are copies of one line, and some have no order."""
+    n = F.col("id")
+    order = F.when(n % 3 == 0, 0).when(n % 3 == 1, 1).when(n % 100 > 2, n % 5000)
+    lines = spark.range(0, 90_000, 1, 6).select(order.alias("order"), F.when(n % 3 != 1, n - n % 6).alias("line"))
+    return lines, spark.range(8000).select((n % 4000).alias("order"), (n % 4000 % 7).alias("day"))
+
+
+@pytest.mark.parametrize("max_hot_keys", [copies.MAX_HOT_KEYS, 1])
+def test_joining_without_copies_when_keys_are_hot(deliveries, monkeypatch, max_hot_keys):
+    monkeypatch.setattr(copies, "MAX_HOT_KEYS", max_hot_keys)
+    lines, headers = deliveries
+    day = dict(headers.collect())
+    expected = {(order, line, day[order]) for order, line in lines.collect() if order in day}
+    assert rows_of(copies.join_distinct(lines, headers, "order")) == in_order(expected)
+
+
+def test_the_lines_of_a_hot_order_stay_spread_over_all_tasks(deliveries, many_ranges, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.enabled": "false"})
+    for rows in (copies.join_distinct(*deliveries, "order"), copies.distinct_by("order", *deliveries)[0]):
+        per_task = Counter(task for (task,) in rows.select(F.spark_partition_id()).collect())
+        assert max(per_task.values()) < per_task.total() / 10
+
+
+def test_without_hot_keys_each_table_is_shuffled_once(deliveries, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines, headers = deliveries[0].where("order > 1"), deliveries[1]
+    joined = copies.join_distinct(lines, headers, "order")
+    assert in_order(joined.collect()) == rows_of(lines.join(headers, "order").distinct())
+    assert plan_of(joined).count("Exchange") == 2
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):

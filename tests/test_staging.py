@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.builders import DAY, change, channel, item, jan, order, product, snapshots
+from tests.builders import DAY, change, channel, deliver, item, jan, order, product, snapshots
 from tests.compare import rows_of
 from tillhouse.days import Days
 from tillhouse.jobs.incremental import apply_corrections
@@ -86,6 +86,29 @@ def test_a_moved_order_is_refused_unless_both_its_days_are_restaged(store, sourc
     assert store.read(STG_SALES, Days.one("2024-12-01")).inputFiles() == untouched
 
 
+def test_corrections_are_applied_once_and_follow_an_order_that_moves_again(store, sources_of):
+    sources = sources_of(
+        retail_orders=[order("A", jan(1)), order("B", jan(9))],
+        order_items=[item("1", "A"), item("2", "B")],
+        order_changes=[change(1, jan(20), "U", order("A", jan(2))), change(2, jan(20), "D", {"order_id": "B"})],
+    )
+    store.run(stage, sources, Days.between(jan(1), jan(9)))
+    assert store.run(apply_corrections, sources) == Days.of([jan(1), jan(2), jan(9)])
+
+    deliver(sources.location, "order_changes", [change(3, jan(21), "U", order("A", jan(3)))])
+    assert store.run(apply_corrections, sources) == Days.of([jan(1), jan(2), jan(3)])
+    for table in (STG_SALES, STG_CHANNELS):
+        assert rows_of(store.read(table), "order_date") == [(jan(3),)]
+    assert store.run(apply_corrections, sources) == Days.of([])
+
+
+@pytest.mark.parametrize("days", [Days(), Days.one(DAY)], ids=["all days", "one day"])
+def test_two_different_lines_under_one_id_are_refused(store, sources_of, days):
+    sources = sources_of(retail_orders=[order("A")], order_items=[item("1", "A"), item("1", "A", quantity=2)])
+    with pytest.raises(IntegrityError, match="a key twice"):
+        store.run(stage_sales, sources, days)
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_an_amount_that_overflows_fails_the_job(store, sources_of, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})

@@ -12,7 +12,7 @@ from tests.compare import rows_of
 from tillhouse.days import Days
 from tillhouse.operators.constraints import IntegrityError
 from tillhouse.sources.schemas import DATE, INT, TEXT, columns
-from tillhouse.storage import ConcurrentLoad, Load, Store, Table, files, materialize
+from tillhouse.storage import ConcurrentLoad, Load, Store, Table, files, materialize, materialized
 
 EVENTS = Table("events", columns(day=DATE, id=TEXT), key=("id",), day="day")
 NAMES = Table("names", columns(id=TEXT, rank=INT), key=("id",), defaults={"rank": "7"})
@@ -39,6 +39,9 @@ def test_replacing_days_clears_empty_ones_and_leaves_the_rest(store, events):
     assert rows_of(store.read(EVENTS)) == [(jan(2), "c"), (FEBRUARY, "d")]
     assert store.release().days(EVENTS) == {jan(2), FEBRUARY}
 
+    store.run(Load.append, EVENTS, events((jan(2), "e")))
+    assert store.release().row_counts(EVENTS) == {jan(2): 2, FEBRUARY: 1}
+
 
 def test_reading_a_day_opens_only_its_month(store, events):
     store.run(Load.overwrite, EVENTS, events((jan(1), "a"), (FEBRUARY, "b")))
@@ -103,6 +106,44 @@ def test_the_slower_of_two_overlapping_loads_is_refused(store, names):
     assert rows_of(store.read(NAMES), "id") == [("fast",)]
 
 
+def test_overlapping_loads_of_different_tables_both_take_effect(store, events, names):
+    slow = store.begin()
+    slow.append(NAMES, names("slow"))
+    slow.marks["slow"] = True
+    for key in "ab":
+        store.run(Load.append, EVENTS, events((jan(1), key)))
+    slow.commit()
+    release = store.release()
+    assert (release.number, release.marks) == (3, {"slow": True})
+    assert (release.read(NAMES).count(), release.read(EVENTS).count()) == (1, 2)
+
+
+def test_the_newest_of_any_number_of_releases_is_found(store):
+    for number in range(1, 20):
+        store.run(lambda load: load.marks.update(loads=load.number + 1))
+        assert store.release().marks == {"loads": number}
+
+
+def test_restoring_undoes_later_loads_and_keeps_them_readable(store, events, names):
+    store.run(Load.overwrite, NAMES, names("good"))
+    store.run(Load.overwrite, NAMES, names("bad"))
+    store.run(Load.overwrite, EVENTS, events((jan(1), "bad")))
+    store.run(Load.restore, 1)
+    assert (rows_of(store.read(NAMES), "id"), store.release().table_names()) == ([("good",)], ["names"])
+    assert rows_of(store.release(3).read(NAMES), "id") == [("bad",)]
+    with pytest.raises(ValueError, match="releases 1 to 4"):
+        store.run(Load.restore, 5)
+
+
+def test_a_release_whose_files_have_expired_is_not_restored(store, names, monkeypatch):
+    for name in ("old", "new"):
+        store.run(Load.overwrite, NAMES, names(name))
+    load, expired = store.begin(), store.unused_folders()
+    monkeypatch.setattr(files, "exists", lambda _, path: path not in expired)
+    with pytest.raises(IntegrityError, match="no longer exist"):
+        load.restore(1)
+
+
 def test_an_overtaken_job_runs_again_on_top_of_the_winner(spark, store, names):
     def job(load):
         if load.number == 0:
@@ -126,3 +167,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     (written, *_) = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:").strip("/") in written
+
+
+def test_a_step_removes_its_own_working_copy(spark):
+    with materialized(spark.range(3)) as copy:
+        (written, *_) = copy.inputFiles()
+        assert copy.count() == 3
+    assert not files.exists(spark, written)

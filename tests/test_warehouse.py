@@ -10,12 +10,13 @@ from tests.builders import change, channel, deliver, item, jan, order, product,
 from tests.compare import rows_of
 from tillhouse.days import ALL_DAYS, Days
 from tillhouse.jobs import facts
-from tillhouse.jobs.backfill import backfill, backfill_in_steps
+from tillhouse.jobs.backfill import backfill, backfill_in_steps, build_star
 from tillhouse.jobs.dimensions import load_calendar, load_products, merge_channel_day
 from tillhouse.jobs.facts import compact_months, load_fact, repair_product_keys
 from tillhouse.jobs.incremental import apply_corrections, catch_up
 from tillhouse.jobs.staging import stage_sales
 from tillhouse.jobs.warehouse import load_day, require_consistent_star, star_join
+from tillhouse.operators import joins
 from tillhouse.operators.constraints import IntegrityError
 from tillhouse.sources import Sources
 from tillhouse.storage import Store
@@ -46,8 +47,9 @@ def loaded_nightly(spark, tmp_path_factory, source_dir) -> Store:
     return store
 
 
-def test_a_backfill_equals_nightly_loads_keys_included(store, sources_of, loaded_nightly):
-    store.run(backfill, sources_of(**three_days()))
+@pytest.mark.parametrize("job", [backfill, build_star])
+def test_loading_all_days_at_once_equals_nightly_loads_keys_included(store, sources_of, loaded_nightly, job):
+    store.run(job, sources_of(**three_days()))
     for table in STAR_TABLES:
         assert rows_of(store.read(table)) == rows_of(loaded_nightly.read(table))
 
@@ -79,6 +81,14 @@ def test_an_earlier_fact_day_keeps_the_channel_version_of_its_own_day(loaded_nig
     assert rows_of(load.read(FACT_SALES)) == rows_of(loaded_nightly.read(FACT_SALES))
 
 
+def test_dimensions_too_large_to_broadcast_give_the_same_fact(loaded_nightly, monkeypatch, configure):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    load = loaded_nightly.begin()
+    load_fact(load)
+    assert rows_of(load.read(FACT_SALES)) == rows_of(loaded_nightly.read(FACT_SALES))
+
+
 def test_a_fact_day_is_cleared_when_staging_has_lost_it(loaded_nightly, sources_of):
     load = loaded_nightly.begin()
     stage_sales(load, sources_of(), Days.one(jan(23)))

@@ -19,19 +19,14 @@ def order_total_gaps(spark: SparkSession, source: Location) -> DataFrame:
 
     Channel revenue adds up billed amounts while the fact adds up lines; these orders are why they disagree.
     """
-    sources = Sources(spark, source)
-    lines = (
-        sources.items("order_id", *PRICING_COLUMNS)
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.isnull(net_amount())).alias("unpriced_lines"),
-            total(net_amount()).alias("line_amount"),
-        )
+    orders, items = Sources(spark, source).orders_and_items(["order_date", "final_amount"], PRICING_COLUMNS)
+    lines = items.groupBy("order_id").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(F.isnull("quantity") | F.isnull("unit_price")).alias("unpriced_lines"),
+        total(net_amount()).alias("line_amount"),
     )
     return (
-        sources.orders("order_date", "final_amount")
-        .join(lines, "order_id", "left")
+        orders.join(lines, "order_id", "left")
         .withColumns({name: or_zero(name) for name in ("line_count", "unpriced_lines", "line_amount")})
         .withColumn("gap", F.col("final_amount") - F.col("line_amount"))
         .where(~F.col("gap").eqNullSafe(0))

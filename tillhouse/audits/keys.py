@@ -106,9 +106,9 @@ def split_order_items(load: Load, sources: Sources) -> None:
 
     The rules are those of a fact whose columns are required and whose quantity is unsigned.
     """
-    orders = sources.orders("order_date").withColumn("has_order", F.lit(True))
-    products = sources.products().withColumn("has_product", F.lit(True))
-    items = lookup(lookup(sources.items(*ACCEPTED_ITEMS.schema.names), orders, "order_id"), products, "product_id")
+    orders, items = sources.orders_and_items(["order_date"], ACCEPTED_ITEMS.schema.names)
+    items = items.join(orders.withColumn("has_order", F.lit(True)), "order_id", "left")
+    items = lookup(items, sources.products().withColumn("has_product", F.lit(True)), "product_id")
     rules = {
         "no_order": F.isnull("has_order"),
         "no_date": F.col("has_order") & F.isnull("order_date"),

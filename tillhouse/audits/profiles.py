@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import month_start
 from tillhouse.functions.money import net_amount, or_zero, total
+from tillhouse.operators.copies import join_distinct
 from tillhouse.sources import Location, Sources
 from tillhouse.sources.schemas import CORE_SOURCES, SOURCE_SCHEMAS, TEXT
 from tillhouse.transforms.sales import PRICING_COLUMNS
@@ -54,12 +55,12 @@ def late_arrival_profile(spark: SparkSession, source: Location) -> DataFrame:
     how far back nightly reruns must reach.
     """
     sources = Sources(spark, source)
-    orders = sources.dated_orders("recorded_at").withColumnRenamed("recorded_at", "order_recorded_at")
+    orders = sources.table("retail_orders", "order_id", "order_date", "recorded_at").where(F.isnotnull("order_date"))
+    items = sources.table("order_items", "item_id", "order_id", "recorded_at", *PRICING_COLUMNS)
     loadable_on = F.to_date(F.greatest("recorded_at", "order_recorded_at"))
     month = Window.partitionBy("month_start")
     return (
-        sources.items("order_id", "recorded_at", *PRICING_COLUMNS)
-        .join(orders, "order_id")
+        join_distinct(items, orders.withColumnRenamed("recorded_at", "order_recorded_at"), "order_id")
         .groupBy(
             month_start("order_date").alias("month_start"),
             F.greatest(F.datediff(loadable_on, "order_date"), F.lit(0)).alias("days_late"),

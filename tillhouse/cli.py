@@ -13,17 +13,18 @@ from tillhouse import audits, models, reports, streaming
 from tillhouse.days import Days, parse_date
 from tillhouse.functions.calendar import CALENDAR_END, CALENDAR_START
 from tillhouse.jobs.backfill import backfill, backfill_in_steps
-from tillhouse.jobs.dimensions import load_product_history
-from tillhouse.jobs.exchange import extract_orders, publish_tables
-from tillhouse.jobs.facts import compact_months, repair_product_keys
+from tillhouse.jobs.dimensions import load_calendar, load_product_history, load_products, merge_channel_day
+from tillhouse.jobs.exchange import ORDER_EXTRACT, export_sources, extract_orders, publish_tables
+from tillhouse.jobs.facts import compact_months, load_fact, repair_product_keys
 from tillhouse.jobs.incremental import apply_corrections, catch_up
-from tillhouse.jobs.ingest import ingest_orders, ingest_products
-from tillhouse.jobs.masters import merge_order_log, store_orders, update_customer_totals
+from tillhouse.jobs.ingest import FRANCHISE_ORDERS, ingest_orders, ingest_products
+from tillhouse.jobs.masters import ORDERS, merge_order_log, store_orders, update_customer_totals
 from tillhouse.jobs.staging import STAGING_JOBS, run_staging
 from tillhouse.jobs.warehouse import run_warehouse_load
 from tillhouse.session import build_session
 from tillhouse.settings import PREFIX, Settings, configured_database, source_location
-from tillhouse.sources import ParquetFolder
+from tillhouse.sources import CsvFolder, ParquetFolder, Sources
+from tillhouse.storage import Load
 from tillhouse.streaming.runner import StreamOptions
 from tillhouse.tables import FACT_SALES, STAGING_TABLES, STAR_TABLES
 
@@ -36,6 +37,7 @@ def _exported(*packages: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 REPORTS = _exported(reports, audits, models)
 STREAMS = _exported(streaming)
+DATED_TABLES = (*STAGING_TABLES, FACT_SALES, ORDERS, ORDER_EXTRACT, FRANCHISE_ORDERS, *streaming.DATED_TABLES)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -56,6 +58,18 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run_warehouse_load(spark, Settings.from_session(spark), arguments.date, *calendar, restage=arguments.restage)
 
 
+def _load_table(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load a single dimension, or the fact, for a day that is staged already."""
+    settings = Settings.from_session(spark)
+    calls = {
+        "dim_channel": (merge_channel_day, arguments.date, settings.channel_rules),
+        "dim_product": (load_products, settings.sources(spark)),
+        "dim_date": (load_calendar, arguments.calendar_start, arguments.calendar_end),
+        "fact_sales": (load_fact, Days.one(arguments.date)),
+    }
+    settings.store(spark).run(*calls[arguments.table])
+
+
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load a date range, by default all dates."""
     settings, days = Settings.from_session(spark), Days.between(arguments.first, arguments.last)
@@ -84,9 +98,9 @@ def _repair(spark: SparkSession, _: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, _: argparse.Namespace) -> None:
-    """Rewrite the months of staging and fact that daily loads have fragmented."""
+    """Rewrite the months that daily loads and streams have fragmented."""
     store = Settings.from_session(spark).store(spark)
-    for table in (*STAGING_TABLES, FACT_SALES):
+    for table in DATED_TABLES:
         store.run(compact_months, table)
 
 
@@ -112,6 +126,11 @@ def _extract(spark: SparkSession, arguments: argparse.Namespace) -> None:
     settings.store(spark).run(extract_orders, settings.sources(spark), Days.one(arguments.date))
 
 
+def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write the orders, lines, products and channels of the source as CSV folders."""
+    export_sources(Sources(spark, source_location(spark)), CsvFolder(arguments.output))
+
+
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Copy a date range of the star schema, or of staging, to the target database."""
     database = configured_database(spark, "target")
@@ -136,10 +155,27 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     settings = Settings.from_session(spark)
     if not isinstance(settings.source, ParquetFolder):
         raise ValueError("streams read a folder of Parquet tables")
-    options = StreamOptions(settings.store(spark), interval=arguments.interval)
+    options = StreamOptions(
+        settings.store(spark), interval=arguments.interval, current_channels=settings.current_channels
+    )
     STREAMS[arguments.name](spark, settings.source.path, options)
 
 
+def _status(spark: SparkSession, _: argparse.Namespace) -> None:
+    """Show the newest release, and the rows and days that each dated table holds."""
+    release = Settings.from_session(spark).store(spark).release()
+    print(f"release {release.number}")
+    for table in DATED_TABLES:
+        counts = release.row_counts(table)
+        if days := counts.keys() - {None}:
+            print(f"{table.name}: {counts.total()} rows on {len(days)} days from {min(days)} to {max(days)}")
+
+
+def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Undo a bad load by publishing an earlier release again."""
+    Settings.from_session(spark).store(spark).run(Load.restore, arguments.release)
+
+
 def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """List the folders that recent releases no longer read."""
     for folder in Settings.from_session(spark).store(spark).unused_folders(arguments.keep_releases):
@@ -163,15 +199,17 @@ def _parser() -> argparse.ArgumentParser:
 
     one_day = argparse.ArgumentParser(add_help=False)
     one_day.add_argument("--date", type=parse_date, required=True, help="yyyy-mm-dd or yyyymmdd")
+    calendar = argparse.ArgumentParser(add_help=False)
+    calendar.add_argument("--calendar-start", type=parse_date, default=CALENDAR_START, help="default: %(default)s")
+    calendar.add_argument("--calendar-end", type=parse_date, default=CALENDAR_END, help="default: %(default)s")
     date_range = argparse.ArgumentParser(add_help=False)
     date_range.add_argument("--first", type=parse_date, help="the first day (default: the earliest)")
     date_range.add_argument("--last", type=parse_date, help="the last day (default: the latest)")
 
     add("stage", _stage, one_day).add_argument("--job", choices=STAGING_JOBS, default="both")
-    load = add("load", _load, one_day)
-    load.add_argument("--calendar-start", type=parse_date, default=CALENDAR_START)
-    load.add_argument("--calendar-end", type=parse_date, default=CALENDAR_END)
+    load = add("load", _load, one_day, calendar)
     load.add_argument("--no-restage", dest="restage", action="store_false", help="use staging as it is")
+    add("load-table", _load_table, one_day, calendar).add_argument("table", choices=[t.name for t in STAR_TABLES])
     add("backfill", _backfill, date_range).add_argument("--name", help="commit in steps, and resume under this name")
     add("catch-up", _catch_up)
     add("correct", _correct)
@@ -180,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest)
     add("merge", _merge)
     add("extract", _extract, one_day)
+    add("export", _export).add_argument("--output", required=True, help="a folder without earlier exports")
     add("publish", _publish, date_range).add_argument("--staging", action="store_true")
     report = add("report", _report)
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
@@ -187,5 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream)
     stream.add_argument("name", choices=sorted(STREAMS), metavar="name", help="one of: %(choices)s")
     stream.add_argument("--interval", help='keep running, with a batch every such interval, e.g. "1 minute"')
+    add("status", _status)
+    add("restore", _restore).add_argument("--release", type=int, required=True)
     add("unused", _unused).add_argument("--keep-releases", type=int, default=7)
     return parser

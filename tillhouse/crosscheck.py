@@ -1,7 +1,7 @@
 """A second, independent statement of each query's result in plain DuckDB SQL.
 
 A query's SQL lies beside its module as `<query>.sql` and may use the common table expressions in
-`crosscheck.sql`. It runs over views named like the source tables. The tests compare the two results.
+`common_tables.sql`. It runs over views named like the source tables. The tests compare the two results.
 """
 
 from __future__ import annotations
@@ -21,5 +21,5 @@ def crosscheck_sql(query: Callable) -> str:
 
 
 def with_common_tables(select: str) -> str:
-    common = Path(__file__).with_suffix(".sql").read_text()
+    common = Path(__file__).with_name("common_tables.sql").read_text()
     return f"{common}SELECT * FROM (\n{select}\n)"

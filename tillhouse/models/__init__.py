@@ -1,8 +1,9 @@
 """Forecasts, scores and segments. Each is trained on the past only, and gives the same answer on every run."""
 
-from tillhouse.models.customers import cluster_customers, predict_customer_return, recommend_products
+from tillhouse.models.customers import cluster_customers, predict_customer_return
 from tillhouse.models.orders import forecast_channel_revenue, predict_order_loss
 from tillhouse.models.products import discount_response, fill_product_categories
+from tillhouse.models.recommendations import recommend_products
 
 __all__ = [
     "cluster_customers",

@@ -1,19 +1,15 @@
-"""Models of customers: who will return, who is alike, and what to offer them."""
+"""Models of customers: who will return, and who is alike."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.days import DateLike, parse_date
-from tillhouse.functions.keys import or_unknown
-from tillhouse.functions.text import fold
 from tillhouse.models.classifier import in_steps, with_probability
 from tillhouse.models.clustering import with_cluster
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import totals_before
 from tillhouse.reports.customers import customer_activity, customer_orders
 from tillhouse.sources import Location, Sources
 from tillhouse.storage import materialize
@@ -21,10 +17,6 @@ from tillhouse.storage import materialize
 QUARTER_DAYS = 91
 TRAINING_QUARTERS = 3
 
-# How many purchases a customer needs before their own taste weighs as much as everyone's.
-TASTE_PRIOR = 10
-_PLACES_PER_BLOCK = 1000
-
 
 def predict_customer_return(spark: SparkSession, source: Location, first_day: DateLike = date(2025, 4, 1)) -> DataFrame:
     """Each earlier buyer's `chance` of ordering in the 91 days from `first_day`, beside whether they did.
@@ -71,58 +63,3 @@ def cluster_customers(spark: SparkSession, source: Location, segments: int = 6)
     customers = activity.select("customer_id", recency.alias("recency_days"), "orders", "spend")
     axes = [F.log1p(F.greatest(name, F.lit(0))) for name in ("spend", "orders", "recency_days")]
     return with_cluster(customers, "cluster_id", axes, segments)
-
-
-def recommend_products(
-    spark: SparkSession, source: Location, first_day: DateLike = date(2025, 4, 1), places: int = 10
-) -> DataFrame:
-    """Each buyer's best listed products among those they had not bought before `first_day`.
-
-    A product's `score` is its chance of being the customer's next purchase: the customer's share of purchases
-    in its category, smoothed towards everyone's, times its share of that category's buyers. Within a category
-    all customers therefore rank products alike, and someone who owns n of them finds their best unbought ones
-    among the first n + `places`. Looking only there is exact, and linear in the number of purchases.
-    """
-    sources = Sources(spark, source)
-    catalog = sources.products("category").withColumn("category", or_unknown(fold("category")))
-    lines = sources.table("order_items", "order_id", "product_id").distinct()
-    buyers = customer_orders(sources).where(F.col("order_date") < parse_date(first_day))
-    bought = lines.join(buyers, "order_id").select("customer_id", "product_id").distinct()
-    purchases = materialize(lookup(bought, catalog, "product_id", "inner"))
-
-    # A shelf is a category's products by falling popularity; the null shelf holds the whole catalog.
-    on_shelves = F.explode(F.array("category", F.lit(None))).alias("shelf")
-    popularity = materialize(
-        catalog.join(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), "product_id", "left")
-        .fillna({"buyers": 0})
-        .select("product_id", "buyers", on_shelves)
-    )
-    shelves = totals_before(popularity, ["shelf"], [F.desc("buyers"), "product_id"], position=F.lit(1))
-    shelves = lookup(shelves, popularity.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers")), "shelf")
-
-    tastes = (
-        purchases.select("customer_id", on_shelves)
-        .groupBy("customer_id", "shelf")
-        .agg(F.count("*").alias("owned"))
-        .withColumn("all_owned", F.max("owned").over(Window.partitionBy("customer_id")))
-    )
-    own_taste = F.when(F.isnotnull("shelf"), F.col("owned") / F.col("shelf_buyers")).otherwise(0.0)
-    common_taste = TASTE_PRIOR / purchases.agg(F.count("*")).scalar()
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        lookup(_each_position(tastes, F.col("owned") + places), shelves, ["shelf", "position"], "inner")
-        .withColumn("score", F.col("buyers") * (own_taste + common_taste) / (F.col("all_owned") + TASTE_PRIOR))
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"))
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
-        .select("customer_id", F.row_number().over(best_first).alias("place"), "product_id", "score")
-        .where(F.col("place") <= places)
-    )
-
-
-def _each_position(rows: DataFrame, depth: Column) -> DataFrame:
-    """Repeat each row for every `position` below `depth`, spreading a deep row over tasks block by block."""
-    starts = F.sequence(F.lit(0), depth - 1, F.lit(_PLACES_PER_BLOCK))
-    blocks = rows.withColumn("block", F.explode(starts)).repartition(*rows.columns, "block")
-    last = F.least(F.col("block") + _PLACES_PER_BLOCK, depth) - 1
-    return blocks.withColumn("position", F.explode(F.sequence("block", last)))

@@ -70,11 +70,10 @@ def channel_item_counts(spark: SparkSession, source: Location) -> DataFrame:
 
     Lines are counted per order before the join, so an order's revenue is not multiplied by its lines.
     """
-    sources = Sources(spark, source)
-    line_counts = sources.items("order_id").groupBy("order_id").agg(F.count("*").alias("lines"))
+    orders, items = Sources(spark, source).orders_and_items(["order_date", "channel", "final_amount"], [])
     return (
-        sources.dated_orders("channel", "final_amount")
-        .join(line_counts, "order_id", "left")
+        orders.where(F.isnotnull("order_date"))
+        .join(items.groupBy("order_id").agg(F.count("*").alias("lines")), "order_id", "left")
         .groupBy("order_date", "channel")
         .agg(
             F.count("*").alias("order_count"),

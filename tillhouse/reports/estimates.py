@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.days import ALL_DAYS, Days
 from tillhouse.functions.calendar import each_period, month_start
 from tillhouse.functions.money import net_amount, or_zero, total
+from tillhouse.operators.joins import prefilter
 from tillhouse.sources import Location, Sources
 from tillhouse.sources.schemas import BIGINT, BYTES, DATE, columns
 from tillhouse.storage import Load, Store, Table, materialize, scratch_folder
@@ -107,9 +108,8 @@ def audit_sample_orders(spark: SparkSession, source: Location, per_group: int =
         .join(orders.groupBy(*group).agg(F.count("*").alias("group_orders")), group)
     )
     line_amounts = (
-        sources.table("order_items", "item_id", "order_id", *PRICING_COLUMNS)
-        .join(drawn, "order_id", "left_semi")
-        .dropDuplicates(["item_id"])
+        prefilter(sources.table("order_items", "item_id", "order_id", *PRICING_COLUMNS), drawn, "order_id")
+        .distinct()
         .groupBy("order_id")
         .agg(total(net_amount()).alias("line_amount"))
     )

@@ -33,7 +33,6 @@ def top_products_by_category(spark: SparkSession, source: Location, places: int
         sources.lines("product_id", *PRICING_COLUMNS),
         sources.products("cost_price", "category"),
         month_start("order_date").alias("month_start"),
-        how="inner",
     ).withColumns(
         {
             "category": or_unknown("category"),

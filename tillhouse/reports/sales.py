@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import each_period, is_weekend, month_index, month_start
 from tillhouse.functions.keys import or_unknown
-from tillhouse.functions.money import TOTAL, or_zero, ratio, total
+from tillhouse.functions.money import TOTAL, net_amount, or_zero, ratio, total
 from tillhouse.functions.text import fold
+from tillhouse.operators.joins import lookup
 from tillhouse.sources import Location, Sources
 from tillhouse.sources.schemas import BIGINT, TEXT, columns
 from tillhouse.storage import Load, Store, Table, scratch_folder
 from tillhouse.transforms.channels import with_channel
-from tillhouse.transforms.sales import PRICING_COLUMNS, product_totals, with_profit
+from tillhouse.transforms.sales import PRICING_COLUMNS, with_profit
 
 SALES_SUMMARY = Table(
     "sales_summary",
@@ -53,7 +54,7 @@ def sales_rollup(spark: SparkSession, source: Location, store: Store | None = No
     """Write and return the summary table: sales for every period, channel type and category.
 
     A null channel type or category stands for all of them. An order has one month and one channel type, so
-    its count adds up along both; only categories need orders counted a second time.
+    its count adds up along both. Across categories, it is counted under the first of its own.
     """
     sources = Sources(spark, source)
     products = sources.products("cost_price", "category")
@@ -61,17 +62,19 @@ def sales_rollup(spark: SparkSession, source: Location, store: Store | None = No
     lines = with_channel(lines, sources.channel_terms(), "type").withColumns(
         {"month": month_start("order_date"), "channel_type": or_unknown("type"), "category": or_unknown("category")}
     )
-    order = ["order_id", "month", "channel_type"]
-    cell = ["period", "category"]
+    cell = ["month", "channel_type", "category"]
     sums = [F.sum("lines").alias("lines"), *(total(name).alias(name) for name in _MEASURES.values())]
+    levels = [["period", *rest] for rest in ([], ["channel_type"], ["category"], ["channel_type", "category"])]
+    orders = F.when(F.grouping("category") == 1, F.sum("first_categories")).otherwise(F.sum("orders"))
     summary = (
-        lines.groupingSets([[*order, "category"], order], *order, "category")
+        lines.groupBy("order_id", *cell)
         .agg(F.count("*").alias("lines"), *(F.sum(value).alias(name) for value, name in _MEASURES.items()))
-        .groupBy("month", "channel_type", "category")
-        .agg(F.count("*").alias("orders"), *sums)
+        .withColumn("is_first", F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1)
+        .groupBy(*cell)
+        .agg(F.count("*").alias("orders"), F.count_if("is_first").alias("first_categories"), *sums)
         .withColumn("period", each_period("month"))
-        .groupingSets([[*cell, "channel_type"], cell], *cell, "channel_type")
-        .agg(F.sum("orders").alias("orders"), *sums)
+        .groupingSets(levels, "period", "channel_type", "category")
+        .agg(orders.alias("orders"), *sums)
     )
     store = store or Store(spark, scratch_folder(spark, "summary"))
     store.run(Load.overwrite, SALES_SUMMARY, summary)
@@ -81,18 +84,14 @@ def sales_rollup(spark: SparkSession, source: Location, store: Store | None = No
 def weekly_brand_sales(spark: SparkSession, source: Location) -> DataFrame:
     """Each brand's units, net sales, weekend portion, profit and margin per ISO week."""
     sources = Sources(spark, source)
-    sold = product_totals(
-        sources.lines("product_id", *PRICING_COLUMNS),
-        sources.products("cost_price", "brand"),
-        F.trunc("order_date", "week").alias("week_start"),
-        is_weekend("order_date").alias("on_weekend"),
-    )
     return (
-        sold.groupBy("week_start", F.weekofyear("week_start").alias("week_of_year"), or_unknown("brand").alias("brand"))
+        with_profit(sources.lines("product_id", *PRICING_COLUMNS), sources.products("cost_price", "brand"))
+        .withColumn("week_start", F.trunc("order_date", "week"))
+        .groupBy("week_start", F.weekofyear("week_start").alias("week_of_year"), or_unknown("brand").alias("brand"))
         .agg(
-            or_zero(F.sum("units")).alias("units"),
+            or_zero(F.sum("quantity")).alias("units"),
             total("net").alias("amount"),
-            total("net", where=F.col("on_weekend")).alias("weekend_amount"),
+            total("net", where=is_weekend("order_date")).alias("weekend_amount"),
             total("profit").alias("profit_amount"),
         )
         .withColumn("margin", F.try_divide(F.col("profit_amount").cast("double"), F.col("amount").cast("double")))
@@ -102,15 +101,11 @@ def weekly_brand_sales(spark: SparkSession, source: Location) -> DataFrame:
 def category_growth(spark: SparkSession, source: Location) -> DataFrame:
     """Each category's monthly net sales against the month before and the same month a year earlier."""
     sources = Sources(spark, source)
-    sold = product_totals(
-        sources.lines("product_id", *PRICING_COLUMNS),
-        sources.products("cost_price", "category"),
-        month_start("order_date").alias("month_start"),
-    )
+    lines = lookup(sources.lines("product_id", *PRICING_COLUMNS), sources.products("category"), "product_id")
     by_month = Window.partitionBy("category").orderBy(month_index("month_start"))
     return (
-        sold.groupBy(or_unknown("category").alias("category"), "month_start")
-        .agg(total("net").alias("amount"))
+        lines.groupBy(or_unknown("category").alias("category"), month_start("order_date").alias("month_start"))
+        .agg(total(net_amount()).alias("amount"))
         .withColumns(
             {
                 "previous_amount": F.max("amount").over(by_month.rangeBetween(-1, -1)),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Protocol
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.days import ALL_DAYS, Days
 from tillhouse.operators.changes import apply_changes
+from tillhouse.operators.copies import distinct_by, join_distinct
 from tillhouse.operators.joins import prefilter
 from tillhouse.sources.database import Database
 from tillhouse.sources.folders import ParquetFolder
@@ -70,11 +71,7 @@ class Sources:
 
         Rows with the same id are copies, so `distinct` removes them, and does so before the shuffle.
         """
-        orders = self.table("retail_orders", "order_id", *columns).distinct()
-        if self.corrected:
-            changes = self.table("order_changes").withColumn("recorded_at", F.col("changed_at"))
-            return apply_changes(orders, changes, "order_id").select(*orders.columns)
-        return orders
+        return self._as_corrected(self.table("retail_orders", "order_id", *columns).distinct())
 
     def dated_orders(self, *columns: str, days: Days = ALL_DAYS) -> DataFrame:
         """One row per order of `days`: `order_id`, `order_date` and `columns`."""
@@ -82,7 +79,7 @@ class Sources:
 
     def last_order_date(self) -> Column:
         """The newest order's date, as a scalar subquery."""
-        orders = self.orders("order_date") if self.corrected else self.table("retail_orders", "order_date")
+        orders = self._as_corrected(self.table("retail_orders", "order_id", "order_date"))
         return orders.agg(F.max("order_date")).scalar()
 
     def items(self, *columns: str) -> DataFrame:
@@ -91,9 +88,15 @@ class Sources:
 
     def lines(self, *columns: str, days: Days = ALL_DAYS) -> DataFrame:
         """One row per line sold on `days`: its ids, `order_date`, and `columns` of the line or its order."""
-        orders = self.dated_orders(*(name for name in columns if name in ORDER_COLUMNS), days=days)
-        items = self._delivered_items(days, *(name for name in columns if name not in ORDER_COLUMNS))
-        return items.distinct().join(orders, "order_id")
+        of_order = [name for name in columns if name in ORDER_COLUMNS]
+        orders = self._as_corrected(self.table("retail_orders", "order_id", "order_date", *of_order))
+        items = self._delivered_items(days, *(name for name in columns if name not in of_order))
+        return join_distinct(items, orders.where(days.condition("order_date")), "order_id")
+
+    def orders_and_items(self, order_columns: Sequence[str], item_columns: Sequence[str]) -> list[DataFrame]:
+        """`orders` and `items`, both with `order_id`, laid out to be joined or grouped by it."""
+        orders = self._as_corrected(self.table("retail_orders", "order_id", *order_columns))
+        return distinct_by("order_id", orders, self.table("order_items", "item_id", "order_id", *item_columns))
 
     def products(self, *columns: str) -> DataFrame:
         """The catalog: `product_id` and `columns`."""
@@ -105,6 +108,12 @@ class Sources:
             return self.table("channels")
         return self.table("channel_snapshots").where(days.condition("snapshot_date"))
 
+    def _as_corrected(self, orders: DataFrame) -> DataFrame:
+        if not self.corrected:
+            return orders
+        changes = self.table("order_changes").withColumn("recorded_at", F.col("changed_at"))
+        return apply_changes(orders, changes, "order_id").select(*orders.columns)
+
     def _delivered_items(self, days: Days, *columns: str) -> DataFrame:
         """All lines of `days` and few others. Lines carry no date, so they are found by their orders' ids."""
         columns = ("item_id", "order_id", *columns)

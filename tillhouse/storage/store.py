@@ -16,6 +16,7 @@ import logging
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable
+from copy import deepcopy
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial, reduce
@@ -34,9 +35,12 @@ from tillhouse.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
+# The content of a release file: its "tables" and its "marks", each by name.
+type _State = dict[str, dict[str, Any]]
+
 
 class ConcurrentLoad(RuntimeError):
-    """Another load was committed after this one began."""
+    """Another load changed the same table after this one began."""
 
 
 @dataclass(frozen=True)
@@ -80,7 +84,7 @@ class Release:
 
     def __init__(self, spark: SparkSession, root: str, number: int):
         self.spark, self.root, self.number = spark, root, number
-        self._open(number)
+        self._adopt(self._stored_state(number))
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """The table, or some of its days; only the folders that hold those days are opened."""
@@ -118,19 +122,23 @@ class Release:
         """Every folder that this release reads from."""
         return {f"{self.root}/{write.folder}" for writes in self._writes.values() for write in writes}
 
-    def _open(self, number: int) -> None:
-        state = json.loads(files.read_text(self.spark, _release_file(self.root, number))) if number else {}
-        tables = state.get("tables", {})
-        self.marks: dict[str, Any] = state.get("marks", {})
+    def _stored_state(self, number: int) -> _State:
+        if number == 0:
+            return {"tables": {}, "marks": {}}
+        return json.loads(files.read_text(self.spark, _release_file(self.root, number)))
+
+    def _adopt(self, state: _State) -> None:
+        tables = state["tables"]
+        self.marks: dict[str, Any] = deepcopy(state["marks"])
         self._schemas = {name: entry["schema"] for name, entry in tables.items()}
         self._writes = {name: [_Write.from_json(write) for write in entry["writes"]] for name, entry in tables.items()}
 
-    def _state(self) -> str:
+    def _state(self) -> _State:
         tables = {
             name: {"schema": schema, "writes": [write.to_json() for write in self._writes[name]]}
             for name, schema in self._schemas.items()
         }
-        return json.dumps({"tables": tables, "marks": self.marks}, sort_keys=True)
+        return {"tables": tables, "marks": deepcopy(self.marks)}
 
     def _read(self, table: Table, writes: list[_Write], days: Days | None = None) -> DataFrame:
         paths_by_exclusion: dict[frozenset[date | None], list[str]] = {}
@@ -162,7 +170,7 @@ class Load(Release):
 
     def __init__(self, spark: SparkSession, root: str, number: int):
         super().__init__(spark, root, number)
-        self._committed = self._state()
+        self._base = self._state()
 
     def create(self, *tables: Table) -> None:
         """Create missing tables empty. Existing ones are left alone, but must have the declared columns."""
@@ -192,19 +200,26 @@ class Load(Release):
         """Undo everything since an earlier release. No data is copied, and the undone releases stay readable."""
         if not 1 <= number <= self.number:
             raise ValueError(f"{self.root} has releases 1 to {self.number}, not {number}")
-        self._open(number)
+        self._adopt(self._stored_state(number))
         expired = sorted(folder for folder in self.folders() if not files.exists(self.spark, folder))
         if expired:
             raise IntegrityError(f"release {number} needs folders that no longer exist, such as {expired[0]}")
 
     def commit(self) -> None:
-        """Publish everything written since the load began. A load that changed nothing writes nothing."""
+        """Publish everything written since the load began. A load that changed nothing writes nothing.
+
+        Loads that committed meanwhile are kept, provided that they changed other tables and marks.
+        """
         state = self._state()
-        if state == self._committed:
+        if state == self._base:
             return
-        if not files.create_once(self.spark, _release_file(self.root, self.number + 1), state):
-            raise ConcurrentLoad(f"release {self.number + 1} of {self.root} was committed by another load")
-        self.number, self._committed = self.number + 1, state
+        number, base = self.number + 1, self._base
+        while not files.create_once(self.spark, _release_file(self.root, number), json.dumps(state, sort_keys=True)):
+            theirs = self._stored_state(number)
+            state = {part: _combine(base[part], state[part], theirs[part]) for part in state}
+            number, base = number + 1, theirs
+        self.number, self._base = number, state
+        self._adopt(state)
         logger.info("committed release %d of %s", self.number, self.root)
 
     def _add(
@@ -266,7 +281,7 @@ class Store:
         return Load(self.spark, self.root, self._newest())
 
     def run[Result](self, job: Callable[..., Result], *args: Any, attempts: int = 3, **kwargs: Any) -> Result:
-        """Call `job(load, ...)` and commit. If another load commits first, run the job again on top of it."""
+        """Call `job(load, ...)` and commit. If another load changes the same table first, run the job again."""
         while True:
             load = self.begin()
             result = job(load, *args, **kwargs)
@@ -304,3 +319,11 @@ class Store:
 
 def _release_file(root: str, number: int) -> str:
     return f"{root}/_releases/{number:010d}.json"
+
+
+def _combine(base: dict[str, Any], ours: dict[str, Any], theirs: dict[str, Any]) -> dict[str, Any]:
+    """Apply our changes since `base` to their entries, unless both sides changed the same one."""
+    changed = {name for name in base | ours if ours.get(name) != base.get(name)}
+    if clashes := sorted(name for name in changed if theirs.get(name) != base.get(name)):
+        raise ConcurrentLoad(f"another load has changed {', '.join(clashes)}")
+    return {name: theirs[name] for name in theirs.keys() - changed} | {name: ours[name] for name in changed & set(ours)}

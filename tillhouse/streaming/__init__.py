@@ -6,10 +6,24 @@ only the days it concerns, and is committed as one release. Merging a batch agai
 the result independent of batch boundaries, arrival order and restarts.
 """
 
+from tillhouse.streaming import channels, lines, orders
 from tillhouse.streaming.channels import stream_dim_channel
 from tillhouse.streaming.lines import stream_order_line_match, stream_stage_sales
 from tillhouse.streaming.orders import stream_channel_daily, stream_channel_windows, stream_corrected_revenue
 
+# The streams' own tables, to which every batch adds files until they are compacted.
+DATED_TABLES = (
+    channels.CHANNEL_NIGHTS,
+    lines.ORDER_HEADERS,
+    lines.ARRIVED_LINES,
+    lines.LATE_MATCHES,
+    orders.CHANNEL_DAILY,
+    orders.CHANNEL_WINDOWS,
+    orders.STORE_DAILY,
+    orders.COUNTED_DAILY,
+    orders.COUNTED_IN_WINDOWS,
+)
+
 __all__ = [
     "stream_channel_daily",
     "stream_channel_windows",

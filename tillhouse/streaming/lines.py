@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.days import Days, days_in
 from tillhouse.jobs.merging import insert_new
-from tillhouse.operators.joins import lookup, prefilter
+from tillhouse.operators.copies import distinct_by, join_distinct
+from tillhouse.operators.joins import prefilter
 from tillhouse.sources import Sources
 from tillhouse.sources.schemas import BIGINT, BOOLEAN, DATE, TEXT, TIME, columns
 from tillhouse.storage import Load, Release, Table
@@ -48,6 +49,8 @@ LATE_MATCHES = replace(ARRIVED_LINES, name="late_matches")
 EARLIEST_LINE = timedelta(hours=-1)
 LATEST_LINE = timedelta(hours=24)
 
+_LINE_COLUMNS = ("item_id", "order_id", "recorded_at", "recorded_on")
+
 
 def stream_stage_sales(spark: SparkSession, source: str, options: StreamOptions = StreamOptions()) -> DataFrame:
     """Add order lines to sales staging as they arrive, each exactly once, and return the staged lines."""
@@ -63,8 +66,9 @@ def stage_new_lines(load: Load, items: DataFrame, sources: Sources) -> None:
 
     A line whose order is not recorded yet is left to `catch_up`, which stages it once the order appears.
     """
-    orders = prefilter(sources.dated_orders(*STAGED_ORDER_COLUMNS), items, "order_id")
-    lines = items.select("item_id", "order_id", "product_id", *PRICING_COLUMNS).distinct().join(orders, "order_id")
+    orders = sources.table("retail_orders", "order_id", "order_date", *STAGED_ORDER_COLUMNS)
+    orders = prefilter(orders.where(F.isnotnull("order_date")), items, "order_id")
+    lines = join_distinct(items.select("item_id", "order_id", "product_id", *PRICING_COLUMNS), orders, "order_id")
     insert_new(load, STG_SALES, sales_transactions(lines, sources.products("cost_price"), sources.channel_terms()))
 
 
@@ -97,18 +101,18 @@ def match_lines(load: Load, batch: DataFrame) -> None:
     new_headers = insert_new(load, ORDER_HEADERS, batch.where(F.isnull("item_id")).distinct())
     if load.is_loaded(ARRIVED_LINES):
         waiting = load.read(ARRIVED_LINES, _days_around(new_headers)).where(~F.col("matched"))
-        load.append(LATE_MATCHES, _with_outcome(waiting, new_headers).where("matched"))
+        load.append(LATE_MATCHES, _with_outcome(waiting.select(*_LINE_COLUMNS), new_headers).where("matched"))
 
-    lines = batch.where(F.isnotnull("item_id"))
+    lines = batch.where(F.isnotnull("item_id")).select(*_LINE_COLUMNS)
     headers = prefilter(load.read(ORDER_HEADERS, _days_around(lines)), lines, "order_id")
-    insert_new(load, ARRIVED_LINES, _with_outcome(lines.distinct(), headers))
+    (lines,) = distinct_by("order_id", lines)
+    insert_new(load, ARRIVED_LINES, _with_outcome(lines, headers))
 
 
 def _with_outcome(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    lines = lines.select("item_id", "order_id", "recorded_at", "recorded_on")
     headers = headers.select("order_id", "order_date", "channel", F.col("recorded_at").alias("header_at"))
     in_time = (F.col("recorded_at") - F.col("header_at")).between(F.lit(EARLIEST_LINE), F.lit(LATEST_LINE))
-    return lookup(lines, headers, "order_id").withColumns(
+    return lines.join(headers, "order_id", "left").withColumns(
         {
             "matched": F.coalesce(in_time, F.lit(False)),
             "order_date": F.when(in_time, F.col("order_date")),

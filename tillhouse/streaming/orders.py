@@ -40,14 +40,14 @@ STORE_DAILY = Table(
 )
 
 # The orders that each running total has counted, by which repeated deliveries are recognised.
-_COUNTED_DAILY = Table(
+COUNTED_DAILY = Table(
     "live_channel_daily_orders",
     columns(order_id=TEXT, order_date=DATE, channel=BIGINT, final_amount=MONEY),
     key=("order_id",),
     day="order_date",
     check_key=False,
 )
-_COUNTED_IN_WINDOWS = Table(
+COUNTED_IN_WINDOWS = Table(
     "live_channel_window_orders",
     columns(order_id=TEXT, recorded_on=DATE, recorded_at=TIME, channel=BIGINT, final_amount=MONEY),
     key=("order_id",),
@@ -62,14 +62,14 @@ WINDOW_STEP = "15 minutes"
 def stream_channel_daily(spark: SparkSession, source: str, options: StreamOptions = StreamOptions()) -> DataFrame:
     """Keep orders and revenue per business day and channel current, however late an order is recorded."""
     stream = FileStream(spark, source, "channel_daily", options)
-    orders = stream.read("retail_orders").where(F.isnotnull("order_date")).select(*_COUNTED_DAILY.schema.names)
+    orders = stream.read("retail_orders").where(F.isnotnull("order_date")).select(*COUNTED_DAILY.schema.names)
     stream.run(orders, partial(count_daily_orders, sources=stream.sources))
     return stream.store.read(CHANNEL_DAILY)
 
 
 def count_daily_orders(load: Load, orders: DataFrame, sources: Sources) -> None:
     """Record a batch's unseen orders, and add them to the stored totals of their business days."""
-    unseen = insert_new(load, _COUNTED_DAILY, orders.distinct())
+    unseen = insert_new(load, COUNTED_DAILY, orders.distinct())
     days = Days.of(days_in(unseen, "order_date"))
     _add_to_totals(load, CHANNEL_DAILY, channel_performance(unseen, sources.channel_terms(days)), days)
 
@@ -78,14 +78,14 @@ def stream_channel_windows(spark: SparkSession, source: str, options: StreamOpti
     """Keep each channel's order intake over the last hour, for every quarter of an hour of recording time."""
     stream = FileStream(spark, source, "channel_windows", options)
     orders = stream.read("retail_orders").withColumn("recorded_on", F.to_date("recorded_at"))
-    orders = orders.select(*_COUNTED_IN_WINDOWS.schema.names)
+    orders = orders.select(*COUNTED_IN_WINDOWS.schema.names)
     stream.run(orders, partial(count_window_orders, sources=stream.sources))
     return stream.store.read(CHANNEL_WINDOWS).drop("window_day")
 
 
 def count_window_orders(load: Load, orders: DataFrame, sources: Sources) -> None:
     """Record a batch's unseen orders, and add them to the stored totals of the windows they fall in."""
-    unseen = insert_new(load, _COUNTED_IN_WINDOWS, orders.distinct())
+    unseen = insert_new(load, COUNTED_IN_WINDOWS, orders.distinct())
     added = (
         with_channel(unseen, sources.table("channels"))
         .select(

@@ -21,8 +21,8 @@ def with_profit(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def product_totals(lines: DataFrame, products: DataFrame, *by: Column | str, how: str = "left") -> DataFrame:
-    """`units`, `net` and `profit` per product and `by`, with the product's columns.
+def product_totals(lines: DataFrame, products: DataFrame, *by: Column | str) -> DataFrame:
+    """`units`, `net` and `profit` per listed product and `by`, with the product's columns.
 
     Equal to summing `with_profit`, but the lines are summed before the catalog is joined, so a best seller
     enters the join once per group. A line without a price has no profit, so its units bear no cost.
@@ -32,7 +32,7 @@ def product_totals(lines: DataFrame, products: DataFrame, *by: Column | str, how
         F.sum(F.when(F.isnotnull("unit_price"), F.col("quantity"))).alias("priced_units"),
         F.sum(net_amount()).alias("net"),
     )
-    return sold.join(products, "product_id", how).withColumn("profit", F.col("net") - goods_cost("priced_units"))
+    return sold.join(products, "product_id").withColumn("profit", F.col("net") - goods_cost("priced_units"))
 
 
 def sales_transactions(lines: DataFrame, products: DataFrame, terms: DataFrame) -> DataFrame:
