@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -55,7 +56,10 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: Path | str) -> None:
 
 
 def assert_matches_crosscheck(query: Callable, spark, folder: Path | str) -> None:
-    assert_matches_sql(query(spark, str(folder)), crosscheck_sql(query), folder)
+    """The query must match its SQL, without pairing all rows or passing any through Python."""
+    result = query(spark, str(folder))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, crosscheck_sql(query), folder)
 
 
 def _same(found, expected) -> bool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -27,3 +28,8 @@ SESSION_DEFAULTS = {
 def build_session(app_name: str = "tillhouse", config: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with `SESSION_DEFAULTS`, overridden by `config`."""
     return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(config or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether tasks run in the session's own process, and so share its memory and its disk."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, S
 
 from tillhouse.days import Days
 from tillhouse.operators.constraints import IntegrityError
+from tillhouse.session import is_local
 from tillhouse.sources.dialects import Dialect, dialect_of, quoted
 from tillhouse.storage import Table
 
@@ -48,6 +49,8 @@ class Database:
 
         Executors in other processes cannot see it, so a cluster needs a real address.
         """
+        if not is_local(spark):
+            raise RuntimeError("executors cannot reach an embedded database; configure the address of a real one")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:memory:db{uuid4().hex};create=true", jdbc_class="org.apache.derby.jdbc.EmbeddedDriver")
 
