@@ -66,5 +66,7 @@ class CsvFolder:
             mode="FAILFAST",
             # With the default marker, quoted empty text would be read as null too.
             nullValue=uuid4().hex,
+            # The default is the NUL character, which the parser would then drop from quoted values.
+            charToEscapeQuoteEscaping='"',
         )
         return reader.csv(f"{self.path}/{table}").select(*schema.names)
