@@ -1,9 +1,9 @@
 import pytest
 
-from tests.builders import change, jan, order
+from tests.builders import change, deliver, jan, order
 from tests.compare import rows_of
 from tillhouse.days import Days
-from tillhouse.jobs.ingest import CATALOG, REJECTED_LINES, ingest_orders, ingest_products
+from tillhouse.jobs.ingest import CATALOG, FRANCHISE_ORDERS, REJECTED_LINES, ingest_orders, ingest_products
 from tillhouse.jobs.masters import (
     CUSTOMER_TOTALS,
     current_orders,
@@ -28,6 +28,29 @@ def test_an_older_change_that_arrives_later_has_no_effect(store, sources_of):
     ]
 
 
+def test_orders_recorded_later_are_added_unless_their_correction_came_first(store, sources_of):
+    sources = sources_of(retail_orders=[order("A", jan(1))], order_changes=[change(1, jan(2), "D", {"order_id": "C"})])
+    store.run(store_orders, sources)
+    store.run(merge_order_log, sources.table("order_changes"))
+    deliver(sources.location, "retail_orders", [order("A", jan(1)), order("B", jan(3)), order("C", jan(4))])
+    assert store.run(store_orders, sources) == Days.of([jan(3)])
+    assert rows_of(current_orders(store.release()), "order_id") == [("A",), ("B",)]
+    assert store.run(store_orders, sources) == Days.of([])
+
+
+def test_a_later_file_replaces_what_an_earlier_one_delivered(store, sources_of):
+    def lines(first_id, *texts):
+        common = {"feed": "orders", "file_name": f"{first_id}.csv"}
+        return [{**common, "line_id": first_id + n, "line_no": n + 1, "raw_line": text} for n, text in enumerate(texts)]
+
+    sources = sources_of(export_lines=lines(7, "header", "F1,2025-01-01,,,,,,,1,,", ""))
+    store.run(ingest_orders, sources)
+    deliver(sources.location, "export_lines", lines(10, "header", "F1,2025-01-02,,,,,,,2,,", ""))
+    store.run(ingest_orders, sources)
+    assert rows_of(store.read(FRANCHISE_ORDERS), "order_date", "final_amount", "line_id") == [(jan(2), 2, 11)]
+    assert rows_of(store.read(REJECTED_LINES), "line_id") == [(9,), (12,)]
+
+
 def test_customer_totals_follow_new_orders_without_counting_old_ones_twice(store, sources_of):
     accounts = [{"customer_id": "C1", "segment": "gold", "lifetime_value": 100, "total_orders": 2}]
     first = order("A", customer_id="C1")

@@ -59,7 +59,7 @@ def parse_value(field: str, pattern: str, convert):
 
 
 @pytest.mark.parametrize("feed", [ORDERS_FEED, PRODUCTS_FEED], ids=lambda feed: feed.name)
-def test_delivered_lines_are_judged_as_by_hand(spark, feed):
+def test_delivered_lines_are_read_as_by_hand(spark, feed):
     rng, types = random.Random(11), [column.dataType for column in feed.schema]
     lines = []
     for _ in range(3000):

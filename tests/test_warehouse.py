@@ -125,6 +125,21 @@ def test_repairs_follow_late_listings_and_survive_a_refresh(loaded_nightly, sour
     assert repair_product_keys(load, sources) == Days.of([])
 
 
+def test_catalog_edits_reach_the_next_load_and_a_delisted_product_keeps_its_row(loaded_nightly, sources_of):
+    edits = [change(1, jan(24), "D", {"product_id": "P1"}), change(2, jan(24), "I", product("P2", cost_price=7))]
+    sources = sources_of(
+        retail_orders=[order("C", jan(25))],
+        order_items=[item("C-1", "C", "P2")],
+        products=[product("P1")],
+        product_changes=edits,
+    )
+    load = loaded_nightly.begin()
+    load_day(load, replace(sources, edited=True), jan(25))
+    assert rows_of(load.read(DIM_PRODUCT), "product_id", "is_new") == [("P1", 0), ("P2", 1)]
+    assert rows_of(load.read(FACT_SALES, Days.one(jan(25))), "cost_amount") == [(7,)]
+    require_consistent_star(load, ALL_DAYS)
+
+
 def test_compaction_leaves_one_folder_of_ordered_files_of_bounded_size(loaded_nightly):
     load = loaded_nightly.begin()
     assert compact_months(load, replace(FACT_SALES, rows_per_file=3)) == Days.of(DAYS)

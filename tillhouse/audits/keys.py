@@ -117,12 +117,12 @@ def split_order_items(load: Load, sources: Sources) -> None:
         "no_price": F.isnull("unit_price"),
         "no_product": F.isnull("has_product"),
     }
-    judged = items.select(
+    with_faults = items.select(
         *ACCEPTED_ITEMS.schema.names,
         F.coalesce(*(F.when(broken, name) for name, broken in rules.items())).alias("reason"),
         sum(F.when(broken, 1).otherwise(0) for broken in rules.values()).alias("broken_rules"),
     )
-    with materialized(judged) as checked:
+    with materialized(with_faults) as checked:
         side_by_side(
             load.spark,
             partial(load.overwrite, ACCEPTED_ITEMS, checked.where(F.isnull("reason"))),

@@ -18,7 +18,7 @@ from tillhouse.jobs.exchange import ORDER_EXTRACT, export_sources, extract_order
 from tillhouse.jobs.facts import compact_months, load_fact, repair_product_keys
 from tillhouse.jobs.incremental import apply_corrections, catch_up
 from tillhouse.jobs.ingest import FRANCHISE_ORDERS, ingest_orders, ingest_products
-from tillhouse.jobs.masters import ORDERS, merge_order_log, store_orders, update_customer_totals
+from tillhouse.jobs.masters import ORDERS, STORE_DAILY, add_recorded_orders, correct_orders, update_customer_totals
 from tillhouse.jobs.staging import STAGING_JOBS, run_staging
 from tillhouse.jobs.warehouse import run_warehouse_load
 from tillhouse.session import build_session
@@ -37,10 +37,19 @@ def _exported(*packages: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 REPORTS = _exported(reports, audits, models)
 STREAMS = _exported(streaming)
-DATED_TABLES = (*STAGING_TABLES, FACT_SALES, ORDERS, ORDER_EXTRACT, FRANCHISE_ORDERS, *streaming.DATED_TABLES)
+DATED_TABLES = (
+    *STAGING_TABLES,
+    FACT_SALES,
+    ORDERS,
+    STORE_DAILY,
+    ORDER_EXTRACT,
+    FRANCHISE_ORDERS,
+    *streaming.DATED_TABLES,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Bad arguments are refused before a session is started."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
@@ -112,12 +121,12 @@ def _ingest(spark: SparkSession, _: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, _: argparse.Namespace) -> None:
-    """Bring the stored orders, customer totals and product history up to date."""
+    """Bring the stored orders, store and customer totals, and product history up to date."""
     settings = Settings.from_session(spark)
     sources, store = settings.sources(spark), settings.store(spark)
-    for job in (store_orders, update_customer_totals, load_product_history):
+    for job in (add_recorded_orders, update_customer_totals, load_product_history):
         store.run(job, sources)
-    store.run(merge_order_log, sources.table("order_changes"))
+    store.run(correct_orders, sources.table("order_changes"))
 
 
 def _extract(spark: SparkSession, arguments: argparse.Namespace) -> None:

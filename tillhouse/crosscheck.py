@@ -12,6 +12,7 @@ from pathlib import Path
 
 
 def crosscheck_file(query: Callable) -> Path:
+    """Where a query's SQL lies, if it has any."""
     return Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
 
 
@@ -21,5 +22,6 @@ def crosscheck_sql(query: Callable) -> str:
 
 
 def with_common_tables(select: str) -> str:
+    """A statement with the common table expressions put in front of it."""
     common = Path(__file__).with_name("common_tables.sql").read_text()
     return f"{common}SELECT * FROM (\n{select}\n)"

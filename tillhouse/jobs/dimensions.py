@@ -20,7 +20,7 @@ from tillhouse.tables import (
     DIM_CHANNEL,
     DIM_DATE,
     DIM_PRODUCT,
-    LATE_PRODUCTS,
+    FACT_SALES,
     PRODUCT_ATTRIBUTES,
     STG_CHANNELS,
 )
@@ -62,13 +62,17 @@ def rebuild_channel_history(load: Load, rules: ChannelRules = ChannelRules()) ->
 
 
 def load_products(load: Load, sources: Sources) -> None:
-    """Replace the product dimension with the catalog."""
-    _store_products(load, sources.products(*CATALOG_COLUMNS))
+    """Replace the product dimension with the catalog.
 
-
-def refresh_products(load: Load, sources: Sources) -> None:
-    """Replace the product dimension with the catalog as its log of edits leaves it."""
-    _store_products(load, edited_catalog(sources.products(*CATALOG_COLUMNS), sources.table("product_changes")))
+    Once the warehouse has a fact, members that the catalog lacks are kept, since stored lines may point to them.
+    """
+    catalog = sources.table("products", "product_id", *CATALOG_COLUMNS)
+    if sources.edited:
+        catalog = edited_catalog(catalog, sources.table("product_changes"))
+    members = DIM_PRODUCT.conform(product_members(catalog))
+    if load.is_loaded(FACT_SALES):
+        members = members.unionByName(load.read(DIM_PRODUCT).join(members, "product_id", "left_anti"))
+    load.overwrite(DIM_PRODUCT, members)
 
 
 def load_product_history(load: Load, sources: Sources) -> None:
@@ -76,7 +80,7 @@ def load_product_history(load: Load, sources: Sources) -> None:
     edits = sources.table("product_changes").withColumn("from_date", F.to_date("changed_at"))
     edits = edits.select("product_id", "from_date", "changed_at", "change_id", "op", *CATALOG_COLUMNS)
     day_ends = latest(edits, ["product_id", "from_date"]).withColumn("present", ~is_delete())
-    states = sources.products(*CATALOG_COLUMNS).withColumn("present", F.lit(True))
+    states = sources.table("products", "product_id", *CATALOG_COLUMNS).withColumn("present", F.lit(True))
     states = states.unionByName(day_ends, allowMissingColumns=True).withColumnRenamed("name", "product_name")
     load.overwrite(PRODUCT_HISTORY, versions_from_states(states, "product_id", list(PRODUCT_ATTRIBUTES)))
     require_none(faulty_versions(load.read(PRODUCT_HISTORY), "product_id"), "a product version is faulty")
@@ -102,9 +106,3 @@ def _with_flags(channels: DataFrame, rules: ChannelRules) -> DataFrame:
 def _store_channel_versions(load: Load, versions: DataFrame) -> None:
     load.overwrite(DIM_CHANNEL, versions.withColumn("channel_key", channel_key()))
     require_none(faulty_versions(load.read(DIM_CHANNEL), "channel_id"), "a channel version is faulty")
-
-
-def _store_products(load: Load, catalog: DataFrame) -> None:
-    members = DIM_PRODUCT.conform(product_members(catalog))
-    still_unlisted = load.read(LATE_PRODUCTS).join(members, "product_id", "left_anti")
-    load.overwrite(DIM_PRODUCT, members.unionByName(still_unlisted))

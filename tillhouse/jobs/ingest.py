@@ -1,15 +1,16 @@
-"""Loading delivered CSV files. A bad line goes to quarantine and never stops the job."""
+"""Loading delivered CSV files. Each line is read once; a bad one goes to quarantine and never stops the job."""
 
 from __future__ import annotations
 
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.functions.keys import UNKNOWN_CHANNEL_ID
 from tillhouse.functions.money import MONEY
-from tillhouse.jobs.merging import insert_new, upsert
+from tillhouse.jobs.merging import insert_new, unread, upsert
 from tillhouse.operators.joins import lookup
 from tillhouse.sources import Sources
 from tillhouse.sources.feeds import ORDERS_FEED, PRODUCTS_FEED, Feed
@@ -56,12 +57,13 @@ REJECTED_LINES = Table(
 
 def ingest_orders(load: Load, sources: Sources) -> None:
     """Keep the last delivered copy of each franchise order, with its channel name resolved to an id."""
+    lines = _unread_lines(load, sources, ORDERS_FEED)
     channels = sources.table("channels", "channel_name", "channel_id")
-    orders = lookup(ORDERS_FEED.accepted(sources.table("export_lines")), channels, "channel_name")
+    orders = lookup(ORDERS_FEED.accepted(lines), channels, "channel_name")
     side_by_side(
         load.spark,
         partial(upsert, load, FRANCHISE_ORDERS, orders.fillna({"channel_id": UNKNOWN_CHANNEL_ID}), ["line_id"]),
-        partial(quarantine_export_lines, load, sources, ORDERS_FEED),
+        partial(quarantine_export_lines, load, lines, ORDERS_FEED),
     )
 
 
@@ -69,14 +71,19 @@ def ingest_products(load: Load, sources: Sources) -> None:
     """Upsert suppliers' product lines into the stored catalog, which starts as the source's."""
     if not load.is_loaded(CATALOG):
         load.overwrite(CATALOG, sources.table("products"))
+    lines = _unread_lines(load, sources, PRODUCTS_FEED)
     side_by_side(
         load.spark,
-        partial(upsert, load, CATALOG, PRODUCTS_FEED.accepted(sources.table("export_lines")), ["line_id"]),
-        partial(quarantine_export_lines, load, sources, PRODUCTS_FEED),
+        partial(upsert, load, CATALOG, PRODUCTS_FEED.accepted(lines), ["line_id"]),
+        partial(quarantine_export_lines, load, lines, PRODUCTS_FEED),
     )
 
 
-def quarantine_export_lines(load: Load, sources: Sources, *feeds: Feed) -> None:
+def quarantine_export_lines(load: Load, lines: DataFrame, *feeds: Feed) -> None:
     """Store the faulty lines of `feeds` with file, line number, reason and original text."""
-    lines = sources.table("export_lines")
     insert_new(load, REJECTED_LINES, reduce(DataFrame.unionByName, (feed.rejected(lines) for feed in feeds)))
+
+
+def _unread_lines(load: Load, sources: Sources, feed: Feed) -> DataFrame:
+    lines = sources.table("export_lines").where(F.col("feed") == feed.name)
+    return unread(load, f"{feed.name} feed read through", lines, "line_id")

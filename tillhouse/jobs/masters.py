@@ -1,4 +1,4 @@
-"""Stored tables of orders and customers that are kept current by merging."""
+"""Stored tables of orders, store totals and customers that are kept current by merging."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.days import Days
 from tillhouse.functions.keys import UNKNOWN
-from tillhouse.functions.money import TOTAL, or_zero
-from tillhouse.jobs.merging import upsert
+from tillhouse.functions.money import TOTAL, or_zero, total
+from tillhouse.jobs.merging import unread, upsert
 from tillhouse.operators.changes import is_delete
 from tillhouse.sources import Sources
 from tillhouse.sources.schemas import BIGINT, BOOLEAN, DATE, ORDER_COLUMNS, TEXT, TIME, columns
@@ -23,6 +23,15 @@ ORDERS = Table(
     check_key=False,
     defaults={"last_change_id": "NULL", "last_changed_at": "NULL", "is_deleted": "FALSE"},
 )
+_ORDER_VERSION = ("last_changed_at", "last_change_id")
+
+STORE_DAILY = Table(
+    "live_store_daily",
+    columns(order_date=DATE, store_id=TEXT, order_count=BIGINT, revenue=TOTAL),
+    key=("order_date", "store_id"),
+    day="order_date",
+    check_key=False,
+)
 
 CUSTOMER_TOTALS = Table(
     "customer_totals",
@@ -39,16 +48,19 @@ CUSTOMER_TOTALS = Table(
 )
 
 
-def store_orders(load: Load, sources: Sources) -> None:
-    """Fill the orders table with the orders as first recorded, unless it has rows."""
-    if not load.is_loaded(ORDERS):
-        load.overwrite(ORDERS, sources.orders(*ORDER_COLUMNS))
+def store_orders(load: Load, sources: Sources) -> Days:
+    """Add the orders recorded since the last call, and return their days. A correction that came first stays."""
+    orders = unread(load, "orders stored through", sources.table("retail_orders"), "recorded_at").drop("recorded_at")
+    if load.is_loaded(ORDERS):
+        return upsert(load, ORDERS, orders, _ORDER_VERSION)
+    load.overwrite(ORDERS, orders.distinct())
+    return Days.of(load.days(ORDERS))
 
 
 def merge_order_log(load: Load, changes: DataFrame) -> Days:
     """Merge corrections into the orders table, in whatever order they come; return the days that changed."""
     rows = changes.withColumnsRenamed({"change_id": "last_change_id", "changed_at": "last_changed_at"})
-    return upsert(load, ORDERS, rows.withColumn("is_deleted", is_delete()), ("last_changed_at", "last_change_id"))
+    return upsert(load, ORDERS, rows.withColumn("is_deleted", is_delete()), _ORDER_VERSION)
 
 
 def current_orders(release: Release, days: Days | None = None) -> DataFrame:
@@ -56,6 +68,16 @@ def current_orders(release: Release, days: Days | None = None) -> DataFrame:
     return release.read(ORDERS, days).where(~F.col("is_deleted")).select(*ORDER_COLUMNS, "last_change_id")
 
 
+def add_recorded_orders(load: Load, sources: Sources) -> None:
+    """Store new orders, and recount the store totals of their days in the same release."""
+    _count_store_days(load, store_orders(load, sources))
+
+
+def correct_orders(load: Load, changes: DataFrame) -> None:
+    """Merge corrections, and recount the store totals of the days that orders left or joined in the same release."""
+    _count_store_days(load, merge_order_log(load, changes))
+
+
 def update_customer_totals(load: Load, sources: Sources) -> None:
     """Upsert each customer's lifetime value and order count, with stubs for buyers who have no account.
 
@@ -87,3 +109,14 @@ def update_customer_totals(load: Load, sources: Sources) -> None:
         )
     )
     upsert(load, CUSTOMER_TOTALS, totals)
+
+
+def _count_store_days(load: Load, days: Days) -> None:
+    if days.listed:
+        totals = (
+            current_orders(load, days)
+            .where(F.isnotnull("order_date"))
+            .groupBy("order_date", "store_id")
+            .agg(F.count("*").alias("order_count"), total("final_amount").alias("revenue"))
+        )
+        load.replace_days(STORE_DAILY, totals, days)

@@ -13,6 +13,21 @@ from tillhouse.operators.joins import prefilter
 from tillhouse.storage import Load, Table, materialized
 
 
+def unread(load: Load, mark: str, rows: DataFrame, position: str) -> DataFrame:
+    """The rows that earlier loads have not read, going by a `position` column that grows with each delivery.
+
+    The last position is kept under `mark`, and so is committed together with what the load makes of the rows.
+    """
+    kind = rows.schema[position].dataType
+    if mark in load.marks:
+        rows = rows.where(F.col(position) > F.lit(load.marks[mark]).cast(kind))
+    (last,) = rows.agg(F.max(position).cast("string")).first()
+    if last is None:
+        return rows.limit(0)
+    load.marks[mark] = last
+    return rows.where(F.col(position) <= F.lit(last).cast(kind))
+
+
 def upsert(load: Load, table: Table, rows: DataFrame, version: Sequence[str] = ()) -> Days:
     """Insert new keys and replace stored ones; return the days that changed.
 

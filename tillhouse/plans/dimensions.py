@@ -17,7 +17,6 @@ from tillhouse.jobs.dimensions import (
     load_products,
     merge_channel_day,
     rebuild_channel_history,
-    refresh_products,
 )
 from tillhouse.jobs.staging import stage_channels
 from tillhouse.operators.versions import Absent
@@ -73,7 +72,7 @@ def refresh_dim_product(spark: SparkSession, source: Location) -> DataFrame:
     sources, store = trial(spark, source)
     store.run(load_products, sources)
     previous = store.read(DIM_PRODUCT).select("product_id", F.col("product_key").alias("previous_key"))
-    store.run(refresh_products, sources)
+    store.run(load_products, replace(sources, edited=True))
     return (
         store.read(DIM_PRODUCT)
         .join(previous, "product_id", "left")

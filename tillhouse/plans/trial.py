@@ -19,5 +19,6 @@ def trial_settings(spark: SparkSession, source: Location) -> Settings:
 
 
 def trial(spark: SparkSession, source: Location) -> tuple[Sources, Store]:
+    """The sources, and a new, empty warehouse to load them into."""
     settings = trial_settings(spark, source)
     return settings.sources(spark), settings.store(spark)

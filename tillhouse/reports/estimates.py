@@ -11,7 +11,7 @@ from tillhouse.functions.money import net_amount, or_zero, total
 from tillhouse.operators.joins import prefilter
 from tillhouse.sources import Location, Sources
 from tillhouse.sources.schemas import BIGINT, BYTES, DATE, columns
-from tillhouse.storage import Load, Store, Table, materialize, scratch_folder
+from tillhouse.storage import Load, Release, Store, Table, materialize, scratch_folder
 from tillhouse.transforms.channels import with_channel
 from tillhouse.transforms.sales import PRICING_COLUMNS
 
@@ -44,11 +44,16 @@ def store_daily_reach(load: Load, sources: Sources, days: Days = ALL_DAYS) -> No
 
 
 def approx_customer_reach(spark: SparkSession, source: Location, store: Store | None = None) -> DataFrame:
-    """Estimated distinct buyers per period and channel (null for all), merged from stored daily summaries."""
+    """Store the daily summaries, and estimate from them the distinct buyers per period and channel."""
     store = store or Store(spark, scratch_folder(spark, "reach"))
     store.run(store_daily_reach, Sources(spark, source))
+    return stored_reach(store.release())
+
+
+def stored_reach(release: Release) -> DataFrame:
+    """Orders and estimated buyers per period and channel (null for all). No source table is read."""
     return (
-        store.read(DAILY_REACH)
+        release.read(DAILY_REACH)
         .groupBy(month_start("order_date").alias("month"), "channel_id")
         .agg(F.sum("orders").alias("orders"), F.hll_union_agg("buyers").alias("buyers"))
         .withColumn("period", each_period("month"))

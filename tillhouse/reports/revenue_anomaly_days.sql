@@ -11,12 +11,12 @@ usual AS (
     SELECT *, quantile_disc(earned, 0.5) FILTER (back > 0) OVER (PARTITION BY channel_id, full_date) AS expected
     FROM weeks
 ),
-judged AS (
+with_spread AS (
     SELECT channel_id, full_date, max(earned) FILTER (back = 0) AS revenue, expected,
         quantile_disc(abs(earned - expected), 0.5) FILTER (back > 0) AS spread
     FROM usual
     GROUP BY ALL
 )
 SELECT *, (revenue - expected)::DOUBLE / spread::DOUBLE AS score
-FROM judged
+FROM with_spread
 WHERE spread > 0 AND abs(revenue - expected) > 5 * spread

@@ -50,28 +50,8 @@ def rate_target_attainment(spark: SparkSession, source: Location) -> DataFrame:
     `visits_at_target` is the traffic at which the month's orders would just meet the conversion target.
     """
     sources = Sources(spark, source)
-    upsold = (
-        sources.table("order_items", "order_id", "product_id")
-        .dropna()
-        .distinct()
-        .groupBy("order_id")
-        .agg((F.count("*") > 1).alias("upsold"))
-    )
-    orders = sources.dated_orders("channel", "store_id", "employee_id", "final_amount", "status")
-    orders = orders.withColumn("status", fold("status")).join(upsold, "order_id", "left")
-    completed = F.col("status") == "fulfilled"
-    actuals = _per_owner_month(
-        orders,
-        sources,
-        orders=F.count("*"),
-        completed=F.count_if(completed),
-        returned=F.count_if(F.col("status") == "returned"),
-        upsold=F.count_if("upsold"),
-        revenue=total("final_amount"),
-        completed_revenue=total("final_amount", where=completed),
-    )
     targets = _targets(sources)
-    targets = lookup(lookup(targets, actuals, _OWNER_MONTH), _payroll(targets, sources), _OWNER_MONTH)
+    targets = lookup(lookup(targets, _outcomes(sources), _OWNER_MONTH), _payroll(targets, sources), _OWNER_MONTH)
     return targets.select(
         "target_id",
         *_OWNER_MONTH,
@@ -146,6 +126,30 @@ def _per_owner_month(dated_orders: DataFrame, sources: Sources, **measures: Colu
     )
 
 
+def _outcomes(sources: Sources) -> DataFrame:
+    """How each owner's orders of each month ended, and how many held more than one product."""
+    upsold = (
+        sources.table("order_items", "order_id", "product_id")
+        .dropna()
+        .distinct()
+        .groupBy("order_id")
+        .agg((F.count("*") > 1).alias("upsold"))
+    )
+    orders = sources.dated_orders("channel", "store_id", "employee_id", "final_amount", "status")
+    orders = orders.withColumn("status", fold("status")).join(upsold, "order_id", "left")
+    completed = F.col("status") == "fulfilled"
+    return _per_owner_month(
+        orders,
+        sources,
+        orders=F.count("*"),
+        completed=F.count_if(completed),
+        returned=F.count_if(F.col("status") == "returned"),
+        upsold=F.count_if("upsold"),
+        revenue=total("final_amount"),
+        completed_revenue=total("final_amount", where=completed),
+    )
+
+
 def _payroll(targets: DataFrame, sources: Sources) -> DataFrame:
     """The base salaries of each owner's staff hired by the end of each month that has a target."""
     hires = _under_each_owner(sources.table("employees")).select(

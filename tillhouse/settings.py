@@ -32,6 +32,7 @@ class Settings:
     target: str
     current_channels: bool = False
     corrected: bool = False
+    edited: bool = False
     channel_rules: ChannelRules = ChannelRules()
 
     @classmethod
@@ -44,11 +45,12 @@ class Settings:
             target=target,
             current_channels=_choice(spark, "source.channels", "snapshots", "current") == "current",
             corrected=_choice(spark, "source.orders", "recorded", "corrected") == "corrected",
+            edited=_choice(spark, "source.catalog", "listed", "edited") == "edited",
             channel_rules=ChannelRules(Absent(_choice(spark, "quietChannels", *Absent))),
         )
 
     def sources(self, spark: SparkSession) -> Sources:
-        return Sources(spark, self.source, self.current_channels, self.corrected)
+        return Sources(spark, self.source, self.current_channels, self.corrected, self.edited)
 
     def store(self, spark: SparkSession) -> Store:
         return Store(spark, self.target)

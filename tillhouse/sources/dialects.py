@@ -10,6 +10,7 @@ from tillhouse.storage import Table
 
 
 def quoted(*names: str) -> str:
+    """Column names in quotes, as Spark's connector writes them, so that they keep their case."""
     return ", ".join(f'"{name}"' for name in names)
 
 
@@ -81,6 +82,8 @@ class Derby(Dialect):
 
 
 class Postgres(Dialect):
+    """Any table can be read in parallel, split by a hash of its first column."""
+
     type_names = {"string": "TEXT", "timestamp": "TIMESTAMPTZ", "timestamp_ntz": "TIMESTAMP"}
     namespace = "SCHEMA"
 

@@ -40,13 +40,15 @@ class Sources:
     """The source tables at `location`; a plain path means a `ParquetFolder`.
 
     `current_channels` is for sources that keep no nightly channel snapshots: today's channel list then
-    holds for every day. With `corrected`, orders are as the log of corrections leaves them.
+    holds for every day. With `corrected`, orders are as their log of corrections leaves them, and with `edited`
+    so is the catalog.
     """
 
     spark: SparkSession
     location: Location
     current_channels: bool = False
     corrected: bool = False
+    edited: bool = False
     recorded_through: Mapping[str, str] = field(default_factory=dict)
 
     def with_corrections(self) -> Sources:
@@ -100,7 +102,10 @@ class Sources:
 
     def products(self, *columns: str) -> DataFrame:
         """The catalog: `product_id` and `columns`."""
-        return self.table("products", "product_id", *columns)
+        products = self.table("products", "product_id", *columns)
+        if not self.edited:
+            return products
+        return apply_changes(products, self.table("product_changes"), "product_id").select(*products.columns)
 
     def channel_terms(self, days: Days = ALL_DAYS) -> DataFrame:
         """The channel list of each of `days`, or today's list, which has no `snapshot_date`."""

@@ -19,7 +19,6 @@ DATED_TABLES = (
     lines.LATE_MATCHES,
     orders.CHANNEL_DAILY,
     orders.CHANNEL_WINDOWS,
-    orders.STORE_DAILY,
     orders.COUNTED_DAILY,
     orders.COUNTED_IN_WINDOWS,
 )

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.days import ALL_DAYS, Days, days_in
+from tillhouse.days import Days, days_in
 from tillhouse.functions.money import MONEY, TOTAL, total
-from tillhouse.jobs.masters import current_orders, merge_order_log, store_orders
+from tillhouse.jobs.masters import STORE_DAILY, add_recorded_orders, correct_orders
 from tillhouse.jobs.merging import insert_new
 from tillhouse.sources import Sources
 from tillhouse.sources.schemas import BIGINT, DATE, TEXT, TIME, columns
@@ -31,13 +31,6 @@ CHANNEL_WINDOWS = Table(
     day="window_day",
     check_key=False,
 )
-STORE_DAILY = Table(
-    "live_store_daily",
-    columns(order_date=DATE, store_id=TEXT, order_count=BIGINT, revenue=TOTAL),
-    key=("order_date", "store_id"),
-    day="order_date",
-    check_key=False,
-)
 
 # The orders that each running total has counted, by which repeated deliveries are recognised.
 COUNTED_DAILY = Table(
@@ -102,18 +95,11 @@ def count_window_orders(load: Load, orders: DataFrame, sources: Sources) -> None
 def stream_corrected_revenue(spark: SparkSession, source: str, options: StreamOptions = StreamOptions()) -> DataFrame:
     """Apply corrections to the stored orders as they arrive, and keep daily store revenue in step with them."""
     stream = FileStream(spark, source, "corrected_revenue", options)
-    stream.store.run(_start_store_totals, stream.sources)
+    stream.store.run(add_recorded_orders, stream.sources)
     stream.run(stream.read("order_changes"), correct_orders)
     return stream.store.read(STORE_DAILY)
 
 
-def correct_orders(load: Load, changes: DataFrame) -> None:
-    """Merge a batch of corrections, and recount the days that orders left or joined in the same release."""
-    days = merge_order_log(load, changes)
-    if days.listed:
-        _count_store_days(load, days)
-
-
 def _add_to_totals(load: Load, table: Table, added: DataFrame, days: Days) -> None:
     """Add orders and revenue to the rows of `days` that agree with them in all other columns."""
     if days.listed:
@@ -125,19 +111,3 @@ def _add_to_totals(load: Load, table: Table, added: DataFrame, days: Days) -> No
             .agg(F.sum("order_count").alias("order_count"), total("revenue").alias("revenue"))
         )
         load.replace_days(table, totals, days)
-
-
-def _start_store_totals(load: Load, sources: Sources) -> None:
-    store_orders(load, sources)
-    if not load.is_loaded(STORE_DAILY):
-        _count_store_days(load, ALL_DAYS)
-
-
-def _count_store_days(load: Load, days: Days) -> None:
-    totals = (
-        current_orders(load, days)
-        .where(F.isnotnull("order_date"))
-        .groupBy("order_date", "store_id")
-        .agg(F.count("*").alias("order_count"), total("final_amount").alias("revenue"))
-    )
-    load.replace_days(STORE_DAILY, totals, days)

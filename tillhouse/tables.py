@@ -1,7 +1,5 @@
 """The staging tables and the star schema."""
 
-from dataclasses import replace
-
 from tillhouse.functions.money import MONEY, RATE
 from tillhouse.sources.schemas import BIGINT, DATE, INSTANT, INT, TEXT, columns
 from tillhouse.storage import Table
@@ -83,9 +81,6 @@ DIM_PRODUCT = Table(
     defaults={"is_new": "0", "update_date": "NULL"},
 )
 
-# Members that facts point to although the catalog lacks them. Every refresh of the dimension keeps them.
-LATE_PRODUCTS = replace(DIM_PRODUCT, name="late_products", check_key=False)
-
 DIM_DATE = Table(
     "dim_date",
     columns(
