@@ -51,6 +51,13 @@ def test_bad_arguments_are_refused(argv):
         main(argv)
 
 
+def test_a_refusal_ends_the_command_with_its_reason(store, source_dir, set_up):
+    source = source_dir(retail_orders=[order("A")], order_items=[item("1", "A"), item("1", "A", quantity=2)])
+    set_up({"source.path": source, "target.path": store.root})
+    with pytest.raises(SystemExit, match="stg_sales_transactions would hold a key twice"):
+        main(["stage", "--date", DAY])
+
+
 def test_a_night_from_the_command_line(spark, store, source_dir, set_up, tmp_path):
     source = source_dir(
         retail_orders=[order("A")],

@@ -49,6 +49,15 @@ def test_reading_a_day_opens_only_its_month(store, events):
     assert [Path(name).parent.name for name in opened] == ["stored_month=2025-02"]
 
 
+def test_a_busy_day_is_written_by_several_tasks_and_a_quiet_one_as_one_file(spark, store):
+    for day, count in ((jan(1), 300_000), (jan(2), 100)):
+        rows = spark.range(count, numPartitions=8).select(F.lit(day).alias("day"), F.uuid().alias("id"))
+        store.run(Load.replace_days, EVENTS, rows, Days.one(day))
+    busy, quiet = (len(store.read(EVENTS, Days.one(day)).inputFiles()) for day in (jan(1), jan(2)))
+    assert busy > 3
+    assert quiet == 1
+
+
 @pytest.mark.parametrize(
     ("rows", "message"),
     [

@@ -24,7 +24,7 @@ from tillhouse.jobs.warehouse import run_warehouse_load
 from tillhouse.session import build_session
 from tillhouse.settings import PREFIX, Settings, configured_database, source_location
 from tillhouse.sources import CsvFolder, ParquetFolder, Sources
-from tillhouse.storage import Load
+from tillhouse.storage import ConcurrentLoad, Load
 from tillhouse.streaming.runner import StreamOptions
 from tillhouse.tables import FACT_SALES, STAGING_TABLES, STAR_TABLES
 
@@ -49,11 +49,14 @@ DATED_TABLES = (
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Bad arguments are refused before a session is started."""
+    """Run one command. A bad argument or setting, or data that breaks a rule, ends it with a one-line reason."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    arguments.command(build_session(config=dict(arguments.conf)), arguments)
+    try:
+        arguments.command(build_session(config=dict(arguments.conf)), arguments)
+    except (ValueError, ConcurrentLoad) as refusal:
+        raise SystemExit(f"tillhouse: {refusal}") from refusal
 
 
 def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -48,7 +48,7 @@ def merge_channel_day(load: Load, run_date: DateLike, rules: ChannelRules = Chan
     if load.is_loaded(DIM_CHANNEL):
         (last_change,) = versions.agg(F.max(F.greatest("from_date", F.date_add("to_date", 1)))).first()
         if last_change and day < last_change:
-            raise IntegrityError(f"cannot merge {day} into {DIM_CHANNEL.name}, which last changed on {last_change}")
+            raise IntegrityError(f"{DIM_CHANNEL.name} last changed on {last_change}, so {day} needs a backfill")
     members = _with_flags(load.read(STG_CHANNELS, Days.one(day)), rules)
     _store_channel_versions(load, merge_day(versions, members, "channel_id", _VERSIONED, day, rules.absent))
 

@@ -7,27 +7,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+SESSION_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # A load runs many short queries. These three cut the time it takes to plan and compile each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+JOIN_TUNING = {
     # One product, customer or order can hold a large share of a join; splitting it is worth a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Joins on long ids spend much of their time sorting; Spark hashes instead where it measures partitions this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A load runs many short queries, and the default of 100 compiled classes does not cover one load.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(app_name: str = "tillhouse", config: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session with `SESSION_DEFAULTS`, overridden by `config`."""
-    return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(config or {})}).getOrCreate()
+    """Get or create a session with `SESSION_CONFIG` and `config`, and the `JOIN_TUNING` that is not set already."""
+    spark = SparkSession.builder.appName(app_name).config(map={**SESSION_CONFIG, **(config or {})}).getOrCreate()
+    for key in JOIN_TUNING.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, JOIN_TUNING[key])
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -14,6 +14,10 @@ UNDATED = "undated"
 
 # How many characters of an ISO date name its folder.
 _LABEL_LENGTH = {"month": 7, "day": 10}
+# A day is gathered in up to this many parts. Spark merges those that are small, and splits large ones further.
+_PARTS_PER_DAY = {"month": 8, "day": 1}
+# With fewer shuffle partitions than this, the parts of a busy day would often land in the same one.
+_MIN_PARTITIONS = 256
 
 
 class Arrange(Enum):
@@ -41,7 +45,7 @@ def write_parquet(table: Table, rows: DataFrame, path: str, arrange: Arrange) ->
         rows.write.option("maxRecordsPerFile", table.rows_per_file).parquet(path)
         return
     if arrange == Arrange.BY_DAY:
-        rows = rows.hint("rebalance", table.day)
+        rows = _gather_days(table, rows)
     elif arrange == Arrange.SORTED:
         rows = rows.repartitionByRange(*table.order)
     folder = f"stored_{table.folder_per}"
@@ -53,3 +57,9 @@ def write_parquet(table: Table, rows: DataFrame, path: str, arrange: Arrange) ->
         .partitionBy(folder)
         .parquet(path)
     )
+
+
+def _gather_days(table: Table, rows: DataFrame) -> DataFrame:
+    partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_PARTITIONS)
+    part = F.spark_partition_id() % _PARTS_PER_DAY[table.folder_per]
+    return rows.withColumn("_part", part).hint("rebalance", partitions, table.day, "_part").drop("_part")
