@@ -1,3 +1,5 @@
+import random
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
@@ -8,8 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import frame, jan
-from tests.compare import rows_of
+from tests.compare import in_order, rows_of
 from tillhouse.days import Days
+from tillhouse.jobs.facts import compact_months
 from tillhouse.operators.constraints import IntegrityError
 from tillhouse.sources.schemas import DATE, INT, TEXT, columns
 from tillhouse.storage import ConcurrentLoad, Load, Store, Table, files, materialize, materialized
@@ -43,6 +46,24 @@ def test_replacing_days_clears_empty_ones_and_leaves_the_rest(store, events):
     assert store.release().row_counts(EVENTS) == {jan(2): 2, FEBRUARY: 1}
 
 
+def test_any_sequence_of_writes_leaves_what_a_plain_list_would_hold(store, events):
+    rng, days, held = random.Random(8), [None, jan(1), jan(2), jan(31), FEBRUARY], []
+    for step, action in enumerate(["append", "replace", "replace", "append", "replace", "compact"] * 2):
+        chosen = rng.sample(days, 3)
+        rows = [(rng.choice(chosen), f"{step}-{n}") for n in range(4)]
+        if action == "append":
+            store.run(Load.append, EVENTS, events(*rows))
+            held += rows
+        elif action == "replace":
+            store.run(Load.replace_days, EVENTS, events(*rows), Days.of(chosen))
+            held = [row for row in held if row[0] not in chosen] + rows
+        else:
+            store.run(compact_months, EVENTS)
+            assert store.release().fragmented_days(EVENTS) == set()
+        assert rows_of(store.read(EVENTS)) == in_order(held)
+        assert store.release().row_counts(EVENTS) == Counter(day for day, _ in held)
+
+
 def test_reading_a_day_opens_only_its_month(store, events):
     store.run(Load.overwrite, EVENTS, events((jan(1), "a"), (FEBRUARY, "b")))
     opened = store.read(EVENTS, Days.one(FEBRUARY)).inputFiles()
@@ -183,3 +204,11 @@ def test_a_step_removes_its_own_working_copy(spark):
         (written, *_) = copy.inputFiles()
         assert copy.count() == 3
     assert not files.exists(spark, written)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.conf, "get", lambda _, default: default)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        materialize(spark.range(3))
