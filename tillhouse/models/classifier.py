@@ -10,6 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.storage import materialize
+
 HASHED_FEATURES = 1 << 12
 PROBABILITY_DIGITS = 6
 
@@ -32,7 +34,7 @@ def with_probability(
     One featureless row per label keeps the model defined when `training` has one label or none.
     """
     inputs = {f"_{feature}": value for feature, value in features.items()}
-    combinations = training.withColumns(inputs).groupBy(*inputs, label).agg(F.count("*").alias("_weight"))
+    combinations = materialize(training.withColumns(inputs).groupBy(*inputs, label).agg(F.count("*").alias("_weight")))
     prior = training.sparkSession.range(2, numPartitions=1).select(F.col("id").alias(label), F.lit(1).alias("_weight"))
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(inputs), outputCol="features")
     learner = LogisticRegression(labelCol=label, weightCol="_weight", family="binomial", regParam=1e-3, tol=1e-5)

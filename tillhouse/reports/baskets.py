@@ -20,12 +20,13 @@ def basket_product_pairs(spark: SparkSession, source: Location, min_baskets: int
     )
     for side in "ab":
         pairs = lookup(pairs, baskets.items.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
-    confidence_ab = F.col("together") / F.col("baskets_a")
+    # Products of two counts can exceed a bigint.
+    all_baskets = baskets.sizes.agg(F.count("*").cast("double")).scalar()
     return pairs.withColumns(
         {
-            "confidence_ab": confidence_ab,
+            "confidence_ab": F.col("together") / F.col("baskets_a"),
             "confidence_ba": F.col("together") / F.col("baskets_b"),
-            "lift": confidence_ab * baskets.sizes.agg(F.count("*")).scalar() / F.col("baskets_b"),
+            "lift": F.col("together") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b")),
         }
     )
 
