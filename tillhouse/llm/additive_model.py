@@ -81,7 +81,9 @@ def _cuts(values: np.ndarray) -> np.ndarray:
     return (distinct[below] + distinct[below + 1]) / 2
 
 
-def _boost(terms: list[Term], bins: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, cycles: int, rate: float) -> None:
+def _boost(
+    terms: list[Term], bins: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, cycles: int, rate: float
+) -> None:
     """Add one small Newton tree per term and cycle to the terms' tables, and to `log_odds`."""
     placed = [(term, term.cells(bins)) for term in terms]
     for _ in range(cycles):

@@ -33,21 +33,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     Null and empty texts have no words, and such items match nothing. Items with one id count as one; an item with
     a null id marks words but is not listed. Repeated documents are each reported.
     """
-    if not 1 <= gram_words or not 1 <= window_words:
+    if min(gram_words, window_words) < 1:
         raise ValueError("windows and k-grams need at least one word")
     known = _benchmark_seeds(benchmark, window_words, gram_words)
     scanned = docs.select(*identity(), _screened_fingerprints(known, window_words, gram_words).alias("found"))
     scanned = stored_with_row(scanned.select("doc_id", "text_hash", "found.*"))
     candidates = join_spread(scanned.select("row", F.inline("seeds")), known, "hash", salt_by="row", how="inner")
-    hits = _extend(candidates).groupBy("row").agg(F.collect_set("span").alias("hit"), F.collect_set("item_id").alias("ids"))
-    hits = materialize(hits.select("row", _merged(F.sort_array("hit")).alias("spans"), F.sort_array("ids").alias("ids")))
-    spans = F.coalesce("spans", F.array())
+    spans = _merged(F.sort_array(F.collect_set("span"))).alias("spans")
+    hits = materialize(_extend(candidates).groupBy("row").agg(spans, F.collect_set("item_id").alias("ids")))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return scanned.join(broadcast_if_small(hits), "row", "left").select(
         "doc_id",
         "n_words",
-        spans.alias("spans"),
-        F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]).alias("n_hit"),
-        F.coalesce("ids", F.array()).alias("item_ids"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        F.coalesce(n_hit, F.lit(0)).alias("n_hit"),
+        F.coalesce(F.sort_array("ids"), F.array()).alias("item_ids"),
         F.isnotnull("ids").alias("contaminated"),
         "text_hash",
     )

@@ -57,14 +57,14 @@ def _matches(spaced: Column, rule: Column) -> Column:
     The spaces before a mark tell at which word it stands.
     """
     marked = F.regexp_replace(spaced, F.concat(F.lit(" ("), rule["pattern"], F.lit(")(?= )")), F.lit(" |$1|"))
-    spaces = F.transform(F.split(marked, r"\|"), lambda part: F.octet_length(part) - F.octet_length(F.replace(part, F.lit(" "))))
+    spaces = F.transform(F.split(marked, r"\|"), _count_spaces)
 
     def match(passed: Column, at: Column) -> Column:
         start, end = passed[at - 1] - 1, passed[at]
-        detection = F.struct(
-            start.alias("start"), end.alias("end"), *(rule[name].alias(name) for name in ("label", "priority", "pinned"))
-        )
-        return F.struct(F.array(start, -end, -rule["priority"], rule["order"]).alias("rank"), detection.alias("detection"))
+        rank = F.array(start, -end, -rule["priority"], rule["order"])
+        of_rule = (rule[name].alias(name) for name in ("label", "priority", "pinned"))
+        detection = F.struct(start.alias("start"), end.alias("end"), *of_rule)
+        return F.struct(rank.alias("rank"), detection.alias("detection"))
 
     def inside(passed: Column) -> Column:
         return F.array_compact(F.transform(passed, lambda _, at: F.when(at % 2 == 1, match(passed, at))))
@@ -72,6 +72,10 @@ def _matches(spaced: Column, rule: Column) -> Column:
     return let(running(spaces, operator.add), inside)
 
 
+def _count_spaces(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+
+
 def _resolve(matches: Column) -> Column:
     def resolve(ordered: Column) -> Column:
         outermost = let(

@@ -27,6 +27,7 @@ from tillhouse.storage import materialized
 _SHARD_SENTENCES = 2000
 _STEP_SENTENCES = 50
 _LEARNING_RATE = 0.6
+_NEGLIGIBLE = 1e-3
 _DECODE_CHARACTERS = 2**18
 
 
@@ -118,7 +119,8 @@ def _tag(text: str, model: PiiModel) -> list[Span]:
         return certain
     tokens = Segments(text, certain)
     path = best_segmentation(model.weights, tokens.candidates())
-    return certain + [Span(model.kinds[kind], int(tokens.starts[first]), int(tokens.ends[end - 1])) for first, end, kind in path]
+    starts, ends = tokens.starts.tolist(), tokens.ends.tolist()
+    return certain + [Span(model.kinds[kind], starts[first], ends[end - 1]) for first, end, kind in path]
 
 
 def _climb(shard: pa.Table, start: np.ndarray, kinds: list[str], epochs: int) -> pa.Table:
@@ -128,14 +130,15 @@ def _climb(shard: pa.Table, start: np.ndarray, kinds: list[str], epochs: int) ->
     weights, transition_rows = _as_weights(table), 2**FEATURE_BITS + np.arange(len(kinds))
     for candidates, features, true_segments, true_transitions in filter(lambda step: len(step[1]), steps * epochs):
         segments, transitions = marginals(candidates, weights.scores(features), weights.transitions)
-        rows, places = np.unique(features.ravel(), return_inverse=True)
-        errors = (true_segments - segments).repeat(features.shape[1], axis=0)
+        wrong = np.abs(true_segments - segments).max(axis=1) > _NEGLIGIBLE
+        rows, places = np.unique(features[wrong].ravel(), return_inverse=True)
+        errors = (true_segments - segments)[wrong].repeat(features.shape[1], axis=0)
         gradient = np.column_stack([np.bincount(places, error) for error in errors.T])
         rows, gradient = np.append(rows, transition_rows), np.vstack([gradient, true_transitions - transitions])
         squares[rows] += gradient**2
         table[rows] += _LEARNING_RATE * gradient / np.sqrt(squares[rows])
     moves = (table - start).ravel()
-    cells = np.flatnonzero(np.abs(moves) > 1e-3)
+    cells = np.flatnonzero(np.abs(moves) > _NEGLIGIBLE)
     return pa.table({"cell": cells, "move": moves[cells]})
 
 

@@ -26,7 +26,7 @@ ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()),
 _ENTITIES = {
     "secret": (
         ('<key> = "~"', "<key> = '~'", "<key>=~", "<key>: ~", '"<key>": "~"', "the <key> is ~", "Bearer ~"),
-        ("<h:40>", "<h:32>", "<h:16-64>", "<m:12-48>", "<x:2-4>_<m:20-36>", "<U:16-32>", "<x:4-9><9:2-4>", "<Name><9:2-4>"),
+        ("<h:32-40>", "<h:16-64>", "<m:12-48>", "<x:2-4>_<m:20-36>", "<U:16-32>", "<x:4-9><9:2-4>", "<Name><9:2-4>"),
     ),
     "local_phone": (
         ("~", "<phone> ~", "<phone>: ~", "<phone>. ~", "<phone> us at ~"),
@@ -138,7 +138,8 @@ def planted_examples(docs: DataFrame, count: int = 8000, background_docs: int =
             texts, spans = zip(*(_sentence(random.Random(seed), background) for seed in batch["id"].to_pylist()))
             yield pa.record_batch([pa.array(texts), pa.array(spans, ARROW_SPANS)], names=["text", "spans"])
 
-    return docs.sparkSession.range(count, numPartitions=1 + count // 4000).mapInArrow(write, f"text string, spans {SPANS}")
+    seeds = docs.sparkSession.range(count, numPartitions=1 + count // 2500)
+    return seeds.mapInArrow(write, f"text string, spans {SPANS}")
 
 
 def _sentence(chance: random.Random, background: list[str]) -> tuple[str, list[tuple[str, int, int]]]:

@@ -10,7 +10,7 @@ from itertools import chain
 import numpy as np
 
 from tillhouse.llm.pii_patterns import Span
-from tillhouse.llm.words import offsets_of
+from tillhouse.llm.words import HASH_MULTIPLIER, offsets_of
 
 MAX_TOKENS = 15
 FEATURE_BITS = 17
@@ -49,8 +49,8 @@ class Segments:
         self.starts, self.ends = places.reshape(-1, 2).T - _CONTEXT
         codes: dict[str, int] = {}
         tokens = np.array([codes.setdefault(token, len(codes)) for token in _TOKEN.findall(padded)])
-        described = np.array([_describe(token) for token in codes], np.uint32)
-        self._word, self._shape, self._outline, digits, letters, self._cue, *flags = (row[tokens] for row in described.T)
+        described = np.array([_describe(token) for token in codes], np.uint32).T.take(tokens, axis=1)
+        self._word, self._shape, self._outline, digits, letters, self._cue, *flags = described
         self.breaks, self._opens, self._closes, anchors, announces = (flag > 0 for flag in flags)
         self._spaced = np.append(True, self.starts[1:] > self.ends[:-1]) | self.breaks | np.roll(self.breaks, 1)
         for _ in range(_CONTEXT):
@@ -73,9 +73,10 @@ class Segments:
         farthest = np.minimum(openings + MAX_TOKENS, len(self.starts))
         openings = openings[self._anchors[farthest] > self._anchors[openings]]
         for block in np.split(openings, range(_STARTS_AT_ONCE, len(openings), _STARTS_AT_ONCE)):
-            yield tuple(np.concatenate(part) for part in zip(*self._grow(block)))
+            first, end, *summaries = (np.concatenate(part) for part in zip(*self._grow(block)))
+            yield first, end, self._features(first, end, *summaries)
 
-    def _grow(self, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def _grow(self, first: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Lengthen the segments from the `first` tokens step by step, with running hashes of their shapes."""
         shapes = outlines = cues = np.zeros(len(first), np.uint64)
         for length in range(1, MAX_TOKENS + 1):
@@ -86,7 +87,7 @@ class Segments:
             shapes, outlines = _mix(shapes, self._shape[last], spaced), _mix(outlines, self._outline[last], spaced)
             cues = cues | self._cue[last]
             fit = self._closes[last] & (self._anchors[last + 1] > self._anchors[first])
-            yield first[fit], last[fit] + 1, self._features(first[fit], last[fit] + 1, shapes[fit], outlines[fit], cues[fit])
+            yield first[fit], last[fit] + 1, shapes[fit], outlines[fit], cues[fit]
 
     def _features(
         self, first: np.ndarray, end: np.ndarray, shapes: np.ndarray, outlines: np.ndarray, cues: np.ndarray
@@ -122,8 +123,8 @@ class Segments:
             (before,),
             (after,),
         ]
-        mixed = np.column_stack([_mix(np.full(len(first), number), *parts) for number, parts in enumerate(templates, 1)])
-        return (mixed >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
+        mixed = [_mix(np.full(len(first), number), *parts) for number, parts in enumerate(templates, 1)]
+        return (np.column_stack(mixed) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
 
 
 def _describe(token: str) -> tuple[int, ...]:
@@ -148,5 +149,5 @@ def _describe(token: str) -> tuple[int, ...]:
 def _mix(*parts: np.ndarray) -> np.ndarray:
     mixed = np.zeros(len(parts[0]), np.uint64)
     for part in parts:
-        mixed = ((mixed >> np.uint64(29)) ^ mixed ^ part.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)
+        mixed = (mixed >> 29 ^ mixed ^ part.astype(np.uint64)) * HASH_MULTIPLIER + 1
     return mixed

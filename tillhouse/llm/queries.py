@@ -50,8 +50,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's host and path, the longest of `URL_RULES` that fits, and the verdict; allow if none does."""
-    rules = spark.range(1).select(F.inline(constant(URL_RULES, "array<struct<verdict:string,host:string,path:string>>")))
-    judged = judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules)
+    rules = F.inline(constant(URL_RULES, "array<struct<verdict:string,host:string,path:string>>"))
+    judged = judge_urls(read_table(spark, folder, "pages"), spark.range(1).select(rules))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
@@ -92,7 +92,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's personal data as `kind:start:end`, with counts and a digest of the checked kinds."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))

@@ -80,7 +80,8 @@ def marginals(candidates: Candidates, scores: np.ndarray, transitions: np.ndarra
         if place:
             here = np.flatnonzero(end == place)
             ended[place, :, -1] = entering[place - 1, :, -1]
-            np.logaddexp.at(ended[place, :, :-1], sentence[here], entering[first[here], sentence[here], :-1] + scores[here])
+            arriving = entering[first[here], sentence[here], :-1] + scores[here]
+            np.logaddexp.at(ended[place, :, :-1], sentence[here], arriving)
         entering[place] = _log_dot(ended[place], steps)
     leaving[-1] = -np.logaddexp.reduce(ended[-1], axis=1, keepdims=True)
     for place in reversed(range(len(ended) - 1)):

@@ -47,7 +47,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3)
     other. Exactly one row of each group is `kept`, even among repeated rows.
     """
     prints = stored_with_row(docs.select(*identity(), simhash("text", shingle_words).alias("fingerprint")))
-    classes = materialize(prints.groupBy("fingerprint").agg(F.min(precedence()).alias("keeper"), F.count("*").alias("n")))
+    first = F.min(precedence()).alias("keeper")
+    classes = materialize(prints.groupBy("fingerprint").agg(first, F.count("*").alias("n")))
     roots = component_roots(spanning_links(classes.select("fingerprint"), max_distance))
     linked = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
     members = classes.join(broadcast_if_small(materialize(linked)), "fingerprint", "left")
@@ -79,7 +80,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 3, bucket_rows:
         crowded = broadcast_if_small(crowded)
         settled.append(lookup(keys, crowded, "key", "left_anti"))
         keys = materialize(_split_buckets(lookup(keys, crowded, "key", "inner")))
-    buckets = reduce(DataFrame.unionByName, settled, keys).repartition("key").sortWithinPartitions("key", F.desc("home"))
+    bounded = reduce(DataFrame.unionByName, settled, keys)
+    buckets = bounded.repartition("key").sortWithinPartitions("key", F.desc("home"))
     return buckets.mapInArrow(partial(_link_buckets, max_distance=max_distance), "a long, b long")
 
 

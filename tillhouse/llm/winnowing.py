@@ -13,14 +13,13 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tillhouse.llm.words import ASCII_LOWER, Words
+from tillhouse.llm.words import ASCII_LOWER, HASH_MULTIPLIER, Words
 
 FINGERPRINTED = "struct<n_words:bigint,seeds:array<struct<hash:bigint,window:int,start:bigint,context:array<string>>>>"
 
 # Words are runs of ASCII letters, digits and all characters beyond ASCII.
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _WORD_BYTES = bytes(ASCII_LOWER[byte] if byte in _ALPHANUMERIC or byte > 127 else ord(" ") for byte in range(256))
-_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -62,7 +61,7 @@ def fingerprint(
 def _gram_hashes(hashes: np.ndarray, gram: int, seed: int) -> np.ndarray:
     grams = np.full(max(len(hashes) - gram + 1, 0), seed, np.uint64)
     for skip in range(gram):
-        grams *= np.uint64(_ODD_MULTIPLIER)
+        grams *= HASH_MULTIPLIER
         grams ^= hashes[skip : skip + len(grams)]
     return grams
 
@@ -81,10 +80,13 @@ def _smallest_in_windows(grams: np.ndarray, width: int, opens_window: np.ndarray
     return np.flatnonzero(kept)
 
 
-def _seeds(words: Words, hashes: np.ndarray, starts: np.ndarray, owners: np.ndarray, window: int, reach: int) -> pa.Array:
+def _seeds(
+    words: Words, hashes: np.ndarray, starts: np.ndarray, owners: np.ndarray, window: int, reach: int
+) -> pa.Array:
     places = starts[:, None] + np.arange(reach)
     outside = (places < words.bounds[owners, None]) | (places >= words.bounds[owners + 1, None])
     codes = pa.array(words.codes[np.where(outside, 0, places)].ravel(), mask=outside.ravel())
-    contexts = pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * reach, words.vocabulary.take(codes))
+    offsets = np.arange(len(starts) + 1, dtype=np.int32) * reach
+    contexts = pa.ListArray.from_arrays(offsets, words.vocabulary.take(codes))
     columns = [hashes.view(np.int64), np.full(len(starts), window, np.int32), starts - words.bounds[owners], contexts]
     return pa.StructArray.from_arrays(columns, ["hash", "window", "start", "context"])

@@ -17,6 +17,8 @@ from tillhouse.llm.expressions import or_empty
 
 CHUNK_BYTES = 2 * 2**20
 ASCII_LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
+# 2 to the 64 over the golden ratio, an odd number that spreads every input bit over the high bits of a product.
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _MEMO_BYTES = 80 * 2**20
 _MEMO_ENTRY_BYTES = 110
