@@ -23,8 +23,11 @@ def cheapest_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: in
     """
     n = len(sizes)
     # Equal demands would tie in the ratio test and stall the method.
-    basis, uses = _greedy_basis(sizes, demands + np.random.default_rng(0).random(n) * 1e-3, capacity)
-    inverse = np.linalg.inv(np.stack([np.bincount(configuration, minlength=n) for configuration in basis], axis=1))
+    perturbed = demands + np.random.default_rng(0).random(n) * 1e-3
+    basis, inverse, uses = [[index] for index in range(n)], np.eye(n), np.zeros(n)
+    for exhausted, configuration, count in _greedy_start(sizes, perturbed, capacity):
+        _pivot(inverse, inverse[:, configuration].sum(axis=1), exhausted)
+        basis[exhausted], uses[exhausted] = configuration, count
     floor = sizes @ demands / capacity
     for _ in range(_MAX_PRICINGS):
         if uses.sum() - floor <= max(1.0, _TOLERANCE * floor):
@@ -43,19 +46,24 @@ def cheapest_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: in
             direction = inverse[:, entering].sum(axis=1)
             room = np.divide(uses, direction, out=np.full(n, np.inf), where=direction > _NEGLIGIBLE)
             leaving = int(room.argmin())
-            pivot_row = inverse[leaving] / direction[leaving]
-            prices[:n] -= (worth.max() - 1) * pivot_row
-            touched = np.flatnonzero(np.abs(direction) > _NEGLIGIBLE**2)
-            inverse[touched] -= np.outer(direction[touched], pivot_row)
+            _pivot(inverse, direction, leaving)
+            prices[:n] -= (worth.max() - 1) * inverse[leaving]
             uses = np.maximum(uses - room[leaving] * direction, 0.0)
-            basis[leaving], inverse[leaving], uses[leaving] = sorted(entering.tolist()), pivot_row, room[leaving]
+            basis[leaving], uses[leaving] = sorted(entering.tolist()), room[leaving]
     return list(zip(basis, uses.tolist()))
 
 
-def _greedy_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[list[list[int]], np.ndarray]:
-    """A feasible start: fill longest first, and repeat that configuration until one of its sizes runs out."""
+def _pivot(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    """Update the inverse of the basis for a configuration that takes the place `leaving`."""
+    pivot_row = inverse[leaving] / direction[leaving]
+    touched = np.flatnonzero(np.abs(direction) > _NEGLIGIBLE**2)
+    inverse[touched] -= np.outer(direction[touched], pivot_row)
+    inverse[leaving] = pivot_row
+
+
+def _greedy_start(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> Iterator[tuple[int, list[int], float]]:
+    """Fill longest first, and repeat that until a size runs out. Yields that size, the configuration and its uses."""
     in_stock, left = np.argsort(-sizes).tolist(), demands.copy()
-    basis, uses = [], []
     while in_stock:
         configuration, room = [], capacity
         for index, size in zip(in_stock, sizes[in_stock].tolist()):
@@ -64,10 +72,9 @@ def _greedy_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tupl
         members, counts = np.unique(configuration, return_counts=True)
         lasts_for = left[members] / counts
         left[members] = np.maximum(left[members] - lasts_for.min() * counts, 0.0)
-        in_stock.remove(members[lasts_for.argmin()])
-        basis.append(configuration)
-        uses.append(lasts_for.min())
-    return basis, np.array(uses)
+        exhausted = int(members[lasts_for.argmin()])
+        in_stock.remove(exhausted)
+        yield exhausted, configuration, lasts_for.min()
 
 
 def _best_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
