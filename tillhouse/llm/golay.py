@@ -12,10 +12,12 @@ on them, one row of this table applies:
     0      0-1    A exactly, B fuzzily
     1      0      B exactly, A fuzzily
     1      1      A and B fuzzily, and whichever tail is intact
+    1      2      A fuzzily, and both tails
+    2      1      B fuzzily, and both tails
     0      2-3    A exactly, and whichever tail is intact
     2-3    0      B exactly, and whichever tail is intact
 
-Each key fixes 32 bits or more, so unrelated fingerprints seldom share one, even among billions.
+Each key fixes 30 bits or more, so unrelated fingerprints seldom share one, even among billions.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ _WORD_BITS, _INDEX_BITS, _CHECK_BITS, _TAIL_BITS = 23, 12, 11, 9
 
 
 def bucket_keys(fingerprints: DataFrame) -> DataFrame:
-    """About 40 rows of `fingerprint`, `key` and `home` for each fingerprint.
+    """About 46 rows of `fingerprint`, `key` and `home` for each fingerprint.
 
     Two fingerprints within `MAX_DISTANCE` share a key that is `home` for at least one of them. Each would find the
     other's home, so only the one with the smaller home needs to look, and keys below a word's home are left out.
@@ -49,15 +51,16 @@ def bucket_keys(fingerprints: DataFrame) -> DataFrame:
         fingerprint, nearby_codewords(a).alias("near_a"), nearby_codewords(b).alias("near_b")
     ).select(
         fingerprint,
-        _from_home(F.col("near_a")).alias("near_a"),
-        _from_home(F.col("near_b")).alias("near_b"),
-        _from_home(F.flatten(both)).alias("near_both"),
+        _from_home(F.col("near_a")).alias("fuzzy_a"),
+        _from_home(F.col("near_b")).alias("fuzzy_b"),
+        _from_home(F.flatten(both)).alias("fuzzy_both"),
     )
     no_fuzz = F.array(F.lit(0).cast("long"))
     tables = [
-        (a, F.col("near_b")),
-        (b, F.col("near_a")),
-        *((tail, F.col("near_both")) for tail in tails),
+        (a, F.col("fuzzy_b")),
+        (b, F.col("fuzzy_a")),
+        *((tail, F.col("fuzzy_both")) for tail in tails),
+        *((_bits(fingerprint, 2 * _WORD_BITS, 2 * _TAIL_BITS), F.col(name)) for name in ("fuzzy_a", "fuzzy_b")),
         *((F.shiftleft(segment, _TAIL_BITS) + tail, no_fuzz) for segment in (a, b) for tail in tails),
     ]
     keys = (_keys(exact * len(tables) + number, fuzzy) for number, (exact, fuzzy) in enumerate(tables))
