@@ -57,7 +57,7 @@ class AdditiveModel:
         _boost(singles, bins, labels, log_odds, cycles, rate)
         residuals = _residuals(labels, log_odds)
         candidates = [Term.blank(*pair) for pair in combinations(range(len(bins)), 2)]
-        candidates.sort(key=lambda term: -_interaction(term.totals(term.cells(bins), *residuals)))
+        candidates.sort(key=lambda term: -_quadrant_gains(term.totals(term.cells(bins), *residuals)).max())
         _boost(candidates[:pairs], bins, labels, log_odds, cycles // 4, rate)
         model.terms.extend([*singles, *candidates[:pairs]])
         return model
@@ -96,10 +96,13 @@ def _boost(
 def _tree(totals: np.ndarray, depth: int) -> np.ndarray:
     """The leaf value in each cell, for a greedy tree over the cells' summed gradients and curvatures."""
     gradients, curvatures = totals
-    splits = [(*_best_cut(totals, axis), axis) for axis, side in enumerate(gradients.shape) if depth and side > 1]
-    if not splits:
+    if not depth or gradients.size == 1:
         return np.full(gradients.shape, gradients.sum() / (curvatures.sum() + _LEAF_PENALTY))
-    _, cut, axis = max(splits)
+    if gradients.ndim == 2 and depth == _TREE_DEPTH:
+        # An interaction shows only after two cuts, so the first one looks ahead.
+        cut, axis = int(_quadrant_gains(totals)[:-1].max(axis=1).argmax()) + 1, 0
+    else:
+        _, cut, axis = max((*_best_cut(totals, axis), axis) for axis, side in enumerate(gradients.shape) if side > 1)
     return np.concatenate([_tree(half, depth - 1) for half in np.split(totals, [cut], axis + 1)], axis)
 
 
@@ -110,11 +113,11 @@ def _best_cut(totals: np.ndarray, axis: int) -> tuple[float, int]:
     return gains.max(), int(gains.argmax()) + 1
 
 
-def _interaction(totals: np.ndarray) -> float:
-    """The gain of the best split of a pair's cells into four quadrants."""
+def _quadrant_gains(totals: np.ndarray) -> np.ndarray:
+    """For each cell of a pair's table, the gain of splitting the table into four quadrants just after it."""
     corner = totals.cumsum(axis=1).cumsum(axis=2)
     rows, columns, whole = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
-    return sum(map(_gain, (corner, rows - corner, columns - corner, whole - rows - columns + corner))).max()
+    return sum(map(_gain, (corner, rows - corner, columns - corner, whole - rows - columns + corner)))
 
 
 def _gain(totals: np.ndarray) -> np.ndarray:
