@@ -77,21 +77,25 @@ def test_a_night_from_the_command_line(spark, store, source_dir, set_up, tmp_pat
         assert rows_of(result, "order_date", "profit_amount") == [(jan(24), 6)]
 
 
+def test_the_statements_of_a_delivery_are_shown_without_connecting(set_up, capsys):
+    set_up({"target.url": "jdbc:clickhouse://db.example/shop"})
+    main(["publish", "--first", DAY, "--show"])
+    assert "TRUNCATE TABLE dim_product;" in capsys.readouterr().out
+
+
 def test_upkeep_from_the_command_line(store, source_dir, set_up, tmp_path, capsys):
     source = source_dir(retail_orders=[order("A")], order_items=[item("1", "A", "unlisted")])
     set_up({"source.path": source, "target.path": store.root})
     main(["stage", "--date", DAY])
     for table in STAR_TABLES:
         main(["load-table", table.name, "--date", DAY])
-    loaded = store.release().number
+    assert rows_of(store.read(FACT_SALES), "order_date", "product_key") == [(jan(24), None)]
 
     deliver(source, "order_changes", [change(1, jan(30), "U", order("A", jan(25)))])
-    for command in ("catch-up", "correct", "repair", "ingest", "merge", "compact", "status"):
+    for command in ("catch-up", "correct", "repair", "ingest", "merge", "load-orders", "compact", "status"):
         main([command])
     assert "fact_sales: 1 rows on 1 days from 2025-01-25 to 2025-01-25" in capsys.readouterr().out
 
-    main(["restore", "--release", str(loaded)])
-    assert rows_of(store.read(FACT_SALES), "order_date", "product_key") == [(jan(24), None)]
     main(["unused", "--keep-releases", "1"])
     assert store.release().folders().isdisjoint(capsys.readouterr().out.splitlines())
 

@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, jan, order
+from tests.builders import DAY, frame, jan, order
 from tests.compare import in_order, plan_of, rows_of, sql_rows
 from tillhouse.days import ALL_DAYS, Days
 from tillhouse.jobs.exchange import (
@@ -15,6 +15,7 @@ from tillhouse.jobs.exchange import (
     export_sources,
     extract_orders,
     publish_channel_figures,
+    publish_statements,
     publish_tables,
 )
 from tillhouse.jobs.warehouse import load_day
@@ -113,6 +114,35 @@ def test_each_database_gets_its_own_table_definition(url, statements):
     assert dialect_of(url).create_table("stg.t", table) == statements
 
 
+@pytest.mark.parametrize(
+    ("url", "emptying", "clearing"),
+    [
+        ("jdbc:postgresql://db.example/shop", "DELETE FROM whole", "DELETE FROM dated WHERE {}"),
+        (
+            "jdbc:clickhouse://db.example/shop",
+            "TRUNCATE TABLE whole",
+            "ALTER TABLE dated DELETE WHERE {} SETTINGS mutations_sync = 2",
+        ),
+    ],
+)
+def test_each_database_gets_its_own_replacement(url, emptying, clearing):
+    tables = [Table("whole", columns(id=TEXT)), Table("dated", columns(day=DATE), day="day")]
+    assert publish_statements(Database(url), Days.of([DAY]), tables)[2:] == [
+        emptying,
+        'INSERT INTO whole ("id") SELECT DISTINCT "id" FROM whole_side',
+        clearing.format(f"\"day\" IN ('{DAY}')"),
+        'INSERT INTO dated ("day") SELECT DISTINCT "day" FROM dated_side',
+    ]
+
+
+def test_tables_are_replaced_all_together_or_not_at_all(spark, database):
+    first, second = (Table(name, columns(id=TEXT, day=DATE), key=("id",)) for name in ("parents", "children"))
+    sound, clashing = (frame(spark, first.schema, [("a", jan(day)) for day in days]) for days in ([1], [1, 2]))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.replace_together(spark, [(first, sound, None), (second, clashing, None)])
+    assert database.count(spark, first) == 0
+
+
 def test_source_columns_are_checked_against_the_declared_schema(spark, database):
     database.execute(spark, 'CREATE TABLE channels ("channel_id" VARCHAR(9), "commission_rate" DECIMAL(9, 6))')
     with pytest.raises(IntegrityError, match=r"channel_id is string.*channel_name is missing.*is decimal\(9,6\)"):

@@ -38,6 +38,16 @@ def test_orders_recorded_later_are_added_unless_their_correction_came_first(stor
     assert store.run(store_orders, sources) == Days.of([])
 
 
+def test_orders_that_bear_an_old_time_are_stored_all_the_same(store, sources_of):
+    sources = sources_of(retail_orders=[order("A", jan(5))])
+    store.run(store_orders, sources)
+    deliver(sources.location, "retail_orders", [order("same time", jan(5)), order("days earlier", jan(2))])
+    assert store.run(store_orders, sources) == Days.of([jan(2), jan(5)])
+    assert current_orders(store.release()).count() == 3
+    store.run(store_orders, sources)
+    assert store.release().number == 2
+
+
 def test_a_later_file_replaces_what_an_earlier_one_delivered(store, sources_of):
     def lines(first_id, *texts):
         common = {"feed": "orders", "file_name": f"{first_id}.csv"}
@@ -50,6 +60,10 @@ def test_a_later_file_replaces_what_an_earlier_one_delivered(store, sources_of):
     assert rows_of(store.read(FRANCHISE_ORDERS), "order_date", "final_amount", "line_id") == [(jan(2), 2, 11)]
     assert rows_of(store.read(REJECTED_LINES), "line_id") == [(9,), (12,)]
 
+    deliver(sources.location, "export_lines", lines(1, "header", "F1,2025-01-03,,,,,,,3,,", "F0,2025-01-03,,,,,,,4,,"))
+    store.run(ingest_orders, sources)
+    assert rows_of(store.read(FRANCHISE_ORDERS), "order_id", "final_amount") == [("F0", 4), ("F1", 2)]
+
 
 def test_customer_totals_follow_new_orders_without_counting_old_ones_twice(store, sources_of):
     accounts = [{"customer_id": "C1", "segment": "gold", "lifetime_value": 100, "total_orders": 2}]

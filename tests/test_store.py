@@ -13,9 +13,10 @@ from tests.builders import frame, jan
 from tests.compare import in_order, rows_of
 from tillhouse.days import Days
 from tillhouse.jobs.facts import compact_months
+from tillhouse.jobs.merging import insert_new, upsert
 from tillhouse.operators.constraints import IntegrityError
 from tillhouse.sources.schemas import DATE, INT, TEXT, columns
-from tillhouse.storage import ConcurrentLoad, Load, Store, Table, files, materialize, materialized
+from tillhouse.storage import ConcurrentLoad, Load, Release, Store, Table, files, materialize, materialized
 
 EVENTS = Table("events", columns(day=DATE, id=TEXT), key=("id",), day="day")
 NAMES = Table("names", columns(id=TEXT, rank=INT), key=("id",), defaults={"rank": "7"})
@@ -136,42 +137,46 @@ def test_the_slower_of_two_overlapping_loads_is_refused(store, names):
     assert rows_of(store.read(NAMES), "id") == [("fast",)]
 
 
-def test_overlapping_loads_of_different_tables_both_take_effect(store, events, names):
-    slow = store.begin()
-    slow.append(NAMES, names("slow"))
-    slow.marks["slow"] = True
-    for key in "ab":
-        store.run(Load.append, EVENTS, events((jan(1), key)))
-    slow.commit()
-    release = store.release()
-    assert (release.number, release.marks) == (3, {"slow": True})
-    assert (release.read(NAMES).count(), release.read(EVENTS).count()) == (1, 2)
+def test_a_load_that_fails_or_is_refused_leaves_no_files(store, events, names):
+    def job(load):
+        load.overwrite(NAMES, names("fine"))
+        load.overwrite(EVENTS, events((jan(1), "twice"), (jan(1), "twice")))
 
+    with pytest.raises(IntegrityError, match="a key twice"):
+        store.run(job)
+    assert [path for path in Path(store.root).rglob("*") if path.is_file()] == []
+    assert not Path(store.root, EVENTS.name).exists()
 
-def test_the_newest_of_any_number_of_releases_is_found(store):
-    for number in range(1, 20):
-        store.run(lambda load: load.marks.update(loads=load.number + 1))
-        assert store.release().marks == {"loads": number}
+
+def test_what_a_killed_first_load_wrote_is_listed_as_unused(store, names):
+    killed = store.begin()
+    killed.overwrite(NAMES, names("a"))
+    assert store.unused_folders() == sorted(killed.folders())
 
 
-def test_restoring_undoes_later_loads_and_keeps_them_readable(store, events, names):
-    store.run(Load.overwrite, NAMES, names("good"))
-    store.run(Load.overwrite, NAMES, names("bad"))
-    store.run(Load.overwrite, EVENTS, events((jan(1), "bad")))
-    store.run(Load.restore, 1)
-    assert (rows_of(store.read(NAMES), "id"), store.release().table_names()) == ([("good",)], ["names"])
-    assert rows_of(store.release(3).read(NAMES), "id") == [("bad",)]
-    with pytest.raises(ValueError, match="releases 1 to 4"):
-        store.run(Load.restore, 5)
+def test_new_rows_are_checked_and_merged_without_opening_months_of_other_ids(store, events, monkeypatch):
+    store.run(Load.overwrite, EVENTS, events((jan(1), "a"), (jan(2), "c"), (FEBRUARY, "m"), (FEBRUARY, "x")))
+    opened, scan = [], Release._scan
+    monkeypatch.setattr(Release, "_scan", lambda *args: opened.extend(args[2]) or scan(*args))
+    store.run(insert_new, EVENTS, events((FEBRUARY, "m"), (FEBRUARY, "n")))
+    store.run(upsert, EVENTS, events((date(2025, 2, 2), "x")))
+    assert {Path(path).name for path in opened if "=" in Path(path).name} == {"stored_month=2025-02"}
+    with pytest.raises(IntegrityError, match="already holds"):
+        store.run(insert_new, EVENTS, events((FEBRUARY, "c")))
 
 
-def test_a_release_whose_files_have_expired_is_not_restored(store, names, monkeypatch):
-    for name in ("old", "new"):
-        store.run(Load.overwrite, NAMES, names(name))
-    load, expired = store.begin(), store.unused_folders()
-    monkeypatch.setattr(files, "exists", lambda _, path: path not in expired)
-    with pytest.raises(IntegrityError, match="no longer exist"):
-        load.restore(1)
+def test_a_file_system_that_cannot_keep_loads_apart_needs_a_promise(store, monkeypatch, configure):
+    monkeypatch.setattr(files, "_EXCLUSIVE_SCHEMES", ())
+    with pytest.raises(ValueError, match="singleWriter"):
+        store.run(Load.create, NAMES)
+    configure({files.SINGLE_WRITER: "true"})
+    store.run(Load.create, NAMES)
+
+
+def test_the_newest_of_any_number_of_releases_is_found(store):
+    for number in range(1, 20):
+        store.run(lambda load: load.marks.update(loads=load.number + 1))
+        assert store.release().marks == {"loads": number}
 
 
 def test_an_overtaken_job_runs_again_on_top_of_the_winner(spark, store, names):
@@ -182,6 +187,7 @@ def test_an_overtaken_job_runs_again_on_top_of_the_winner(spark, store, names):
 
     store.run(job)
     assert rows_of(store.read(NAMES), "id") == [("fast",), ("slow",)]
+    assert store.unused_folders() == []
 
 
 def test_only_one_of_many_racing_writers_creates_a_file(spark, tmp_path):

@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.builders import deliver
-from tests.compare import assert_matches_sql
+from tests.builders import channel, deliver, jan, order
+from tests.compare import assert_matches_sql, rows_of
 from tillhouse import streaming
 from tillhouse.crosscheck import crosscheck_sql
+from tillhouse.sources import Sources
 from tillhouse.storage import Store
+from tillhouse.streaming.orders import CHANNEL_DAILY, COUNTED_DAILY, count_daily_orders
 from tillhouse.streaming.runner import StreamOptions
 
 STREAMED_TABLES = {
@@ -46,3 +48,11 @@ def test_shuffled_overlapping_deliveries_with_a_crash_between(spark, store, sour
 
     assert_matches_sql(result, crosscheck_sql(query), awkward_dir)
     assert len(list(Path(store.root).glob("_streams/*/commits/[0-9]*"))) == 2
+
+
+def test_a_channel_that_is_renamed_between_batches_keeps_one_row(spark, store, source_dir):
+    for name in ("Web", "Online"):
+        folder = source_dir(retail_orders=[order(name)], channels=[channel(1, channel_name=name)])
+        sources = Sources(spark, folder, current_channels=True)
+        store.run(count_daily_orders, sources.table("retail_orders", *COUNTED_DAILY.schema.names), sources)
+    assert rows_of(store.read(CHANNEL_DAILY)) == [(jan(24), 1, "Online", 2, 20)]

@@ -7,20 +7,29 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import change, channel, deliver, item, jan, order, product, snapshots
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tillhouse.days import ALL_DAYS, Days
-from tillhouse.jobs import facts
+from tillhouse.jobs import facts, staging
 from tillhouse.jobs.backfill import backfill, backfill_in_steps, build_star
 from tillhouse.jobs.dimensions import load_calendar, load_products, merge_channel_day
 from tillhouse.jobs.facts import compact_months, load_fact, repair_product_keys
 from tillhouse.jobs.incremental import apply_corrections, catch_up
+from tillhouse.jobs.orders import FACT_ORDERS, load_orders
 from tillhouse.jobs.staging import stage_sales
-from tillhouse.jobs.warehouse import load_day, require_consistent_star, star_join
+from tillhouse.jobs.warehouse import load_day, load_from_staging, require_consistent_star, star_join
 from tillhouse.operators import joins
 from tillhouse.operators.constraints import IntegrityError
 from tillhouse.sources import Sources
-from tillhouse.storage import Store
-from tillhouse.tables import DIM_CHANNEL, DIM_DATE, DIM_PRODUCT, FACT_SALES, STAR_TABLES
+from tillhouse.storage import Load, Store, scratch_folder
+from tillhouse.tables import (
+    AUDIT_COLUMNS,
+    DIM_CHANNEL,
+    DIM_DATE,
+    DIM_PRODUCT,
+    FACT_SALES,
+    STAGING_TABLES,
+    STAR_TABLES,
+)
 
 DAYS = [jan(22), jan(23), jan(24)]
 
@@ -37,6 +46,13 @@ def three_days() -> dict[str, list[dict]]:
     }
 
 
+def assert_equals_full_load(store: Store, sources: Sources) -> None:
+    fresh = Store(store.spark, scratch_folder(store.spark, "fresh"))
+    fresh.run(backfill, sources)
+    for table in (*STAGING_TABLES, *STAR_TABLES):
+        assert rows_of(store.read(table).drop(*AUDIT_COLUMNS)) == rows_of(fresh.read(table).drop(*AUDIT_COLUMNS))
+
+
 @pytest.fixture(scope="module")
 def loaded_nightly(spark, tmp_path_factory, source_dir) -> Store:
     """Tests work on it through loads that they never commit."""
@@ -71,7 +87,7 @@ def test_the_calendar(store):
 
 
 def test_an_earlier_day_cannot_be_merged_into_the_channel_dimension(loaded_nightly):
-    with pytest.raises(IntegrityError, match="last changed on 2025-01-24"):
+    with pytest.raises(IntegrityError, match="loaded through 2025-01-24"):
         merge_channel_day(loaded_nightly.begin(), jan(23))
 
 
@@ -179,22 +195,135 @@ def test_a_failed_backfill_resumes_without_its_sources_or_redoing_a_day(
     assert rows_of(store.read(FACT_SALES)) == rows_of(loaded_nightly.read(FACT_SALES))
 
 
-def test_catching_up_replaces_only_days_that_gained_lines_and_keeps_issued_keys(store, sources_of):
+def test_catching_up_replaces_only_days_that_gained_lines_or_need_other_keys(store, sources_of):
     tables = three_days()
-    tables["order_items"].append(item("waits for its header", "B23"))
+    tables["retail_orders"].append(order("apart", jan(10)))
+    tables["order_items"] += [item("waits for its header", "B23"), item("apart-1", "apart")]
     sources = sources_of(**tables)
-    assert store.run(catch_up, sources) == Days.of(DAYS)
-    last_day = store.read(FACT_SALES, Days.one(jan(24))).inputFiles()
+    assert store.run(catch_up, sources) == Days.of([jan(10), *DAYS])
+    untouched = store.read(FACT_SALES, Days.one(jan(10))).inputFiles()
 
     late = {"recorded_at": "2025-02-10 08:00"}
     headers = [order("B23", jan(23), channel=2, **late), order("no lines", date(2024, 12, 1), **late)]
     deliver(sources.location, "retail_orders", headers)
     deliver(sources.location, "order_items", [item("late line", "A22", **late)])
     assert store.run(catch_up, sources) == Days.of([jan(22), jan(23)])
-    assert store.read(FACT_SALES).count() == 9
-    assert store.read(FACT_SALES, Days.one(jan(24))).inputFiles() == last_day
-    require_consistent_star(store.release(), ALL_DAYS)
+    assert store.read(FACT_SALES).count() == 10
+    assert store.read(FACT_SALES, Days.one(jan(10))).inputFiles() == untouched
+    assert_equals_full_load(store, sources)
 
     written = sorted(Path(store.root).rglob("*"))
     assert store.run(catch_up, sources) == Days.of([])
     assert sorted(Path(store.root).rglob("*")) == written
+
+
+def test_catching_up_finds_rows_that_bear_the_same_or_an_earlier_time(store, sources_of):
+    sources = sources_of(**three_days())
+    store.run(catch_up, sources)
+    lines = [item("same time", "A24"), item("earlier", "A23", recorded_at="2025-01-02"), item("A22-1", "A22")]
+    deliver(sources.location, "order_items", lines)
+    assert store.run(catch_up, sources) == Days.of([jan(23), jan(24)])
+    assert_equals_full_load(store, sources)
+
+
+def test_any_mix_of_loads_ends_like_one_full_load_and_never_leaves_a_key_dangling(store, sources_of):
+    changes = [
+        change(1, jan(26), "U", order("B22", jan(23), channel=2)),
+        change(2, jan(27), "U", order("A23", jan(24))),
+        change(3, jan(28), "D", {"order_id": "A23"}),
+    ]
+    sources = sources_of(**three_days(), order_changes=changes)
+    log = sources.table("order_changes")
+
+    def run(job, *args, **options):
+        result = store.run(job, sources, *args, **options)
+        require_consistent_star(store.release(), ALL_DAYS)
+        return result
+
+    run(backfill, Days.one(jan(23)))
+    run(load_day, jan(24))
+    run(load_day, jan(22))
+    assert run(apply_corrections, delivery=log.where("change_id = 3")) == Days.of([jan(23)])
+    assert run(apply_corrections, delivery=log.where("change_id < 3")) == Days.of([jan(22), jan(23)])
+    released = store.release().number
+    assert (store.run(apply_corrections, sources), store.release().number) == (Days.of([]), released)
+    deliver(sources.location, "order_items", [item("of a deleted order", "A23"), item("of a moved order", "B22")])
+    assert run(catch_up) == Days.of([jan(23)])
+    run(load_day, jan(22))
+    assert_equals_full_load(store, sources.with_corrections())
+
+
+def test_rerunning_an_older_day_rekeys_the_days_after_it(loaded_nightly, sources_of):
+    tables, load = three_days(), loaded_nightly.begin()
+    del tables["retail_orders"][0]
+    load_day(load, sources_of(**tables), jan(22))
+    require_consistent_star(load, ALL_DAYS)
+
+
+def test_a_refresh_drops_unsold_products_and_marks_sold_ones(loaded_nightly, sources_of):
+    load = loaded_nightly.begin()
+    for listed in (["P1", "never sold"], ["P3"], ["P3"]):
+        load_products(load, sources_of(products=list(map(product, listed))))
+    assert rows_of(load.read(DIM_PRODUCT), "product_id", "is_delisted") == [("P1", 1), ("P3", 0)]
+
+
+def test_a_calendar_keeps_its_range_and_gains_stray_days_singly(loaded_nightly, sources_of):
+    load = loaded_nightly.begin()
+    load_calendar(load, last="2030-12-31")
+    backfill(load, sources_of(retail_orders=[order("reset clock", date(2000, 1, 1))]), Days.one("2000-01-01"))
+    assert load.read(DIM_DATE).count() == 2557 + 1
+
+
+def test_a_catalog_too_large_to_broadcast_costs_the_fact_no_shuffle(loaded_nightly, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(facts, "fits_broadcast", lambda table: "product_key" not in table.columns)
+    load, plans, write = loaded_nightly.begin(), [], Load.replace_days
+    monkeypatch.setattr(Load, "replace_days", lambda *args: plans.append(plan_of(args[2])) or write(*args))
+    load_fact(load)
+    assert "Exchange hashpartitioning" not in "".join(plans)
+    assert rows_of(load.read(FACT_SALES)) == rows_of(loaded_nightly.read(FACT_SALES))
+
+
+def test_a_backfill_that_fails_while_staging_resumes_for_its_own_range_only(store, sources_of, monkeypatch):
+    sources, enriched_lines, attempts = sources_of(**three_days()), staging.enriched_lines, []
+
+    def fail_once_on_the_last_day(sources, days):
+        attempts.append(days)
+        if len(attempts) == 2:
+            raise OSError("the cluster went away")
+        return enriched_lines(sources, days)
+
+    monkeypatch.setattr(staging, "enriched_lines", fail_once_on_the_last_day)
+    with pytest.raises(OSError):
+        backfill_in_steps(store, sources, "history", days_per_step=2)
+    with pytest.raises(ValueError, match="choose another name"):
+        backfill_in_steps(store, sources, "history", Days.one(jan(24)))
+    backfill_in_steps(store, sources, "history")
+    assert attempts == [Days.of(DAYS[:2]), Days.of(DAYS[2:]), Days.of(DAYS[2:])]
+    assert_equals_full_load(store, sources)
+
+
+def test_staging_from_another_writer_is_checked_and_loads_the_same_star(store, loaded_nightly, sources_of, tmp_path):
+    for table in STAGING_TABLES:
+        rows = loaded_nightly.read(table).drop(*AUDIT_COLUMNS)
+        narrower = rows.withColumn("channel_id", rows["channel_id"].cast("int"))
+        narrower.write.parquet(f"{tmp_path}/sound/{table.name}.parquet")
+        rows.drop("channel_id").write.parquet(f"{tmp_path}/faulty/{table.name}.parquet")
+    catalog = sources_of(products=[product("P1")])
+    with pytest.raises(IntegrityError, match="channel_id is missing"):
+        store.run(load_from_staging, tmp_path / "faulty", catalog)
+    for days in (Days.between(jan(23), None), Days.one(jan(22))):
+        store.run(load_from_staging, tmp_path / "sound", catalog, days)
+    for table in STAR_TABLES:
+        assert rows_of(store.read(table)) == rows_of(loaded_nightly.read(table))
+
+
+def test_the_order_star_replaces_single_days_and_refuses_to_orphan_the_others(store, sources_of):
+    orders = [order("A", jan(1), store_id="S1"), order("B", jan(2), store_id="0"), order("C", jan(3), store_id="none")]
+    stores = [{"store_id": "S1"}, {"store_id": "0"}]
+    store.run(load_orders, sources_of(retail_orders=orders, stores=stores))
+    assert store.read(FACT_ORDERS).select("store_key").distinct().count() == 3
+    store.run(load_orders, sources_of(stores=stores), Days.one(jan(2)))
+    assert rows_of(store.read(FACT_ORDERS), "order_id") == [("A",), ("C",)]
+    with pytest.raises(IntegrityError, match="dim_store lacks a key"):
+        store.run(load_orders, sources_of(), Days.one(jan(2)))

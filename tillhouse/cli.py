@@ -14,17 +14,18 @@ from tillhouse.days import Days, parse_date
 from tillhouse.functions.calendar import CALENDAR_END, CALENDAR_START
 from tillhouse.jobs.backfill import backfill, backfill_in_steps
 from tillhouse.jobs.dimensions import load_calendar, load_product_history, load_products, merge_channel_day
-from tillhouse.jobs.exchange import ORDER_EXTRACT, export_sources, extract_orders, publish_tables
+from tillhouse.jobs.exchange import ORDER_EXTRACT, export_sources, extract_orders, publish_statements, publish_tables
 from tillhouse.jobs.facts import compact_months, load_fact, repair_product_keys
 from tillhouse.jobs.incremental import apply_corrections, catch_up
 from tillhouse.jobs.ingest import FRANCHISE_ORDERS, ingest_orders, ingest_products
 from tillhouse.jobs.masters import ORDERS, STORE_DAILY, add_recorded_orders, correct_orders, update_customer_totals
+from tillhouse.jobs.orders import FACT_ORDERS, load_orders
 from tillhouse.jobs.staging import STAGING_JOBS, run_staging
-from tillhouse.jobs.warehouse import run_warehouse_load
+from tillhouse.jobs.warehouse import load_from_staging, run_warehouse_load
 from tillhouse.session import build_session
-from tillhouse.settings import PREFIX, Settings, configured_database, source_location
+from tillhouse.settings import PREFIX, Settings, configured_database, source_location, staging_location
 from tillhouse.sources import CsvFolder, ParquetFolder, Sources
-from tillhouse.storage import ConcurrentLoad, Load
+from tillhouse.storage import ConcurrentLoad
 from tillhouse.streaming.runner import StreamOptions
 from tillhouse.tables import FACT_SALES, STAGING_TABLES, STAR_TABLES
 
@@ -40,6 +41,7 @@ STREAMS = _exported(streaming)
 DATED_TABLES = (
     *STAGING_TABLES,
     FACT_SALES,
+    FACT_ORDERS,
     ORDERS,
     STORE_DAILY,
     ORDER_EXTRACT,
@@ -91,6 +93,19 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
         settings.store(spark).run(backfill, settings.sources(spark), days, settings.channel_rules)
 
 
+def _load_staged(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load a date range, by default all dates, from staging tables that another system holds."""
+    settings, days = Settings.from_session(spark), Days.between(arguments.first, arguments.last)
+    staging, catalog = staging_location(spark), settings.sources(spark)
+    settings.store(spark).run(load_from_staging, staging, catalog, days, settings.channel_rules)
+
+
+def _load_orders(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load the customer, store and employee dimensions, and a date range of the order fact."""
+    settings = Settings.from_session(spark)
+    settings.store(spark).run(load_orders, settings.sources(spark), Days.between(arguments.first, arguments.last))
+
+
 def _catch_up(spark: SparkSession, _: argparse.Namespace) -> None:
     """Reload the days that gained orders or lines since the last catch-up."""
     settings = Settings.from_session(spark)
@@ -148,9 +163,11 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     database = configured_database(spark, "target")
     if database is None:
         raise ValueError(f"set {PREFIX}target.url to the database to publish to")
-    release = Settings.from_session(spark).store(spark).release()
-    tables = STAGING_TABLES if arguments.staging else STAR_TABLES
-    publish_tables(release, database, Days.between(arguments.first, arguments.last), tables)
+    days, tables = Days.between(arguments.first, arguments.last), STAGING_TABLES if arguments.staging else STAR_TABLES
+    if arguments.show:
+        print(*publish_statements(database, days, tables), sep=";\n")
+    else:
+        publish_tables(Settings.from_session(spark).store(spark).release(), database, days, tables)
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -183,11 +200,6 @@ def _status(spark: SparkSession, _: argparse.Namespace) -> None:
             print(f"{table.name}: {counts.total()} rows on {len(days)} days from {min(days)} to {max(days)}")
 
 
-def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Undo a bad load by publishing an earlier release again."""
-    Settings.from_session(spark).store(spark).run(Load.restore, arguments.release)
-
-
 def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """List the folders that recent releases no longer read."""
     for folder in Settings.from_session(spark).store(spark).unused_folders(arguments.keep_releases):
@@ -212,8 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     one_day = argparse.ArgumentParser(add_help=False)
     one_day.add_argument("--date", type=parse_date, required=True, help="yyyy-mm-dd or yyyymmdd")
     calendar = argparse.ArgumentParser(add_help=False)
-    calendar.add_argument("--calendar-start", type=parse_date, default=CALENDAR_START, help="default: %(default)s")
-    calendar.add_argument("--calendar-end", type=parse_date, default=CALENDAR_END, help="default: %(default)s")
+    calendar.add_argument("--calendar-start", type=parse_date, help=f"default: as before, at first {CALENDAR_START}")
+    calendar.add_argument("--calendar-end", type=parse_date, help=f"default: as before, at first {CALENDAR_END}")
     date_range = argparse.ArgumentParser(add_help=False)
     date_range.add_argument("--first", type=parse_date, help="the first day (default: the earliest)")
     date_range.add_argument("--last", type=parse_date, help="the last day (default: the latest)")
@@ -223,6 +235,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--no-restage", dest="restage", action="store_false", help="use staging as it is")
     add("load-table", _load_table, one_day, calendar).add_argument("table", choices=[t.name for t in STAR_TABLES])
     add("backfill", _backfill, date_range).add_argument("--name", help="commit in steps, and resume under this name")
+    add("load-staged", _load_staged, date_range)
+    add("load-orders", _load_orders, date_range)
     add("catch-up", _catch_up)
     add("correct", _correct)
     add("repair", _repair)
@@ -231,7 +245,9 @@ def _parser() -> argparse.ArgumentParser:
     add("merge", _merge)
     add("extract", _extract, one_day)
     add("export", _export).add_argument("--output", required=True, help="a folder without earlier exports")
-    add("publish", _publish, date_range).add_argument("--staging", action="store_true")
+    publish = add("publish", _publish, date_range)
+    publish.add_argument("--staging", action="store_true")
+    publish.add_argument("--show", action="store_true", help="print the statements, without connecting")
     report = add("report", _report)
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
     report.add_argument("--output", help="a folder that does not exist yet")
@@ -239,6 +255,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=sorted(STREAMS), metavar="name", help="one of: %(choices)s")
     stream.add_argument("--interval", help='keep running, with a batch every such interval, e.g. "1 minute"')
     add("status", _status)
-    add("restore", _restore).add_argument("--release", type=int, required=True)
     add("unused", _unused).add_argument("--keep-releases", type=int, default=7)
     return parser

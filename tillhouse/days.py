@@ -54,6 +54,11 @@ class Days:
     def of(cls, days: Iterable[DateLike | None]) -> Days:
         return cls(listed=frozenset(None if day is None else parse_date(day) for day in days))
 
+    def __str__(self) -> str:
+        if self.listed is not None:
+            return ", ".join(sorted(map(str, self.listed)))
+        return f"{self.first or 'the first day'} to {self.last or 'the last day'}"
+
     def __contains__(self, day: date | None) -> bool:
         if self.listed is not None:
             return day in self.listed

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tillhouse.functions.calendar import CALENDAR_END, CALENDAR_START
 from tillhouse.functions.keys import channel_key
 from tillhouse.operators.changes import is_delete, latest
 from tillhouse.operators.constraints import IntegrityError, require_none
+from tillhouse.operators.joins import prefilter
 from tillhouse.operators.versions import faulty_versions, merge_day, versions_from_days, versions_from_states
 from tillhouse.settings import ChannelRules
 from tillhouse.sources import Sources
@@ -33,7 +36,8 @@ PRODUCT_HISTORY = Table(
     check_key=False,
 )
 
-CALENDAR_SPAN = "calendar span"
+CALENDAR = "calendar"
+CHANNELS_THROUGH = "channels loaded through"
 CATALOG_COLUMNS = ("name", "category", "brand", "cost_price", "selling_price")
 _VERSIONED = (*CHANNEL_ATTRIBUTES, "is_active", "is_digital")
 
@@ -44,34 +48,33 @@ def merge_channel_day(load: Load, run_date: DateLike, rules: ChannelRules = Chan
     Days must come in order. The newest may be loaded again; an earlier one needs `rebuild_channel_history`.
     """
     day = parse_date(run_date)
-    versions = load.read(DIM_CHANNEL)
-    if load.is_loaded(DIM_CHANNEL):
-        (last_change,) = versions.agg(F.max(F.greatest("from_date", F.date_add("to_date", 1)))).first()
-        if last_change and day < last_change:
-            raise IntegrityError(f"{DIM_CHANNEL.name} last changed on {last_change}, so {day} needs a backfill")
+    newest = load.marks.get(CHANNELS_THROUGH)
+    if newest and day < parse_date(newest):
+        raise IntegrityError(f"{DIM_CHANNEL.name} is loaded through {newest}, so {day} needs a backfill")
     members = _with_flags(load.read(STG_CHANNELS, Days.one(day)), rules)
-    _store_channel_versions(load, merge_day(versions, members, "channel_id", _VERSIONED, day, rules.absent))
+    versions = merge_day(load.read(DIM_CHANNEL), members, "channel_id", _VERSIONED, day, rules.absent)
+    _store_channel_versions(load, versions, through=day)
 
 
 def rebuild_channel_history(load: Load, rules: ChannelRules = ChannelRules()) -> None:
-    """Derive all channel versions from channel staging. Versions that were issued before keep their keys."""
+    """Derive all channel versions from channel staging, so that they do not depend on the order of the loads."""
     staged = _with_flags(load.read(STG_CHANNELS), rules)
-    issued = load.read(DIM_CHANNEL)
-    versions = versions_from_days(staged, "channel_id", "order_date", _VERSIONED, rules.absent, issued)
-    _store_channel_versions(load, versions)
+    versions = versions_from_days(staged, "channel_id", "order_date", _VERSIONED, rules.absent)
+    _store_channel_versions(load, versions, through=max(load.days(STG_CHANNELS), default=None))
 
 
 def load_products(load: Load, sources: Sources) -> None:
     """Replace the product dimension with the catalog.
 
-    Once the warehouse has a fact, members that the catalog lacks are kept, since stored lines may point to them.
+    A member that the catalog lacks stays only if stored lines point to it, and is then marked `is_delisted`.
     """
     catalog = sources.table("products", "product_id", *CATALOG_COLUMNS)
     if sources.edited:
         catalog = edited_catalog(catalog, sources.table("product_changes"))
     members = DIM_PRODUCT.conform(product_members(catalog))
     if load.is_loaded(FACT_SALES):
-        members = members.unionByName(load.read(DIM_PRODUCT).join(members, "product_id", "left_anti"))
+        unlisted = load.read(DIM_PRODUCT).join(members, "product_id", "left_anti")
+        members = members.unionByName(_referenced(load, unlisted))
     load.overwrite(DIM_PRODUCT, members)
 
 
@@ -86,23 +89,34 @@ def load_product_history(load: Load, sources: Sources) -> None:
     require_none(faulty_versions(load.read(PRODUCT_HISTORY), "product_id"), "a product version is faulty")
 
 
-def load_calendar(load: Load, first: DateLike = CALENDAR_START, last: DateLike = CALENDAR_END) -> None:
-    """Make the date dimension hold the days from `first` to `last`, widened to every staged day.
+def load_calendar(load: Load, first: DateLike | None = None, last: DateLike | None = None) -> None:
+    """Make the date dimension hold the days from `first` to `last`, and singly each staged day outside them.
 
-    It is rewritten only when that span changes.
+    An end that is not given stays as it was last asked for. The table is rewritten only when its days change.
     """
-    asked = Days.between(first, last)
-    days = {asked.first, asked.last} | load.days(STG_CHANNELS)
-    span = f"{min(days)} to {max(days)}"
-    if load.marks.get(CALENDAR_SPAN) != span:
-        load.overwrite(DIM_DATE, calendar(load.spark, min(days), max(days)))
-        load.marks[CALENDAR_SPAN] = span
+    held = load.marks.get(CALENDAR, {"first": CALENDAR_START, "last": CALENDAR_END})
+    span = Days.between(first or held["first"], last or held["last"])
+    strays = sorted(day for day in load.days(STG_CHANNELS) | load.days(FACT_SALES) if day not in span)
+    wanted = {"first": str(span.first), "last": str(span.last), "strays": list(map(str, strays))}
+    if wanted != held:
+        load.overwrite(DIM_DATE, calendar(load.spark, span.first, span.last, strays))
+        load.marks[CALENDAR] = wanted
+
+
+def _referenced(load: Load, unlisted: DataFrame) -> DataFrame:
+    """The members that the fact points to. It is searched only when one has just left the catalog."""
+    known, leaving = unlisted.where(F.col("is_delisted") == 1), unlisted.where(F.col("is_delisted") == 0)
+    if leaving.isEmpty():
+        return known
+    sold = prefilter(load.read(FACT_SALES).select("product_key"), leaving, "product_key").distinct()
+    return known.unionByName(leaving.join(sold, "product_key", "left_semi").withColumn("is_delisted", F.lit(1)))
 
 
 def _with_flags(channels: DataFrame, rules: ChannelRules) -> DataFrame:
     return channels.withColumns({"is_active": F.lit(rules.is_active), "is_digital": F.lit(rules.is_digital)})
 
 
-def _store_channel_versions(load: Load, versions: DataFrame) -> None:
+def _store_channel_versions(load: Load, versions: DataFrame, through: date | None) -> None:
+    load.marks[CHANNELS_THROUGH] = through and str(through)
     load.overwrite(DIM_CHANNEL, versions.withColumn("channel_key", channel_key()))
     require_none(faulty_versions(load.read(DIM_CHANNEL), "channel_id"), "a channel version is faulty")

@@ -2,118 +2,105 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
-from functools import partial
+from collections.abc import Mapping
+from datetime import datetime
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.days import ALL_DAYS, Days, days_in
-from tillhouse.jobs.backfill import backfill, prepare_fact_load
+from tillhouse.days import ALL_DAYS, Days, days_in, rows_per_day
+from tillhouse.jobs.backfill import prepare_fact_load
 from tillhouse.jobs.facts import load_fact
-from tillhouse.jobs.staging import stage_channels, stage_sales
+from tillhouse.jobs.merging import recording_day, unread
+from tillhouse.jobs.staging import as_applied, stage_channels, stage_sales
+from tillhouse.jobs.warehouse import require_valid_keys
 from tillhouse.operators.changes import CHANGE_ORDER, is_delete, latest
 from tillhouse.operators.joins import prefilter
 from tillhouse.settings import ChannelRules
 from tillhouse.sources import Sources
-from tillhouse.sources.retail import recorded_by
-from tillhouse.sources.schemas import BIGINT, DATE, TEXT, TIME, columns
-from tillhouse.storage import Load, Table
-from tillhouse.tables import FACT_SALES, STG_CHANNELS, STG_SALES
-
-READ_THROUGH = "sources read through"
-
-# Each corrected order's latest change that has been loaded, and the date it left the order on.
-APPLIED_CORRECTIONS = Table(
-    "applied_corrections",
-    columns(order_id=TEXT, change_id=BIGINT, order_date=DATE),
-    key=("order_id",),
-    check_key=False,
-)
+from tillhouse.storage import Load, materialized
+from tillhouse.tables import FACT_SALES, ORDER_CORRECTIONS, STG_CHANNELS, STG_SALES
 
 _GROWING_TABLES = ("retail_orders", "order_items")
-_NOTHING_READ = datetime.min.isoformat()
 
 
 def catch_up(
     load: Load, sources: Sources, before: datetime | None = None, rules: ChannelRules = ChannelRules()
 ) -> Days:
-    """Load the rows recorded since the last call, or only those recorded `before` a time (UTC clock).
+    """Load the rows delivered since the last call, or only those of them recorded `before` a time (UTC clock).
 
-    Only fact days that gained lines are replaced, and they are returned. How far each source table has been
-    read is committed with them. If nothing is new, nothing is written.
+    A row counts as new whatever time it bears. The fact days that gained lines are replaced and returned; days
+    whose lines only need another channel key are replaced too. How far the sources have been read is committed with
+    them. If nothing is new, nothing is written.
     """
-    seen = load.marks.get(READ_THROUGH)
-    probes = [partial(_newest_record, sources, table, seen, before) for table in _GROWING_TABLES]
-    through = dict(zip(_GROWING_TABLES, side_by_side(load.spark, *probes)))
-    if through == seen:
+    if before:
+        sources = sources.as_recorded(dict.fromkeys(_GROWING_TABLES, (before - datetime.resolution).isoformat()))
+    probes = [
+        partial(unread, load, f"{table} read", sources.table(table, "recorded_at"), recording_day())
+        for table in _GROWING_TABLES
+    ]
+    news = {table: new for table, new in zip(_GROWING_TABLES, side_by_side(load.spark, *probes)) if new is not None}
+    if not news:
         return Days.of([])
-    sources = sources.as_recorded(through)
-    line_days, order_days = _days_with_new_rows(sources, seen) if seen else (ALL_DAYS, ALL_DAYS)
-    fact_days = Days.of(prepare_fact_load(load, sources, line_days, order_days, rules))
-    load_fact(load, fact_days)
-    load.marks[READ_THROUGH] = through
-    return fact_days
+    first_load = not load.is_loaded(FACT_SALES)
+    line_days, order_days = (ALL_DAYS, ALL_DAYS) if first_load else _days_with_new_rows(load, sources, news)
+    load_fact(load, Days.of(prepare_fact_load(load, sources, line_days, order_days, rules)))
+    return Days.of(load.days(FACT_SALES, line_days))
 
 
-def apply_corrections(load: Load, sources: Sources, rules: ChannelRules = ChannelRules()) -> Days:
-    """Reload, from the corrected orders, the days that corrections have touched since the last call.
+def apply_corrections(
+    load: Load, sources: Sources, rules: ChannelRules = ChannelRules(), delivery: DataFrame | None = None
+) -> Days:
+    """Take in a `delivery` of order changes, by default the source's whole log, and reload the days they touch.
 
     Those days are returned. They are replaced in the staging tables that exist, and in the dimensions and the
     fact if there is one. A day that an order left is replaced together with the day it moved to, so its key is
-    never stored twice.
+    never stored twice. Deliveries may come in any order or twice, and every later load keeps their effect.
     """
-    touched = _record_corrections(load, sources)
+    touched = _record_corrections(load, sources, sources.table("order_changes") if delivery is None else delivery)
     if not touched.listed:
         return touched
-    corrected, existing = sources.with_corrections(), load.table_names()
+    existing = load.table_names()
     if FACT_SALES.name in existing:
-        backfill(load, corrected, touched, rules)
+        fact_days = Days.of(prepare_fact_load(load, sources, touched, touched, rules))
+        load_fact(load, fact_days)
+        require_valid_keys(load, fact_days)
     else:
         jobs = {STG_SALES.name: stage_sales, STG_CHANNELS.name: stage_channels}
-        side_by_side(load.spark, *(partial(jobs[name], load, corrected, touched) for name in jobs if name in existing))
+        side_by_side(load.spark, *(partial(jobs[name], load, sources, touched) for name in jobs if name in existing))
     return touched
 
 
-def _record_corrections(load: Load, sources: Sources) -> Days:
-    """Store each order's latest change. Return the first, previous and new dates of those where it is new."""
-    log = sources.table("order_changes").select(
-        "order_id", *CHANGE_ORDER, F.when(~is_delete(), F.col("order_date")).alias("order_date")
-    )
-    applied = load.read(APPLIED_CORRECTIONS)
-    load.overwrite(APPLIED_CORRECTIONS, latest(log, "order_id"))
-    pending = load.read(APPLIED_CORRECTIONS).join(applied, "change_id", "left_anti")
-    earlier = sources.table("retail_orders", "order_id", "order_date").unionByName(applied.drop("change_id"))
-    left = prefilter(earlier, pending, "order_id").distinct().join(pending, "order_id", "left_semi")
-    return Days.of(days_in(left.unionByName(pending.drop("change_id")), "order_date") - {None})
-
-
-def _newest_record(sources: Sources, table: str, seen: dict[str, str] | None, before: datetime | None) -> str:
-    rows = sources.table(table, "recorded_at")
-    if seen:
-        rows = rows.where(~recorded_by(seen[table]))
-    if before:
-        rows = rows.where(F.col("recorded_at") < F.lit(before.isoformat()).cast(TIME))
-    (newest,) = rows.agg(F.max("recorded_at")).first()
-    if newest:
-        return newest.isoformat()
-    return seen[table] if seen else _NOTHING_READ
-
-
-def _days_with_new_rows(sources: Sources, seen: dict[str, str]) -> tuple[Days, Days]:
-    """The days that gained lines, through a new line or a new header, and the days that gained orders."""
-    orders, items = sources.dated_orders("recorded_at"), sources.table("order_items", "order_id", "recorded_at")
-    new_orders = orders.where(~recorded_by(seen["retail_orders"]))
-    new_items = items.where(~recorded_by(seen["order_items"]))
-    by_line, by_header, order_days = side_by_side(
-        sources.spark,
-        lambda: _days_with_lines(prefilter(orders, new_items, "order_id"), new_items),
-        lambda: _days_with_lines(new_orders, prefilter(items, new_orders, "order_id")),
-        lambda: days_in(new_orders, "order_date"),
-    )
-    return Days.of(by_line | by_header), Days.of(order_days)
-
-
-def _days_with_lines(orders: DataFrame, items: DataFrame) -> set[date]:
-    return days_in(orders.join(items.select("order_id").distinct(), "order_id", "left_semi"), "order_date")
+def _record_corrections(load: Load, sources: Sources, delivery: DataFrame) -> Days:
+    """Store the changes that are newer than their order's stored one. Return the days these orders leave or join."""
+    version, day = F.struct(*CHANGE_ORDER), F.when(~is_delete(), F.col("order_date"))
+    stored = load.read(ORDER_CORRECTIONS)
+    rivals = stored.select("order_id", version.alias("stored_version"), day.alias("stored_day"))
+    newest = latest(ORDER_CORRECTIONS.conform(delivery), "order_id").join(rivals, "order_id", "left")
+    with materialized(newest.where(F.isnull("stored_version") | (version > F.col("stored_version")))) as winners:
+        if winners.isEmpty():
+            return Days.of([])
+        unbeaten = stored.join(winners, "order_id", "left_anti")
+        load.overwrite(ORDER_CORRECTIONS, unbeaten.unionByName(winners.select(*stored.columns)))
+        first_changes = winners.where(F.isnull("stored_version"))
+        recorded = prefilter(sources.table("retail_orders", "order_id", "order_date"), first_changes, "order_id")
+        first_days = recorded.distinct().join(first_changes, "order_id", "left_semi").select("order_date")
+        days = first_days.union(winners.select(F.explode(F.array(day, "stored_day"))))
+        return Days.of(days_in(days, "order_date") - {None})
+
+
+def _days_with_new_rows(load: Load, sources: Sources, news: Mapping[str, Column]) -> tuple[Days, Days]:
+    """The days that gained lines, and those that may have gained orders, from a condition for each table's new rows.
+
+    The conditions also hold for some rows that were read before, so lines are counted against the stored fact.
+    """
+    sources = as_applied(load, sources)
+    delivered = (sources.table(table, "order_id", "recorded_at").where(new) for table, new in news.items())
+    with materialized(reduce(DataFrame.union, delivered).select("order_id").distinct()) as ids:
+        orders = prefilter(sources.dated_orders(), ids, "order_id").join(ids, "order_id", "left_semi")
+        order_days = Days.of(days_in(orders, "order_date"))
+    stored = load.row_counts(FACT_SALES)
+    lines = rows_per_day(sources.lines(days=order_days), "order_date")
+    return Days.of(day for day, count in lines.items() if count != stored[day]), order_days

@@ -1,4 +1,4 @@
-"""Loading delivered CSV files. Each line is read once; a bad one goes to quarantine and never stops the job."""
+"""Loading delivered CSV files. No line is missed or doubled; a bad one goes to quarantine and never stops the job."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import side_by_side
 from tillhouse.functions.keys import UNKNOWN_CHANNEL_ID
 from tillhouse.functions.money import MONEY
-from tillhouse.jobs.merging import insert_new, unread, upsert
+from tillhouse.jobs.merging import insert_new, unread_rows, upsert
 from tillhouse.operators.joins import lookup
 from tillhouse.sources import Sources
 from tillhouse.sources.feeds import ORDERS_FEED, PRODUCTS_FEED, Feed
@@ -54,6 +54,9 @@ REJECTED_LINES = Table(
     check_key=False,
 )
 
+# Lines are counted by a hash of their file's name, so that the record of what was read has a fixed size.
+_FILE_GROUPS = 1024
+
 
 def ingest_orders(load: Load, sources: Sources) -> None:
     """Keep the last delivered copy of each franchise order, with its channel name resolved to an id."""
@@ -86,4 +89,4 @@ def quarantine_export_lines(load: Load, lines: DataFrame, *feeds: Feed) -> None:
 
 def _unread_lines(load: Load, sources: Sources, feed: Feed) -> DataFrame:
     lines = sources.table("export_lines").where(F.col("feed") == feed.name)
-    return unread(load, f"{feed.name} feed read through", lines, "line_id")
+    return unread_rows(load, f"{feed.name} feed read", lines, F.pmod(F.xxhash64("file_name"), F.lit(_FILE_GROUPS)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.days import Days
 from tillhouse.functions.keys import UNKNOWN
 from tillhouse.functions.money import TOTAL, or_zero, total
-from tillhouse.jobs.merging import unread, upsert
+from tillhouse.jobs.merging import recording_day, unread_rows, upsert
 from tillhouse.operators.changes import is_delete
 from tillhouse.sources import Sources
 from tillhouse.sources.schemas import BIGINT, BOOLEAN, DATE, ORDER_COLUMNS, TEXT, TIME, columns
@@ -49,8 +49,8 @@ CUSTOMER_TOTALS = Table(
 
 
 def store_orders(load: Load, sources: Sources) -> Days:
-    """Add the orders recorded since the last call, and return their days. A correction that came first stays."""
-    orders = unread(load, "orders stored through", sources.table("retail_orders"), "recorded_at").drop("recorded_at")
+    """Add the orders delivered since the last call, and return their days. A correction that came first stays."""
+    orders = unread_rows(load, "orders stored", sources.table("retail_orders"), recording_day()).drop("recorded_at")
     if load.is_loaded(ORDERS):
         return upsert(load, ORDERS, orders, _ORDER_VERSION)
     load.overwrite(ORDERS, orders.distinct())

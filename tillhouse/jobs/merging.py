@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.days import Days, days_in
@@ -13,19 +13,31 @@ from tillhouse.operators.joins import prefilter
 from tillhouse.storage import Load, Table, materialized
 
 
-def unread(load: Load, mark: str, rows: DataFrame, position: str) -> DataFrame:
-    """The rows that earlier loads have not read, going by a `position` column that grows with each delivery.
+def unread(load: Load, mark: str, rows: DataFrame, batch: Column) -> Column | None:
+    """A condition that holds for every row that earlier loads have not read; `None` if there is no such row.
 
-    The last position is kept under `mark`, and so is committed together with what the load makes of the rows.
+    Rows arrive in no reliable order, so no position can tell how far they have been read. Instead they are counted
+    by `batch`, an integer with few values such as the day of recording, and each batch whose count has changed is
+    read again. The counts are kept under `mark`, and so are committed with what the load makes of the rows.
     """
-    kind = rows.schema[position].dataType
-    if mark in load.marks:
-        rows = rows.where(F.col(position) > F.lit(load.marks[mark]).cast(kind))
-    (last,) = rows.agg(F.max(position).cast("string")).first()
-    if last is None:
-        return rows.limit(0)
-    load.marks[mark] = last
-    return rows.where(F.col(position) <= F.lit(last).cast(kind))
+    seen = load.marks.get(mark, {})
+    counts = {str(number): count for number, count in rows.groupBy(batch).count().collect()}
+    changed = sorted(int(number) for number, count in counts.items() if seen.get(number) != count)
+    if not changed:
+        return None
+    load.marks[mark] = counts
+    return F.lit(True) if len(changed) == len(counts) else batch.isin(changed)
+
+
+def unread_rows(load: Load, mark: str, rows: DataFrame, batch: Column) -> DataFrame:
+    """The rows of the batches that are `unread`. Some may have been read before, so they must be merged by key."""
+    condition = unread(load, mark, rows, batch)
+    return rows.limit(0) if condition is None else rows.where(condition)
+
+
+def recording_day() -> Column:
+    """The batch of an order or a line: the day on which the source stored it."""
+    return F.coalesce(F.unix_date(F.to_date("recorded_at")), F.lit(0))
 
 
 def upsert(load: Load, table: Table, rows: DataFrame, version: Sequence[str] = ()) -> Days:
@@ -43,7 +55,8 @@ def upsert(load: Load, table: Table, rows: DataFrame, version: Sequence[str] = (
 
     state = F.struct(*(version or table.schema.names))
     stored_day = F.col(table.day) if table.day else F.lit(None).cast("date")
-    rivals = prefilter(load.read(table), rows, key[0])
+    ids = rows.agg(F.min(key[0]), F.max(key[0])).first() if table.day and table.id_column else [None]
+    rivals = prefilter(load.read(table, ids=None if ids[0] is None else ids), rows, key[0])
     rivals = rivals.select(*key, state.alias("_stored"), stored_day.alias("_stored_day"))
     wins = state > F.col("_stored") if version else state != F.col("_stored")
     with materialized(incoming.join(rivals, key, "left").where(F.isnull("_stored") | wins)) as winners:

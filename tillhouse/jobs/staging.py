@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from tillhouse.concurrency import side_by_side
 from tillhouse.days import ALL_DAYS, DateLike, Days
 from tillhouse.settings import Settings
 from tillhouse.sources import Sources
-from tillhouse.storage import Load
-from tillhouse.tables import STAGING_TABLES, STG_CHANNELS, STG_SALES
+from tillhouse.storage import Load, Release
+from tillhouse.tables import ORDER_CORRECTIONS, STAGING_TABLES, STG_CHANNELS, STG_SALES
 from tillhouse.transforms.channels import channel_performance
 from tillhouse.transforms.sales import PRICING_COLUMNS, STAGED_ORDER_COLUMNS, sales_transactions
 
@@ -23,14 +24,22 @@ def enriched_lines(sources: Sources, days: Days = ALL_DAYS) -> DataFrame:
     return sales_transactions(lines, sources.products("cost_price"), sources.channel_terms(days))
 
 
+def as_applied(release: Release, sources: Sources) -> Sources:
+    """The sources with the corrections that the warehouse has taken in, so that no reload undoes them."""
+    if not release.is_loaded(ORDER_CORRECTIONS):
+        return sources
+    return replace(sources, applied=release.read(ORDER_CORRECTIONS))
+
+
 def stage_sales(load: Load, sources: Sources, days: Days = ALL_DAYS) -> None:
     """Replace `days` in sales staging. A line that comes twice, or is stored on another day, stops the job."""
-    load.replace_days(STG_SALES, enriched_lines(sources, days), days)
+    if days != Days.of([]):
+        load.replace_days(STG_SALES, enriched_lines(as_applied(load, sources), days), days)
 
 
 def stage_channels(load: Load, sources: Sources, days: Days = ALL_DAYS) -> None:
     """Replace `days` in channel staging, each with the channel terms that held on it."""
-    orders = sources.dated_orders("channel", "final_amount", days=days)
+    orders = as_applied(load, sources).dated_orders("channel", "final_amount", days=days)
     load.replace_days(STG_CHANNELS, channel_performance(orders, sources.channel_terms(days)), days)
 
 

@@ -10,6 +10,7 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
 from tillhouse.operators.joins import prefilter
 
@@ -48,3 +49,25 @@ def require_equal_counts(expected: Counter[date], found: Counter[date], problem:
     if differing:
         day = min(differing)
         raise IntegrityError(f"{problem}: expected {expected[day]} rows on {day}, found {found[day]}")
+
+
+def require_columns(table: str, actual: StructType, declared: StructType) -> None:
+    """Fail unless a table that another system wrote has the declared columns, in types that convert safely."""
+    found = {column.name.lower(): column.dataType for column in actual}
+    problems = []
+    for name, expected in ((column.name, column.dataType) for column in declared):
+        if name not in found:
+            problems.append(f"{name} is missing")
+        elif not _fits(found[name], expected):
+            problems.append(f"{name} is {found[name].simpleString()}, not {expected.simpleString()}")
+    if problems:
+        raise IntegrityError(f"{table} differs from its declared schema: {'; '.join(problems)}")
+
+
+def _fits(actual: DataType, declared: DataType) -> bool:
+    """Whether values convert without silent loss. A number that is too large fails when it is read."""
+    if isinstance(actual, IntegralType):
+        return isinstance(declared, (IntegralType, DecimalType))
+    if isinstance(actual, DecimalType):
+        return isinstance(declared, DecimalType) and actual.scale <= declared.scale
+    return actual == declared

@@ -61,12 +61,10 @@ def versions_from_days(
     day: str,
     attributes: Sequence[str],
     absent: Absent = Absent.EXPIRE,
-    issued: DataFrame | None = None,
 ) -> DataFrame:
     """The versions that calling `merge_day` for every calendar day would leave, in one pass.
 
-    `sightings` has one row per member and day, so the calendar bounds each window. A version in `issued`
-    keeps its start even if earlier sightings now lead up to it, so keys derived from starts stay valid.
+    `sightings` has one row per member and day, so the calendar bounds each window.
     """
     in_time = Window.partitionBy(key).orderBy(day)
     last_day = sightings.agg(F.max(day)).scalar()
@@ -74,10 +72,6 @@ def versions_from_days(
     starts = ~state.eqNullSafe(F.lag(state).over(in_time))
     if absent == Absent.EXPIRE:
         starts = starts | (F.datediff(day, F.lag(day).over(in_time)) > 1)
-    if issued is not None:
-        issued_starts = issued.select(key, F.col("from_date").alias(day), F.lit(True).alias("_issued"))
-        sightings = sightings.join(issued_starts, [key, day], "left")
-        starts = starts | F.isnotnull("_issued")
 
     runs = (
         sightings.withColumn("_start", F.when(starts, F.col(day)))

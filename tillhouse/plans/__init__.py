@@ -2,5 +2,6 @@
 
 Each takes a session and the source tables' location, starts from empty tables in a new scratch folder, and
 returns what the jobs stored. Use them to try the jobs on a new source, or to rehearse a rerun or a recovery,
-without touching the real warehouse.
+without touching the real warehouse folder. The two plans that publish to a database do write to the configured
+target, so point it at a spare one.
 """

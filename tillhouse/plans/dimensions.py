@@ -90,7 +90,7 @@ def product_version_history(spark: SparkSession, source: Location) -> DataFrame:
 def load_dim_date(
     spark: SparkSession, source: Location, first: DateLike = CALENDAR_START, last: DateLike = CALENDAR_END
 ) -> DataFrame:
-    """Build the date dimension for a calendar range, widened so that every order's date has a row."""
+    """Build the date dimension for a calendar range, with a row for every order's date outside it as well."""
     sources, store = trial(spark, source)
     store.run(stage_channels, sources)
     store.run(load_calendar, first, last)

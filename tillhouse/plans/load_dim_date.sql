@@ -1,8 +1,7 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(
-        least(min(order_date), DATE '2024-01-01'), greatest(max(order_date), DATE '2027-12-31'), INTERVAL 1 DAY
-    ))::DATE AS d
-    FROM retail_orders
+    SELECT unnest(generate_series(DATE '2024-01-01', DATE '2027-12-31', INTERVAL 1 DAY))::DATE AS d
+    UNION
+    SELECT order_date FROM dated_orders
 )
 SELECT strftime(d, '%Y%m%d')::INT AS date_key, d AS full_date, (dayofweek(d) + 1)::INT AS day_of_week,
     strftime(d, '%a') AS day_name, week(d)::INT AS week_of_year, month(d)::INT AS month,

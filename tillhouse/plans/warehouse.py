@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -9,23 +10,37 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import side_by_side
-from tillhouse.days import DateLike, Days, parse_date
+from tillhouse.days import DateLike, Days
 from tillhouse.functions.calendar import month_key
 from tillhouse.functions.keys import or_unknown
-from tillhouse.functions.money import total
-from tillhouse.jobs.backfill import backfill, backfill_in_steps, build_star
-from tillhouse.jobs.facts import compact_months, load_fact, repair_product_keys
-from tillhouse.jobs.incremental import catch_up
+from tillhouse.functions.money import TOTAL, or_zero, total
+from tillhouse.jobs.backfill import backfill, backfill_in_steps, build_star, prepare_fact_load
+from tillhouse.jobs.facts import compact_months, dimension_keys, load_fact, repair_product_keys
+from tillhouse.jobs.incremental import apply_corrections, catch_up
+from tillhouse.jobs.orders import FACT_ORDERS, ORDER_DIMENSIONS, load_orders
 from tillhouse.jobs.warehouse import load_day, run_warehouse_load, star_join
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.trial import RUN_DATE, trial, trial_settings
+from tillhouse.settings import ChannelRules
 from tillhouse.sources import Location
-from tillhouse.storage import Store
-from tillhouse.tables import DIM_CHANNEL, DIM_DATE, DIM_PRODUCT, FACT_SALES
+from tillhouse.storage import Load, Store
+from tillhouse.tables import DIM_CHANNEL, DIM_DATE, DIM_PRODUCT, FACT_SALES, STG_CHANNELS, STG_SALES
 
 _MEASURES = ("amount", "cost_amount", "profit_amount")
 
 
+class _Rehearsed(Exception):
+    """A failure that a plan brings about in order to rehearse the recovery."""
+
+
+class _KilledInMidStep(Store):
+    """Like a process that is killed: a step's files are written, but neither published nor cleared away."""
+
+    def run(self, job, *args, **kwargs):
+        job(self.begin(), *args, **kwargs)
+        raise _Rehearsed
+
+
 def load_fact_sales_day(spark: SparkSession, source: Location, run_date: DateLike = RUN_DATE) -> DataFrame:
     """Load a day, load its fact again, and return the fact with the ids that its keys point to."""
     sources, store = trial(spark, source)
@@ -47,17 +62,23 @@ def load_warehouse_day(spark: SparkSession, source: Location, run_date: DateLike
 
 
 def publish_warehouse_atomically(spark: SparkSession, source: Location, run_date: DateLike = RUN_DATE) -> DataFrame:
-    """Publish the eve of a day, then the day from two overlapping runs, and return what two readers see.
+    """Publish the eve of a day, let the day's load fail halfway, load it again, and return what two readers see.
 
-    The reader who opened the warehouse `before` those runs still sees the eve alone, with the dimensions of
-    that night. The one who opens it `after` sees both days, each line once.
+    The first attempt dies between the dimensions and the fact. The reader who opens the warehouse then, `before` the
+    second attempt, sees the eve alone with the dimensions of that night. The one who opens it `after` sees both days.
     """
-    settings = trial_settings(spark, source)
-    store = settings.store(spark)
-    run_warehouse_load(spark, settings, parse_date(run_date) - timedelta(1))
+    sources, store = trial(spark, source)
+    day = Days.one(run_date)
+
+    def die_before_the_fact(load: Load) -> None:
+        prepare_fact_load(load, sources, day, day, ChannelRules())
+        raise _Rehearsed
+
+    store.run(load_day, sources, day.first - timedelta(1))
+    with suppress(_Rehearsed):
+        store.run(die_before_the_fact)
     earlier = store.release()
-    nightly_run = partial(run_warehouse_load, spark, settings, run_date)
-    side_by_side(spark, nightly_run, nightly_run)
+    store.run(load_day, sources, run_date)
     before, after = (
         star_join(release, DIM_CHANNEL).withColumn("reader", F.lit(reader))
         for reader, release in (("before", earlier), ("after", store.release()))
@@ -85,8 +106,8 @@ def resume_stopped_backfill(spark: SparkSession, source: Location, stop_on: Date
     sources, store = trial(spark, source)
     run = partial(backfill_in_steps, sources=sources, name="history", days_per_step=400)
     run(store, stop_before=stop_on)
-    # What a killed process leaves behind: the day's files are written, but their load is never committed.
-    load_fact(store.begin(), Days.one(stop_on))
+    with suppress(_Rehearsed):
+        run(_KilledInMidStep(spark, store.root), days_per_step=1)
 
     reopened = Store(spark, store.root)
     run(reopened)
@@ -117,6 +138,49 @@ def catch_up_late_rows(spark: SparkSession, source: Location, cutoff: datetime =
     )
 
 
+def correct_warehouse_days(
+    spark: SparkSession, source: Location, delayed: Days = Days.between("2025-03-01", "2025-04-30")
+) -> DataFrame:
+    """Load all dates, take in the corrections in three deliveries, rerun one night, and return each table's figures.
+
+    The corrections made on the `delayed` days arrive last, after newer ones. Each row is a day and channel, with
+    its orders from channel staging, its lines from sales staging and from the fact, and its channel version.
+    """
+    sources, store = trial(spark, source)
+    store.run(backfill, sources)
+    made = F.to_date("changed_at")
+    for part in (made < delayed.first, made > delayed.last, made.between(delayed.first, delayed.last)):
+        store.run(apply_corrections, sources, delivery=sources.table("order_changes").where(part))
+    store.run(load_day, sources, RUN_DATE)
+
+    release, cell = store.release(), ["order_date", "channel_id"]
+    figures = release.read(STG_CHANNELS).select(*cell, "order_count", F.col("revenue").cast(TOTAL))
+    stored = (("staged", release.read(STG_SALES), "subtotal"), ("fact", star_join(release, DIM_CHANNEL), "amount"))
+    for name, lines, amount in stored:
+        sums = lines.groupBy(*cell).agg(F.count("*").alias(f"{name}_lines"), total(amount).alias(f"{name}_amount"))
+        figures = lookup(figures, sums, cell).withColumns({column: or_zero(column) for column in sums.columns[2:]})
+    keys, _ = dimension_keys(release, release.days(STG_CHANNELS))
+    versions = lookup(keys, release.read(DIM_CHANNEL).select("channel_key", "from_date", "to_date"), "channel_key")
+    return lookup(figures, versions.drop("channel_key"), cell)
+
+
+def load_order_star(
+    spark: SparkSession, source: Location, first: DateLike | None = None, last: DateLike | None = None
+) -> DataFrame:
+    """Load the order star twice, and return each order with the customer, store and employee that it points to."""
+    sources, store = trial(spark, source)
+    store.run(load_orders, sources, Days.between(first, last))
+    store.run(load_orders, sources, Days.between(first, last))
+    release = store.release()
+    orders, shown = release.read(FACT_ORDERS), []
+    for table, attribute in zip(ORDER_DIMENSIONS.values(), ("segment", "region", "team_id")):
+        key, member_id, *_ = table.schema.names
+        orders = lookup(orders, release.read(table).select(key, member_id, attribute), key)
+        shown += [member_id, attribute]
+    names = FACT_ORDERS.schema.names
+    return orders.select(*names[: names.index("status")], *shown, *names[names.index("status") :])
+
+
 def repair_fact_product_keys(spark: SparkSession, source: Location) -> DataFrame:
     """Load all dates, repair the missed product lookups, and return where each repaired line now points."""
     sources, store = trial(spark, source)

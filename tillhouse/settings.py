@@ -66,8 +66,18 @@ def source_location(spark: SparkSession) -> Location:
     return database
 
 
+def staging_location(spark: SparkSession) -> ParquetFolder | Database:
+    """Where another system holds the staging tables: a Parquet folder at `staging.path`, or else a database."""
+    if path := spark.conf.get(f"{PREFIX}staging.path", None):
+        return ParquetFolder(path)
+    database = configured_database(spark, "staging")
+    if database is None:
+        raise ValueError(f"set {PREFIX}staging.path to a folder of tables, or {PREFIX}staging.url to a database")
+    return database
+
+
 def configured_database(spark: SparkSession, role: str) -> Database | None:
-    """The database configured as `source` or `target`, if its `url` is set."""
+    """The database configured as `source`, `staging` or `target`, if its `url` is set."""
     prefix = f"{PREFIX}{role}."
     values = _entries(spark, prefix)
     if "url" not in values:

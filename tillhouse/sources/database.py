@@ -7,7 +7,7 @@ statements that create tables and swap rows inside the database.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Any
 from uuid import uuid4
@@ -15,12 +15,12 @@ from uuid import uuid4
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.days import Days
-from tillhouse.operators.constraints import IntegrityError
+from tillhouse.operators.constraints import require_columns
 from tillhouse.session import is_local
-from tillhouse.sources.dialects import Dialect, dialect_of, quoted
+from tillhouse.sources.dialects import Dialect, day_condition, dialect_of
 from tillhouse.storage import Table
 
 
@@ -66,7 +66,7 @@ class Database:
         """
         name = self._name(table)
         actual = spark.read.jdbc(self.url, name, properties=self._properties).schema
-        _require_columns(table, actual, schema)
+        require_columns(table, actual, schema)
         rows = self._scan(spark, name, self.split_by.get(table) or self.dialect.spread(actual.names)).to(schema)
         texts = [column.name for column in schema if isinstance(column.dataType, StringType)]
         return rows.withColumns({text: F.concat(text, F.lit("")) for text in texts})
@@ -78,7 +78,7 @@ class Database:
     def restricted(self, table: str, key: str, parents: Sequence[str], day: str, days: Days) -> Database:
         """The same database, serving only the rows of `table` whose text `key` a parent table has on `days`."""
         ids = self.dialect.comparable(StructField(key, StringType()))
-        on_days = _sql_condition(days, day)
+        on_days = day_condition(days, day)
         tests = (f"{ids} IN (SELECT {ids} FROM {self._name(parent)} WHERE {on_days})" for parent in parents)
         subset = f"(SELECT * FROM {self._name(table)} WHERE {' OR '.join(tests)}) subset"
         return replace(self, table_names={**self.table_names, table: subset})
@@ -95,25 +95,32 @@ class Database:
             self.execute(spark, *self.dialect.create_table(name, table))
 
     def replace(self, table: Table, rows: DataFrame, days: Days | None = None) -> None:
-        """Make `rows` the content of `days`, or of the whole table, in one database transaction.
+        """Make `rows` the content of `days`, or of the whole table, in one database transaction."""
+        self.replace_together(rows.sparkSession, [(table, rows, days)])
 
-        Tasks fill a side table first, and the database moves its distinct rows over. Readers never see a day
-        missing, and a task that is retried after it has committed doubles nothing. Columns that `rows` omits
-        take their defaults.
+    def replace_together(self, spark: SparkSession, changes: Sequence[tuple[Table, DataFrame, Days | None]]) -> None:
+        """Do several `replace`s in one database transaction.
+
+        Tasks fill a side table for each first, and the database then moves their distinct rows over. Readers never
+        see a day missing or only some tables changed, and a task that is retried after it has committed doubles
+        nothing. Columns that the rows omit take their defaults.
         """
-        spark, name = rows.sparkSession, self._name(table.name)
-        self.create(spark, table)
-        schema = table.columns(*rows.columns)
-        if days is not None:
-            rows = rows.where(days.condition(table.day))
-        scope = "1 = 1" if days is None else _sql_condition(days, table.day)
-        side = f"{name}_{uuid4().hex[:12]}"
-        self.execute(spark, self.dialect.create_side_table(side, schema))
-        try:
-            self.write(rows.to(schema), side)
-            self.execute(spark, f"DELETE FROM {name} WHERE {scope}", self.dialect.copy_distinct(side, name, schema))
-        finally:
-            self.execute(spark, f"DROP TABLE {side}")
+        swap = []
+        with ExitStack() as side_tables:
+            for table, rows, days in changes:
+                self.create(spark, table)
+                name, schema = self._name(table.name), table.columns(*rows.columns)
+                side = f"{name}_{uuid4().hex[:12]}"
+                self.execute(spark, self.dialect.create_side_table(side, schema))
+                side_tables.callback(self.execute, spark, f"DROP TABLE {side}")
+                self.write((rows if days is None else rows.where(days.condition(table.day))).to(schema), side)
+                swap += [self.dialect.clear(name, table, days), self.dialect.copy_distinct(side, name, schema)]
+            self.execute(spark, *swap)
+
+    def count(self, spark: SparkSession, table: Table, days: Days | None = None) -> int:
+        """The rows of a table, or of some of its days, as counted by the database."""
+        scope = "" if days is None else f" WHERE {day_condition(days, table.day)}"
+        return int(self.query(spark, f"SELECT COUNT(*) AS n FROM {self._name(table.name)}{scope}").first()[0])
 
     def execute(self, spark: SparkSession, *statements: str) -> None:
         """Run statements in order. If the database has transactions, all take effect or none."""
@@ -170,34 +177,3 @@ class Database:
 
     def _name(self, table: str) -> str:
         return self.table_names.get(table, table)
-
-
-def _sql_condition(days: Days, day: str) -> str:
-    column = quoted(day)
-    if days.listed is None:
-        bounds = [f"{column} {sign} '{bound}'" for sign, bound in ((">=", days.first), ("<=", days.last)) if bound]
-        return " AND ".join([f"{column} IS NOT NULL", *bounds])
-    dates = ", ".join(f"'{listed}'" for listed in sorted(days.listed - {None}))
-    dated = f"{column} IN ({dates})" if dates else "1 = 0"
-    return f"{dated} OR {column} IS NULL" if None in days.listed else dated
-
-
-def _require_columns(table: str, actual: StructType, declared: StructType) -> None:
-    found = {column.name.lower(): column.dataType for column in actual}
-    problems = []
-    for name, expected in ((column.name, column.dataType) for column in declared):
-        if name not in found:
-            problems.append(f"{name} is missing")
-        elif not _fits(found[name], expected):
-            problems.append(f"{name} is {found[name].simpleString()}, not {expected.simpleString()}")
-    if problems:
-        raise IntegrityError(f"{table} differs from its declared schema: {'; '.join(problems)}")
-
-
-def _fits(actual: DataType, declared: DataType) -> bool:
-    """Whether values convert without silent loss. A number that is too large fails when it is read."""
-    if isinstance(actual, IntegralType):
-        return isinstance(declared, (IntegralType, DecimalType))
-    if isinstance(actual, DecimalType):
-        return isinstance(declared, DecimalType) and actual.scale <= declared.scale
-    return actual == declared

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from tillhouse.days import Days
 from tillhouse.storage import Table
 
 
@@ -14,6 +15,17 @@ def quoted(*names: str) -> str:
     return ", ".join(f'"{name}"' for name in names)
 
 
+def day_condition(days: Days, day: str) -> str:
+    """The SQL test whether the column `day` is one of `days`."""
+    column = quoted(day)
+    if days.listed is None:
+        bounds = [f"{column} {sign} '{bound}'" for sign, bound in ((">=", days.first), ("<=", days.last)) if bound]
+        return " AND ".join([f"{column} IS NOT NULL", *bounds])
+    dates = ", ".join(f"'{listed}'" for listed in sorted(days.listed - {None}))
+    dated = f"{column} IN ({dates})" if dates else "1 = 0"
+    return f"{dated} OR {column} IS NULL" if None in days.listed else dated
+
+
 class Dialect:
     """Standard SQL, for databases without a dialect of their own here."""
 
@@ -22,6 +34,9 @@ class Dialect:
     type_names: Mapping[str, str] = {"string": "VARCHAR(32000)", "timestamp_ntz": "TIMESTAMP"}
     # What the part of a table name before the dot is called, if the database does not create it by itself.
     namespace: str | None = None
+    # Unlike TRUNCATE, a DELETE leaves readers their snapshot until its transaction commits.
+    empty_table = "DELETE FROM {name}"
+    delete_rows = "DELETE FROM {name} WHERE {condition}"
 
     def create_table(self, name: str, table: Table) -> list[str]:
         """The statements that create a table with its key and column defaults."""
@@ -33,6 +48,12 @@ class Dialect:
         """The statement that creates a table without key or defaults, for Spark's tasks to fill."""
         return f"CREATE TABLE {name} {self._definition(Table(name, schema))}"
 
+    def clear(self, name: str, table: Table, days: Days | None = None) -> str:
+        """The statement that empties a table, or some of its days."""
+        if days is None:
+            return self.empty_table.format(name=name)
+        return self.delete_rows.format(name=name, condition=day_condition(days, table.day))
+
     def copy_distinct(self, side: str, name: str, schema: StructType) -> str:
         """The statement that adds each different row of a side table to a table."""
         values = ", ".join(map(self.comparable, schema))
@@ -97,6 +118,9 @@ class ClickHouse(Dialect):
     has_transactions = False
     type_names = {"string": "String", "date": "Date32", "timestamp": "DateTime64(6)", "timestamp_ntz": "DateTime64(6)"}
     namespace = "DATABASE"
+    empty_table = "TRUNCATE TABLE {name}"
+    # The deletion must have finished on all replicas before the new rows are counted.
+    delete_rows = "ALTER TABLE {name} DELETE WHERE {condition} SETTINGS mutations_sync = 2"
 
     def spread(self, columns: Sequence[str]) -> str:
         return f"cityHash64({quoted(columns[0])})"

@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.constraints import require_columns
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
 
 # RFC 4180: a header line, and quotes doubled inside quoted fields. Spaces belong to the value.
@@ -21,12 +22,20 @@ _CSV_DIALECT = {
 
 @dataclass(frozen=True)
 class ParquetFolder:
-    """Tables stored as `<path>/<table>.parquet`, each one file or a folder of files."""
+    """Tables stored as `<path>/<table>.parquet`, each one file or a folder of files.
+
+    With `checked`, a column that is missing or has an unsafe type is refused before any row is read.
+    """
 
     path: str
+    checked: bool = False
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        return spark.read.schema(schema).parquet(f"{self.path}/{table}.parquet")
+        if not self.checked:
+            return spark.read.schema(schema).parquet(f"{self.path}/{table}.parquet")
+        rows = spark.read.parquet(f"{self.path}/{table}.parquet")
+        require_columns(table, rows.schema, schema)
+        return rows.to(schema)
 
     def stream(self, spark: SparkSession, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as they appear, at most `files_per_batch` at a time."""

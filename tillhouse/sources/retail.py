@@ -30,6 +30,11 @@ class TableReader(Protocol):
 Location = str | os.PathLike | TableReader
 
 
+def reader_of(location: Location) -> TableReader:
+    """A plain path means a `ParquetFolder`."""
+    return ParquetFolder(os.fspath(location)) if isinstance(location, (str, os.PathLike)) else location
+
+
 def recorded_by(moment: str) -> Column:
     """Whether the source had stored a row by an ISO timestamp, that instant included."""
     return F.col("recorded_at") <= F.lit(moment).cast(TIME)
@@ -41,7 +46,7 @@ class Sources:
 
     `current_channels` is for sources that keep no nightly channel snapshots: today's channel list then
     holds for every day. With `corrected`, orders are as their log of corrections leaves them, and with `edited`
-    so is the catalog.
+    so is the catalog. `applied` holds corrections that count whether or not the source's log still has them.
     """
 
     spark: SparkSession
@@ -50,6 +55,7 @@ class Sources:
     corrected: bool = False
     edited: bool = False
     recorded_through: Mapping[str, str] = field(default_factory=dict)
+    applied: DataFrame | None = None
 
     def with_corrections(self) -> Sources:
         """The same sources with the log of order corrections applied to the orders."""
@@ -65,7 +71,7 @@ class Sources:
         columns = tuple(dict.fromkeys(columns or declared.names))
         moment = self.recorded_through.get(name)
         needed = dict.fromkeys((*columns, "recorded_at") if moment else columns)
-        rows = self._reader.read(self.spark, name, StructType([declared[column] for column in needed]))
+        rows = reader_of(self.location).read(self.spark, name, StructType([declared[column] for column in needed]))
         return rows.where(recorded_by(moment)).select(*columns) if moment else rows
 
     def orders(self, *columns: str) -> DataFrame:
@@ -96,9 +102,10 @@ class Sources:
         return join_distinct(items, orders.where(days.condition("order_date")), "order_id")
 
     def orders_and_items(self, order_columns: Sequence[str], item_columns: Sequence[str]) -> list[DataFrame]:
-        """`orders` and `items`, both with `order_id`, laid out to be joined or grouped by it."""
+        """`orders`, and the `items` that have an `order_id`, laid out to be joined or grouped by it."""
         orders = self._as_corrected(self.table("retail_orders", "order_id", *order_columns))
-        return distinct_by("order_id", orders, self.table("order_items", "item_id", "order_id", *item_columns))
+        items = self.table("order_items", "item_id", "order_id", *item_columns)
+        return distinct_by("order_id", orders, items.where(F.isnotnull("order_id")))
 
     def products(self, *columns: str) -> DataFrame:
         """The catalog: `product_id` and `columns`."""
@@ -113,10 +120,14 @@ class Sources:
             return self.table("channels")
         return self.table("channel_snapshots").where(days.condition("snapshot_date"))
 
+    def _correction_logs(self) -> list[DataFrame]:
+        logs = [self.table("order_changes")] if self.corrected else []
+        return logs if self.applied is None else [*logs, self.applied]
+
     def _as_corrected(self, orders: DataFrame) -> DataFrame:
-        if not self.corrected:
+        if not (logs := self._correction_logs()):
             return orders
-        changes = self.table("order_changes").withColumn("recorded_at", F.col("changed_at"))
+        changes = reduce(DataFrame.unionByName, logs).withColumn("recorded_at", F.col("changed_at"))
         return apply_changes(orders, changes, "order_id").select(*orders.columns)
 
     def _delivered_items(self, days: Days, *columns: str) -> DataFrame:
@@ -124,15 +135,12 @@ class Sources:
         columns = ("item_id", "order_id", *columns)
         if days == ALL_DAYS:
             return self.table("order_items", *columns)
-        headers = ("retail_orders", "order_changes") if self.corrected else ("retail_orders",)
-        if isinstance(self.location, Database):
-            database = self.location.restricted("order_items", "order_id", headers, "order_date", days)
+        on_days = days.condition("order_date")
+        # A database can pick the lines itself, unless orders belong to the days by corrections that it may not hold.
+        if isinstance(self.location, Database) and (self.applied is None or self.applied.where(on_days).isEmpty()):
+            parents = ("retail_orders", "order_changes") if self.corrected else ("retail_orders",)
+            database = self.location.restricted("order_items", "order_id", parents, "order_date", days)
             return replace(self, location=database).table("order_items", *columns)
-        orders = reduce(DataFrame.union, (self.table(name, "order_id", "order_date") for name in headers))
-        return prefilter(self.table("order_items", *columns), orders.where(days.condition("order_date")), "order_id")
-
-    @property
-    def _reader(self) -> TableReader:
-        if isinstance(self.location, (str, os.PathLike)):
-            return ParquetFolder(os.fspath(self.location))
-        return self.location
+        headers = [self.table("retail_orders", "order_id", "order_date"), *self._correction_logs()]
+        orders = reduce(DataFrame.union, (rows.where(on_days).select("order_id") for rows in headers))
+        return prefilter(self.table("order_items", *columns), orders, "order_id")

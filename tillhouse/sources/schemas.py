@@ -133,4 +133,11 @@ SOURCE_SCHEMAS = {
         target_conversion_rate=RATE,
         target_avg_order=MONEY,
     ),
+    "rate_targets": columns(
+        target_id=TEXT, target_upsell_rate=RATE, target_customer_satisfaction=RATE, target_roi=RATE
+    ),
+    "visit_counts": columns(
+        count_id=BIGINT, visit_date=DATE, channel=BIGINT, store_id=TEXT, employee_id=TEXT, visits=INT
+    ),
+    "order_ratings": columns(rating_id=BIGINT, order_id=TEXT, score=INT, rated_at=TIME),
 }

@@ -1,4 +1,4 @@
-"""Small text files on whichever file system Hadoop finds behind a path."""
+"""Folders and small text files on whichever file system Hadoop finds behind a path."""
 
 from __future__ import annotations
 
@@ -9,6 +9,11 @@ from uuid import uuid4
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+SINGLE_WRITER = "spark.tillhouse.singleWriter"
+
+# The file systems on which a file can be put in place in one step that refuses to replace another.
+_EXCLUSIVE_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs", "abfs", "abfss")
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system for a path, and the path in its full form."""
@@ -39,9 +44,26 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that is not in use."""
+    file_system, location = resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(resolve(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the running job has made itself."""
+    file_system, location = resolve(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def create_once(spark: SparkSession, path: str, text: str) -> bool:
     """Make a file appear with its whole content, unless it exists. Of two racing callers one gets `True`."""
     file_system, target = resolve(spark, path)
+    scheme = target.toUri().getScheme()
+    if scheme not in _EXCLUSIVE_SCHEMES and spark.conf.get(SINGLE_WRITER, None) != "true":
+        raise ValueError(f"{scheme} cannot keep overlapping loads apart; run them singly and set {SINGLE_WRITER}=true")
     draft = target.suffix(f".{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
@@ -49,8 +71,8 @@ def create_once(spark: SparkSession, path: str, text: str) -> bool:
     finally:
         stream.close()
     try:
-        if target.toUri().getScheme() != "file":
-            return file_system.rename(draft, target)
+        if scheme != "file":
+            return not file_system.exists(target) and file_system.rename(draft, target)
         # A POSIX rename would replace the target, whereas a link refuses to.
         os.link(draft.toUri().getPath(), target.toUri().getPath())
         return True

@@ -34,8 +34,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield copy
     finally:
-        file_system, own_copy = files.resolve(rows.sparkSession, folder)
-        file_system.delete(own_copy, True)
+        files.remove(rows.sparkSession, folder)
 
 
 def _copy(rows: DataFrame, folder: str) -> DataFrame:

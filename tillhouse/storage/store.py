@@ -1,9 +1,8 @@
 """Safe replacement of days and tables on plain Parquet files.
 
-Spark writes each result to a new folder. The result is checked there, and becomes visible when a numbered
-release file names it. A release lists, for every table, which folder holds which days. Since no file is
-changed or removed, a failed load leaves nothing to repair, a job can replace the table it is reading, and
-several tables change in one step.
+Spark writes each result aside, where it is checked, and it then moves to a new folder of its table. It becomes
+visible when the next release file, which lists the current folders of all tables, names it. So a job can replace
+the table it is reading, several tables change in one step, and a load that fails only has to remove what it wrote.
 
     <root>/_releases/0000000007.json
     <root>/fact_sales/<write id>/stored_month=2025-01/part-*.parquet
@@ -13,9 +12,10 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from copy import deepcopy
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.days import Days, rows_per_day
+from tillhouse.days import Days
 from tillhouse.operators.constraints import IntegrityError, require_disjoint, require_unique
 from tillhouse.storage import files
 from tillhouse.storage.layout import UNDATED, Arrange, day_folder, write_parquet
@@ -37,24 +37,36 @@ logger = logging.getLogger(__name__)
 
 # The content of a release file: its "tables" and its "marks", each by name.
 type _State = dict[str, dict[str, Any]]
+# The smallest and the largest of some ids.
+type IdRange = Sequence[str]
+
+_UNCHECKED = "_unchecked"
 
 
 class ConcurrentLoad(RuntimeError):
-    """Another load changed the same table after this one began."""
+    """Another load was published after this one began."""
 
 
 @dataclass(frozen=True)
 class _Write:
-    """One Spark write: its row count on each day it still holds, and the days that later writes took over."""
+    """One Spark write: its row count on each day it still holds, and the days that later writes took over.
+
+    `ids` has the range of the table's `id_column` in each of its month folders.
+    """
 
     folder: str
     folder_per: str | None = None
     days: dict[date | None, int] = field(default_factory=dict)
     replaced: frozenset[date | None] = frozenset()
+    ids: dict[str, IdRange] = field(default_factory=dict)
 
     def path(self, day: date | None) -> str:
         return f"{self.folder}/{day_folder(self.folder_per, day)}"
 
+    def may_hold(self, day: date | None, ids: IdRange | None) -> bool:
+        held = self.ids.get(day_folder(self.folder_per, day))
+        return not (held and ids) or (held[0] <= ids[1] and ids[0] <= held[1])
+
     def without(self, days: Days) -> _Write:
         held = {day: rows for day, rows in self.days.items() if day not in days}
         return replace(self, days=held, replaced=self.replaced | (self.days.keys() - held.keys()))
@@ -65,6 +77,7 @@ class _Write:
             "folder_per": self.folder_per,
             "days": {str(day or UNDATED): rows for day, rows in self.days.items()},
             "replaced": sorted(str(day or UNDATED) for day in self.replaced),
+            "ids": self.ids,
         }
 
     @classmethod
@@ -73,7 +86,8 @@ class _Write:
             return None if day == UNDATED else date.fromisoformat(day)
 
         days = {parse(day): rows for day, rows in entry["days"].items()}
-        return cls(entry["folder"], entry["folder_per"], days, frozenset(map(parse, entry["replaced"])))
+        replaced = frozenset(map(parse, entry["replaced"]))
+        return cls(entry["folder"], entry["folder_per"], days, replaced, entry.get("ids", {}))
 
 
 class Release:
@@ -86,9 +100,12 @@ class Release:
         self.spark, self.root, self.number = spark, root, number
         self._adopt(self._stored_state(number))
 
-    def read(self, table: Table, days: Days | None = None) -> DataFrame:
-        """The table, or some of its days; only the folders that hold those days are opened."""
-        return self._read(table, self._writes.get(table.name, []), days)
+    def read(self, table: Table, days: Days | None = None, ids: IdRange | None = None) -> DataFrame:
+        """The table, or some of its days; only the folders that hold those days are opened.
+
+        With `ids`, months that hold no id in that range are left out as well.
+        """
+        return self._read(table, self._writes.get(table.name, []), days, ids)
 
     def row_counts(self, table: Table, within: Days | None = None) -> Counter[date | None]:
         """A dated table's rows per day, as counted in its files when they were written. No job is run."""
@@ -140,10 +157,11 @@ class Release:
         }
         return {"tables": tables, "marks": deepcopy(self.marks)}
 
-    def _read(self, table: Table, writes: list[_Write], days: Days | None = None) -> DataFrame:
+    def _read(self, table: Table, writes: list[_Write], days: Days | None, ids: IdRange | None) -> DataFrame:
         paths_by_exclusion: dict[frozenset[date | None], list[str]] = {}
         for write in writes:
-            paths = {write.path(day) for day in write.days if days is None or day in days}
+            wanted = (day for day in write.days if days is None or day in days)
+            paths = {write.path(day) for day in wanted if write.may_hold(day, ids)}
             excluded = frozenset(day for day in write.replaced if write.path(day) in paths)
             for path in sorted(paths) if table.day else [write.folder]:
                 paths_by_exclusion.setdefault(excluded, []).append(f"{self.root}/{path}")
@@ -171,6 +189,7 @@ class Load(Release):
     def __init__(self, spark: SparkSession, root: str, number: int):
         super().__init__(spark, root, number)
         self._base = self._state()
+        self._own_folders: list[str] = []
 
     def create(self, *tables: Table) -> None:
         """Create missing tables empty. Existing ones are left alone, but must have the declared columns."""
@@ -196,32 +215,25 @@ class Load(Release):
         kept = [rest for write in self._writes[table.name] if (rest := write.without(days)).days]
         self._add(table, rows, kept, within=days, arrange=arrange)
 
-    def restore(self, number: int) -> None:
-        """Undo everything since an earlier release. No data is copied, and the undone releases stay readable."""
-        if not 1 <= number <= self.number:
-            raise ValueError(f"{self.root} has releases 1 to {self.number}, not {number}")
-        self._adopt(self._stored_state(number))
-        expired = sorted(folder for folder in self.folders() if not files.exists(self.spark, folder))
-        if expired:
-            raise IntegrityError(f"release {number} needs folders that no longer exist, such as {expired[0]}")
-
     def commit(self) -> None:
-        """Publish everything written since the load began. A load that changed nothing writes nothing.
-
-        Loads that committed meanwhile are kept, provided that they changed other tables and marks.
-        """
+        """Publish everything written since the load began. A load that changed nothing writes nothing."""
         state = self._state()
         if state == self._base:
             return
-        number, base = self.number + 1, self._base
-        while not files.create_once(self.spark, _release_file(self.root, number), json.dumps(state, sort_keys=True)):
-            theirs = self._stored_state(number)
-            state = {part: _combine(base[part], state[part], theirs[part]) for part in state}
-            number, base = number + 1, theirs
-        self.number, self._base = number, state
-        self._adopt(state)
+        # If publishing breaks off, the release may exist all the same, so its folders must then be left in place.
+        written, self._own_folders = self._own_folders, []
+        pointer = _release_file(self.root, self.number + 1)
+        if not files.create_once(self.spark, pointer, json.dumps(state, sort_keys=True)):
+            self._own_folders = written
+            raise ConcurrentLoad(f"another load has changed {self.root}")
+        self.number, self._base = self.number + 1, state
         logger.info("committed release %d of %s", self.number, self.root)
 
+    def abandon(self) -> None:
+        """Remove the folders that this load has written and not published."""
+        while self._own_folders:
+            files.remove(self.spark, self._own_folders.pop())
+
     def _add(
         self,
         table: Table,
@@ -230,36 +242,38 @@ class Load(Release):
         within: Days | None = None,
         arrange: Arrange = Arrange.BY_DAY,
     ) -> DataFrame:
-        """Write rows aside and check them there; only then do they join `kept` as the table's content."""
-        folder = f"{table.name}/{uuid4().hex}"
-        write_parquet(table, table.conform(rows), f"{self.root}/{folder}", arrange)
-        written = self._scan(table, [f"{self.root}/{folder}"])
+        """Write rows aside and check them there; only then do they enter the table's folder and join `kept`."""
+        name = uuid4().hex
+        aside, folder = f"{self.root}/{_UNCHECKED}/{name}", f"{table.name}/{name}"
+        self._own_folders += [aside, f"{self.root}/{folder}"]
+        write_parquet(table, table.conform(rows), aside, arrange)
         # A key that includes the date cannot collide with the days that a replacement keeps.
         rivals = [] if within and table.day in table.key else kept
-        days, *_ = side_by_side(
-            self.spark,
-            lambda: rows_per_day(written, table.day) if table.day else {},
-            *self._key_checks(table, written, rivals),
-        )
-        strays = [] if within is None else sorted(str(day) for day in days if day not in within)
+        write = self._checked(table, self._scan(table, [aside]), folder, rivals)
+        strays = [] if within is None else sorted(str(day) for day in write.days if day not in within)
         if strays:
             raise IntegrityError(f"{table.name} was given rows outside the days to replace, such as {strays[0]}")
-        if days:
-            kept = [*kept, _Write(folder, table.folder_per, days)]
-            logger.info("wrote %d rows on %d days to %s", sum(days.values()), len(days), table.name)
-        elif not table.day and not (kept and written.isEmpty()):
-            kept = [*kept, _Write(folder)]
+        files.move(self.spark, aside, f"{self.root}/{folder}")
+        written = self._scan(table, [f"{self.root}/{folder}"])
+        if write.days or (not table.day and not (kept and written.isEmpty())):
+            kept = [*kept, write]
+            logger.info("wrote %s", folder)
         self._writes[table.name] = kept
         return written
 
-    def _key_checks(self, table: Table, written: DataFrame, rivals: list[_Write]) -> list[Callable[[], None]]:
+    def _checked(self, table: Table, rows: DataFrame, folder: str, rivals: list[_Write]) -> _Write:
+        """Describe new rows, and refuse them if a key repeats among them or is held by one of `rivals`."""
         if not (table.key and table.check_key):
-            return []
-        checks = [partial(require_unique, written, table.key, f"{table.name} would hold a key twice, or a null key")]
+            return _describe(table, rows, folder)
+        write, _ = side_by_side(
+            self.spark,
+            partial(_describe, table, rows, folder),
+            partial(require_unique, rows, table.key, f"{table.name} would hold a key twice, or a null key"),
+        )
         if rivals:
-            stored = self._read(table, rivals)
-            checks.append(partial(require_disjoint, written, stored, table.key, f"{table.name} already holds a key"))
-        return checks
+            stored = self._read(table, rivals, None, _span(*write.ids.values()))
+            require_disjoint(rows, stored, table.key, f"{table.name} already holds a key")
+        return write
 
 
 class Store:
@@ -281,16 +295,17 @@ class Store:
         return Load(self.spark, self.root, self._newest())
 
     def run[Result](self, job: Callable[..., Result], *args: Any, attempts: int = 3, **kwargs: Any) -> Result:
-        """Call `job(load, ...)` and commit. If another load changes the same table first, run the job again."""
+        """Call `job(load, ...)` and commit. If another load is published first, run the job again."""
         while True:
             load = self.begin()
-            result = job(load, *args, **kwargs)
             try:
+                result = job(load, *args, **kwargs)
                 load.commit()
                 return result
-            except ConcurrentLoad:
+            except Exception as failure:
+                load.abandon()
                 attempts -= 1
-                if attempts <= 0:
+                if attempts <= 0 or not isinstance(failure, ConcurrentLoad):
                     raise
                 logger.warning("another load overtook this one in %s; starting over", self.root)
 
@@ -301,9 +316,10 @@ class Store:
         newest = self._newest()
         releases = [self.release(number) for number in range(newest, max(newest - keep_releases, 0), -1)]
         used = set().union(*(release.folders() for release in releases))
-        tables = [f"{self.root}/{name}" for name in self.release(newest).table_names()]
+        names = files.list_names(self.spark, self.root)
+        tables = [f"{self.root}/{name}" for name in names if name == _UNCHECKED or not name.startswith("_")]
         present = (f"{table}/{name}" for table in tables for name in files.list_names(self.spark, table))
-        return [folder for folder in present if folder not in used]
+        return [folder for folder in present if re.search("/[0-9a-f]{32}$", folder) and folder not in used]
 
     def _newest(self) -> int:
         """Releases are numbered without gaps, so a few probes find the last however many a stream has added."""
@@ -321,9 +337,18 @@ def _release_file(root: str, number: int) -> str:
     return f"{root}/_releases/{number:010d}.json"
 
 
-def _combine(base: dict[str, Any], ours: dict[str, Any], theirs: dict[str, Any]) -> dict[str, Any]:
-    """Apply our changes since `base` to their entries, unless both sides changed the same one."""
-    changed = {name for name in base | ours if ours.get(name) != base.get(name)}
-    if clashes := sorted(name for name in changed if theirs.get(name) != base.get(name)):
-        raise ConcurrentLoad(f"another load has changed {', '.join(clashes)}")
-    return {name: theirs[name] for name in theirs.keys() - changed} | {name: ours[name] for name in changed & set(ours)}
+def _describe(table: Table, rows: DataFrame, folder: str) -> _Write:
+    """Count new rows by day, and find the range of their ids in each month."""
+    if not table.day:
+        return _Write(folder)
+    write, ids = _Write(folder, table.folder_per), F.col(table.id_column) if table.id_column else F.lit(None)
+    for day, count, *ends in rows.groupBy(table.day).agg(F.count("*"), F.min(ids), F.max(ids)).collect():
+        write.days[day] = count
+        if None not in ends:
+            month = day_folder(table.folder_per, day)
+            write.ids[month] = _span(ends, write.ids.get(month, ends))
+    return write
+
+
+def _span(*ranges: IdRange) -> IdRange | None:
+    return [min(low for low, _ in ranges), max(high for _, high in ranges)] if ranges else None

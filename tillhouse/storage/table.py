@@ -8,7 +8,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,11 @@ class Table:
         """The columns by which rows are sorted within files."""
         return tuple(dict.fromkeys((self.day, *self.key))) if self.day else self.key
 
+    @property
+    def id_column(self) -> str | None:
+        """The first column of the key, if it is a text id."""
+        return self.key[0] if self.key and self.schema[self.key[0]].dataType == StringType() else None
+
     def columns(self, *names: str) -> StructType:
         """A part of the schema."""
         return StructType([self.schema[name] for name in names])

@@ -105,8 +105,9 @@ def match_lines(load: Load, batch: DataFrame) -> None:
 
     lines = batch.where(F.isnotnull("item_id")).select(*_LINE_COLUMNS)
     headers = prefilter(load.read(ORDER_HEADERS, _days_around(lines)), lines, "order_id")
-    (lines,) = distinct_by("order_id", lines)
-    insert_new(load, ARRIVED_LINES, _with_outcome(lines, headers))
+    (attached,) = distinct_by("order_id", lines.where(F.isnotnull("order_id")))
+    unattached = lines.where(F.isnull("order_id")).distinct().withColumn("matched", F.lit(False))
+    insert_new(load, ARRIVED_LINES, _with_outcome(attached, headers).unionByName(unattached, allowMissingColumns=True))
 
 
 def _with_outcome(lines: DataFrame, headers: DataFrame) -> DataFrame:

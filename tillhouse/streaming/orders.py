@@ -101,13 +101,15 @@ def stream_corrected_revenue(spark: SparkSession, source: str, options: StreamOp
 
 
 def _add_to_totals(load: Load, table: Table, added: DataFrame, days: Days) -> None:
-    """Add orders and revenue to the rows of `days` that agree with them in all other columns."""
+    """Add orders and revenue to the rows of `days` with the same key. Other columns take their newest value."""
     if days.listed:
-        group = [name for name in table.schema.names if name not in ("order_count", "revenue")]
+        others = [name for name in table.schema.names if name not in (*table.key, "order_count", "revenue")]
+        newest = (F.max_by(name, "is_added").alias(name) for name in others)
         totals = (
             load.read(table, days)
-            .unionByName(table.conform(added))
-            .groupBy(*group)
-            .agg(F.sum("order_count").alias("order_count"), total("revenue").alias("revenue"))
+            .withColumn("is_added", F.lit(False))
+            .unionByName(table.conform(added).withColumn("is_added", F.lit(True)))
+            .groupBy(*table.key)
+            .agg(F.sum("order_count").alias("order_count"), total("revenue").alias("revenue"), *newest)
         )
         load.replace_days(table, totals, days)

@@ -1,7 +1,7 @@
 """The staging tables and the star schema."""
 
 from tillhouse.functions.money import MONEY, RATE
-from tillhouse.sources.schemas import BIGINT, DATE, INSTANT, INT, TEXT, columns
+from tillhouse.sources.schemas import BIGINT, DATE, INSTANT, INT, SOURCE_SCHEMAS, TEXT, columns
 from tillhouse.storage import Table
 
 CHANNEL_ATTRIBUTES = dict(
@@ -76,9 +76,9 @@ DIM_CHANNEL = Table(
 
 DIM_PRODUCT = Table(
     "dim_product",
-    columns(product_key=TEXT, product_id=TEXT, **PRODUCT_ATTRIBUTES, is_new=INT, update_date=DATE),
+    columns(product_key=TEXT, product_id=TEXT, **PRODUCT_ATTRIBUTES, is_new=INT, update_date=DATE, is_delisted=INT),
     key=("product_id",),
-    defaults={"is_new": "0", "update_date": "NULL"},
+    defaults={"is_new": "0", "update_date": "NULL", "is_delisted": "0"},
 )
 
 DIM_DATE = Table(
@@ -122,5 +122,8 @@ FACT_SALES = Table(
     check_key=False,
 )
 
+# The latest change of each order that a load has applied. Every later load sees the orders with these changes.
+ORDER_CORRECTIONS = Table("order_corrections", SOURCE_SCHEMAS["order_changes"], key=("order_id",), check_key=False)
+
 STAGING_TABLES = (STG_SALES, STG_CHANNELS)
 STAR_TABLES = (DIM_CHANNEL, DIM_PRODUCT, DIM_DATE, FACT_SALES)
