@@ -10,14 +10,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.models.training import dealt_out
 from tillhouse.storage import materialize
 
 HASHED_FEATURES = 1 << 12
 PROBABILITY_DIGITS = 6
 
-# Two partial sums add up alike in either order, so with sorted rows every run fits exactly the same model.
-_TRAINING_PARTITIONS = 2
-
 
 def in_steps(value: Column, step: float) -> Column:
     """Round a numeric feature to multiples of `step`, with null as 0."""
@@ -38,8 +36,8 @@ def with_probability(
     prior = training.sparkSession.range(2, numPartitions=1).select(F.col("id").alias(label), F.lit(1).alias("_weight"))
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(inputs), outputCol="features")
     learner = LogisticRegression(labelCol=label, weightCol="_weight", family="binomial", regParam=1e-3, tol=1e-5)
-    examples = combinations.unionByName(prior, allowMissingColumns=True).repartition(_TRAINING_PARTITIONS, *inputs)
-    model = learner.fit(hasher.transform(examples.sortWithinPartitions(*examples.columns)))
+    examples = dealt_out(combinations.unionByName(prior, allowMissingColumns=True), *combinations.columns)
+    model = learner.fit(hasher.transform(examples))
     probability = F.round(vector_to_array("probability")[1], PROBABILITY_DIGITS)
     predictions = model.transform(hasher.transform(scored.withColumns(inputs)))
     return predictions.select(*scored.columns, probability.alias(name))

@@ -7,49 +7,34 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
+from tillhouse.models.training import dealt_out
 from tillhouse.storage import materialize
 
-GRID_STEPS = 32
 SEEDS = (1, 2, 3)
 
-_TRAINING_PARTITIONS = 4
-
 
 def with_cluster(rows: DataFrame, name: str, axes: Sequence[Column], clusters: int) -> DataFrame:
     """Add each row's cluster in the space of `axes`, each scaled to variance 1, numbered along the first axis.
 
-    Rows are pooled in the cells of a fixed grid and k-means runs on the weighted cells, so its iterations cost
-    the same for any number of rows. Every row is then assigned to its own nearest centre.
+    K-means runs on all distinct points, each weighted by the number of its rows.
     """
-    # Decimals add up to the same sum in any order, which keeps the cells, and so the result, repeatable.
-    axes = [axis.cast("decimal(18,6)") for axis in axes]
-    extents = rows.agg(*map(_extent, axes)).first()
-    if not any(extent.deviation for extent in extents):
+    deviations = rows.agg(*(F.round(F.stddev_pop(axis), 6) for axis in axes)).first()
+    if not any(deviations):
         return rows.withColumn(name, F.lit(0))
 
-    cell = F.array(*(F.width_bucket(axis, F.lit(e.low), F.lit(e.high), GRID_STEPS) for axis, e in zip(axes, extents)))
-    centre = _standardized([F.avg(axis) for axis in axes], extents)
-    cells = materialize(rows.groupBy(cell.alias("cell")).agg(centre, F.count("*").alias("weight")))
-    model = _best_fit(cells.repartition(_TRAINING_PARTITIONS, "cell").sortWithinPartitions("cell"), clusters)
+    point = F.array(*(axis / deviation if deviation else F.lit(0.0) for axis, deviation in zip(axes, deviations)))
+    points = materialize(rows.groupBy(point.alias("point")).agg(F.count("*").alias("weight")))
+    model = _best_fit(dealt_out(points, "point").withColumn("features", array_to_vector("point")), clusters)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     in_order = sorted(range(len(centres)), key=centres.__getitem__)
     number = F.array_position(F.lit(in_order), F.col("prediction")).cast("int") - 1
-    return model.transform(rows.select("*", _standardized(axes, extents))).select(*rows.columns, number.alias(name))
-
-
-def _extent(axis: Column) -> Column:
-    deviation = F.round(F.stddev_pop(axis), 6)
-    return F.struct(F.min(axis).alias("low"), F.max(axis).alias("high"), deviation.alias("deviation"))
-
-
-def _standardized(values: Sequence[Column], extents: Sequence[Row]) -> Column:
-    scaled = [value / extent.deviation if extent.deviation else F.lit(0.0) for value, extent in zip(values, extents)]
-    return array_to_vector(F.array(*scaled)).alias("features")
+    assigned = model.transform(rows.withColumn("features", array_to_vector(point)))
+    return assigned.select(*rows.columns, number.alias(name))
 
 
 def _best_fit(points: DataFrame, clusters: int) -> KMeansModel:
