@@ -94,6 +94,9 @@ class _Maker(random.Random):
             "stores": [self.store(n) for n in range(1, 6)],
             "employees": [self.employee(n) for n in range(1, 12)],
             "monthly_targets": [self.target(n) for n in range(250)],
+            "rate_targets": [self.rate_target(n) for n in range(40, 260)],
+            "visit_counts": self.redelivered([self.visit_count(n) for n in range(200)]),
+            "order_ratings": self.redelivered([self.rating(n) for n in range(200)]),
         }
 
     def maybe(self, *values):
@@ -238,3 +241,21 @@ class _Maker(random.Random):
             "target_conversion_rate": self.maybe("0", "0.25"),
             "target_avg_order": self.money(),
         }
+
+    def rate_target(self, n: int) -> dict:
+        names = ("target_upsell_rate", "target_customer_satisfaction", "target_roi")
+        return {"target_id": f"T{n}"} | {name: self.maybe("0", "0.25", "4") for name in names}
+
+    def visit_count(self, n: int) -> dict:
+        return {
+            "count_id": n,
+            "visit_date": self.maybe(*DAYS),
+            "channel": self.maybe(1, 2, 99),
+            "store_id": self.some_id("S", 5),
+            "employee_id": self.some_id("E", 10),
+            "visits": self.maybe(0, 7, 2**31 - 1),
+        }
+
+    def rating(self, n: int) -> dict:
+        score = self.maybe(-1, 0, 1, 3, 5, 6)
+        return {"rating_id": n, "order_id": self.some_id("O", 290), "score": score, "rated_at": self.moment(None)}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
@@ -36,21 +36,28 @@ def daily_distinct_keys(spark: SparkSession, source: Location) -> DataFrame:
     `new_products` counts the products that were on no earlier line.
     """
     sources = Sources(spark, source)
-    lines = with_channel(sources.lines("channel", "product_id"), sources.channel_terms())
-    ids = ("channel_id", "order_id", "product_id")
-    seen = (
-        lines.fillna({"product_id": UNKNOWN_PRODUCT_ID})
-        .groupingSets([["order_date", name] for name in ids], "order_date", *ids)
-        .agg(F.count("*").alias("lines"))
-        .withColumn("first_seen", F.min("order_date").over(Window.partitionBy(*ids)))
+    lines = sources.lines("channel", "product_id").fillna({"product_id": UNKNOWN_PRODUCT_ID})
+    # The lines are still partitioned by order, so orders are counted without another shuffle of them.
+    per_channel = (
+        lines.groupBy("order_id", "order_date", "channel")
+        .count()
+        .groupBy("order_date", "channel")
+        .agg(F.count("*").alias("orders"), F.sum("count").alias("lines"))
     )
-    return seen.groupBy("order_date").agg(
-        F.count("channel_id").alias("channel_count"),
-        F.count("order_id").alias("order_count"),
-        F.count("product_id").alias("product_count"),
-        F.sum(F.when(F.isnotnull("channel_id"), F.col("lines"))).alias("item_count"),
-        F.count(F.when(F.col("first_seen") == F.col("order_date"), F.col("product_id"))).alias("new_products"),
+    orders = with_channel(per_channel, sources.channel_terms()).groupBy("order_date").agg(
+        F.size(F.collect_set("channel_id")).cast("long").alias("channel_count"),
+        F.sum("orders").alias("order_count"),
+        F.sum("lines").alias("item_count"),
     )
+    products = (
+        lines.groupBy("product_id")
+        .agg(F.sort_array(F.collect_set("order_date")).alias("days"))
+        .select(F.posexplode("days").alias("nth_day", "order_date"))
+        .groupBy("order_date")
+        .agg(F.count("*").alias("product_count"), F.count_if(F.col("nth_day") == 0).alias("new_products"))
+    )
+    counts = ("channel_count", "order_count", "product_count", "item_count", "new_products")
+    return orders.join(products, "order_date").select("order_date", *counts)
 
 
 def staging_key_violations(spark: SparkSession, source: Location) -> DataFrame:
@@ -108,6 +115,8 @@ def split_order_items(load: Load, sources: Sources) -> None:
     """
     orders, items = sources.orders_and_items(["order_date"], ACCEPTED_ITEMS.schema.names)
     items = items.join(orders.withColumn("has_order", F.lit(True)), "order_id", "left")
+    unattached = sources.items(*ACCEPTED_ITEMS.schema.names).where(F.isnull("order_id"))
+    items = items.unionByName(unattached, allowMissingColumns=True)
     items = lookup(items, sources.products().withColumn("has_product", F.lit(True)), "product_id")
     rules = {
         "no_order": F.isnull("has_order"),

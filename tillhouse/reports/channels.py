@@ -42,17 +42,14 @@ def channel_monthly_profit(spark: SparkSession, source: Location) -> DataFrame:
     """
     sources = Sources(spark, source)
     terms = sources.channel_terms()
-    day = ["order_date", "channel_id"]
-    sold = channel_days(sources.dated_orders("channel", "final_amount"), terms).drop(*TERMS)
-    charged = with_daily_costs(sold.join(terms.withColumnRenamed("snapshot_date", "order_date"), day, "full"))
-    goods = (
-        lookup(sources.lines("channel", "product_id", "quantity"), sources.products("cost_price"), "product_id")
-        .groupBy("order_date", "channel")
-        .agg(F.sum(goods_cost()).alias("goods_cost"))
-    )
+    lines = with_channel(sources.lines("channel", "product_id", "quantity"), terms)
+    units = lines.groupBy(month_start("order_date").alias("order_date"), "channel_id", "product_id")
+    goods = lookup(units.agg(F.sum("quantity").alias("units")), sources.products("cost_price"), "product_id")
+    goods = goods.select("order_date", "channel_id", goods_cost("units").alias("goods_cost"))
     costs = F.col("goods_cost") + F.col("commission_cost") + F.col("cac_cost") + F.col("fixed_cost")
     return (
-        charged.unionByName(with_channel(goods, terms), allowMissingColumns=True)
+        charged_days(sources)
+        .unionByName(goods, allowMissingColumns=True)
         .groupBy(month_start("order_date").alias("month_start"), "channel_id")
         .agg(
             total("gross_revenue").alias("revenue"),
@@ -65,6 +62,14 @@ def channel_monthly_profit(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+def charged_days(sources: Sources) -> DataFrame:
+    """The revenue and the three costs of each channel on every day on which it sold or was listed."""
+    terms = sources.channel_terms()
+    sold = channel_days(sources.dated_orders("channel", "final_amount"), terms).drop(*TERMS)
+    listed = terms.withColumnRenamed("snapshot_date", "order_date")
+    return with_daily_costs(sold.join(listed, ["order_date", "channel_id"], "full"))
+
+
 def channel_item_counts(spark: SparkSession, source: Location) -> DataFrame:
     """Orders, lines and revenue per day and channel, with channels as the source recorded them.
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.days import ALL_DAYS, Days
 from tillhouse.functions.calendar import each_period, month_start
 from tillhouse.functions.money import net_amount, or_zero, total
-from tillhouse.operators.joins import prefilter
+from tillhouse.operators.joins import lookup, prefilter
+from tillhouse.operators.ordered import totals_before
 from tillhouse.sources import Location, Sources
 from tillhouse.sources.schemas import BIGINT, BYTES, DATE, columns
 from tillhouse.storage import Load, Release, Store, Table, materialize, scratch_folder
@@ -26,8 +27,6 @@ DAILY_REACH = Table(
 # HyperLogLog with 2^14 registers: at most 16 KB per summary, with a standard error of 0.8%.
 REACH_PRECISION = 14
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A quantile's rank is off by at most this fraction of its group.
-QUANTILE_RANK_ERROR = 0.001
 
 
 def store_daily_reach(load: Load, sources: Sources, days: Days = ALL_DAYS) -> None:
@@ -63,15 +62,20 @@ def stored_reach(release: Release) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: Location) -> DataFrame:
-    """The median and upper percentiles of order value per month and channel, from mergeable summaries."""
-    sources = Sources(spark, source)
+    """The median and upper percentiles of order value per month and channel. Each is the value of an order.
+
+    The rank error is zero. Spark's summaries hold doubles, which cannot tell large amounts apart, whereas counts per
+    distinct amount combine before the shuffle just as well and are summed up in even ranges.
+    """
+    sources, group = Sources(spark, source), ["month_start", "channel_id"]
     orders = sources.dated_orders("channel", "final_amount").where(F.isnotnull("final_amount"))
-    estimates = F.percentile_approx("final_amount", list(QUANTILES.values()), int(1 / QUANTILE_RANK_ERROR))
-    return (
-        with_channel(orders, sources.channel_terms())
-        .groupBy(month_start("order_date").alias("month_start"), "channel_id")
-        .agg(F.count("*").alias("orders"), *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)))
-    )
+    orders = with_channel(orders, sources.channel_terms()).withColumn("month_start", month_start("order_date"))
+    amounts = materialize(orders.groupBy(*group, "final_amount").count())
+    sizes = amounts.groupBy(*group).agg(F.sum("count").alias("orders"))
+    ranked = lookup(totals_before(amounts, group, ["final_amount"], cheaper=F.col("count")), sizes, group)
+    reached = {name: F.col("cheaper") < F.col("orders") * share for name, share in QUANTILES.items()}
+    quantiles = (F.max(F.when(test, F.col("final_amount"))).alias(name) for name, test in reached.items())
+    return ranked.groupBy(*group, "orders").agg(*quantiles)
 
 
 def approx_best_sellers(spark: SparkSession, source: Location, places: int = 20) -> DataFrame:

@@ -16,7 +16,7 @@ from tillhouse.sources import Location, Sources
 from tillhouse.sources.schemas import BIGINT, TEXT, columns
 from tillhouse.storage import Load, Store, Table, scratch_folder
 from tillhouse.transforms.channels import with_channel
-from tillhouse.transforms.sales import PRICING_COLUMNS, with_profit
+from tillhouse.transforms.sales import PRICING_COLUMNS, summed_with_profit, with_profit
 
 SALES_SUMMARY = Table(
     "sales_summary",
@@ -42,11 +42,12 @@ _MEASURES = {"net": "amount", "cost": "cost_amount", "profit": "profit_amount"}
 def daily_channel_sales(spark: SparkSession, source: Location) -> DataFrame:
     """Lines, net amount, cost of goods and profit per day and channel."""
     sources = Sources(spark, source)
-    lines = with_profit(sources.lines("channel", "product_id", *PRICING_COLUMNS), sources.products("cost_price"))
+    lines = sources.lines("channel", "product_id", *PRICING_COLUMNS)
+    sold = summed_with_profit(lines, sources.products("cost_price"), "order_date", "channel")
     return (
-        with_channel(lines, sources.channel_terms(), "channel_name")
+        with_channel(sold, sources.channel_terms(), "channel_name")
         .groupBy("order_date", "channel_id", or_unknown("channel_name").alias("channel_name"))
-        .agg(F.count("*").alias("lines"), *(total(value).alias(name) for value, name in _MEASURES.items()))
+        .agg(F.sum("lines").alias("lines"), *(total(value).alias(name) for value, name in _MEASURES.items()))
     )
 
 
@@ -84,14 +85,15 @@ def sales_rollup(spark: SparkSession, source: Location, store: Store | None = No
 def weekly_brand_sales(spark: SparkSession, source: Location) -> DataFrame:
     """Each brand's units, net sales, weekend portion, profit and margin per ISO week."""
     sources = Sources(spark, source)
+    lines, products = sources.lines("product_id", *PRICING_COLUMNS), sources.products("cost_price", "brand")
+    part_of_week = F.trunc("order_date", "week").alias("week_start"), is_weekend("order_date").alias("on_weekend")
     return (
-        with_profit(sources.lines("product_id", *PRICING_COLUMNS), sources.products("cost_price", "brand"))
-        .withColumn("week_start", F.trunc("order_date", "week"))
+        summed_with_profit(lines, products, *part_of_week)
         .groupBy("week_start", F.weekofyear("week_start").alias("week_of_year"), or_unknown("brand").alias("brand"))
         .agg(
-            or_zero(F.sum("quantity")).alias("units"),
+            or_zero(F.sum("units")).alias("units"),
             total("net").alias("amount"),
-            total("net", where=is_weekend("order_date")).alias("weekend_amount"),
+            total("net", where=F.col("on_weekend")).alias("weekend_amount"),
             total("profit").alias("profit_amount"),
         )
         .withColumn("margin", F.try_divide(F.col("profit_amount").cast("double"), F.col("amount").cast("double")))
@@ -101,11 +103,13 @@ def weekly_brand_sales(spark: SparkSession, source: Location) -> DataFrame:
 def category_growth(spark: SparkSession, source: Location) -> DataFrame:
     """Each category's monthly net sales against the month before and the same month a year earlier."""
     sources = Sources(spark, source)
-    lines = lookup(sources.lines("product_id", *PRICING_COLUMNS), sources.products("category"), "product_id")
+    lines = sources.lines("product_id", *PRICING_COLUMNS).withColumn("month_start", month_start("order_date"))
+    sold = lines.groupBy("product_id", "month_start").agg(F.sum(net_amount()).alias("net"))
     by_month = Window.partitionBy("category").orderBy(month_index("month_start"))
     return (
-        lines.groupBy(or_unknown("category").alias("category"), month_start("order_date").alias("month_start"))
-        .agg(total(net_amount()).alias("amount"))
+        lookup(sold, sources.products("category"), "product_id")
+        .groupBy(or_unknown("category").alias("category"), "month_start")
+        .agg(total("net").alias("amount"))
         .withColumns(
             {
                 "previous_amount": F.max("amount").over(by_month.rangeBetween(-1, -1)),

@@ -12,7 +12,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import totals_before
 from tillhouse.sources import Location, Sources
 from tillhouse.storage import materialize
-from tillhouse.transforms.sales import PRICING_COLUMNS, with_profit
+from tillhouse.transforms.sales import PRICING_COLUMNS, summed_with_profit
 
 
 def store_monthly_profit(spark: SparkSession, source: Location) -> DataFrame:
@@ -22,9 +22,11 @@ def store_monthly_profit(spark: SparkSession, source: Location) -> DataFrame:
     """
     sources = Sources(spark, source)
     store_month = ["store_id", "month_start"]
+    lines = sources.lines("store_id", "product_id", *PRICING_COLUMNS)
+    lines = lines.withColumn("month_start", month_start("order_date"))
     sales = materialize(
-        with_profit(sources.lines("store_id", "product_id", *PRICING_COLUMNS), sources.products("cost_price"))
-        .groupBy("store_id", month_start("order_date").alias("month_start"))
+        summed_with_profit(lines, sources.products("cost_price"), *store_month)
+        .groupBy(*store_month)
         .agg(total("net").alias("amount"), total("profit").alias("gross_profit"))
     )
     trading_months = sales.agg(F.collect_set("month_start")).scalar()

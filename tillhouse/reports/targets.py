@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import CALENDAR_END, CALENDAR_START, days_in_month, each_day, month_number
+from tillhouse.functions.calendar import (
+    CALENDAR_END,
+    CALENDAR_START,
+    days_in_month,
+    each_day,
+    month_number,
+    month_start,
+)
 from tillhouse.functions.money import TOTAL, or_zero, ratio, to_cents, total
 from tillhouse.functions.text import fold
 from tillhouse.operators.joins import lookup
+from tillhouse.reports.channels import charged_days
 from tillhouse.sources import Location, Sources
 
 # The column that names a target's owner, by the target's level.
 OWNER_COLUMNS = {"channel": "channel", "store": "store_id", "team": "team_id", "employee": "employee_id"}
 
+_PLACES = ("channel", "store_id", "employee_id")
 _OWNER = ["target_level", "owner"]
 _OWNER_MONTH = [*_OWNER, "year", "month"]
 
@@ -24,7 +35,7 @@ def target_attainment(spark: SparkSession, source: Location) -> DataFrame:
     A target whose level, owner, month or year cannot be read matches no orders and keeps its row.
     """
     sources = Sources(spark, source)
-    orders = sources.dated_orders("channel", "store_id", "employee_id", "final_amount")
+    orders = sources.dated_orders(*_PLACES, "final_amount")
     actuals = _per_owner_month(orders, sources, orders=F.count("*"), revenue=total("final_amount"))
     return lookup(_targets(sources), actuals, _OWNER_MONTH).select(
         "target_id",
@@ -37,36 +48,38 @@ def target_attainment(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def rate_target_attainment(spark: SparkSession, source: Location) -> DataFrame:
-    """The rates that each target's owner achieved in its month, beside the targets that exist for them.
-
-    The sources record neither visits nor customers' ratings, so two rates are the nearest that orders show:
+    """The rates that each target's owner achieved in its month, their targets, and the share of each that was reached.
 
-    - `conversion_rate`: orders that became a completed sale, out of all orders taken.
-    - `kept_rate`, for satisfaction: delivered orders that were not returned.
-    - `upsell_rate`: orders with more than one product, out of all orders.
-    - `payroll_return`: revenue from completed sales, less the base salaries of the owner's staff, per unit of
-      those salaries. `target_payroll_return` is the same for the revenue target. Channels have no staff.
+    - `conversion_rate`: orders taken per counted visit.
+    - `upsell_rate`: the share of orders that have several lines.
+    - `customer_satisfaction`: the mean of the scores from 1 to 5 that the month's orders got, whenever they came.
+    - `roi`, for channels: revenue less commission, acquisition and fixed costs, per unit of those costs.
+    - `avg_order`: revenue per order.
 
-    `visits_at_target` is the traffic at which the month's orders would just meet the conversion target.
+    A rate is null if nothing was measured for it, and an attainment also if its target is missing or not above 0.
+    `fulfilment_rate`, the share of orders that were fulfilled, has no target.
     """
     sources = Sources(spark, source)
-    targets = _targets(sources)
-    targets = lookup(lookup(targets, _outcomes(sources), _OWNER_MONTH), _payroll(targets, sources), _OWNER_MONTH)
-    return targets.select(
+    measured = _targets(sources).join(sources.table("rate_targets"), "target_id", "left")
+    for actuals in (_outcomes(sources), _visits(sources), _channel_returns(sources)):
+        measured = lookup(measured, actuals, _OWNER_MONTH)
+    rates = {
+        "conversion_rate": ratio(or_zero("orders"), "visits"),
+        "upsell_rate": ratio("upsold", "orders"),
+        "customer_satisfaction": ratio("points", "ratings"),
+        "roi": F.col("channel_return"),
+        "avg_order": ratio("revenue", "orders"),
+    }
+    compared = (
+        (rate.alias(name), f"target_{name}", ratio(rate, f"target_{name}").alias(f"{name}_attainment"))
+        for name, rate in rates.items()
+    )
+    return measured.select(
         "target_id",
         *_OWNER_MONTH,
-        or_zero("orders").alias("orders"),
-        ratio("completed", "orders").alias("conversion_rate"),
-        "target_conversion_rate",
-        ratio(ratio("completed", "orders"), "target_conversion_rate").alias("conversion_attainment"),
-        ratio(or_zero("orders"), "target_conversion_rate").alias("visits_at_target"),
-        ratio("revenue", "orders").alias("avg_order"),
-        "target_avg_order",
-        ratio(ratio("revenue", "orders"), "target_avg_order").alias("avg_order_attainment"),
-        ratio("upsold", "orders").alias("upsell_rate"),
-        ratio("completed", F.col("completed") + F.col("returned")).alias("kept_rate"),
-        ratio(or_zero("completed_revenue") - F.col("payroll"), "payroll").alias("payroll_return"),
-        ratio(F.col("target_revenue") - F.col("payroll"), "payroll").alias("target_payroll_return"),
+        *(or_zero(name).alias(name) for name in ("orders", "visits", "ratings")),
+        ratio("fulfilled", "orders").alias("fulfilment_rate"),
+        *chain.from_iterable(compared),
     )
 
 
@@ -127,39 +140,34 @@ def _per_owner_month(dated_orders: DataFrame, sources: Sources, **measures: Colu
 
 
 def _outcomes(sources: Sources) -> DataFrame:
-    """How each owner's orders of each month ended, and how many held more than one product."""
-    upsold = (
-        sources.table("order_items", "order_id", "product_id")
-        .dropna()
-        .distinct()
-        .groupBy("order_id")
-        .agg((F.count("*") > 1).alias("upsold"))
-    )
-    orders = sources.dated_orders("channel", "store_id", "employee_id", "final_amount", "status")
-    orders = orders.withColumn("status", fold("status")).join(upsold, "order_id", "left")
-    completed = F.col("status") == "fulfilled"
+    """How each owner's orders of each month ended, how many had several lines, and how they were rated."""
+    orders, items = sources.orders_and_items(["order_date", *_PLACES, "final_amount", "status"], [])
+    ratings = sources.table("order_ratings", "rating_id", "order_id", "score").where(F.col("score").between(1, 5))
+    rated = ratings.distinct().groupBy("order_id").agg(F.count("*").alias("ratings"), F.sum("score").alias("points"))
     return _per_owner_month(
-        orders,
+        orders.where(F.isnotnull("order_date"))
+        .join(items.groupBy("order_id").agg(F.count("*").alias("lines")), "order_id", "left")
+        .join(rated, "order_id", "left"),
         sources,
         orders=F.count("*"),
-        completed=F.count_if(completed),
-        returned=F.count_if(F.col("status") == "returned"),
-        upsold=F.count_if("upsold"),
+        fulfilled=F.count_if(fold("status") == "fulfilled"),
+        upsold=F.count_if(F.col("lines") > 1),
         revenue=total("final_amount"),
-        completed_revenue=total("final_amount", where=completed),
+        ratings=F.sum("ratings"),
+        points=F.sum("points"),
     )
 
 
-def _payroll(targets: DataFrame, sources: Sources) -> DataFrame:
-    """The base salaries of each owner's staff hired by the end of each month that has a target."""
-    hires = _under_each_owner(sources.table("employees")).select(
-        *_OWNER, F.year("hire_date").alias("year"), F.month("hire_date").alias("month"), "base_salary"
-    )
-    so_far = Window.partitionBy(*_OWNER).orderBy("year", "month")
+def _visits(sources: Sources) -> DataFrame:
+    tallies = sources.table("visit_counts").where(F.isnotnull("visit_date")).distinct()
+    by_place = tallies.groupBy(month_start("visit_date").alias("order_date"), *_PLACES)
+    return _per_owner_month(by_place.agg(F.sum("visits").alias("visits")), sources, visits=F.sum("visits"))
+
+
+def _channel_returns(sources: Sources) -> DataFrame:
+    cost = total("commission_cost") + total("cac_cost") + total("fixed_cost_alloc")
     return (
-        hires.unionByName(targets.select(*_OWNER_MONTH).dropna(), allowMissingColumns=True)
-        .groupBy(*_OWNER_MONTH)
-        .agg(total("base_salary").alias("new_salaries"))
-        .select(*_OWNER_MONTH, F.sum("new_salaries").over(so_far).alias("payroll"))
-        .dropna(subset="year")
+        _under_each_owner(charged_days(sources).withColumnRenamed("channel_id", "channel"))
+        .groupBy(*_OWNER, F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        .agg(ratio(total("gross_revenue") - cost, cost).alias("channel_return"))
     )

@@ -22,17 +22,24 @@ def with_profit(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def product_totals(lines: DataFrame, products: DataFrame, *by: Column | str) -> DataFrame:
-    """`units`, `net` and `profit` per listed product and `by`, with the product's columns.
+    """The rows of `summed_with_profit` whose product is listed."""
+    return summed_with_profit(lines, products.withColumn("_listed", F.lit(True)), *by).where("_listed").drop("_listed")
 
-    Equal to summing `with_profit`, but the lines are summed before the catalog is joined, so a best seller
-    enters the join once per group. A line without a price has no profit, so its units bear no cost.
+
+def summed_with_profit(lines: DataFrame, products: DataFrame, *by: Column | str) -> DataFrame:
+    """The sums of `with_profit` per product and `by`, and their `lines` and `units`, with the product's columns.
+
+    The lines are summed before the catalog is joined, so a best seller enters the join once per group. A line
+    without a price has a cost but no profit.
     """
     sold = lines.groupBy("product_id", *by).agg(
+        F.count("*").alias("lines"),
         F.sum("quantity").alias("units"),
         F.sum(F.when(F.isnotnull("unit_price"), F.col("quantity"))).alias("priced_units"),
         F.sum(net_amount()).alias("net"),
     )
-    return sold.join(products, "product_id").withColumn("profit", F.col("net") - goods_cost("priced_units"))
+    amounts = {"cost": goods_cost("units"), "profit": F.col("net") - goods_cost("priced_units")}
+    return lookup(sold, products, "product_id").withColumns(amounts)
 
 
 def sales_transactions(lines: DataFrame, products: DataFrame, terms: DataFrame) -> DataFrame:
