@@ -72,11 +72,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score_words(words: list[bytes]) -> Iterator[bytes]:
         return map(np.ndarray.tobytes, _lattice(model.trie, words).log_likelihoods(model.log_probs))
 
-    def start_task() -> PerChunk:
+    def start_worker() -> PerChunk:
         memo = WordMemo(score_words)
         return lambda texts: _likeliest(Words.split(texts, ASCII_LOWER), memo, model)
 
-    predicted = map_texts("text", "struct<lang_pred:string,score:double>", start_task) if model.languages else unknown
+    predicted = map_texts("text", "struct<lang_pred:string,score:double>", start_worker) if model.languages else unknown
     result = F.when(or_empty("text").rlike(r"\p{L}"), predicted).otherwise(unknown)
     return docs.withColumns({"lang_pred": result["lang_pred"], "score": result["score"]})
 

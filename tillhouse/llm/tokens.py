@@ -28,12 +28,12 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer_file: Path | st
     """A text's ids, with no special tokens added, as a binary of little-endian unsigned 32-bit integers.
 
     `tokenizer_file` is in the JSON format of the `tokenizers` library, and only the submitting machine reads it.
-    Set `by_word` for a tokenizer that drops white space: each task then encodes a word once however often it
+    Set `by_word` for a tokenizer that drops white space: each worker then encodes a word once however often it
     occurs, which gives the same ids several times faster.
     """
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
-    def start_task() -> PerChunk:
+    def start_worker() -> PerChunk:
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition.value)
@@ -42,7 +42,7 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer_file: Path | st
         memo = WordMemo(lambda words: _encode_words(tokenizer, words))
         return lambda texts: _join_words(Words.split(texts), memo) if by_word else _encode_texts(tokenizer, texts)
 
-    return map_texts(text, "binary", start_task)
+    return map_texts(text, "binary", start_worker)
 
 
 def cut_into_pieces(docs: DataFrame, ids: Column, capacity: int, end_id: int) -> DataFrame:

@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import or_empty
@@ -20,25 +20,27 @@ ASCII_LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowe
 # 2 to the 64 over the golden ratio, an odd number that spreads every input bit over the high bits of a product.
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_MEMO_BYTES = 80 * 2**20
+_MEMO_BYTES = 160 * 2**20
 _MEMO_ENTRY_BYTES = 110
 _MEMO_CALL_BYTES = 64 * 2**10
 
 PerChunk = Callable[[pa.Array], pa.Array]
 
 
-def map_texts(text: Column | str, result_type: str, start_task: Callable[[], PerChunk]) -> Column:
-    """One value per text, from the function that `start_task` sets up once in each task.
+def map_texts(text: Column | str, result_type: str, start_worker: Callable[[], PerChunk]) -> Column:
+    """One value per text, from the function that `start_worker` sets up once in each Python worker.
 
     That function gets whole texts, about `CHUNK_BYTES` at a time, as valid UTF-8 and with nulls made empty.
     """
+    # A worker keeps its copy of a broadcast from task to task, and lets go of it when it turns to other work.
+    started = SparkSession.active().sparkContext.broadcast([])
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        per_chunk = None
         for texts in batches:
-            per_chunk = per_chunk or start_task()
+            if not started.value:
+                started.value.append(start_worker())
             for chunk in slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
-                yield per_chunk(texts[chunk].cast(pa.string()))
+                yield started.value[0](texts[chunk].cast(pa.string()))
 
     return F.arrow_udf(run, result_type)(F.make_valid_utf8(or_empty(text)))
 
@@ -104,7 +106,7 @@ class Words:
 
 
 class WordMemo:
-    """Remembers a costly function of words within a task. It starts afresh when it reaches its memory bound."""
+    """Remembers a costly function of words. At its memory bound it forgets the newest, which tend to be the rarest."""
 
     def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]]) -> None:
         self._compute = compute
@@ -112,9 +114,10 @@ class WordMemo:
         self._bytes = 0
 
     def __call__(self, words: list[bytes]) -> list[bytes]:
-        if self._bytes > _MEMO_BYTES:
-            self._known, self._bytes = {}, 0
         known = self._known
+        while self._bytes > _MEMO_BYTES:
+            word, value = known.popitem()
+            self._bytes -= len(word) + len(value) + _MEMO_ENTRY_BYTES
         new = [word for word in words if word not in known]
         sizes = np.fromiter(map(len, new), np.int64, len(new))
         for part in slices(sizes, _MEMO_CALL_BYTES):
