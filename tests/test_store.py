@@ -16,7 +16,17 @@ from tillhouse.jobs.facts import compact_months
 from tillhouse.jobs.merging import insert_new, upsert
 from tillhouse.operators.constraints import IntegrityError
 from tillhouse.sources.schemas import DATE, INT, TEXT, columns
-from tillhouse.storage import ConcurrentLoad, Load, Release, Store, Table, files, materialize, materialized
+from tillhouse.storage import (
+    ConcurrentLoad,
+    Load,
+    Release,
+    Store,
+    Table,
+    files,
+    materialize,
+    materialize_only,
+    materialized,
+)
 
 EVENTS = Table("events", columns(day=DATE, id=TEXT), key=("id",), day="day")
 NAMES = Table("names", columns(id=TEXT, rank=INT), key=("id",), defaults={"rank": "7"})
@@ -212,6 +222,18 @@ def test_a_step_removes_its_own_working_copy(spark):
     assert not files.exists(spark, written)
 
 
+def test_only_the_result_of_a_chain_of_steps_is_kept(spark):
+    before, on_the_way = materialize(spark.range(3)), []
+
+    def build():
+        step = materialize_only(lambda: materialize(before.union(before)))
+        on_the_way.extend(step.inputFiles())
+        return step.distinct()
+
+    assert materialize_only(build).count() == before.count() == 3
+    assert on_the_way and not any(files.exists(spark, path) for path in on_the_way)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

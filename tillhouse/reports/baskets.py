@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.itemsets import Baskets
 from tillhouse.operators.joins import lookup
 from tillhouse.sources import Location, Sources
+from tillhouse.storage import materialize_only
 
 
 def basket_product_pairs(spark: SparkSession, source: Location, min_baskets: int = 5) -> DataFrame:
@@ -33,7 +34,7 @@ def basket_product_pairs(spark: SparkSession, source: Location, min_baskets: int
 
 def frequent_product_sets(spark: SparkSession, source: Location, min_baskets: int = 25) -> DataFrame:
     """All bundles of two or more products, of any size, that at least `min_baskets` baskets contain."""
-    sets = reduce(DataFrame.unionByName, _baskets(spark, source, min_baskets).frequent_sets())
+    sets = materialize_only(lambda: reduce(DataFrame.unionByName, _baskets(spark, source, min_baskets).frequent_sets()))
     return sets.select(F.col("items").alias("product_ids"), F.size("items").alias("set_size"), "baskets")
 
 

@@ -16,7 +16,7 @@ from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import totals_before, with_previous
 from tillhouse.sources import Location, Sources
-from tillhouse.storage import materialize
+from tillhouse.storage import materialize, materialize_only
 from tillhouse.transforms.channels import with_channel
 
 SCORES = 5
@@ -153,7 +153,7 @@ def customer_identity_groups(spark: SparkSession, source: Location) -> DataFrame
         .where(F.col("holders") > 1)
     )
     links = lookup(contacts, shared, ["kind", "contact"], "inner").select("customer_id", "first_holder")
-    followers = component_roots(links).toDF("customer_id", "master_id")
+    followers = materialize_only(lambda: component_roots(links)).toDF("customer_id", "master_id")
     sizes = followers.groupBy("master_id").agg((F.count("*") + 1).alias("group_size"))
     mastered = accounts.join(followers, "customer_id", "left").select(
         "customer_id", F.coalesce("master_id", "customer_id").alias("master_id")

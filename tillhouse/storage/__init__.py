@@ -1,7 +1,7 @@
 """Where results are kept: Parquet folders written by Spark, and numbered releases that name the current ones."""
 
 from tillhouse.storage.layout import Arrange
-from tillhouse.storage.scratch import materialize, materialized, scratch_folder
+from tillhouse.storage.scratch import materialize, materialize_only, materialized, scratch_folder
 from tillhouse.storage.store import ConcurrentLoad, Load, Release, Store
 from tillhouse.storage.table import Table
 
@@ -13,6 +13,7 @@ __all__ = [
     "Store",
     "Table",
     "materialize",
+    "materialize_only",
     "materialized",
     "scratch_folder",
 ]

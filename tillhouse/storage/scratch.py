@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.session import is_local
 from tillhouse.storage import files
 
+_copies_on_the_way: ContextVar[list[str]] = ContextVar("copies_on_the_way")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that no other run uses and that every executor can reach."""
@@ -23,7 +26,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy survives lost executors, cuts the lineage, and tells the planner its real size.
     """
-    return _copy(rows, scratch_folder(rows.sparkSession, "step"))
+    folder = scratch_folder(rows.sparkSession, "step")
+    _copies_on_the_way.get([]).append(folder)
+    return _copy(rows, folder)
+
+
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and remove the copies that it materialized on the way there."""
+    folders: list[str] = []
+    outer = _copies_on_the_way.set(folders)
+    try:
+        rows = build()
+    finally:
+        _copies_on_the_way.reset(outer)
+    result = materialize(rows)
+    for folder in folders:
+        files.remove(rows.sparkSession, folder)
+    return result
 
 
 @contextmanager
