@@ -17,7 +17,7 @@ from tillhouse.llm.rows import broadcast_if_small, identity, join_spread, preced
 from tillhouse.llm.words import map_texts
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import lookup
-from tillhouse.storage import materialize
+from tillhouse.storage import materialize, materialize_only
 
 SHINGLE_SEED = 42
 
@@ -47,17 +47,9 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3)
     other. Exactly one row of each group is `kept`, even among repeated rows.
     """
     prints = stored_with_row(docs.select(*identity(), simhash("text", shingle_words).alias("fingerprint")))
-    first = F.min(precedence()).alias("keeper")
-    classes = materialize(prints.groupBy("fingerprint").agg(first, F.count("*").alias("n")))
-    roots = component_roots(spanning_links(classes.select("fingerprint"), max_distance))
-    linked = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
-    members = classes.join(broadcast_if_small(materialize(linked)), "fingerprint", "left")
-    members = members.where(F.isnotnull("root") | (F.col("n") > 1))
-    members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
-    groups = materialize(members.groupBy("root").agg(F.min("keeper").alias("keeper")))
-    keepers = join_spread(members.select("fingerprint", "root"), groups, "root", salt_by="fingerprint")
+    keepers = materialize_only(lambda: _keepers(prints, max_distance))
     keeper = F.coalesce("keeper", precedence())
-    return join_spread(prints, materialize(keepers.drop("root")), "fingerprint", salt_by="row").select(
+    return join_spread(prints, keepers, "fingerprint", salt_by="row").select(
         "doc_id",
         "fingerprint",
         keeper["doc_id"].alias("component_id"),
@@ -85,6 +77,19 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 3, bucket_rows:
     return buckets.mapInArrow(partial(_link_buckets, max_distance=max_distance), "a long, b long")
 
 
+def _keepers(prints: DataFrame, max_distance: int) -> DataFrame:
+    """The first document of each fingerprint's group, for the fingerprints whose group has more than one."""
+    first = F.min(precedence()).alias("keeper")
+    classes = materialize(prints.groupBy("fingerprint").agg(first, F.count("*").alias("documents")))
+    roots = component_roots(spanning_links(classes.select("fingerprint"), max_distance))
+    linked = materialize(roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root"))
+    members = classes.join(broadcast_if_small(linked), "fingerprint", "left")
+    members = members.where(F.isnotnull("root") | (F.col("documents") > 1))
+    members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
+    groups = materialize(members.groupBy("root").agg(F.min("keeper").alias("keeper")))
+    return join_spread(members.select("fingerprint", "root"), groups, "root", salt_by="fingerprint").drop("root")
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     width = min(shingle_words, len(words))
