@@ -14,7 +14,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.rows import kept_rows
 from tillhouse.llm.simhash import near_copies
-from tillhouse.storage import materialize
+from tillhouse.storage import materialize_only
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the folder's `documents`. Each result is written to the shared folder and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply `STAGES` to the folder's `documents`.
+
+    Each stage's result is written to the shared folder and read again, and is removed once the next one is written.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return queries.read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[stages - 1]
+        return materialize_only(lambda: stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
