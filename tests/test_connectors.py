@@ -81,6 +81,15 @@ def test_text_is_compared_by_spark_because_the_database_ignores_trailing_spaces(
     assert rows_of(database.read(spark, "codes", columns(code=TEXT)).where("code != 'P1'")) == [("P1 ",)]
 
 
+@pytest.mark.parametrize("column", ["order_date", "recorded_at", "channel"])
+def test_a_table_can_be_read_in_ranges_of_a_column(spark, database, awkward_dir, column):
+    orders = Sources(spark, awkward_dir).table("retail_orders")
+    database.write(orders, "retail_orders")
+    read_back = Sources(spark, replace(database, range_by={"retail_orders": column})).table("retail_orders")
+    assert rows_of(read_back) == rows_of(orders)
+    assert "numPartitions=8" in plan_of(read_back)
+
+
 def test_a_statement_can_be_read_over_several_connections(spark, database):
     numbers = database.query(spark, "SELECT n FROM (VALUES -9, 0, 3, 8, CAST(NULL AS INT)) AS t (n)", split_by="n")
     assert rows_of(numbers) == [(None,), (-9,), (0,), (3,), (8,)]

@@ -90,6 +90,7 @@ def configured_database(spark: SparkSession, role: str) -> Database | None:
         connections=int(values.get("connections", Database.connections)),
         table_names=_entries(spark, f"{prefix}table."),
         split_by=_entries(spark, f"{prefix}splitBy."),
+        range_by=_entries(spark, f"{prefix}rangeBy."),
         options=_entries(spark, f"{prefix}option."),
     )
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
+from datetime import date
+from itertools import pairwise
 from typing import Any
 from uuid import uuid4
 
@@ -20,7 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillhouse.days import Days
 from tillhouse.operators.constraints import require_columns
 from tillhouse.session import is_local
-from tillhouse.sources.dialects import Dialect, day_condition, dialect_of
+from tillhouse.sources.dialects import Dialect, day_condition, dialect_of, quoted
 from tillhouse.storage import Table
 
 
@@ -29,8 +31,9 @@ class Database:
     """A JDBC database.
 
     `table_names` maps this library's table names to the database's, such as `retail_orders` to
-    `public.orders`. Large tables are read over `connections` connections, split by an integer SQL expression:
-    the one in `split_by`, or else the dialect's own. `options` go to Spark's connector.
+    `public.orders`. Large tables are read over `connections` connections, split into ranges of the indexed
+    number, date or time column in `range_by`. Without one, each connection scans the table for its share of an
+    integer SQL expression: the one in `split_by`, or else the dialect's own. `options` go to Spark's connector.
     """
 
     url: str = field(repr=False)
@@ -42,6 +45,7 @@ class Database:
     table_names: Mapping[str, str] = field(default_factory=dict)
     split_by: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
+    range_by: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
@@ -67,7 +71,10 @@ class Database:
         name = self._name(table)
         actual = spark.read.jdbc(self.url, name, properties=self._properties).schema
         require_columns(table, actual, schema)
-        rows = self._scan(spark, name, self.split_by.get(table) or self.dialect.spread(actual.names)).to(schema)
+        if table in self.range_by:
+            rows = self._scan_ranges(spark, name, quoted(self.range_by[table])).to(schema)
+        else:
+            rows = self._scan(spark, name, self.split_by.get(table) or self.dialect.spread(actual.names)).to(schema)
         texts = [column.name for column in schema if isinstance(column.dataType, StringType)]
         return rows.withColumns({text: F.concat(text, F.lit("")) for text in texts})
 
@@ -132,6 +139,17 @@ class Database:
         slices = [f"COALESCE(ABS(MOD({split_by}, {self.connections})), 0) = {n}" for n in range(self.connections)]
         return spark.read.jdbc(self.url, relation, predicates=slices if split_by else None, properties=self._properties)
 
+    def _scan_ranges(self, spark: SparkSession, relation: str, column: str) -> DataFrame:
+        """The outer ranges are open and the first takes nulls, so rows beyond the bounds are read too."""
+        low, high = self.query(spark, f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {relation}").first()
+        if low == high or self.connections == 1:
+            return self._scan(spark, relation, None)
+        cuts = [low + (high - low) * n // self.connections for n in range(1, self.connections)]
+        cuts = [f"'{cut}'" if isinstance(cut, date) else cut for cut in cuts]
+        inner = (f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts))
+        ranges = [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+        return spark.read.jdbc(self.url, relation, predicates=ranges, properties=self._properties)
+
     def _exists(self, spark: SparkSession, name: str) -> bool:
         with self._connection(spark) as connection:
             try:
