@@ -6,6 +6,11 @@ from tillhouse.days import Days
 from tillhouse.jobs.ingest import CATALOG, FRANCHISE_ORDERS, REJECTED_LINES, ingest_orders, ingest_products
 from tillhouse.jobs.masters import (
     CUSTOMER_TOTALS,
+    ORDERS,
+    PENDING_ORDERS,
+    STORE_DAILY,
+    add_recorded_orders,
+    correct_orders,
     current_orders,
     merge_order_log,
     store_orders,
@@ -38,6 +43,23 @@ def test_orders_recorded_later_are_added_unless_their_correction_came_first(stor
     assert store.run(store_orders, sources) == Days.of([])
 
 
+def test_corrections_reach_the_store_totals_without_rewriting_stored_orders(store, sources_of):
+    changes = [change(2, jan(9), "U", order("A", jan(2), final_amount=7)), change(1, jan(8), "D", {"order_id": "A"})]
+    sources = sources_of(retail_orders=[order("A", jan(1)), order("B", jan(2))], order_changes=changes)
+    log = sources.table("order_changes")
+    store.run(add_recorded_orders, sources)
+    files = store.read(ORDERS).inputFiles()
+    for delivery in (log.where("change_id = 2"), log):
+        store.run(correct_orders, delivery)
+    corrected = rows_of(current_orders(store.release()))
+    assert (store.read(ORDERS).inputFiles(), store.release().number) == (files, 2)
+    assert rows_of(store.read(STORE_DAILY)) == [(jan(2), None, 2, 17)]
+
+    assert store.run(merge_order_log, log.limit(0)) == Days.of([jan(1), jan(2)])
+    assert rows_of(current_orders(store.release())) == corrected
+    assert not store.release().is_loaded(PENDING_ORDERS)
+
+
 def test_orders_that_bear_an_old_time_are_stored_all_the_same(store, sources_of):
     sources = sources_of(retail_orders=[order("A", jan(5))])
     store.run(store_orders, sources)

@@ -18,7 +18,14 @@ from tillhouse.jobs.exchange import ORDER_EXTRACT, export_sources, extract_order
 from tillhouse.jobs.facts import compact_months, load_fact, repair_product_keys
 from tillhouse.jobs.incremental import apply_corrections, catch_up
 from tillhouse.jobs.ingest import FRANCHISE_ORDERS, ingest_orders, ingest_products
-from tillhouse.jobs.masters import ORDERS, STORE_DAILY, add_recorded_orders, correct_orders, update_customer_totals
+from tillhouse.jobs.masters import (
+    ORDERS,
+    STORE_DAILY,
+    add_recorded_orders,
+    correct_orders,
+    merge_order_log,
+    update_customer_totals,
+)
 from tillhouse.jobs.orders import FACT_ORDERS, load_orders
 from tillhouse.jobs.staging import STAGING_JOBS, run_staging
 from tillhouse.jobs.warehouse import load_from_staging, run_warehouse_load
@@ -142,9 +149,12 @@ def _merge(spark: SparkSession, _: argparse.Namespace) -> None:
     """Bring the stored orders, store and customer totals, and product history up to date."""
     settings = Settings.from_session(spark)
     sources, store = settings.sources(spark), settings.store(spark)
+    log = sources.table("order_changes")
     for job in (add_recorded_orders, update_customer_totals, load_product_history):
         store.run(job, sources)
-    store.run(correct_orders, sources.table("order_changes"))
+    store.run(correct_orders, log)
+    # Only what has reached the store totals is folded into the orders, even if the log has grown meanwhile.
+    store.run(merge_order_log, log.limit(0))
 
 
 def _extract(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.days import Days
+from tillhouse.days import Days, days_in
 from tillhouse.functions.keys import UNKNOWN
 from tillhouse.functions.money import TOTAL, or_zero, total
-from tillhouse.jobs.merging import recording_day, unread_rows, upsert
-from tillhouse.operators.changes import is_delete
+from tillhouse.jobs.merging import add_to_totals, recording_day, unread_rows, upsert
+from tillhouse.operators.changes import is_delete, latest
+from tillhouse.operators.joins import prefilter
 from tillhouse.sources import Sources
 from tillhouse.sources.schemas import BIGINT, BOOLEAN, DATE, ORDER_COLUMNS, TEXT, TIME, columns
-from tillhouse.storage import Load, Release, Table
+from tillhouse.storage import Load, Release, Table, materialized
 
 # A deleted order keeps a row, so that an older change arriving later cannot bring it back.
 ORDERS = Table(
@@ -23,6 +26,8 @@ ORDERS = Table(
     check_key=False,
     defaults={"last_change_id": "NULL", "last_changed_at": "NULL", "is_deleted": "FALSE"},
 )
+# States that corrections have given to orders since the last merge. Each is newer than its row in `ORDERS`.
+PENDING_ORDERS = replace(ORDERS, name="pending_orders")
 _ORDER_VERSION = ("last_changed_at", "last_change_id")
 
 STORE_DAILY = Table(
@@ -58,14 +63,25 @@ def store_orders(load: Load, sources: Sources) -> Days:
 
 
 def merge_order_log(load: Load, changes: DataFrame) -> Days:
-    """Merge corrections into the orders table, in whatever order they come; return the days that changed."""
-    rows = changes.withColumnsRenamed({"change_id": "last_change_id", "changed_at": "last_changed_at"})
-    return upsert(load, ORDERS, rows.withColumn("is_deleted", is_delete()), _ORDER_VERSION)
+    """Merge corrections, in whatever order they come, and the pending ones into the orders table.
+
+    Returns the days that changed.
+    """
+    rows = _as_orders(changes)
+    if pending_days := load.days(PENDING_ORDERS):
+        rows = rows.unionByName(load.read(PENDING_ORDERS))
+        load.replace_days(PENDING_ORDERS, PENDING_ORDERS.empty(load.spark), Days.of(pending_days))
+    return upsert(load, ORDERS, rows, _ORDER_VERSION)
 
 
 def current_orders(release: Release, days: Days | None = None) -> DataFrame:
-    """The stored orders that have not been deleted."""
-    return release.read(ORDERS, days).where(~F.col("is_deleted")).select(*ORDER_COLUMNS, "last_change_id")
+    """The stored orders, as pending corrections leave them, that have not been deleted."""
+    orders = release.read(ORDERS, days)
+    if release.is_loaded(PENDING_ORDERS):
+        pending = latest(release.read(PENDING_ORDERS), "order_id", _ORDER_VERSION)
+        arriving = pending if days is None else pending.where(days.condition("order_date"))
+        orders = orders.join(pending, "order_id", "left_anti").unionByName(arriving)
+    return orders.where(~F.col("is_deleted")).select(*ORDER_COLUMNS, "last_change_id")
 
 
 def add_recorded_orders(load: Load, sources: Sources) -> None:
@@ -74,8 +90,22 @@ def add_recorded_orders(load: Load, sources: Sources) -> None:
 
 
 def correct_orders(load: Load, changes: DataFrame) -> None:
-    """Merge corrections, and recount the store totals of the days that orders left or joined in the same release."""
-    _count_store_days(load, merge_order_log(load, changes))
+    """Take in corrections at a cost that follows their number: no day of orders is rewritten or counted again.
+
+    A correction that is newer than its order's stored state becomes pending. In the same release, the store totals
+    gain what it says and lose what it replaces.
+    """
+    ids = changes.agg(F.min("order_id"), F.max("order_id")).first()
+    if ids[0] is None:
+        return
+    states = load.read(ORDERS, ids=ids).unionByName(load.read(PENDING_ORDERS, ids=ids))
+    stored = latest(prefilter(states, changes, "order_id"), "order_id", _ORDER_VERSION)
+    stored = stored.select("order_id", F.struct(*_ORDER_VERSION).alias("held"), _contribution(-1).alias("taken_back"))
+    rivals = latest(_as_orders(changes), "order_id", _ORDER_VERSION).join(stored, "order_id", "left")
+    with materialized(rivals.where(F.isnull("held") | (F.struct(*_ORDER_VERSION) > F.col("held")))) as winners:
+        load.append(PENDING_ORDERS, winners)
+        differences = winners.select(F.inline(F.array("taken_back", _contribution(1)))).dropna(subset="order_date")
+        add_to_totals(load, STORE_DAILY, differences, Days.of(days_in(differences, "order_date")))
 
 
 def update_customer_totals(load: Load, sources: Sources) -> None:
@@ -111,6 +141,17 @@ def update_customer_totals(load: Load, sources: Sources) -> None:
     upsert(load, CUSTOMER_TOTALS, totals)
 
 
+def _as_orders(changes: DataFrame) -> DataFrame:
+    rows = changes.withColumnsRenamed({"change_id": "last_change_id", "changed_at": "last_changed_at"})
+    return ORDERS.conform(rows.withColumn("is_deleted", is_delete()))
+
+
+def _contribution(sign: int) -> Column:
+    """What an order's state adds to the store totals, or takes from them. A deleted order has no day."""
+    day = F.when(~F.col("is_deleted"), F.col("order_date")).alias("order_date")
+    return F.struct(day, "store_id", F.lit(sign).alias("order_count"), (F.col("final_amount") * sign).alias("revenue"))
+
+
 def _count_store_days(load: Load, days: Days) -> None:
     if days.listed:
         totals = (

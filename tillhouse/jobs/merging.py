@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.days import Days, days_in
+from tillhouse.functions.money import total
 from tillhouse.operators.changes import latest
 from tillhouse.operators.joins import prefilter
 from tillhouse.storage import Load, Table, materialized
@@ -77,6 +78,24 @@ def insert_new(load: Load, table: Table, rows: DataFrame) -> DataFrame:
         return load.append(table, delivered.join(rivals, list(table.key), "left_anti"))
 
 
+def add_to_totals(load: Load, table: Table, added: DataFrame, days: Days) -> None:
+    """Add orders and revenue to the rows of `days` with the same key. Other columns take their newest value.
+
+    Amounts may be negative, and a row that is left without orders goes.
+    """
+    if days.listed:
+        others = [name for name in table.schema.names if name not in (*table.key, "order_count", "revenue")]
+        newest = (F.max_by(name, "is_added").alias(name) for name in others)
+        totals = (
+            load.read(table, days)
+            .withColumn("is_added", F.lit(False))
+            .unionByName(table.conform(added).withColumn("is_added", F.lit(True)))
+            .groupBy(*table.key)
+            .agg(F.sum("order_count").alias("order_count"), total("revenue").alias("revenue"), *newest)
+        )
+        load.replace_days(table, totals.where(F.col("order_count") > 0), days)
+
+
 def _store_winners(load: Load, table: Table, winners: DataFrame) -> Days:
     def merged(stored: DataFrame) -> DataFrame:
         return stored.join(winners, list(table.key), "left_anti").unionByName(winners.select(*table.schema.names))

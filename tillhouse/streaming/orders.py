@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.days import Days, days_in
-from tillhouse.functions.money import MONEY, TOTAL, total
+from tillhouse.functions.money import MONEY, TOTAL
 from tillhouse.jobs.masters import STORE_DAILY, add_recorded_orders, correct_orders
-from tillhouse.jobs.merging import insert_new
+from tillhouse.jobs.merging import add_to_totals, insert_new
 from tillhouse.sources import Sources
 from tillhouse.sources.schemas import BIGINT, DATE, TEXT, TIME, columns
 from tillhouse.storage import Load, Table
@@ -64,7 +64,7 @@ def count_daily_orders(load: Load, orders: DataFrame, sources: Sources) -> None:
     """Record a batch's unseen orders, and add them to the stored totals of their business days."""
     unseen = insert_new(load, COUNTED_DAILY, orders.distinct())
     days = Days.of(days_in(unseen, "order_date"))
-    _add_to_totals(load, CHANNEL_DAILY, channel_performance(unseen, sources.channel_terms(days)), days)
+    add_to_totals(load, CHANNEL_DAILY, channel_performance(unseen, sources.channel_terms(days)), days)
 
 
 def stream_channel_windows(spark: SparkSession, source: str, options: StreamOptions = StreamOptions()) -> DataFrame:
@@ -89,7 +89,7 @@ def count_window_orders(load: Load, orders: DataFrame, sources: Sources) -> None
         )
         .withColumn("window_day", F.to_date("window_start"))
     )
-    _add_to_totals(load, CHANNEL_WINDOWS, added, Days.of(days_in(added, "window_day")))
+    add_to_totals(load, CHANNEL_WINDOWS, added, Days.of(days_in(added, "window_day")))
 
 
 def stream_corrected_revenue(spark: SparkSession, source: str, options: StreamOptions = StreamOptions()) -> DataFrame:
@@ -98,18 +98,3 @@ def stream_corrected_revenue(spark: SparkSession, source: str, options: StreamOp
     stream.store.run(add_recorded_orders, stream.sources)
     stream.run(stream.read("order_changes"), correct_orders)
     return stream.store.read(STORE_DAILY)
-
-
-def _add_to_totals(load: Load, table: Table, added: DataFrame, days: Days) -> None:
-    """Add orders and revenue to the rows of `days` with the same key. Other columns take their newest value."""
-    if days.listed:
-        others = [name for name in table.schema.names if name not in (*table.key, "order_count", "revenue")]
-        newest = (F.max_by(name, "is_added").alias(name) for name in others)
-        totals = (
-            load.read(table, days)
-            .withColumn("is_added", F.lit(False))
-            .unionByName(table.conform(added).withColumn("is_added", F.lit(True)))
-            .groupBy(*table.key)
-            .agg(F.sum("order_count").alias("order_count"), total("revenue").alias("revenue"), *newest)
-        )
-        load.replace_days(table, totals, days)
