@@ -1,12 +1,13 @@
 """Reports and audits on a shop small enough to work out by hand. The comments show the sums."""
 
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
 from tests.builders import change, channel, item, jan, order, product, snapshots
 from tests.compare import rows_of
-from tillhouse import audits, reports
+from tillhouse import audits, models, reports
 from tillhouse.audits.keys import ACCEPTED_ITEMS
 
 JANUARY = {"month": " january", "year": 2025}
@@ -105,6 +106,35 @@ EXPECTED = {
     reports.weekly_brand_sales: ("week_start units amount weekend_amount profit_amount", [(jan(20), 12, 180, 0, 138)]),
     # Channel 1 has orders of 40, 60 and 100.
     reports.approx_order_value_quantiles: ("channel_id orders p50 p90 p99", [(0, 1, 30, 30, 30), (1, 3, 60, 100, 100)]),
+    reports.top_products_by_category: (
+        "category place product_id units amount profit_amount",
+        [("Toys", 1, "P1", 8, 105, 73), ("UNKNOWN", 1, "P2", 3, 45, 35)],
+    ),
+    # Of 180, the products before P2 hold 58%, and those before P9 83%.
+    reports.product_abc_classes: (
+        "place product_id amount abc_class",
+        [(1, "P1", 105, "A"), (2, "P2", 45, "A"), (3, "P9", 30, "B")],
+    ),
+    # 5 off 60 is light.
+    reports.discount_band_margins: (
+        "category band lines discount amount profit_amount",
+        [("Toys", "light", 1, 5, 55, 43), ("Toys", "none", 1, 0, 50, 30), ("UNKNOWN", "none", 2, 0, 75, 65)],
+    ),
+    reports.payment_status_mix: ("payment_method orders fulfilled returned order_share", [("UNKNOWN", 4, 190, 40, 1)]),
+    # The one known customer cost 2 to win, and spent 100 and 60.
+    reports.channel_acquisition_payback: ("channel_id acquisition_cost revenue_30d payback_90d", [(1, 2, 160, 80)]),
+    reports.approx_best_sellers: (
+        "channel_id place product_id lines total_lines",
+        [(0, 1, "P2", 1, 2), (0, 2, "P9", 1, 2), (1, 1, "P1", 2, 3), (1, 2, "P2", 1, 3)],
+    ),
+    reports.channel_change_log: (
+        "run_date channel_id outcome",
+        [(jan(23), 1, "new"), (jan(24), 0, "new"), (jan(24), 1, "unchanged")],
+    ),
+    # Order A and its first line were each delivered twice.
+    audits.staging_key_violations: ("order_item_id item_copies order_copies", [("A1", 2, 2), ("A2", 1, 2)]),
+    # All lines were recorded on the 24th.
+    audits.late_arrival_profile: ("days_late lines amount loaded_share", [(0, 3, 80, 0.6), (1, 2, 100, 1)]),
     audits.daily_distinct_keys: (
         "order_date channel_count order_count product_count item_count new_products",
         [(jan(23), 1, 1, 2, 2, 2), (jan(24), 2, 2, 3, 3, 1)],
@@ -162,3 +192,92 @@ def test_quantiles_keep_all_eighteen_digits(spark, source_dir):
     amounts = [Decimal(f"1234567890123456.7{digit}") for digit in (6, 7, 8)]
     source = source_dir(retail_orders=[order(str(amount), final_amount=amount) for amount in amounts])
     assert rows_of(reports.approx_order_value_quantiles(spark, source), "p50", "p99") == [tuple(amounts[1:])]
+
+
+def test_an_order_counts_once_at_each_level_of_the_rollup(spark, shop):
+    levels = reports.sales_rollup(spark, shop).where("period = '2025-Q1' AND channel_type IS DISTINCT FROM 'UNKNOWN'")
+    assert rows_of(levels, "channel_type", "category", "lines", "orders", "amount") == [
+        (None, None, 5, 3, 180),
+        (None, "Toys", 2, 2, 105),
+        (None, "UNKNOWN", 3, 2, 75),
+        ("web", None, 3, 2, 150),
+        ("web", "Toys", 2, 2, 105),
+        ("web", "UNKNOWN", 1, 1, 45),
+    ]
+
+
+def test_each_trailing_sum_reaches_back_to_its_own_day(spark, source_dir):
+    amounts = {"2025-02-10": 1, "2025-02-04": 2, "2025-02-03": 4, "2025-01-14": 8, "2025-01-13": 16, "2024-12-31": 32}
+    orders = [order(day, day, final_amount=due) for day, due in amounts.items()]
+    trend = reports.channel_revenue_trend(spark, source_dir(retail_orders=orders, channels=[channel(1)]))
+    assert rows_of(trend)[-1] == (1, date(2025, 2, 10), 1, 3, 15, 7, 31)
+
+
+def test_the_profile_of_the_status_column(spark, shop):
+    status = audits.profile_source_columns(spark, shop).where("column_name = 'status'")
+    assert rows_of(status) == [("retail_orders", "status", 5, 0, 3, 0, 1, 10)]
+
+
+def test_two_fewer_are_bought_at_a_twelfth_off(spark, shop):
+    toys, other = rows_of(models.discount_response(spark, shop))
+    assert toys[1:] == pytest.approx((2, 5, -24, 1))
+    assert other == ("UNKNOWN", 1, None, None, None)
+
+
+def test_customers_scores_cohorts_and_moves(spark, source_dir):
+    bought = [("C1", jan(1), 1, 10), ("C1", jan(5), 2, 20), ("C1", "2025-03-06", 2, 5), ("C2", jan(9), 1, 50)]
+    orders = [order(str(day), day, customer_id=who, channel=via, final_amount=due) for who, day, via, due in bought]
+    source = source_dir(
+        retail_orders=orders,
+        channel_snapshots=snapshots([day for _, day, *_ in bought], channel(1), channel(2)),
+    )
+    # With two customers, the lower value scores 1 and the higher 1 + floor(5 / 2).
+    scores = reports.customer_rfm_scores(spark, source)
+    assert [row[4:] for row in rows_of(scores)] == [(3, 3, 1), (1, 1, 3)]
+    assert rows_of(reports.cohort_retention(spark, source)) == [(jan(1), 0, 2, 2, 1, 80), (jan(1), 2, 2, 1, 0.5, 5)]
+    assert rows_of(reports.channel_switching(spark, source)) == [(1, 2, 1, 1, 4, 1), (2, 2, 1, 1, 60, 1)]
+
+
+def test_costs_of_the_day_and_stock_cover(spark, source_dir):
+    source = source_dir(
+        retail_orders=[order("old", "2025-06-02"), order("new", "2025-06-03")],
+        order_items=[item("new", "new", quantity=7), item("old", "old", quantity=2)],
+        products=[product("P1", stock=10)],
+        product_changes=[change(5, "2025-06-03 23:59", "U", product("P1", cost_price=6))],
+    )
+    costs = reports.cost_at_sale_as_of(spark, source)
+    assert [row[3:] for row in rows_of(costs)] == [(5, 6, 42, 14), (None, 4, 8, 0)]
+    # 7 units in 28 days, so 10 last 40 days.
+    assert rows_of(reports.product_stock_cover(spark, source)) == [("P1", None, 10, 7, 40, date(2025, 6, 3))]
+
+
+def test_products_bought_together(spark, source_dir):
+    baskets = ["abc", "abc", "aab", "c"]
+    lines = [item(f"{n}-{at}", str(n), name) for n, basket in enumerate(baskets) for at, name in enumerate(basket)]
+    source = source_dir(order_items=lines)
+    assert rows_of(reports.basket_product_pairs(spark, source, min_baskets=3)) == [("a", "b", 3, 3, 3, 1, 1, 4 / 3)]
+    bundles = rows_of(reports.frequent_product_sets(spark, source, min_baskets=2))
+    assert {"".join(names): count for names, _, count in bundles} == {"ab": 3, "abc": 2, "ac": 2, "bc": 2}
+
+
+def test_accounts_are_chained_by_email_and_phone(spark, source_dir):
+    # The contacts are made up for the test.
+    contacts = [("c", " Jo@example.org", None), ("b", "jo@example.org", "0-55"), ("a", "", "(55)"), ("d", "", "000")]
+    source = source_dir(retail_customers=[dict(zip(("customer_id", "email", "phone"), row)) for row in contacts])
+    groups = reports.customer_identity_groups(spark, source)
+    assert rows_of(groups) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)]
+
+
+def test_a_monday_far_from_the_nine_before(spark, source_dir):
+    # The nine have a median of 100, and differ from it by a median of 2.
+    amounts = [120, *range(96, 105)]
+    orders = [order(str(n), date(2025, 6, 30) - timedelta(weeks=n), final_amount=due) for n, due in enumerate(amounts)]
+    found = reports.revenue_anomaly_days(spark, source_dir(retail_orders=orders, channels=[channel(1)]))
+    assert rows_of(found) == [(1, date(2025, 6, 30), 120, 100, 2, 10)]
+
+
+def test_a_moved_order_is_surplus_on_one_day_and_missing_on_the_other(spark, source_dir):
+    moved = change(1, jan(30), "U", order("A", jan(25)))
+    source = source_dir(retail_orders=[order("A")], order_items=[item("1", "A")], order_changes=[moved])
+    days = audits.reconcile_source_to_fact(spark, source)
+    assert rows_of(days) == [(jan(24), 1, 0, 10, 0, 0, 1), (jan(25), 0, 1, 0, 10, 1, 0)]
