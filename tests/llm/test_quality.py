@@ -24,7 +24,7 @@ def test_features_worked_by_hand():
             **dict(upper_case=2 / 33, other_letters=18 / 33, digits=2 / 33, white_space=10 / 33),
             **dict(stops_and_commas=1 / 33, other_punctuation=0, symbols=0),
             **dict(words=10, word_length=2.3, short_words=0.9, distinct_words=0.3, commonest_word=0.8),
-            **dict(distinct_trigrams=3 / 8, commonest_trigram=6 / 8),
+            **dict(doubled_words=0.7, distinct_trigrams=3 / 8, commonest_trigram=6 / 8),
             **dict(words_per_line=10 / 3, distinct_lines=2 / 3, finished_lines=1 / 3),
         }
     )

@@ -27,6 +27,7 @@ FEATURES = (
     "words",
     "word_length",
     "short_words",
+    "doubled_words",
     "distinct_words",
     "commonest_word",
     "distinct_trigrams",
@@ -58,6 +59,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
             words.counts,
             _mean(lengths, owners, n),
             _mean(lengths <= _SHORT_WORD_BYTES, owners, n),
+            _mean((np.diff(codes, prepend=-1) == 0) & (np.diff(owners, prepend=-1) == 0), owners, n),
             *_variety(codes, owners, n),
             *_variety((bigrams * base + codes[2:])[in_one_text], owners[2:][in_one_text], n),
             words.counts / np.maximum(lines.counts, 1),
