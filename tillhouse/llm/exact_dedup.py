@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.expressions import or_empty
 from tillhouse.llm.rows import broadcast_if_small, identity, join_spread, precedence, stored_with_row
 from tillhouse.operators.joins import fits_broadcast
-from tillhouse.storage import materialize
+from tillhouse.storage import materialize, materialize_only
 
 
 def md5_bytes(content: Column) -> Column:
@@ -48,7 +48,7 @@ def exact_copies(
     hashed = contents.withColumns({"hash": content_hash(F.col("content")), "text_sha256": F.sha2("content", 256)})
     digests = stored_with_row(hashed.drop("content"))
     groups = _groups_of_copies(digests, "hash")
-    collided = _collided_hashes(hashed, groups.select("hash"))
+    collided = materialize_only(lambda: _collided_hashes(hashed, digests, groups))
     if collided.isEmpty():
         return _verdicts(digests, groups, "hash")
     collided = broadcast_if_small(collided)
@@ -62,12 +62,16 @@ def _groups_of_copies(rows: DataFrame, key: str) -> DataFrame:
     return materialize(groups.where(F.col("group_size") > 1))
 
 
-def _collided_hashes(hashed: DataFrame, shared: DataFrame) -> DataFrame:
-    """The hashes that stand for more than one string of bytes."""
-    # Picking out the members of groups saves shuffling the other texts, unless it takes that same shuffle.
-    members = hashed.join(F.broadcast(shared), "hash", "left_semi") if fits_broadcast(shared) else hashed
-    variants = members.select("hash", "content").distinct().groupBy("hash").count()
-    return materialize(variants.where(F.col("count") > 1).select("hash"))
+def _collided_hashes(hashed: DataFrame, digests: DataFrame, groups: DataFrame) -> DataFrame:
+    """The hashes that stand for more than one string of bytes.
+
+    Picking out the members of groups saves normalising and shuffling the other texts, unless they are so many that
+    it would take that same shuffle.
+    """
+    grouped = join_spread(digests, groups.select("hash"), "hash", salt_by="row", how="left_semi")
+    texts = materialize(grouped.select("text_hash").distinct())
+    members = hashed.join(F.broadcast(texts), "text_hash", "left_semi") if fits_broadcast(texts) else hashed
+    return members.select("hash", "content").distinct().groupBy("hash").count().where(F.col("count") > 1).select("hash")
 
 
 def _verdicts(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
