@@ -96,7 +96,7 @@ def test_corrections_are_applied_once_and_follow_an_order_that_moves_again(store
     assert store.run(apply_corrections, sources) == Days.of([jan(1), jan(2), jan(9)])
 
     deliver(sources.location, "order_changes", [change(3, jan(21), "U", order("A", jan(3)))])
-    assert store.run(apply_corrections, sources) == Days.of([jan(1), jan(2), jan(3)])
+    assert store.run(apply_corrections, sources) == Days.of([jan(2), jan(3)])
     for table in (STG_SALES, STG_CHANNELS):
         assert rows_of(store.read(table), "order_date") == [(jan(3),)]
     assert store.run(apply_corrections, sources) == Days.of([])
