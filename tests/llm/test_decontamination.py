@@ -27,7 +27,7 @@ def brute_force(docs, items, width: int) -> list[tuple]:
         for start in range(max(len(words) - width + 1, bool(words))):
             windows.setdefault(words[start : start + width], set()).add(item_id)
 
-    def judge(doc_id: int | None, words: tuple[bytes, ...]) -> tuple:
+    def report(doc_id: int | None, words: tuple[bytes, ...]) -> tuple:
         hit, found = set(), set()
         for size in set(map(len, windows)):
             for start in range(len(words) - size + 1):
@@ -37,7 +37,7 @@ def brute_force(docs, items, width: int) -> list[tuple]:
         runs = [list(run) for _, run in groupby(enumerate(sorted(hit)), lambda pair: pair[1] - pair[0])]
         return doc_id, len(words), [(run[0][1], run[-1][1] + 1) for run in runs], len(hit), sorted(found), bool(hit)
 
-    return in_order(judge(doc_id, words_of(text)) for doc_id, text in docs)
+    return in_order(report(doc_id, words_of(text)) for doc_id, text in docs)
 
 
 def assert_equals_brute_force(spark, gram_words: int) -> None:

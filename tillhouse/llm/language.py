@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.expressions import constant, or_empty
 from tillhouse.llm.lattice import Lattice, PieceTrie, read_pieces
 from tillhouse.llm.rows import label_sizes, training_sample
-from tillhouse.llm.words import ASCII_LOWER, PerChunk, WordMemo, Words, map_texts, slices
+from tillhouse.llm.words import ASCII_LOWER, PerChunk, WordMemo, Words, array_of, bytes_of, map_texts, slices
 from tillhouse.storage import materialized
 
 UNDETERMINED = "und"
@@ -69,8 +69,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
-    def score_words(words: list[bytes]) -> Iterator[bytes]:
-        return map(np.ndarray.tobytes, _lattice(model.trie, words).log_likelihoods(model.log_probs))
+    def score_words(words: list[bytes]) -> pa.Array:
+        rows = _lattice(model.trie, words).log_likelihoods(model.log_probs)
+        return array_of(rows.tobytes(), np.arange(len(rows) + 1) * rows[0].nbytes, pa.binary())
 
     def start_worker() -> PerChunk:
         memo = WordMemo(score_words)
@@ -109,7 +110,7 @@ def _lattice(trie: PieceTrie, words: list[bytes]) -> Lattice:
 
 def _likeliest(words: Words, memo: WordMemo, model: LanguageModel) -> pa.Array:
     languages = pa.array(model.languages)
-    of_words = np.frombuffer(b"".join(memo(words.spellings())), np.float32).reshape(-1, len(languages))
+    of_words = np.frombuffer(bytes_of(memo(words))[0], np.float32).reshape(-1, len(languages))
     owners, n = words.owners(), len(words.counts)
     totals = np.column_stack([np.bincount(owners, column[words.codes], n) for column in of_words.T]) + model.log_priors
     posterior = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)

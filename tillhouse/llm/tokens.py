@@ -69,7 +69,7 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.array([np.array(encoding.ids, "<u4").tobytes() for encoding in encodings], pa.binary())
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> pa.Array:
     groups = list(batched(map(bytes.decode, words), _WORDS_PER_ENCODING))
     encodings = tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)
     ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
@@ -77,10 +77,9 @@ def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
         np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group))
         for encoding, group in zip(encodings, groups)
     ]
-    encoded = array_of(ids.tobytes(), ID_BYTES * offsets_of(np.concatenate(sizes)), pa.binary())
-    return encoded.to_numpy(zero_copy_only=False).tolist()
+    return array_of(ids.tobytes(), ID_BYTES * offsets_of(np.concatenate(sizes)), pa.binary())
 
 
 def _join_words(words: Words, memo: WordMemo) -> pa.Array:
-    data, offsets = bytes_of(pa.array(memo(words.spellings()), pa.binary()).take(words.codes))
+    data, offsets = bytes_of(memo(words).take(words.codes))
     return array_of(data, offsets[words.bounds], pa.binary())

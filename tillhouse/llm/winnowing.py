@@ -11,7 +11,6 @@ from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 from tillhouse.llm.words import ASCII_LOWER, HASH_MULTIPLIER, Words
 
@@ -38,9 +37,7 @@ def fingerprint(
     A seed is a kept k-gram whose hash is `wanted`. Its `context` holds every word that a window around the k-gram
     can reach, null beyond the ends of the text, and `start` is the place of the first of them.
     """
-    spellings = words.spellings()
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64, len(spellings))[words.codes]
-    owners = words.owners()
+    hashes, owners = words.hashes()[words.codes], words.owners()
     words_left = words.bounds[1:][owners] - np.arange(len(owners))
     seeds, seed_owners = [], []
     for window, texts in windows.items():

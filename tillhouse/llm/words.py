@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ ASCII_LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowe
 # 2 to the 64 over the golden ratio, an odd number that spreads every input bit over the high bits of a product.
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_MEMO_BYTES = 160 * 2**20
-_MEMO_ENTRY_BYTES = 110
+_MEMO_BYTES = 56 * 2**20
+_MEMO_SLOTS = 2**22
 _MEMO_CALL_BYTES = 64 * 2**10
 
 PerChunk = Callable[[pa.Array], pa.Array]
@@ -41,6 +43,7 @@ def map_texts(text: Column | str, result_type: str, start_worker: Callable[[], P
                 started.value.append(start_worker())
             for chunk in slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
                 yield started.value[0](texts[chunk].cast(pa.string()))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result_type)(F.make_valid_utf8(or_empty(text)))
 
@@ -101,28 +104,67 @@ class Words:
         """For each word, the index of its text."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
-    def spellings(self) -> list[bytes]:
-        return self.vocabulary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    def hashes(self) -> np.ndarray:
+        """The XXH64 of each word of the vocabulary."""
+        return np.fromiter(map(xxhash.xxh64_intdigest, _as_list(self.vocabulary)), np.uint64, len(self.vocabulary))
 
 
 class WordMemo:
-    """Remembers a costly function of words. At its memory bound it forgets the newest, which tend to be the rarest."""
+    """Remembers a costly function from words to bytes. It starts afresh when it has grown to `_MEMO_BYTES`.
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]]) -> None:
+    Words and results lie end to end in two buffers, which takes a third of the memory of a dict. A word's hash
+    names one slot, so a word whose slot another has taken is simply computed each time.
+    """
+
+    def __init__(self, compute: Callable[[list[bytes]], pa.Array]) -> None:
         self._compute = compute
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
-
-    def __call__(self, words: list[bytes]) -> list[bytes]:
-        known = self._known
-        while self._bytes > _MEMO_BYTES:
-            word, value = known.popitem()
-            self._bytes -= len(word) + len(value) + _MEMO_ENTRY_BYTES
-        new = [word for word in words if word not in known]
-        sizes = np.fromiter(map(len, new), np.int64, len(new))
-        for part in slices(sizes, _MEMO_CALL_BYTES):
-            values = list(self._compute(new[part]))
-            known.update(zip(new[part], values, strict=True))
-            self._bytes += sum(map(len, values))
-        self._bytes += int(sizes.sum()) + _MEMO_ENTRY_BYTES * len(new)
-        return list(map(known.__getitem__, words))
+        self._forget()
+
+    def __call__(self, words: Words) -> pa.Array:
+        """The result for each word of the vocabulary."""
+        if self._words.nbytes + self._results.nbytes > _MEMO_BYTES:
+            self._forget()
+        asked, slots = words.vocabulary.view(pa.binary()), words.hashes() % _MEMO_SLOTS
+        entries = self._entry_at[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(entries), asked).to_numpy(zero_copy_only=False))
+        parts = slices(pc.binary_length(asked).to_numpy()[new], _MEMO_CALL_BYTES)
+        computed = (self._compute(_as_list(asked.take(new[part]))) for part in parts)
+        places = np.arange(len(asked))
+        places[new] = len(asked) + np.arange(len(new))
+        results = pa.concat_arrays([self._results.take(entries), *computed]).take(places)
+        vacant = np.flatnonzero(entries == 0)
+        self._entry_at[slots[vacant]] = len(self._words) + np.arange(len(vacant))
+        self._words.extend(asked.take(vacant))
+        self._results.extend(results.take(vacant))
+        return results
+
+    def _forget(self) -> None:
+        self._entry_at = np.zeros(_MEMO_SLOTS, np.int32)
+        self._words, self._results = _Shelf(), _Shelf()
+
+
+class _Shelf:
+    """A binary array that grows in place. Its first value is a space, which equals no word."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = bytearray(b" "), array("i", [0, 1])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + self._offsets.itemsize * len(self._offsets)
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = bytes_of(values)
+        self._offsets.frombytes((offsets[1:] + len(self._data)).tobytes())
+        self._data += data
+
+    def take(self, indices: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(indices)
+
+
+def _as_list(words: pa.Array) -> list[bytes]:
+    return words.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
