@@ -67,7 +67,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 3, bucket_rows:
     """
     if not 0 <= max_distance <= MAX_DISTANCE or bucket_rows < 2**max_distance:
         raise ValueError(f"max_distance must be 0 to {MAX_DISTANCE}, and bucket_rows at least 2 to that power")
-    keys, settled = bucket_keys(fingerprints), []
+    # Going by their few bytes, Spark would give each task far more fingerprints than it should expand into keys.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys, settled = bucket_keys(fingerprints.repartition(tasks, "fingerprint")), []
     while not (crowded := _crowded_buckets(keys, bucket_rows, parts=max_distance + 1)).isEmpty():
         crowded = broadcast_if_small(crowded)
         settled.append(lookup(keys, crowded, "key", "left_anti"))
