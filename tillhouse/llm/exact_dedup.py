@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import or_empty
-from tillhouse.llm.rows import broadcast_if_small, identity, join_spread, precedence, stored_with_row
-from tillhouse.operators.joins import fits_broadcast
+from tillhouse.llm.rows import broadcast_if_small, identity, join_spread, precedence, screen, stored_with_row
 from tillhouse.storage import materialize, materialize_only
 
 
@@ -65,12 +64,11 @@ def _groups_of_copies(rows: DataFrame, key: str) -> DataFrame:
 def _collided_hashes(hashed: DataFrame, digests: DataFrame, groups: DataFrame) -> DataFrame:
     """The hashes that stand for more than one string of bytes.
 
-    Picking out the members of groups saves normalising and shuffling the other texts, unless they are so many that
-    it would take that same shuffle.
+    Screening for the members of groups saves normalising and shuffling most other texts. One that slips through
+    is alone with its hash, and so changes nothing.
     """
     grouped = join_spread(digests, groups.select("hash"), "hash", salt_by="row", how="left_semi")
-    texts = materialize(grouped.select("text_hash").distinct())
-    members = hashed.join(F.broadcast(texts), "text_hash", "left_semi") if fits_broadcast(texts) else hashed
+    members, _ = screen(hashed, grouped, ["text_hash"])
     return members.select("hash", "content").distinct().groupBy("hash").count().where(F.col("count") > 1).select("hash")
 
 

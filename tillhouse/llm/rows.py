@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ MAX_LABELS = 1000
 
 # A shuffled join cuts every key into parts of at most about one in so many of all rows.
 _KEY_SHARES = 10_000
+# A screen has at most so many 64-bit words. A key sets the bits that its hash names when shifted by each of these.
+_SCREEN_WORDS = 2**21
+_SCREEN_SHIFTS = (46, 52, 58)
 
 
 def stored_with_row(rows: DataFrame) -> DataFrame:
@@ -60,20 +64,41 @@ def join_spread(rows: DataFrame, table: DataFrame, key: str, salt_by: str, how:
     return salted.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
+def screen(rows: DataFrame, listed: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without a shuffle, into those whose `key` may be in `listed` and those whose key surely is not.
+
+    The screen is a Bloom filter that keeps each key's bits in one word, broadcast as at most `_SCREEN_WORDS` rows
+    however long the list is. Of the unlisted rows it suspects about 1% at 8 million keys and a third at 50 million.
+    """
+    hashed, one = F.xxhash64(*key), F.lit(1).cast("long")
+    places = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in _SCREEN_SHIFTS)
+    bits = reduce(lambda some, bit: some.bitwiseOR(bit), (F.call_function("shiftleft", one, at) for at in places))
+    word = F.pmod(hashed, F.lit(_SCREEN_WORDS))
+    words = F.broadcast(listed.groupBy(word.alias("_word")).agg(F.bitwise_not(F.bit_or(bits)).alias("_unset")))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_unset")) == 0)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that `verdicts` keeps.
 
     `verdicts` has the `identity` columns and `kept`, one row per document. Where it keeps one of several rows
-    that are equal in id and text, one of them stays. Texts are shuffled only if too many go for a broadcast.
+    that are equal in id and text, one of them stays. No text is shuffled unless too many go for a broadcast, and
+    then only those that a `screen` cannot clear.
     """
     key = ["doc_id", "text_hash"]
     tally = verdicts.groupBy(*key).agg(F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays"))
     touched = materialize(tally.where(~F.col("all_stay")).drop("all_stay"))
     rows = docs.select(*identity(), F.struct("*").alias("given"))
-    staying = lookup(rows, broadcast_if_small(touched), key, "left_anti")
+    if fits_broadcast(touched):
+        suspects, staying = rows, lookup(rows, F.broadcast(touched), key, "left_anti")
+    else:
+        suspects, cleared = screen(rows, touched, key)
+        staying = cleared.unionByName(lookup(suspects, touched, key, "left_anti"))
     repeated = touched.where("one_stays")
     if not repeated.isEmpty():
-        staying = staying.unionByName(lookup(rows, broadcast_if_small(repeated), key, "left_semi").dropDuplicates(key))
+        twins = lookup(suspects, broadcast_if_small(repeated), key, "left_semi")
+        staying = staying.unionByName(twins.dropDuplicates(key))
     return staying.select("given.*")
 
 
