@@ -5,10 +5,11 @@ import re
 import pytest
 
 from tests.builders import DAY
-from tests.compare import plan_of
+from tests.compare import assert_matches_crosscheck, plan_of
 from tillhouse import audits, reports
 from tillhouse.days import Days
 from tillhouse.jobs.staging import enriched_lines
+from tillhouse.operators import joins
 from tillhouse.sources import Sources
 
 
@@ -47,6 +48,21 @@ def test_lines_meet_their_orders_after_one_shuffle_each(spark, source, query):
     assert [re.sub(r"#\d+", "", keys) for keys in shuffles if "order_id" in keys] == ["order_id", "order_id"]
 
 
+def test_a_small_catalog_costs_no_shuffle_by_product(spark, source):
+    plan = plan_of(reports.daily_channel_sales(spark, source))
+    assert not re.search(r"Exchange hashpartitioning\(.*product_id", plan)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [reports.daily_channel_sales, reports.weekly_brand_sales, reports.store_monthly_profit],
+    ids=lambda query: query.__name__,
+)
+def test_a_catalog_too_large_to_broadcast_gives_the_same_report(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    assert_matches_crosscheck(query, spark, awkward_dir)
+
+
 def test_top_products_are_cut_down_before_their_category_is_gathered(spark, source):
     plan = plan_of(reports.top_products_by_category(spark, source))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)

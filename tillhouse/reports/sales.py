@@ -16,7 +16,7 @@ from tillhouse.sources import Location, Sources
 from tillhouse.sources.schemas import BIGINT, TEXT, columns
 from tillhouse.storage import Load, Store, Table, scratch_folder
 from tillhouse.transforms.channels import with_channel
-from tillhouse.transforms.sales import PRICING_COLUMNS, summed_with_profit, with_profit
+from tillhouse.transforms.sales import PRICING_COLUMNS, profit_parts, with_profit
 
 SALES_SUMMARY = Table(
     "sales_summary",
@@ -43,7 +43,7 @@ def daily_channel_sales(spark: SparkSession, source: Location) -> DataFrame:
     """Lines, net amount, cost of goods and profit per day and channel."""
     sources = Sources(spark, source)
     lines = sources.lines("channel", "product_id", *PRICING_COLUMNS)
-    sold = summed_with_profit(lines, sources.products("cost_price"), "order_date", "channel")
+    sold = profit_parts(lines, sources.products("cost_price"), "order_date", "channel")
     return (
         with_channel(sold, sources.channel_terms(), "channel_name")
         .groupBy("order_date", "channel_id", or_unknown("channel_name").alias("channel_name"))
@@ -88,7 +88,7 @@ def weekly_brand_sales(spark: SparkSession, source: Location) -> DataFrame:
     lines, products = sources.lines("product_id", *PRICING_COLUMNS), sources.products("cost_price", "brand")
     part_of_week = F.trunc("order_date", "week").alias("week_start"), is_weekend("order_date").alias("on_weekend")
     return (
-        summed_with_profit(lines, products, *part_of_week)
+        profit_parts(lines, products, *part_of_week)
         .groupBy("week_start", F.weekofyear("week_start").alias("week_of_year"), or_unknown("brand").alias("brand"))
         .agg(
             or_zero(F.sum("units")).alias("units"),

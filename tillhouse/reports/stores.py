@@ -12,7 +12,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import totals_before
 from tillhouse.sources import Location, Sources
 from tillhouse.storage import materialize
-from tillhouse.transforms.sales import PRICING_COLUMNS, summed_with_profit
+from tillhouse.transforms.sales import PRICING_COLUMNS, profit_parts
 
 
 def store_monthly_profit(spark: SparkSession, source: Location) -> DataFrame:
@@ -25,7 +25,7 @@ def store_monthly_profit(spark: SparkSession, source: Location) -> DataFrame:
     lines = sources.lines("store_id", "product_id", *PRICING_COLUMNS)
     lines = lines.withColumn("month_start", month_start("order_date"))
     sales = materialize(
-        summed_with_profit(lines, sources.products("cost_price"), *store_month)
+        profit_parts(lines, sources.products("cost_price"), *store_month)
         .groupBy(*store_month)
         .agg(total("net").alias("amount"), total("profit").alias("gross_profit"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import UNKNOWN_PRODUCT_ID
 from tillhouse.functions.money import goods_cost, net_amount, or_zero
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup
 from tillhouse.transforms.channels import with_channel
 
 PRICING_COLUMNS = ("quantity", "unit_price", "discount")
@@ -21,6 +21,18 @@ def with_profit(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def profit_parts(lines: DataFrame, products: DataFrame, *by: Column | str) -> DataFrame:
+    """Rows that add up like those of `summed_with_profit`, for a report that groups them further.
+
+    A catalog that measures small is broadcast to the lines. Few lines share a product and a day, so summing them
+    first pays only where they would have to be shuffled by product anyway.
+    """
+    if not fits_broadcast(products):
+        return summed_with_profit(lines, products, *by)
+    priced = with_profit(lines.select("product_id", *PRICING_COLUMNS, *by), F.broadcast(products))
+    return priced.withColumns({"lines": F.lit(1), "units": F.col("quantity")})
+
+
 def product_totals(lines: DataFrame, products: DataFrame, *by: Column | str) -> DataFrame:
     """The rows of `summed_with_profit` whose product is listed."""
     return summed_with_profit(lines, products.withColumn("_listed", F.lit(True)), *by).where("_listed").drop("_listed")
