@@ -122,6 +122,16 @@ def test_the_fact_refuses_a_dimension_with_two_current_rows(loaded_nightly, dime
         load_fact(load, Days.one(jan(24)))
 
 
+@pytest.mark.parametrize("dimension", [DIM_CHANNEL, DIM_PRODUCT], ids=lambda table: table.name)
+def test_a_dimension_is_checked_again_after_each_write(loaded_nightly, dimension):
+    load = loaded_nightly.begin()
+    load.overwrite(replace(dimension, check_key=True), load.read(dimension))
+    assert load.keys_checked == {dimension.name}
+    load.append(replace(dimension, check_key=False), load.read(dimension))
+    with pytest.raises(IntegrityError, match="two current"):
+        load_fact(load, Days.one(jan(24)))
+
+
 def test_repairs_follow_late_listings_and_survive_a_refresh(loaded_nightly, sources_of):
     load, sources = loaded_nightly.begin(), sources_of(**three_days())
     amounts = rows_of(load.read(FACT_SALES).drop("product_key"))

@@ -120,3 +120,4 @@ def _store_channel_versions(load: Load, versions: DataFrame, through: date | Non
     load.marks[CHANNELS_THROUGH] = through and str(through)
     load.overwrite(DIM_CHANNEL, versions.withColumn("channel_key", channel_key()))
     require_none(faulty_versions(load.read(DIM_CHANNEL), "channel_id"), "a channel version is faulty")
+    load.keys_checked.add(DIM_CHANNEL.name)

@@ -183,13 +183,15 @@ class Release:
 class Load(Release):
     """The next release while it is being built. It reads its own writes; others see them after `commit`.
 
-    Different tables may be written from different threads.
+    Different tables may be written from different threads. `keys_checked` names the tables whose whole content this
+    load has found free of clashing keys since it last wrote to them, so that later steps need not look again.
     """
 
     def __init__(self, spark: SparkSession, root: str, number: int):
         super().__init__(spark, root, number)
         self._base = self._state()
         self._own_folders: list[str] = []
+        self.keys_checked: set[str] = set()
 
     def create(self, *tables: Table) -> None:
         """Create missing tables empty. Existing ones are left alone, but must have the declared columns."""
@@ -255,6 +257,10 @@ class Load(Release):
             raise IntegrityError(f"{table.name} was given rows outside the days to replace, such as {strays[0]}")
         files.move(self.spark, aside, f"{self.root}/{folder}")
         written = self._scan(table, [f"{self.root}/{folder}"])
+        if table.key and table.check_key and not kept:
+            self.keys_checked.add(table.name)
+        else:
+            self.keys_checked.discard(table.name)
         if write.days or (not table.day and not (kept and written.isEmpty())):
             kept = [*kept, write]
             logger.info("wrote %s", folder)
