@@ -175,6 +175,18 @@ def test_new_rows_are_checked_and_merged_without_opening_months_of_other_ids(sto
         store.run(insert_new, EVENTS, events((FEBRUARY, "c")))
 
 
+def test_one_old_id_in_a_batch_does_not_open_the_months_between(store, events, monkeypatch):
+    march = date(2025, 3, 1)
+    store.run(Load.overwrite, EVENTS, events((jan(1), "a"), (jan(2), "c"), (FEBRUARY, "m"), (march, "x")))
+    opened, scan = [], Release._scan
+    monkeypatch.setattr(Release, "_scan", lambda *args: opened.extend(args[2]) or scan(*args))
+    store.run(insert_new, EVENTS, events((jan(1), "b"), (march, "y")))
+    store.run(upsert, EVENTS, events((jan(3), "c"), (march, "z")))
+    assert {Path(path).name for path in opened if "=" in Path(path).name} == {f"stored_month=2025-0{n}" for n in (1, 3)}
+    expected = [(jan(1), "a"), (jan(1), "b"), (jan(3), "c"), (FEBRUARY, "m"), (march, "x"), (march, "y"), (march, "z")]
+    assert rows_of(store.read(EVENTS)) == expected
+
+
 def test_a_file_system_that_cannot_keep_loads_apart_needs_a_promise(store, monkeypatch, configure):
     monkeypatch.setattr(files, "_EXCLUSIVE_SCHEMES", ())
     with pytest.raises(ValueError, match="singleWriter"):

@@ -95,8 +95,8 @@ def correct_orders(load: Load, changes: DataFrame) -> None:
     A correction that is newer than its order's stored state becomes pending. In the same release, the store totals
     gain what it says and lose what it replaces.
     """
-    ids = changes.agg(F.min("order_id"), F.max("order_id")).first()
-    if ids[0] is None:
+    ids = changes.select("order_id").dropna()
+    if ids.isEmpty():
         return
     states = load.read(ORDERS, ids=ids).unionByName(load.read(PENDING_ORDERS, ids=ids))
     stored = latest(prefilter(states, changes, "order_id"), "order_id", _ORDER_VERSION)

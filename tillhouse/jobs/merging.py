@@ -56,8 +56,7 @@ def upsert(load: Load, table: Table, rows: DataFrame, version: Sequence[str] = (
 
     state = F.struct(*(version or table.schema.names))
     stored_day = F.col(table.day) if table.day else F.lit(None).cast("date")
-    ids = rows.agg(F.min(key[0]), F.max(key[0])).first() if table.day and table.id_column else [None]
-    rivals = prefilter(load.read(table, ids=None if ids[0] is None else ids), rows, key[0])
+    rivals = prefilter(load.read(table, ids=rows), rows, key[0])
     rivals = rivals.select(*key, state.alias("_stored"), stored_day.alias("_stored_day"))
     wins = state > F.col("_stored") if version else state != F.col("_stored")
     with materialized(incoming.join(rivals, key, "left").where(F.isnull("_stored") | wins)) as winners:

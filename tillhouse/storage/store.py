@@ -63,9 +63,8 @@ class _Write:
     def path(self, day: date | None) -> str:
         return f"{self.folder}/{day_folder(self.folder_per, day)}"
 
-    def may_hold(self, day: date | None, ids: IdRange | None) -> bool:
-        held = self.ids.get(day_folder(self.folder_per, day))
-        return not (held and ids) or (held[0] <= ids[1] and ids[0] <= held[1])
+    def id_range(self, day: date | None) -> IdRange:
+        return tuple(self.ids.get(day_folder(self.folder_per, day), ()))
 
     def without(self, days: Days) -> _Write:
         held = {day: rows for day, rows in self.days.items() if day not in days}
@@ -100,10 +99,10 @@ class Release:
         self.spark, self.root, self.number = spark, root, number
         self._adopt(self._stored_state(number))
 
-    def read(self, table: Table, days: Days | None = None, ids: IdRange | None = None) -> DataFrame:
+    def read(self, table: Table, days: Days | None = None, ids: DataFrame | None = None) -> DataFrame:
         """The table, or some of its days; only the folders that hold those days are opened.
 
-        With `ids`, months that hold no id in that range are left out as well.
+        With `ids`, rows that have the table's `id_column`, months whose range covers none of them are left out too.
         """
         return self._read(table, self._writes.get(table.name, []), days, ids)
 
@@ -157,11 +156,12 @@ class Release:
         }
         return {"tables": tables, "marks": deepcopy(self.marks)}
 
-    def _read(self, table: Table, writes: list[_Write], days: Days | None, ids: IdRange | None) -> DataFrame:
+    def _read(self, table: Table, writes: list[_Write], days: Days | None, ids: DataFrame | None) -> DataFrame:
+        missed = set() if ids is None else _ranges_missed(table, writes, ids)
         paths_by_exclusion: dict[frozenset[date | None], list[str]] = {}
         for write in writes:
             wanted = (day for day in write.days if days is None or day in days)
-            paths = {write.path(day) for day in wanted if write.may_hold(day, ids)}
+            paths = {write.path(day) for day in wanted if write.id_range(day) not in missed}
             excluded = frozenset(day for day in write.replaced if write.path(day) in paths)
             for path in sorted(paths) if table.day else [write.folder]:
                 paths_by_exclusion.setdefault(excluded, []).append(f"{self.root}/{path}")
@@ -277,7 +277,7 @@ class Load(Release):
             partial(require_unique, rows, table.key, f"{table.name} would hold a key twice, or a null key"),
         )
         if rivals:
-            stored = self._read(table, rivals, None, _span(*write.ids.values()))
+            stored = self._read(table, rivals, None, rows)
             require_disjoint(rows, stored, table.key, f"{table.name} already holds a key")
         return write
 
@@ -352,9 +352,16 @@ def _describe(table: Table, rows: DataFrame, folder: str) -> _Write:
         write.days[day] = count
         if None not in ends:
             month = day_folder(table.folder_per, day)
-            write.ids[month] = _span(ends, write.ids.get(month, ends))
+            ends += write.ids.get(month, [])
+            write.ids[month] = [min(ends), max(ends)]
     return write
 
 
-def _span(*ranges: IdRange) -> IdRange | None:
-    return [min(low for low, _ in ranges), max(high for _, high in ranges)] if ranges else None
+def _ranges_missed(table: Table, writes: list[_Write], ids: DataFrame) -> set[IdRange]:
+    """The id ranges of `writes` in which none of `ids` lies. At most one row per range is collected."""
+    ranges = {tuple(held) for write in writes for held in write.ids.values()}
+    if not ranges:
+        return set()
+    listed = F.from_json(F.lit(json.dumps(sorted(ranges))), "array<array<string>>")
+    covering = F.filter(listed, lambda ends: F.col(table.id_column).between(ends[0], ends[1]))
+    return ranges - {tuple(ends) for (ends,) in ids.select(F.explode(covering)).distinct().collect()}
