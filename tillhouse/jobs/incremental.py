@@ -14,7 +14,7 @@ from tillhouse.days import ALL_DAYS, Days, days_in, rows_per_day
 from tillhouse.jobs.backfill import prepare_fact_load
 from tillhouse.jobs.facts import load_fact
 from tillhouse.jobs.merging import recording_day, unread
-from tillhouse.jobs.staging import as_applied, stage_channels, stage_sales
+from tillhouse.jobs.staging import as_applied, restage_sales, stage_channels
 from tillhouse.jobs.warehouse import require_valid_keys
 from tillhouse.operators.changes import CHANGE_ORDER, is_delete, latest
 from tillhouse.operators.joins import prefilter
@@ -59,16 +59,19 @@ def apply_corrections(
     fact if there is one. A day that an order left is replaced together with the day it moved to, so its key is
     never stored twice. Deliveries may come in any order or twice, and every later load keeps their effect.
     """
+    earlier = load.read(ORDER_CORRECTIONS)
     touched = _record_corrections(load, sources, sources.table("order_changes") if delivery is None else delivery)
     if not touched.listed:
         return touched
+    now, before = (rows.select("order_id", *CHANGE_ORDER) for rows in (load.read(ORDER_CORRECTIONS), earlier))
+    restage = partial(restage_sales, corrected=now.subtract(before))
     existing = load.table_names()
     if FACT_SALES.name in existing:
-        fact_days = Days.of(prepare_fact_load(load, sources, touched, touched, rules))
+        fact_days = Days.of(prepare_fact_load(load, sources, touched, touched, rules, stage_lines=restage))
         load_fact(load, fact_days)
         require_valid_keys(load, fact_days)
     else:
-        jobs = {STG_SALES.name: stage_sales, STG_CHANNELS.name: stage_channels}
+        jobs = {STG_SALES.name: restage, STG_CHANNELS.name: stage_channels}
         side_by_side(load.spark, *(partial(jobs[name], load, sources, touched) for name in jobs if name in existing))
     return touched
 
