@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import change, channel, item, jan, order, product, snapshots
+from tests.builders import change, channel, deliver, item, jan, order, product, snapshots
 from tests.compare import plan_of, rows_of
 from tillhouse.jobs.backfill import backfill
 from tillhouse.jobs.incremental import apply_corrections
-from tillhouse.jobs.staging import enriched_lines
+from tillhouse.jobs.staging import enriched_lines, stage_sales
 from tillhouse.operators import joins
 from tillhouse.sources import Sources
 from tillhouse.storage import Arrange, Store
@@ -72,3 +72,26 @@ def test_dropping_keys_is_exact_however_many_they_are(spark, monkeypatch, limit)
     rows = spark.range(10_000).select(F.when(F.col("id") > 1, F.col("id") % 5000).alias("id"))
     unwanted = rows.where("id % 10 = 3 OR id IS NULL")
     assert rows_of(joins.without_keys(rows, unwanted, "id")) == rows_of(rows.where("id % 10 != 3 OR id IS NULL"))
+
+
+def test_restaging_takes_in_late_rows_and_still_copies_the_other_lines(store, sources_of, writes):
+    sources, late = sources_of(**two_days_with_corrections()), {"recorded_at": "2025-02-10"}
+    store.run(stage_sales, sources)
+    deliver(sources.location, "retail_orders", [order("late", jan(1), **late)])
+    deliver(sources.location, "order_items", [item("late-1", "late", **late), item("late-2", "O3", **late)])
+    deliver(sources.location, "channel_snapshots", snapshots([jan(2)], channel(1)))
+    store.run(apply_corrections, sources)
+    assert staged_lines(writes)[1:] == [(Arrange.AS_READ, 1), (Arrange.BY_DAY, 6)]
+    assert_staged_as_corrected(store, sources)
+
+
+@pytest.mark.parametrize(
+    "edited",
+    [{"products": [product("P1", cost_price=9)]}, {"order_items": [item("L4", "O4", quantity=3)]}],
+    ids=["catalog", "lines"],
+)
+def test_restaging_copies_nothing_from_sources_that_were_edited_since(store, sources_of, edited):
+    store.run(stage_sales, sources_of(**two_days_with_corrections()))
+    sources = sources_of(**two_days_with_corrections() | edited)
+    store.run(apply_corrections, sources)
+    assert_staged_as_corrected(store, sources)
