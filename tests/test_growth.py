@@ -1,5 +1,6 @@
 """Memory and disk as tables grow. Limits are lowered so that a few made-up sales take the paths of large tables."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,14 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import change, channel, deliver, item, jan, order, product, snapshots
-from tests.compare import plan_of, rows_of
+from tests.compare import assert_matches_sql, plan_of, rows_of
+from tillhouse.crosscheck import crosscheck_sql
 from tillhouse.jobs.backfill import backfill
 from tillhouse.jobs.incremental import apply_corrections
 from tillhouse.jobs.staging import enriched_lines, stage_sales
-from tillhouse.operators import joins
+from tillhouse.operators import joins, sizing
 from tillhouse.sources import Sources
 from tillhouse.storage import Arrange, Store
 from tillhouse.storage.layout import write_parquet
+from tillhouse.streaming.lines import stream_order_line_match
 from tillhouse.tables import AUDIT_COLUMNS, FACT_SALES, STG_SALES
 
 
@@ -95,3 +98,41 @@ def test_restaging_copies_nothing_from_sources_that_were_edited_since(store, sou
     sources = sources_of(**two_days_with_corrections() | edited)
     store.run(apply_corrections, sources)
     assert_staged_as_corrected(store, sources)
+
+
+@pytest.fixture(scope="module")
+def many_sales(source_dir) -> str:
+    """24,000 orders and lines on three days, some of them delivered twice."""
+    orders = [order(f"O{n}", jan(1 + n % 3), customer_id=f"C{n % 500}") for n in range(6000)]
+    lines = [item(f"L{n}", f"O{n % 6000}", f"P{n * n % 97}") for n in range(18_000)]
+    return source_dir(
+        retail_orders=orders + orders[:50],
+        order_items=lines + lines[:50],
+        products=[product(f"P{n}", category=f"Category {n % 3}") for n in range(90)],
+        channel_snapshots=snapshots(map(jan, (1, 2, 3)), channel(1)),
+        monthly_targets=[{"target_id": "T", "month": "January", "year": 2025, "target_level": "channel", "channel": 1}],
+    )
+
+
+@pytest.fixture
+def plans_of(spark, many_sales, writes, monkeypatch):
+    """Run a query with small tasks, compare it with its SQL, and return the plans of its writes and its result."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1200)
+
+    def run(query) -> str:
+        result = query(spark, many_sales)
+        plans = [plan_of(result), *(plan for _, _, plan, _ in writes)]
+        assert_matches_sql(result, crosscheck_sql(query), many_sales)
+        return "\n".join(plans)
+
+    return run
+
+
+def assert_sized_by_rows(plans: str, key: str) -> None:
+    """The rows are partitioned by `key` into more than the session's 8 partitions, which Spark may not merge."""
+    tasks = re.findall(rf"Exchange hashpartitioning\({key}#.*, (\d+)\), REPARTITION_BY_NUM", plans)
+    assert tasks and min(map(int, tasks)) > 8
+
+
+def test_streamed_lines_are_matched_in_tasks_of_bounded_size(plans_of):
+    assert_sized_by_rows(plans_of(stream_order_line_match), "order_id")

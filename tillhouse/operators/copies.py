@@ -2,16 +2,19 @@
 
 Done one after the other, the two shuffle each table twice. Copies share their join key, so one shuffle by that
 key can serve both, as long as no key has more rows than a task should take. Such hot keys are looked for first.
-Their rows are combined before the shuffle and spread by all their columns instead.
+Their rows are combined before the shuffle and spread by all their columns instead. The same look tells how many
+rows there are, and so how many tasks the shuffle needs.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizing import spread
+
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1000
 
@@ -22,33 +25,36 @@ _SIGHTINGS = 20
 def join_distinct(many: DataFrame, one: DataFrame, key: str) -> DataFrame:
     """The inner join of two tables' distinct rows, where `one` has a single distinct row per key."""
     many, one = many.where(F.isnotnull(key)), one.where(F.isnotnull(key))
-    hot = _hot_keys(key, many, one)
+    count, hot = measure_keys(key, many, one)
     if len(hot) > MAX_HOT_KEYS:
         return many.distinct().join(one.distinct(), key)
+    in_place = partial(_distinct_in_place, key=key, count=count)
     if not hot:
-        return _distinct_in_place(many, key).join(_distinct_in_place(one, key), key)
+        return in_place(many).join(in_place(one), key)
     is_hot = F.col(key).isin(hot)
-    ordinary = _distinct_in_place(many.where(~is_hot), key).join(_distinct_in_place(one.where(~is_hot), key), key)
+    ordinary = in_place(many.where(~is_hot)).join(in_place(one.where(~is_hot)), key)
     # One row per hot key is broadcast, so their partners are never gathered in one task.
     return ordinary.unionByName(many.where(is_hot).distinct().join(F.broadcast(one.where(is_hot).distinct()), key))
 
 
 def distinct_by(key: str, *tables: DataFrame) -> list[DataFrame]:
     """Each table's distinct rows. Unless a key is hot, joining or grouping them by `key` shuffles no further."""
-    if _hot_keys(key, *tables):
+    count, hot = measure_keys(key, *tables)
+    if hot:
         return [table.distinct() for table in tables]
-    return [_distinct_in_place(table, key) for table in tables]
+    return [_distinct_in_place(table, key, count) for table in tables]
 
 
-def _distinct_in_place(rows: DataFrame, key: str) -> DataFrame:
-    return rows.repartition(key).distinct()
+def measure_keys(key: str, *tables: DataFrame) -> tuple[int, list]:
+    """About how many rows the tables have, and the keys with more than about `HOT_KEY_ROWS` of them.
 
+    A list beyond `MAX_HOT_KEYS` is incomplete. The estimates only choose between plans that give the same rows.
+    """
+    keys, share = reduce(DataFrame.union, (table.select(key) for table in tables)), _SIGHTINGS / HOT_KEY_ROWS
+    seen = keys.sample(share, seed=1).rollup(key).agg(F.grouping(key).alias("_total"), F.count("*").alias("_seen"))
+    found = seen.where(F.col("_seen") >= _SIGHTINGS).orderBy(F.desc("_total"), key).take(MAX_HOT_KEYS + 2)
+    return round(found[0]["_seen"] / share) if found else 0, [row[key] for row in found[1:]]
 
-def _hot_keys(key: str, *tables: DataFrame) -> list:
-    """The keys with more than about `HOT_KEY_ROWS` rows; a list beyond `MAX_HOT_KEYS` is incomplete.
 
-    The estimate only chooses between plans that give the same rows.
-    """
-    keys = reduce(DataFrame.union, (table.select(key) for table in tables))
-    seen = keys.sample(_SIGHTINGS / HOT_KEY_ROWS, seed=1).groupBy(key).count()
-    return [row[key] for row in seen.where(F.col("count") >= _SIGHTINGS).orderBy(key).take(MAX_HOT_KEYS + 1)]
+def _distinct_in_place(rows: DataFrame, key: str, count: int) -> DataFrame:
+    return spread(rows, count, key).distinct()
