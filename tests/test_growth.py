@@ -136,3 +136,17 @@ def assert_sized_by_rows(plans: str, key: str) -> None:
 
 def test_streamed_lines_are_matched_in_tasks_of_bounded_size(plans_of):
     assert_sized_by_rows(plans_of(stream_order_line_match), "order_id")
+
+
+def test_a_prefilter_drops_most_strangers_when_the_keys_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 16_000)
+    rows = spark.range(10_000)
+    kept = {number for (number,) in joins.prefilter(rows, rows.where("id % 10 = 0"), "id").collect()}
+    assert kept >= set(range(0, 10_000, 10))
+    assert len(kept) < 1300
+
+
+def test_staging_does_not_shuffle_lines_to_meet_a_catalog_that_measures_small(spark, many_sales, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(enriched_lines(Sources(spark, many_sales)))
+    assert not re.search(r"Exchange hashpartitioning\(.*product_id", plan)

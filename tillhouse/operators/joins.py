@@ -36,14 +36,18 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     Use it before joining a whole table to one day or one delivery: Spark would shuffle the table before it
     learns how small the other side is. The range of the wanted keys goes to the scan, where it rules out most
-    files if ids grow with time. The keys themselves are broadcast too if they measure small enough.
+    files if ids grow with time. The keys themselves are broadcast too if they measure small enough, and else
+    a Bloom filter of them.
     """
     keys = wanted.select(key)
-    low, high, size = keys.agg(F.min(key), F.max(key), _broadcast_size(keys)).first()
+    low, high, count, size = keys.agg(F.min(key), F.max(key), F.count(key), _broadcast_size(keys)).first()
     if low is None:
         return rows.limit(0)
     in_range = rows.where(F.col(key).between(F.lit(low), F.lit(high)))
-    return in_range.join(F.broadcast(keys), key, "left_semi") if size <= BROADCAST_BYTES else in_range
+    if size <= BROADCAST_BYTES:
+        return in_range.join(F.broadcast(keys), key, "left_semi")
+    words = _screen_words(count)
+    return _screen(in_range, keys, key, words, "left_semi") if words else in_range
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
@@ -64,6 +68,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it `fits_broadcast`. Spark's own estimate gives up on much smaller ones."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def as_of_join(rows: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:
     """Give each row the other columns of its key's latest `history` row on or before its `day`.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import UNKNOWN_PRODUCT_ID
 from tillhouse.functions.money import goods_cost, net_amount, or_zero
-from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.operators.joins import broadcast_if_small, fits_broadcast, lookup
 from tillhouse.transforms.channels import with_channel
 
 PRICING_COLUMNS = ("quantity", "unit_price", "discount")
@@ -56,7 +56,7 @@ def summed_with_profit(lines: DataFrame, products: DataFrame, *by: Column | str)
 
 def sales_transactions(lines: DataFrame, products: DataFrame, terms: DataFrame) -> DataFrame:
     """The rows of sales staging. `subtotal` is net of the discount, unlike the source's column of that name."""
-    return with_channel(with_profit(lines, products), terms).select(
+    return with_channel(with_profit(lines, broadcast_if_small(products)), terms).select(
         F.col("order_date").alias("run_date"),
         "order_date",
         "order_id",
