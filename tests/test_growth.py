@@ -1,6 +1,7 @@
 """Memory and disk as tables grow. Limits are lowered so that a few made-up sales take the paths of large tables."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -14,12 +15,13 @@ from tillhouse.crosscheck import crosscheck_sql
 from tillhouse.jobs.backfill import backfill
 from tillhouse.jobs.incremental import apply_corrections
 from tillhouse.jobs.staging import enriched_lines, stage_sales
+from tillhouse.jobs.warehouse import star_join
 from tillhouse.operators import joins, sizing
 from tillhouse.sources import Sources
 from tillhouse.storage import Arrange, Store
 from tillhouse.storage.layout import write_parquet
 from tillhouse.streaming.lines import stream_order_line_match
-from tillhouse.tables import AUDIT_COLUMNS, FACT_SALES, STG_SALES
+from tillhouse.tables import AUDIT_COLUMNS, DIM_PRODUCT, FACT_SALES, STG_SALES
 
 
 @pytest.fixture
@@ -150,3 +152,25 @@ def test_staging_does_not_shuffle_lines_to_meet_a_catalog_that_measures_small(sp
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(enriched_lines(Sources(spark, many_sales)))
     assert not re.search(r"Exchange hashpartitioning\(.*product_id", plan)
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, many_sales, tmp_path_factory) -> Store:
+    """Tests work on it through loads that they never commit."""
+    store = Store(spark, str(tmp_path_factory.mktemp("loaded")))
+    store.run(backfill, Sources(spark, many_sales))
+    return store
+
+
+def test_the_fact_is_not_shuffled_to_meet_a_product_dimension_that_measures_small(loaded, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "Exchange hashpartitioning" not in plan_of(star_join(loaded.release(), DIM_PRODUCT))
+
+
+def test_a_table_of_many_rows_is_read_in_several_scans(loaded, monkeypatch):
+    load = loaded.begin()
+    load.overwrite(replace(FACT_SALES, folder_per="day"), load.read(FACT_SALES))
+    at_once = load.read(FACT_SALES)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    assert [plan_of(rows).count("FileScan") for rows in (at_once, load.read(FACT_SALES))] == [1, 3]
+    assert rows_of(load.read(FACT_SALES), *FACT_SALES.key) == rows_of(at_once, *FACT_SALES.key)

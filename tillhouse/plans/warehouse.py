@@ -96,7 +96,8 @@ def backfill_warehouse(
     """Load a date range, by default all dates, and return the fact with each line's channel version."""
     sources, store = trial(spark, source)
     store.run(backfill, sources, Days.between(first, last))
-    return star_join(store.release(), DIM_PRODUCT, DIM_CHANNEL).select(
+    product_ids = replace(DIM_PRODUCT, schema=DIM_PRODUCT.columns("product_key", "product_id"))
+    return star_join(store.release(), DIM_CHANNEL, product_ids).select(
         *FACT_SALES.key, "order_date", "date_key", "channel_id", "channel_from_date", "product_id", *_MEASURES
     )
 
