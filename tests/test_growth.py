@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import change, channel, deliver, item, jan, order, product, snapshots
 from tests.compare import assert_matches_sql, plan_of, rows_of
+from tillhouse import reports
 from tillhouse.crosscheck import crosscheck_sql
 from tillhouse.jobs.backfill import backfill
 from tillhouse.jobs.incremental import apply_corrections
@@ -174,3 +175,7 @@ def test_a_table_of_many_rows_is_read_in_several_scans(loaded, monkeypatch):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
     assert [plan_of(rows).count("FileScan") for rows in (at_once, load.read(FACT_SALES))] == [1, 3]
     assert rows_of(load.read(FACT_SALES), *FACT_SALES.key) == rows_of(at_once, *FACT_SALES.key)
+
+
+def test_channel_profit_is_summed_in_tasks_of_bounded_size(plans_of):
+    assert_sized_by_rows(plans_of(reports.channel_monthly_profit), "order_id")
