@@ -179,3 +179,7 @@ def test_a_table_of_many_rows_is_read_in_several_scans(loaded, monkeypatch):
 
 def test_channel_profit_is_summed_in_tasks_of_bounded_size(plans_of):
     assert_sized_by_rows(plans_of(reports.channel_monthly_profit), "order_id")
+
+
+def test_rate_targets_are_compared_in_tasks_of_bounded_size(plans_of):
+    assert_sized_by_rows(plans_of(reports.rate_target_attainment), "order_id")
