@@ -18,6 +18,7 @@ from tillhouse.jobs.incremental import apply_corrections
 from tillhouse.jobs.staging import enriched_lines, stage_sales
 from tillhouse.jobs.warehouse import star_join
 from tillhouse.operators import joins, sizing
+from tillhouse.plans.staging import backfill_stage_sales
 from tillhouse.sources import Sources
 from tillhouse.storage import Arrange, Store
 from tillhouse.storage.layout import write_parquet
@@ -183,3 +184,7 @@ def test_channel_profit_is_summed_in_tasks_of_bounded_size(plans_of):
 
 def test_rate_targets_are_compared_in_tasks_of_bounded_size(plans_of):
     assert_sized_by_rows(plans_of(reports.rate_target_attainment), "order_id")
+
+
+def test_the_whole_history_is_staged_in_tasks_of_bounded_size(plans_of):
+    assert_sized_by_rows(plans_of(backfill_stage_sales), "order_id")
