@@ -188,3 +188,7 @@ def test_rate_targets_are_compared_in_tasks_of_bounded_size(plans_of):
 
 def test_the_whole_history_is_staged_in_tasks_of_bounded_size(plans_of):
     assert_sized_by_rows(plans_of(backfill_stage_sales), "order_id")
+
+
+def test_lines_are_costed_in_tasks_of_bounded_size(plans_of):
+    assert_sized_by_rows(plans_of(reports.cost_at_sale_as_of), "order_id")

@@ -12,7 +12,7 @@ from tillhouse.functions.calendar import month_start
 from tillhouse.functions.keys import or_unknown
 from tillhouse.functions.money import MONEY, TOTAL, net_amount, or_zero, ratio, total
 from tillhouse.operators.changes import CHANGE_ORDER, is_delete, latest
-from tillhouse.operators.joins import as_of_join, lookup
+from tillhouse.operators.joins import as_of_join, broadcast_if_small, lookup
 from tillhouse.operators.ordered import totals_before
 from tillhouse.sources import Location, Sources
 from tillhouse.storage import materialize
@@ -79,7 +79,8 @@ def cost_at_sale_as_of(spark: SparkSession, source: Location) -> DataFrame:
     edits = edits.select("product_id", "order_date", *CHANGE_ORDER, F.col("cost_price").alias("edited"))
     day_ends = latest(edits, ["product_id", "order_date"]).drop("changed_at")
     lines = as_of_join(sources.lines("product_id", "quantity"), day_ends, "product_id", "order_date")
-    lines = lookup(lines, sources.products("cost_price").withColumnRenamed("cost_price", "listed"), "product_id")
+    catalog = sources.products("cost_price").withColumnRenamed("cost_price", "listed")
+    lines = lookup(lines, broadcast_if_small(catalog), "product_id")
     price = or_zero(F.when(F.isnull("change_id"), F.col("listed")).otherwise(F.col("edited")))
     return lines.select(
         F.col("item_id").alias("order_item_id"),
