@@ -22,7 +22,7 @@ from tillhouse.plans.staging import backfill_stage_sales
 from tillhouse.sources import Sources
 from tillhouse.storage import Arrange, Store
 from tillhouse.storage.layout import write_parquet
-from tillhouse.streaming.lines import stream_order_line_match
+from tillhouse.streaming.lines import stream_order_line_match, stream_stage_sales
 from tillhouse.tables import AUDIT_COLUMNS, DIM_PRODUCT, FACT_SALES, STG_SALES
 
 
@@ -192,3 +192,7 @@ def test_the_whole_history_is_staged_in_tasks_of_bounded_size(plans_of):
 
 def test_lines_are_costed_in_tasks_of_bounded_size(plans_of):
     assert_sized_by_rows(plans_of(reports.cost_at_sale_as_of), "order_id")
+
+
+def test_streamed_lines_are_staged_in_tasks_of_bounded_size(plans_of):
+    assert_sized_by_rows(plans_of(stream_stage_sales), "order_id")
