@@ -17,7 +17,7 @@ from tillhouse.jobs.backfill import backfill
 from tillhouse.jobs.incremental import apply_corrections
 from tillhouse.jobs.staging import enriched_lines, stage_sales
 from tillhouse.jobs.warehouse import star_join
-from tillhouse.operators import joins, sizing
+from tillhouse.operators import constraints, joins, sizing
 from tillhouse.plans.staging import backfill_stage_sales
 from tillhouse.sources import Sources
 from tillhouse.storage import Arrange, Store
@@ -196,3 +196,13 @@ def test_lines_are_costed_in_tasks_of_bounded_size(plans_of):
 
 def test_streamed_lines_are_staged_in_tasks_of_bounded_size(plans_of):
     assert_sized_by_rows(plans_of(stream_stage_sales), "order_id")
+
+
+def test_a_large_step_is_checked_against_finished_days_without_shuffling_all_their_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 16_000)
+    compared = []
+    monkeypatch.setattr(constraints, "prefilter", lambda *args: compared.append(joins.prefilter(*args)) or compared[-1])
+    step, finished = spark.range(0, 10_000, 10), spark.range(10_000).where("id % 10 != 0 OR id = 500")
+    with pytest.raises(constraints.IntegrityError, match="500"):
+        constraints.require_disjoint(step, finished, ["id"], "a key is stored already")
+    assert compared[0].count() < 300
