@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.builders import change, channel, deliver, item, jan, order, product, snapshots
 from tests.compare import assert_matches_sql, plan_of, rows_of
-from tillhouse import reports
+from tillhouse import models, reports
 from tillhouse.crosscheck import crosscheck_sql
 from tillhouse.jobs.backfill import backfill
 from tillhouse.jobs.incremental import apply_corrections
 from tillhouse.jobs.staging import enriched_lines, stage_sales
 from tillhouse.jobs.warehouse import star_join
+from tillhouse.models import recommendations
 from tillhouse.operators import constraints, joins, sizing
 from tillhouse.plans.staging import backfill_stage_sales
 from tillhouse.sources import Sources
@@ -206,3 +207,14 @@ def test_a_large_step_is_checked_against_finished_days_without_shuffling_all_the
     with pytest.raises(constraints.IntegrityError, match="500"):
         constraints.require_disjoint(step, finished, ["id"], "a key is stored already")
     assert compared[0].count() < 300
+
+
+@pytest.mark.parametrize("heavy", [[], ["C1", "C2"]], ids=["light buyers", "heavy buyers"])
+def test_recommendations_are_the_same_in_tasks_of_bounded_size(spark, many_sales, monkeypatch, heavy):
+    expected = rows_of(models.recommend_products(spark, many_sales))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 2000)
+    monkeypatch.setattr(recommendations, "_PLACES_PER_BLOCK", 7)
+    monkeypatch.setattr(recommendations, "measure_keys", lambda _, purchases: (purchases.count(), heavy))
+    offers = models.recommend_products(spark, many_sales)
+    assert_sized_by_rows(plan_of(offers), "customer_id")
+    assert rows_of(offers) == expected

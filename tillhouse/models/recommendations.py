@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tillhouse.days import DateLike, parse_date
 from tillhouse.functions.keys import or_unknown
 from tillhouse.functions.text import fold
-from tillhouse.operators.copies import join_distinct
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.copies import MAX_HOT_KEYS, join_distinct, measure_keys
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.ordered import totals_before
+from tillhouse.operators.sizing import spread
 from tillhouse.sources import Location, Sources
 from tillhouse.storage import materialize
 
@@ -36,19 +37,24 @@ def recommend_products(
     catalog = sources.products("category").withColumn("category", or_unknown(fold("category")))
     purchases = materialize(lookup(_bought_before(sources, parse_date(first_day)), catalog, "product_id", "inner"))
 
-    browsed = _each_position(_tastes(purchases), F.col("owned") + places)
+    tastes, depth = materialize(_tastes(purchases)), F.col("owned") + places
+    count = tastes.agg(F.sum(depth)).first()[0] or 0
     own_taste = F.when(F.isnotnull("shelf"), F.col("owned") / F.col("shelf_buyers")).otherwise(0.0)
     common_taste = TASTE_PRIOR / purchases.agg(F.count("*")).scalar()
     score = F.col("buyers") * (own_taste + common_taste) / (F.col("all_owned") + TASTE_PRIOR)
     pair = ["customer_id", "product_id"]
-    candidates = lookup(browsed, _shelves(catalog, purchases), ["shelf", "position"], "inner")
+    candidates = _browse(tastes, depth, _shelves(catalog, purchases), count)
 
     # Purchases join the candidates as rows without a score, so one aggregation also rules them out.
+    rows = candidates.select(*pair, score.alias("score")).unionByName(purchases.select(*pair), allowMissingColumns=True)
+    # A customer's rows meet in one task, which passes on only the best. Those of heavy buyers are dealt out by product.
+    bought, heavy = measure_keys("customer_id", purchases)
+    is_heavy = F.col("customer_id").isin(heavy) if len(heavy) <= MAX_HOT_KEYS else F.lit(True)
+    rows = rows.withColumn("part", F.when(is_heavy, F.hash("product_id")).otherwise(0))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        candidates.select(*pair, score.alias("score"))
-        .unionByName(purchases.select(*pair), allowMissingColumns=True)
-        .groupBy(*pair)
+        spread(rows, count + bought, "customer_id", "part")
+        .groupBy(*pair, "part")
         .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("is_new"))
         .where("is_new")
         .select("customer_id", F.row_number().over(best_first).alias("place"), "product_id", "score")
@@ -89,9 +95,23 @@ def _tastes(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _each_position(rows: DataFrame, depth: Column) -> DataFrame:
-    """Repeat each row for every `position` below `depth`, spreading a deep row over tasks block by block."""
-    starts = F.sequence(F.lit(0), depth - 1, F.lit(_PLACES_PER_BLOCK))
-    blocks = rows.withColumn("block", F.explode(starts)).repartition(*rows.columns, "block")
+def _browse(tastes: DataFrame, depth: Column, shelves: DataFrame, count: int) -> DataFrame:
+    """Join each taste to the first `depth` products of its shelf, which gives up to `count` rows.
+
+    Everyone looks at the front of a shelf, so the fronts are broadcast. A deeper look is spread block by block.
+    """
+    place, block = ["shelf", "position"], F.lit(_PLACES_PER_BLOCK)
+    first = tastes.withColumn("block", F.lit(0).cast("bigint"))
+    further = tastes.where(depth > block).withColumn("block", F.explode(F.sequence(block, depth - 1, block)))
+    fronts = broadcast_if_small(shelves.where(F.col("position") < block))
+    backs = shelves.where(F.col("position") >= block)
+    return lookup(_each_position(first, depth, count), fronts, place, "inner").unionByName(
+        lookup(_each_position(further, depth, count), backs, place, "inner")
+    )
+
+
+def _each_position(blocks: DataFrame, depth: Column, count: int) -> DataFrame:
+    """Repeat each row for every `position` of its `block` below `depth`, in enough tasks for `count` rows."""
     last = F.least(F.col("block") + _PLACES_PER_BLOCK, depth) - 1
+    blocks = spread(blocks, count, "customer_id", "shelf", "block")
     return blocks.withColumn("position", F.explode(F.sequence("block", last)))
