@@ -218,3 +218,7 @@ def test_recommendations_are_the_same_in_tasks_of_bounded_size(spark, many_sales
     offers = models.recommend_products(spark, many_sales)
     assert_sized_by_rows(plan_of(offers), "customer_id")
     assert rows_of(offers) == expected
+
+
+def test_best_sellers_are_counted_in_tasks_of_bounded_size(plans_of):
+    assert_sized_by_rows(plans_of(reports.approx_best_sellers), "order_id")
