@@ -222,3 +222,7 @@ def test_recommendations_are_the_same_in_tasks_of_bounded_size(spark, many_sales
 
 def test_best_sellers_are_counted_in_tasks_of_bounded_size(plans_of):
     assert_sized_by_rows(plans_of(reports.approx_best_sellers), "order_id")
+
+
+def test_stock_cover_is_worked_out_in_tasks_of_bounded_size(plans_of):
+    assert_sized_by_rows(plans_of(reports.product_stock_cover), "order_id")
