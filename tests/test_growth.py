@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import change, channel, deliver, item, jan, order, product, snapshots
 from tests.compare import assert_matches_sql, plan_of, rows_of
-from tillhouse import models, reports
+from tillhouse import audits, models, reports
 from tillhouse.crosscheck import crosscheck_sql
 from tillhouse.jobs.backfill import backfill
 from tillhouse.jobs.incremental import apply_corrections
@@ -226,3 +226,7 @@ def test_best_sellers_are_counted_in_tasks_of_bounded_size(plans_of):
 
 def test_stock_cover_is_worked_out_in_tasks_of_bounded_size(plans_of):
     assert_sized_by_rows(plans_of(reports.product_stock_cover), "order_id")
+
+
+def test_distinct_keys_are_counted_in_tasks_of_bounded_size(plans_of):
+    assert_sized_by_rows(plans_of(audits.daily_distinct_keys), "order_id")
