@@ -13,7 +13,9 @@ from tests.builders import change, channel, deliver, item, jan, order, product,
 from tests.compare import assert_matches_sql, plan_of, rows_of
 from tillhouse import audits, models, reports
 from tillhouse.crosscheck import crosscheck_sql
+from tillhouse.days import ALL_DAYS
 from tillhouse.jobs.backfill import backfill
+from tillhouse.jobs.facts import write_fact
 from tillhouse.jobs.incremental import apply_corrections
 from tillhouse.jobs.staging import enriched_lines, stage_sales
 from tillhouse.jobs.warehouse import star_join
@@ -230,3 +232,13 @@ def test_stock_cover_is_worked_out_in_tasks_of_bounded_size(plans_of):
 
 def test_distinct_keys_are_counted_in_tasks_of_bounded_size(plans_of):
     assert_sized_by_rows(plans_of(audits.daily_distinct_keys), "order_id")
+
+
+def test_lines_are_gathered_by_day_before_they_get_their_keys(loaded, writes):
+    load = loaded.begin()
+    write_fact(load, load.read(STG_SALES), ALL_DAYS, load.days(STG_SALES), Arrange.BY_DAY)
+    ((_, arrange, plan, _),) = writes
+    (shuffled,) = re.findall(r"Exchange hashpartitioning\(order_date.*\n(.*)", plan)
+    assert arrange == Arrange.AS_READ
+    assert not re.search("product_key|channel_key|customer_id", shuffled)
+    assert rows_of(load.read(FACT_SALES)) == rows_of(loaded.read(FACT_SALES))
