@@ -242,3 +242,7 @@ def test_lines_are_gathered_by_day_before_they_get_their_keys(loaded, writes):
     assert arrange == Arrange.AS_READ
     assert not re.search("product_key|channel_key|customer_id", shuffled)
     assert rows_of(load.read(FACT_SALES)) == rows_of(loaded.read(FACT_SALES))
+
+
+def test_order_totals_are_compared_in_tasks_of_bounded_size(plans_of):
+    assert_sized_by_rows(plans_of(audits.order_total_gaps), "order_id")
