@@ -246,3 +246,7 @@ def test_lines_are_gathered_by_day_before_they_get_their_keys(loaded, writes):
 
 def test_order_totals_are_compared_in_tasks_of_bounded_size(plans_of):
     assert_sized_by_rows(plans_of(audits.order_total_gaps), "order_id")
+
+
+def test_top_products_are_ranked_in_tasks_of_bounded_size(plans_of):
+    assert_sized_by_rows(plans_of(reports.top_products_by_category), "order_id")
