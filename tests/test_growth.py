@@ -22,6 +22,7 @@ from tillhouse.jobs.warehouse import star_join
 from tillhouse.models import recommendations
 from tillhouse.operators import constraints, joins, sizing
 from tillhouse.plans.staging import backfill_stage_sales
+from tillhouse.plans.warehouse import compact_fact_months
 from tillhouse.sources import Sources
 from tillhouse.storage import Arrange, Store
 from tillhouse.storage.layout import write_parquet
@@ -250,3 +251,11 @@ def test_order_totals_are_compared_in_tasks_of_bounded_size(plans_of):
 
 def test_top_products_are_ranked_in_tasks_of_bounded_size(plans_of):
     assert_sized_by_rows(plans_of(reports.top_products_by_category), "order_id")
+
+
+def test_months_are_built_and_sorted_in_tasks_of_bounded_size(spark, plans_of, monkeypatch):
+    frames, asked = type(spark.range(0)), []
+    by_range = frames.repartitionByRange
+    monkeypatch.setattr(frames, "repartitionByRange", lambda *args: asked.append(args[1]) or by_range(*args))
+    assert_sized_by_rows(plans_of(compact_fact_months), "order_id")
+    assert asked == [18_000 // sizing.ROWS_PER_TASK]

@@ -8,6 +8,7 @@ from enum import Enum, auto
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizing import tasks_for
 from tillhouse.storage.table import Table
 
 UNDATED = "undated"
@@ -26,8 +27,8 @@ class Arrange(Enum):
     """How dated rows reach the tasks that write them. Each file is sorted by date and key in any case.
 
     `BY_DAY` gathers each day, and splits a busy one over as many tasks as it needs. `SORTED` also orders rows
-    from file to file, at the price of a sampling pass. `AS_READ` shuffles nothing, and suits rows that come
-    straight from another dated table.
+    from file to file, at the price of a count and a sampling pass. `AS_READ` shuffles nothing, and suits rows that
+    come straight from another dated table.
     """
 
     BY_DAY = auto()
@@ -49,7 +50,8 @@ def write_parquet(table: Table, rows: DataFrame, path: str, arrange: Arrange) ->
     if arrange == Arrange.BY_DAY:
         rows = gather_days(table, rows)
     elif arrange == Arrange.SORTED:
-        rows = rows.repartitionByRange(*table.order)
+        tasks = tasks_for(rows.sparkSession, rows.count())
+        rows = rows.repartitionByRange(tasks, *table.order) if tasks else rows.repartitionByRange(*table.order)
     folder = f"stored_{table.folder_per}"
     label = F.substring(F.col(table.day).cast("string"), 1, _LABEL_LENGTH[table.folder_per])
     (
