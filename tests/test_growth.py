@@ -259,3 +259,9 @@ def test_months_are_built_and_sorted_in_tasks_of_bounded_size(spark, plans_of, m
     monkeypatch.setattr(frames, "repartitionByRange", lambda *args: asked.append(args[1]) or by_range(*args))
     assert_sized_by_rows(plans_of(compact_fact_months), "order_id")
     assert asked == [18_000 // sizing.ROWS_PER_TASK]
+
+
+def test_the_fact_is_built_and_reconciled_in_tasks_of_bounded_size(plans_of):
+    plans = plans_of(audits.reconcile_source_to_fact)
+    assert_sized_by_rows(plans, "order_id")
+    assert_sized_by_rows(plans, "order_date")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import net_amount, or_zero, total
 from tillhouse.jobs.backfill import build_star
+from tillhouse.operators.sizing import spread
 from tillhouse.sources import Location, Sources
 from tillhouse.storage import Store, scratch_folder
 from tillhouse.tables import FACT_SALES
@@ -66,13 +67,16 @@ def reconcile_source_to_fact(spark: SparkSession, source: Location, store: Store
     if store is None:
         store = Store(spark, scratch_folder(spark, "warehouse"))
         store.run(build_star, sources)
-    stored = store.read(FACT_SALES).select(
+    release, line = store.release(), ["order_date", "item_id"]
+    stored = release.read(FACT_SALES).select(
         "order_date", F.col("order_item_id").alias("item_id"), "amount", F.lit(True).alias("in_fact")
     )
     current = sources.with_corrections().lines(*PRICING_COLUMNS)
     current = current.select("order_date", "item_id", net_amount().alias("net"), F.lit(True).alias("in_source"))
+    both_sides = 2 * release.row_counts(FACT_SALES).total()
     return (
-        stored.join(current, ["order_date", "item_id"], "full")
+        spread(stored, both_sides, *line)
+        .join(spread(current, both_sides, *line), line, "full")
         .groupBy("order_date")
         .agg(
             F.count("in_fact").alias("fact_lines"),
