@@ -20,8 +20,8 @@ from tillhouse.jobs.incremental import apply_corrections
 from tillhouse.jobs.staging import enriched_lines, stage_sales
 from tillhouse.jobs.warehouse import star_join
 from tillhouse.models import recommendations
-from tillhouse.operators import constraints, joins, sizing
-from tillhouse.plans.staging import backfill_stage_sales
+from tillhouse.operators import constraints, copies, joins, keyed, sizing
+from tillhouse.plans.staging import backfill_stage_sales, restage_corrected_days
 from tillhouse.plans.warehouse import compact_fact_months
 from tillhouse.sources import Sources
 from tillhouse.storage import Arrange, Store
@@ -265,3 +265,64 @@ def test_the_fact_is_built_and_reconciled_in_tasks_of_bounded_size(plans_of):
     plans = plans_of(audits.reconcile_source_to_fact)
     assert_sized_by_rows(plans, "order_id")
     assert_sized_by_rows(plans, "order_date")
+
+
+@pytest.fixture(scope="module")
+def skewed_sales(source_dir) -> str:
+    """One order has a sixth of the lines and one product a third. Some lines name no product, or an unlisted one."""
+    orders = [order(f"O{n}", jan(1 + n % 3)) for n in range(12_000)]
+    sold = ["P0" if n % 3 == 0 else f"P{n % 101}" if n % 50 else None for n in range(18_000)]
+    lines = [item(f"L{n}", f"O{n % 11_000 if n < 15_000 else 7}", name) for n, name in enumerate(sold)]
+    return source_dir(
+        retail_orders=orders + orders[:50],
+        order_items=lines + lines[:50] + lines[-50:],
+        order_changes=[change(1, jan(25), "U", order("O7", jan(3))), change(2, jan(25), "D", {"order_id": "O2"})],
+        products=[product(f"P{n}", category=f"Category {n % 3}", cost_price=1 + n % 7) for n in range(90)],
+        channel_snapshots=snapshots(map(jan, (1, 2)), channel(1)),
+        monthly_targets=[{"target_id": "T", "month": "January", "year": 2025, "target_level": "channel", "channel": 1}],
+        visit_counts=[{"count_id": n % 12_000, "visit_date": jan(1), "channel": 1, "visits": 2} for n in range(12_050)],
+    )
+
+
+@pytest.fixture
+def skewed_plans_of(spark, skewed_sales, writes, monkeypatch, configure):
+    """Like `plans_of`, where that order and that product are hot and the catalog is too large to broadcast."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1200)
+    monkeypatch.setattr(copies, "HOT_KEY_ROWS", 500)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 4000)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def run(query) -> str:
+        result = query(spark, skewed_sales)
+        plans = [plan_of(result), *(plan for _, _, plan, _ in writes)]
+        assert_matches_sql(result, crosscheck_sql(query), skewed_sales)
+        return "\n".join(plans)
+
+    return run
+
+
+def assert_always_sized_by_rows(plans: str, key: str) -> None:
+    """No shuffle that involves `key` is left to the session's number of partitions."""
+    assert_sized_by_rows(plans, key)
+    assert not re.search(rf"Exchange hashpartitioning\(.*\b{key}#.*ENSURE_REQUIREMENTS", plans)
+
+
+def test_restaging_meets_a_large_catalog_before_lines_get_the_columns_of_their_orders(skewed_plans_of, writes):
+    skewed_plans_of(restage_corrected_days)
+    _, _, plan, _ = writes[0]
+    assert_sized_by_rows(plan, "product_id")
+    assert "Exchange hashpartitioning(coalesce(product_id" not in plan
+    assert not re.search(r"Exchange hashpartitioning\(product_id.*\n.*customer_id", plan)
+
+
+@pytest.mark.parametrize("listed", [1000, 1], ids=["all hot keys", "only the hottest"])
+def test_a_large_lookup_is_exact_and_leaves_hot_keys_spread(spark, monkeypatch, listed):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(copies, "HOT_KEY_ROWS", 200)
+    monkeypatch.setattr(copies, "MAX_HOT_KEYS", listed)
+    key = "CASE WHEN id % 2 = 0 THEN 900 WHEN id % 5 = 0 THEN id % 3 WHEN id % 99 > 0 THEN id % 1100 END AS key"
+    rows = spark.range(12_000, numPartitions=4).selectExpr("id", key)
+    table = spark.range(1000).selectExpr("nullif(id, 5) AS key", "-id AS value")
+    found = keyed.lookup_large(rows, table, "key")
+    assert rows_of(found) == rows_of(joins.lookup(rows, table, "key"))
+    assert max(count for _, count in found.groupBy(F.spark_partition_id()).count().collect()) < 3000

@@ -27,8 +27,8 @@ _LINE_COLUMNS = ("product_id", *PRICING_COLUMNS, *STAGED_ORDER_COLUMNS)
 
 def enriched_lines(sources: Sources, days: Days = ALL_DAYS) -> DataFrame:
     """The rows that sales staging holds for `days`."""
-    lines = sources.lines(*_LINE_COLUMNS, days=days)
-    return sales_transactions(lines, sources.products("cost_price"), sources.channel_terms(days))
+    parts = sources.line_parts(*_LINE_COLUMNS, days=days)
+    return sales_transactions(*parts, sources.products("cost_price"), sources.channel_terms(days))
 
 
 def as_applied(release: Release, sources: Sources) -> Sources:
@@ -75,8 +75,8 @@ def restage_sales(load: Load, sources: Sources, days: Days, corrected: DataFrame
         unchanged = without_keys(load.read(STG_SALES, Days.of(sound)), orders, "order_id")
         # These lines have passed the key check before. The others are checked against them and all other days.
         load.replace_days(replace(STG_SALES, check_key=False), unchanged, days, Arrange.AS_READ)
-        lines = sources.lines_of(orders, *_LINE_COLUMNS, days=days)
-        load.append(STG_SALES, sales_transactions(lines, sources.products("cost_price"), sources.channel_terms(days)))
+        parts = sources.line_parts_of(orders, *_LINE_COLUMNS, days=days)
+        load.append(STG_SALES, sales_transactions(*parts, sources.products("cost_price"), sources.channel_terms(days)))
     origin["days"] = [day for day in origin["days"] if parse_date(day) not in renewed]
 
 

@@ -8,6 +8,7 @@ rows there are, and so how many tasks the shuffle needs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -22,10 +23,16 @@ MAX_HOT_KEYS = 1000
 _SIGHTINGS = 20
 
 
-def join_distinct(many: DataFrame, one: DataFrame, key: str) -> DataFrame:
-    """The inner join of two tables' distinct rows, where `one` has a single distinct row per key."""
+def join_distinct(
+    many: DataFrame, one: DataFrame, key: str, extend: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The inner join of two tables' distinct rows, where `one` has a single distinct row per key.
+
+    `extend` adds columns to `many` ahead of the join, but is not run for the look at its keys.
+    """
     many, one = many.where(F.isnotnull(key)), one.where(F.isnotnull(key))
     count, hot = measure_keys(key, many, one)
+    many = extend(many) if extend else many
     if len(hot) > MAX_HOT_KEYS:
         return many.distinct().join(one.distinct(), key)
     in_place = partial(_distinct_in_place, key=key, count=count)
@@ -48,11 +55,12 @@ def distinct_by(key: str, *tables: DataFrame) -> list[DataFrame]:
 def measure_keys(key: str, *tables: DataFrame) -> tuple[int, list]:
     """About how many rows the tables have, and the keys with more than about `HOT_KEY_ROWS` of them.
 
-    A list beyond `MAX_HOT_KEYS` is incomplete. The estimates only choose between plans that give the same rows.
+    A list beyond `MAX_HOT_KEYS` has only the hottest. The estimates only choose between plans that give the same rows.
     """
     keys, share = reduce(DataFrame.union, (table.select(key) for table in tables)), _SIGHTINGS / HOT_KEY_ROWS
     seen = keys.sample(share, seed=1).rollup(key).agg(F.grouping(key).alias("_total"), F.count("*").alias("_seen"))
-    found = seen.where(F.col("_seen") >= _SIGHTINGS).orderBy(F.desc("_total"), key).take(MAX_HOT_KEYS + 2)
+    hottest_first = seen.where(F.col("_seen") >= _SIGHTINGS).orderBy(F.desc("_total"), F.desc("_seen"), key)
+    found = hottest_first.take(MAX_HOT_KEYS + 2)
     return round(found[0]["_seen"] / share) if found else 0, [row[key] for row in found[1:]]
 
 

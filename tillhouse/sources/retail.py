@@ -96,19 +96,23 @@ class Sources:
 
     def lines(self, *columns: str, days: Days = ALL_DAYS) -> DataFrame:
         """One row per line sold on `days`: its ids, `order_date`, and `columns` of the line or its order."""
+        return join_distinct(*self.line_parts(*columns, days=days), "order_id")
+
+    def line_parts(self, *columns: str, days: Days = ALL_DAYS) -> tuple[DataFrame, DataFrame]:
+        """The items and the orders that `lines` joins, repeats included."""
         of_order = [name for name in columns if name in ORDER_COLUMNS]
         orders = self._as_corrected(self.table("retail_orders", "order_id", "order_date", *of_order))
         items = self._delivered_items(days, *(name for name in columns if name not in of_order))
-        return join_distinct(items, orders.where(days.condition("order_date")), "order_id")
+        return items, orders.where(days.condition("order_date"))
 
-    def lines_of(self, wanted: DataFrame, *columns: str, days: Days = ALL_DAYS) -> DataFrame:
-        """The `lines` of the orders whose `order_id` is in `wanted`. Few rows of other orders are shuffled."""
+    def line_parts_of(self, wanted: DataFrame, *columns: str, days: Days = ALL_DAYS) -> tuple[DataFrame, DataFrame]:
+        """The `line_parts` of the orders whose `order_id` is in `wanted`, and few items of other orders."""
         of_order = [name for name in columns if name in ORDER_COLUMNS]
         headers = self.table("retail_orders", "order_id", "order_date", *of_order)
         items = self.table("order_items", "item_id", "order_id", *(name for name in columns if name not in of_order))
         headers, items = (prefilter(rows, wanted, "order_id") for rows in (headers, items))
         orders = self._as_corrected(headers).where(days.condition("order_date"))
-        return join_distinct(items, orders.join(wanted, "order_id", "left_semi"), "order_id")
+        return items, orders.join(wanted, "order_id", "left_semi")
 
     def orders_and_items(self, order_columns: Sequence[str], item_columns: Sequence[str]) -> list[DataFrame]:
         """`orders`, and the `items` that have an `order_id`, laid out to be joined or grouped by it."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.days import Days, days_in
 from tillhouse.jobs.merging import insert_new
-from tillhouse.operators.copies import distinct_by, join_distinct
+from tillhouse.operators.copies import distinct_by
 from tillhouse.operators.joins import prefilter
 from tillhouse.sources import Sources
 from tillhouse.sources.schemas import BIGINT, BOOLEAN, DATE, TEXT, TIME, columns
@@ -68,8 +68,9 @@ def stage_new_lines(load: Load, items: DataFrame, sources: Sources) -> None:
     """
     orders = sources.table("retail_orders", "order_id", "order_date", *STAGED_ORDER_COLUMNS)
     orders = prefilter(orders.where(F.isnotnull("order_date")), items, "order_id")
-    lines = join_distinct(items.select("item_id", "order_id", "product_id", *PRICING_COLUMNS), orders, "order_id")
-    insert_new(load, STG_SALES, sales_transactions(lines, sources.products("cost_price"), sources.channel_terms()))
+    items = items.select("item_id", "order_id", "product_id", *PRICING_COLUMNS)
+    lines = sales_transactions(items, orders, sources.products("cost_price"), sources.channel_terms())
+    insert_new(load, STG_SALES, lines)
 
 
 def stream_order_line_match(spark: SparkSession, source: str, options: StreamOptions = StreamOptions()) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import UNKNOWN_PRODUCT_ID
 from tillhouse.functions.money import goods_cost, net_amount, or_zero
-from tillhouse.operators.joins import broadcast_if_small, fits_broadcast, lookup
+from tillhouse.operators.copies import join_distinct
+from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.operators.keyed import lookup_large
 from tillhouse.transforms.channels import with_channel
 
 PRICING_COLUMNS = ("quantity", "unit_price", "discount")
@@ -16,9 +20,17 @@ STAGED_ORDER_COLUMNS = ("customer_id", "store_id", "employee_id", "channel", "pa
 
 def with_profit(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add each line's product columns and its `net`, `cost` and `profit`. Unlisted products cost nothing."""
-    return lookup(lines, products, "product_id").withColumns(
-        {"net": net_amount(), "cost": goods_cost(), "profit": net_amount() - goods_cost()}
-    )
+    return lookup(lines, products, "product_id").withColumns(_line_amounts())
+
+
+def lines_with_products(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per line, with the columns of its order and of its product. `items` and `orders` may hold repeats.
+
+    A catalog that is too large to broadcast meets the items before their orders make them twice as wide.
+    """
+    if fits_broadcast(products):
+        return lookup(join_distinct(items, orders, "order_id"), F.broadcast(products), "product_id")
+    return join_distinct(items, orders, "order_id", extend=partial(lookup_large, table=products, key="product_id"))
 
 
 def profit_parts(lines: DataFrame, products: DataFrame, *by: Column | str) -> DataFrame:
@@ -54,9 +66,10 @@ def summed_with_profit(lines: DataFrame, products: DataFrame, *by: Column | str)
     return lookup(sold, products, "product_id").withColumns(amounts)
 
 
-def sales_transactions(lines: DataFrame, products: DataFrame, terms: DataFrame) -> DataFrame:
+def sales_transactions(items: DataFrame, orders: DataFrame, products: DataFrame, terms: DataFrame) -> DataFrame:
     """The rows of sales staging. `subtotal` is net of the discount, unlike the source's column of that name."""
-    return with_channel(with_profit(lines, broadcast_if_small(products)), terms).select(
+    lines = lines_with_products(items, orders, products).withColumns(_line_amounts())
+    return with_channel(lines, terms).select(
         F.col("order_date").alias("run_date"),
         "order_date",
         "order_id",
@@ -75,3 +88,7 @@ def sales_transactions(lines: DataFrame, products: DataFrame, terms: DataFrame)
         "payment_method",
         "status",
     )
+
+
+def _line_amounts() -> dict[str, Column]:
+    return {"net": net_amount(), "cost": goods_cost(), "profit": net_amount() - goods_cost()}
