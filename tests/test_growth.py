@@ -326,3 +326,13 @@ def test_a_large_lookup_is_exact_and_leaves_hot_keys_spread(spark, monkeypatch,
     found = keyed.lookup_large(rows, table, "key")
     assert rows_of(found) == rows_of(joins.lookup(rows, table, "key"))
     assert max(count for _, count in found.groupBy(F.spark_partition_id()).count().collect()) < 3000
+
+
+def test_channel_profit_meets_the_catalog_and_drops_repeated_orders_in_bounded_tasks(plans_of, monkeypatch, configure):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 4000)
+    monkeypatch.setattr(copies, "HOT_KEY_ROWS", 1000)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = plans_of(reports.channel_monthly_profit)
+    assert_always_sized_by_rows(plans, "product_id")
+    assert_always_sized_by_rows(plans, "order_id")

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tillhouse.days import DateLike, Days, parse_date
 from tillhouse.functions.calendar import CALENDAR_END, CALENDAR_START, each_day, month_start
 from tillhouse.functions.money import MONEY, goods_cost, or_zero, ratio, total
-from tillhouse.operators.joins import lookup
 from tillhouse.sources import Location, Sources
 from tillhouse.tables import CHANNEL_ATTRIBUTES
 from tillhouse.transforms.channels import TERMS, channel_days, channel_performance, with_channel, with_daily_costs
+from tillhouse.transforms.sales import lines_with_products
 
 USUAL_WEEKS = 9
 ANOMALY_SPREADS = 5
@@ -42,10 +42,9 @@ def channel_monthly_profit(spark: SparkSession, source: Location) -> DataFrame:
     """
     sources = Sources(spark, source)
     terms = sources.channel_terms()
-    lines = with_channel(sources.lines("channel", "product_id", "quantity"), terms)
-    units = lines.groupBy(month_start("order_date").alias("order_date"), "channel_id", "product_id")
-    goods = lookup(units.agg(F.sum("quantity").alias("units")), sources.products("cost_price"), "product_id")
-    goods = goods.select("order_date", "channel_id", goods_cost("units").alias("goods_cost"))
+    items, orders = sources.line_parts("channel", "product_id", "quantity")
+    lines = with_channel(lines_with_products(items, orders, sources.products("cost_price")), terms)
+    goods = lines.select("order_date", "channel_id", goods_cost().alias("goods_cost"))
     costs = F.col("goods_cost") + F.col("commission_cost") + F.col("cac_cost") + F.col("fixed_cost")
     return (
         charged_days(sources)

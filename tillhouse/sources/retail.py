@@ -83,7 +83,9 @@ class Sources:
 
     def dated_orders(self, *columns: str, days: Days = ALL_DAYS) -> DataFrame:
         """One row per order of `days`: `order_id`, `order_date` and `columns`."""
-        return self.orders("order_date", *columns).where(days.condition("order_date"))
+        delivered = self._as_corrected(self.table("retail_orders", "order_id", "order_date", *columns))
+        (orders,) = distinct_by("order_id", delivered.where(days.condition("order_date")))
+        return orders
 
     def last_order_date(self) -> Column:
         """The newest order's date, as a scalar subquery."""
