@@ -336,3 +336,11 @@ def test_channel_profit_meets_the_catalog_and_drops_repeated_orders_in_bounded_t
     plans = plans_of(reports.channel_monthly_profit)
     assert_always_sized_by_rows(plans, "product_id")
     assert_always_sized_by_rows(plans, "order_id")
+
+
+def test_visits_and_rate_targets_are_joined_in_bounded_tasks_even_beside_a_hot_order(skewed_plans_of):
+    plans = skewed_plans_of(reports.rate_target_attainment)
+    assert_always_sized_by_rows(plans, "count_id")
+    assert_always_sized_by_rows(plans, "target_id")
+    assert_sized_by_rows(plans, "target_level")
+    assert re.search(r"Exchange hashpartitioning\(order_id#.*REPARTITION_BY_NUM.*\n.*\n.*item_id", plans)

@@ -5,6 +5,8 @@ Spark neither combines nor splits the rows of a shuffle whose task count was ask
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,22 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.sizing import spread, tasks_for
 
 
+def per_key(step: Callable[..., DataFrame], key: str, rows: DataFrame, *others: DataFrame) -> DataFrame:
+    """`step(rows, *others)`, for a step that joins or groups by `key` and so treats each key's rows on their own.
+
+    Hot keys go through it separately and as they lie, so that their rows are combined before they are shuffled.
+    """
+    tables = (rows, *others)
+    count, hot = measure_keys(key, *tables)
+    if not hot:
+        return step(*(spread(table, count, key) for table in tables))
+    if not tasks_for(rows.sparkSession, count):
+        return step(*tables)
+    apart = _hot_or_null(key, hot)
+    ordinary = step(*(spread(table.where(~apart), count, key) for table in tables))
+    return ordinary.unionByName(step(*(table.where(apart) for table in tables)))
+
+
 def lookup_large(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """`lookup` in a table that may be too large to broadcast. Only its rows of hot keys are."""
     count, hot = measure_keys(key, rows, table)

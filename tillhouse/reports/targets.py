@@ -13,11 +13,13 @@ from tillhouse.functions.calendar import (
     days_in_month,
     each_day,
     month_number,
-    month_start,
 )
 from tillhouse.functions.money import TOTAL, or_zero, ratio, to_cents, total
 from tillhouse.functions.text import fold
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.copies import distinct_by
+from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.keyed import per_key
+from tillhouse.operators.sizing import spread
 from tillhouse.reports.channels import charged_days
 from tillhouse.sources import Location, Sources
 
@@ -60,9 +62,13 @@ def rate_target_attainment(spark: SparkSession, source: Location) -> DataFrame:
     `fulfilment_rate`, the share of orders that were fulfilled, has no target.
     """
     sources = Sources(spark, source)
-    measured = _targets(sources).join(sources.table("rate_targets"), "target_id", "left")
-    for actuals in (_outcomes(sources), _visits(sources), _channel_returns(sources)):
-        measured = lookup(measured, actuals, _OWNER_MONTH)
+    # Owners' months are not counted, which would take as long as summing them. They grow at most with these tables.
+    count = sum(sources.table(name).count() for name in ("monthly_targets", "retail_orders", "visit_counts"))
+    targets, wanted = (spread(rows, count, "target_id") for rows in (_targets(sources), sources.table("rate_targets")))
+    measured = spread(targets.join(wanted, "target_id", "left"), count, *_OWNER_MONTH)
+    for actuals in (_outcomes(sources), _visits(sources)):
+        measured = measured.join(spread(actuals, count, *_OWNER_MONTH), _OWNER_MONTH, "left")
+    measured = lookup(measured, F.broadcast(_channel_returns(sources)), _OWNER_MONTH)
     rates = {
         "conversion_rate": ratio(or_zero("orders"), "visits"),
         "upsell_rate": ratio("upsold", "orders"),
@@ -131,7 +137,8 @@ def _under_each_owner(rows: DataFrame) -> DataFrame:
 
 
 def _per_owner_month(dated_orders: DataFrame, sources: Sources, **measures: Column) -> DataFrame:
-    with_team = lookup(dated_orders, sources.table("employees", "employee_id", "team_id"), "employee_id")
+    teams = sources.table("employees", "employee_id", "team_id")
+    with_team = lookup(dated_orders, broadcast_if_small(teams), "employee_id")
     return (
         _under_each_owner(with_team)
         .groupBy(*_OWNER, F.year("order_date").alias("year"), F.month("order_date").alias("month"))
@@ -141,13 +148,10 @@ def _per_owner_month(dated_orders: DataFrame, sources: Sources, **measures: Colu
 
 def _outcomes(sources: Sources) -> DataFrame:
     """How each owner's orders of each month ended, how many had several lines, and how they were rated."""
-    orders, items = sources.orders_and_items(["order_date", *_PLACES, "final_amount", "status"], [])
+    items, orders = sources.line_parts(*_PLACES, "final_amount", "status")
     ratings = sources.table("order_ratings", "rating_id", "order_id", "score").where(F.col("score").between(1, 5))
-    rated = ratings.distinct().groupBy("order_id").agg(F.count("*").alias("ratings"), F.sum("score").alias("points"))
     return _per_owner_month(
-        orders.where(F.isnotnull("order_date"))
-        .join(items.groupBy("order_id").agg(F.count("*").alias("lines")), "order_id", "left")
-        .join(rated, "order_id", "left"),
+        per_key(_order_outcomes, "order_id", orders, *(rows.dropna(subset="order_id") for rows in (items, ratings))),
         sources,
         orders=F.count("*"),
         fulfilled=F.count_if(fold("status") == "fulfilled"),
@@ -158,13 +162,19 @@ def _outcomes(sources: Sources) -> DataFrame:
     )
 
 
+def _order_outcomes(orders: DataFrame, items: DataFrame, ratings: DataFrame) -> DataFrame:
+    lines = items.distinct().groupBy("order_id").agg(F.count("*").alias("lines"))
+    rated = ratings.distinct().groupBy("order_id").agg(F.count("*").alias("ratings"), F.sum("score").alias("points"))
+    return orders.distinct().join(lines, "order_id", "left").join(rated, "order_id", "left")
+
+
 def _visits(sources: Sources) -> DataFrame:
-    tallies = sources.table("visit_counts").where(F.isnotnull("visit_date")).distinct()
-    by_place = tallies.groupBy(month_start("visit_date").alias("order_date"), *_PLACES)
-    return _per_owner_month(by_place.agg(F.sum("visits").alias("visits")), sources, visits=F.sum("visits"))
+    (tallies,) = distinct_by("count_id", sources.table("visit_counts").where(F.isnotnull("visit_date")))
+    return _per_owner_month(tallies.withColumnRenamed("visit_date", "order_date"), sources, visits=F.sum("visits"))
 
 
 def _channel_returns(sources: Sources) -> DataFrame:
+    """One row per listed channel and month, which is few enough to broadcast."""
     cost = total("commission_cost") + total("cac_cost") + total("fixed_cost_alloc")
     return (
         _under_each_owner(charged_days(sources).withColumnRenamed("channel_id", "channel"))
