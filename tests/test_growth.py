@@ -344,3 +344,22 @@ def test_visits_and_rate_targets_are_joined_in_bounded_tasks_even_beside_a_hot_o
     assert_always_sized_by_rows(plans, "target_id")
     assert_sized_by_rows(plans, "target_level")
     assert re.search(r"Exchange hashpartitioning\(order_id#.*REPARTITION_BY_NUM.*\n.*\n.*item_id", plans)
+
+
+@pytest.fixture
+def checks(monkeypatch) -> list[str]:
+    """The plan of each check on keys."""
+    plans, require_none = [], constraints.require_none
+
+    def note_and_check(offenders, problem):
+        plans.append(plan_of(offenders))
+        require_none(offenders, problem)
+
+    monkeypatch.setattr(constraints, "require_none", note_and_check)
+    return plans
+
+
+def test_the_whole_history_is_costed_and_its_key_checked_in_bounded_tasks(skewed_plans_of, checks):
+    assert_sized_by_rows(skewed_plans_of(backfill_stage_sales), "product_id")
+    (plan,) = checks
+    assert_always_sized_by_rows(plan, "order_id")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
 from tillhouse.operators.joins import prefilter
+from tillhouse.operators.sizing import spread
 
 _EXAMPLES = 5
 
@@ -33,7 +34,7 @@ def require_none(offenders: DataFrame, problem: str) -> None:
 
 def require_unique(rows: DataFrame, key: Sequence[str], problem: str) -> None:
     """Fail unless `key` could be a primary key: never repeated and never null."""
-    keys = rows.groupBy(*key).agg(F.count("*").alias("copies"))
+    keys = spread(rows.select(*key), rows.count(), *key).groupBy(*key).agg(F.count("*").alias("copies"))
     require_none(keys.where(reduce(or_, map(F.isnull, key), F.col("copies") > 1)), problem)
 
 
