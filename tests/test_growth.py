@@ -26,7 +26,7 @@ from tillhouse.plans.warehouse import compact_fact_months
 from tillhouse.sources import Sources
 from tillhouse.storage import Arrange, Store
 from tillhouse.storage.layout import write_parquet
-from tillhouse.streaming.lines import stream_order_line_match, stream_stage_sales
+from tillhouse.streaming.lines import stage_new_lines, stream_order_line_match, stream_stage_sales
 from tillhouse.tables import AUDIT_COLUMNS, DIM_PRODUCT, FACT_SALES, STG_SALES
 
 
@@ -363,3 +363,14 @@ def test_the_whole_history_is_costed_and_its_key_checked_in_bounded_tasks(skewed
     assert_sized_by_rows(skewed_plans_of(backfill_stage_sales), "product_id")
     (plan,) = checks
     assert_always_sized_by_rows(plan, "order_id")
+
+
+def test_a_later_batch_meets_the_staged_lines_in_bounded_tasks(spark, store, many_sales, writes, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1200)
+    sources = Sources(spark, many_sales)
+    items = sources.table("order_items")
+    store.run(stage_new_lines, items.where("item_id < 'L2'"), sources)
+    store.run(stage_new_lines, items.where("item_id > 'L15'"), sources)
+    _, _, plan, _ = writes[-1]
+    assert_sized_by_rows(plan, r"order_id#\d+, order_item_id")
+    assert rows_of(store.read(STG_SALES), *STG_SALES.key) == rows_of(sources.items("order_id"), "order_id", "item_id")

@@ -11,6 +11,7 @@ from tillhouse.days import Days, days_in
 from tillhouse.functions.money import total
 from tillhouse.operators.changes import latest
 from tillhouse.operators.joins import prefilter
+from tillhouse.operators.sizing import spread
 from tillhouse.storage import Load, Table, materialized
 
 
@@ -74,7 +75,10 @@ def insert_new(load: Load, table: Table, rows: DataFrame) -> DataFrame:
     with materialized(rows) as delivered:
         days = Days.of(days_in(delivered, table.day)) if table.day else None
         rivals = prefilter(load.read(table, days), delivered, table.key[0])
-        return load.append(table, delivered.join(rivals, list(table.key), "left_anti"))
+        sides = (delivered, rivals.select(*table.key))
+        count = sum(side.count() for side in sides)
+        arrived, stored = (spread(side, count, *table.key) for side in sides)
+        return load.append(table, arrived.join(stored, list(table.key), "left_anti"))
 
 
 def add_to_totals(load: Load, table: Table, added: DataFrame, days: Days) -> None:
