@@ -374,3 +374,21 @@ def test_a_later_batch_meets_the_staged_lines_in_bounded_tasks(spark, store, man
     _, _, plan, _ = writes[-1]
     assert_sized_by_rows(plan, r"order_id#\d+, order_item_id")
     assert rows_of(store.read(STG_SALES), *STG_SALES.key) == rows_of(sources.items("order_id"), "order_id", "item_id")
+
+
+def test_a_step_with_many_lines_to_an_order_still_screens_the_finished_days(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 16_000)
+    lines = spark.range(10_000).selectExpr("id - id % 10 AS id")
+    kept = {number for (number,) in joins.prefilter(spark.range(10_000), lines, "id").collect()}
+    assert kept >= set(range(0, 10_000, 10))
+    assert len(kept) < 1300
+
+
+def test_a_large_step_shuffles_only_those_of_its_own_keys_that_may_be_stored(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 16_000)
+    compared = []
+    monkeypatch.setattr(constraints, "prefilter", lambda *args: compared.append(joins.prefilter(*args)) or compared[-1])
+    step, finished = spark.range(0, 10_000, 10), spark.range(10_000).where("id % 10 != 0 OR id = 500")
+    with pytest.raises(constraints.IntegrityError, match="500"):
+        constraints.require_disjoint(step, finished, ["id"], "a key is stored already")
+    assert rows_of(compared[-1]) == [(500,)]

@@ -39,9 +39,10 @@ def require_unique(rows: DataFrame, key: Sequence[str], problem: str) -> None:
 
 
 def require_disjoint(new: DataFrame, stored: DataFrame, key: Sequence[str], problem: str) -> None:
-    """Fail if a new key is stored already."""
+    """Fail if a new key is stored already. Each side is screened by the other, so only suspects are shuffled."""
     new = new.select(*key)
-    require_none(prefilter(stored.select(*key), new, key[0]).join(new, list(key), "left_semi"), problem)
+    suspects = prefilter(stored.select(*key), new, key[0])
+    require_none(suspects.join(prefilter(new, suspects, key[0]), list(key), "left_semi"), problem)
 
 
 def require_equal_counts(expected: Counter[date], found: Counter[date], problem: str) -> None:

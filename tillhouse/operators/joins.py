@@ -46,7 +46,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     in_range = rows.where(F.col(key).between(F.lit(low), F.lit(high)))
     if size <= BROADCAST_BYTES:
         return in_range.join(F.broadcast(keys), key, "left_semi")
-    words = _screen_words(count)
+    # Repeats take no room in a Bloom filter, so too many rows may still have few enough keys.
+    words = _screen_words(count) or _screen_words(keys.agg(F.approx_count_distinct(key)).first()[0])
     return _screen(in_range, keys, key, words, "left_semi") if words else in_range
 
 
