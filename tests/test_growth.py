@@ -392,3 +392,13 @@ def test_a_large_step_shuffles_only_those_of_its_own_keys_that_may_be_stored(spa
     with pytest.raises(constraints.IntegrityError, match="500"):
         constraints.require_disjoint(step, finished, ["id"], "a key is stored already")
     assert rows_of(compared[-1]) == [(500,)]
+
+
+def assert_grouped_by_product_in_bounded_tasks(plans: str) -> None:
+    """The best seller's lines stay out of the shuffle that brings each other product's together."""
+    assert_sized_by_rows(plans, "product_id")
+    assert re.search(r"NOT \(.*product_id#.* = P0\)", plans)
+
+
+def test_best_sellers_are_grouped_by_product_in_bounded_tasks(skewed_plans_of):
+    assert_grouped_by_product_in_bounded_tasks(skewed_plans_of(reports.approx_best_sellers))

@@ -15,13 +15,16 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.sizing import spread, tasks_for
 
 
-def per_key(step: Callable[..., DataFrame], key: str, rows: DataFrame, *others: DataFrame) -> DataFrame:
+def per_key(
+    step: Callable[..., DataFrame], key: str, rows: DataFrame, *others: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """`step(rows, *others)`, for a step that joins or groups by `key` and so treats each key's rows on their own.
 
     Hot keys go through it separately and as they lie, so that their rows are combined before they are shuffled.
+    `like` is measured in place of `rows`: a table that has about the same keys and is cheaper to read.
     """
     tables = (rows, *others)
-    count, hot = measure_keys(key, *tables)
+    count, hot = measure_keys(key, rows if like is None else like, *others)
     if not hot:
         return step(*(spread(table, count, key) for table in tables))
     if not tasks_for(rows.sparkSession, count):

@@ -9,6 +9,7 @@ from tillhouse.days import ALL_DAYS, Days
 from tillhouse.functions.calendar import each_period, month_start
 from tillhouse.functions.money import net_amount, or_zero, total
 from tillhouse.operators.joins import lookup, prefilter
+from tillhouse.operators.keyed import per_key
 from tillhouse.operators.ordered import totals_before
 from tillhouse.sources import Location, Sources
 from tillhouse.sources.schemas import BIGINT, BYTES, DATE, columns
@@ -81,24 +82,23 @@ def approx_order_value_quantiles(spark: SparkSession, source: Location) -> DataF
 def approx_best_sellers(spark: SparkSession, source: Location, places: int = 20) -> DataFrame:
     """Each channel's most often sold products.
 
-    The counting error is zero. Counts per channel and product combine before the shuffle just as a sketch
-    would, and cost little next to removing repeated lines, which a sketch would need as well.
+    The counting error is zero. The counts of best sellers combine before the shuffle just as a sketch
+    would, and the others cost little next to removing repeated lines, which a sketch would need as well.
     """
     sources = Sources(spark, source)
     lines = sources.lines("channel", "product_id").where(F.isnotnull("product_id"))
-    # The channel's total is counted as one more row, without a product, that sorts ahead of the others.
-    counts = (
-        with_channel(lines, sources.channel_terms())
-        .groupingSets([["channel_id", "product_id"], ["channel_id"]], "channel_id", "product_id")
-        .agg(F.count("*").alias("lines"))
+    counts = per_key(
+        lambda sold: sold.groupBy("channel_id", "product_id").agg(F.count("*").alias("lines")),
+        "product_id",
+        with_channel(lines, sources.channel_terms()),
+        like=sources.table("order_items", "product_id"),
     )
-    channel = Window.partitionBy("channel_id")
+    best_first = Window.partitionBy("channel_id").orderBy(F.desc("lines"), "product_id")
     return (
-        counts.withColumn("row", F.row_number().over(channel.orderBy(F.desc("lines"), F.asc_nulls_first("product_id"))))
-        .where(F.col("row") <= places + 1)
-        .withColumn("total_lines", F.max("lines").over(channel))
-        .where(F.isnotnull("product_id"))
-        .select("channel_id", (F.col("row") - 1).alias("place"), "product_id", "lines", "total_lines")
+        counts.withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= places)
+        .join(counts.groupBy("channel_id").agg(F.sum("lines").alias("total_lines")), "channel_id")
+        .select("channel_id", "place", "product_id", "lines", "total_lines")
     )
 
 
