@@ -402,3 +402,7 @@ def assert_grouped_by_product_in_bounded_tasks(plans: str) -> None:
 
 def test_best_sellers_are_grouped_by_product_in_bounded_tasks(skewed_plans_of):
     assert_grouped_by_product_in_bounded_tasks(skewed_plans_of(reports.approx_best_sellers))
+
+
+def test_stock_cover_is_grouped_by_product_in_bounded_tasks(skewed_plans_of):
+    assert_grouped_by_product_in_bounded_tasks(skewed_plans_of(reports.product_stock_cover))

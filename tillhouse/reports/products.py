@@ -13,6 +13,7 @@ from tillhouse.functions.keys import or_unknown
 from tillhouse.functions.money import MONEY, TOTAL, net_amount, or_zero, ratio, total
 from tillhouse.operators.changes import CHANGE_ORDER, is_delete, latest
 from tillhouse.operators.joins import as_of_join, broadcast_if_small, lookup
+from tillhouse.operators.keyed import per_key
 from tillhouse.operators.ordered import totals_before
 from tillhouse.sources import Location, Sources
 from tillhouse.storage import materialize
@@ -98,25 +99,22 @@ def product_stock_cover(spark: SparkSession, source: Location, as_of: DateLike =
     sources = Sources(spark, source)
     as_of = parse_date(as_of)
     is_recent = F.col("order_date") > as_of - timedelta(COVER_DAYS)
-    sold = (
-        sources.lines("product_id", "quantity")
-        .where(F.col("order_date") <= as_of)
-        .groupBy("product_id")
-        .agg(
+
+    def with_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
+        sold = lines.groupBy("product_id").agg(
             F.sum(F.when(is_recent, F.col("quantity"))).alias("units"),
             F.max(F.when(F.col("quantity") > 0, F.col("order_date"))).alias("last_sold"),
         )
-    )
+        return products.join(sold, "product_id", "left")
+
+    so_far = sources.lines("product_id", "quantity").where(F.col("order_date") <= as_of)
+    catalog, items = sources.products("supplier", "stock"), sources.table("order_items", "product_id")
     on_hand = F.when(F.col("stock") < 0, 0).otherwise(F.col("stock")).cast("bigint")
-    return (
-        sources.products("supplier", "stock")
-        .join(sold, "product_id", "left")
-        .select(
-            "product_id",
-            "supplier",
-            "stock",
-            or_zero("units").alias("units_28d"),
-            ratio(on_hand * COVER_DAYS, "units").alias("days_of_cover"),
-            "last_sold",
-        )
+    return per_key(with_sales, "product_id", so_far, catalog, like=items).select(
+        "product_id",
+        "supplier",
+        "stock",
+        or_zero("units").alias("units_28d"),
+        ratio(on_hand * COVER_DAYS, "units").alias("days_of_cover"),
+        "last_sold",
     )
