@@ -406,3 +406,7 @@ def test_best_sellers_are_grouped_by_product_in_bounded_tasks(skewed_plans_of):
 
 def test_stock_cover_is_grouped_by_product_in_bounded_tasks(skewed_plans_of):
     assert_grouped_by_product_in_bounded_tasks(skewed_plans_of(reports.product_stock_cover))
+
+
+def test_distinct_keys_are_grouped_by_product_in_bounded_tasks(skewed_plans_of):
+    assert_grouped_by_product_in_bounded_tasks(skewed_plans_of(audits.daily_distinct_keys))

@@ -11,6 +11,7 @@ from tillhouse.concurrency import side_by_side
 from tillhouse.functions.keys import UNKNOWN_PRODUCT_ID
 from tillhouse.operators.changes import is_delete
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.keyed import per_key
 from tillhouse.sources import Location, Sources
 from tillhouse.sources.schemas import INT, ITEM_COLUMNS, TEXT, TIME, columns
 from tillhouse.storage import Load, Store, Table, materialized, scratch_folder
@@ -49,10 +50,14 @@ def daily_distinct_keys(spark: SparkSession, source: Location) -> DataFrame:
         F.sum("orders").alias("order_count"),
         F.sum("lines").alias("item_count"),
     )
+    days_sold = per_key(
+        lambda sold: sold.groupBy("product_id").agg(F.sort_array(F.collect_set("order_date")).alias("days")),
+        "product_id",
+        lines,
+        like=sources.table("order_items", "product_id").fillna(UNKNOWN_PRODUCT_ID),
+    )
     products = (
-        lines.groupBy("product_id")
-        .agg(F.sort_array(F.collect_set("order_date")).alias("days"))
-        .select(F.posexplode("days").alias("nth_day", "order_date"))
+        days_sold.select(F.posexplode("days").alias("nth_day", "order_date"))
         .groupBy("order_date")
         .agg(F.count("*").alias("product_count"), F.count_if(F.col("nth_day") == 0).alias("new_products"))
     )
