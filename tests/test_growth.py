@@ -410,3 +410,7 @@ def test_stock_cover_is_grouped_by_product_in_bounded_tasks(skewed_plans_of):
 
 def test_distinct_keys_are_grouped_by_product_in_bounded_tasks(skewed_plans_of):
     assert_grouped_by_product_in_bounded_tasks(skewed_plans_of(audits.daily_distinct_keys))
+
+
+def test_one_hot_order_leaves_the_totals_of_the_others_in_bounded_tasks(skewed_plans_of):
+    assert_sized_by_rows(skewed_plans_of(audits.order_total_gaps), "order_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import net_amount, or_zero, total
 from tillhouse.jobs.backfill import build_star
+from tillhouse.operators.keyed import per_key
 from tillhouse.operators.sizing import spread
 from tillhouse.sources import Location, Sources
 from tillhouse.storage import Store, scratch_folder
@@ -20,14 +21,11 @@ def order_total_gaps(spark: SparkSession, source: Location) -> DataFrame:
 
     Channel revenue adds up billed amounts while the fact adds up lines; these orders are why they disagree.
     """
-    orders, items = Sources(spark, source).orders_and_items(["order_date", "final_amount"], PRICING_COLUMNS)
-    lines = items.groupBy("order_id").agg(
-        F.count("*").alias("line_count"),
-        F.count_if(F.isnull("quantity") | F.isnull("unit_price")).alias("unpriced_lines"),
-        total(net_amount()).alias("line_amount"),
-    )
+    sources = Sources(spark, source)
+    orders = sources.table("retail_orders", "order_id", "order_date", "final_amount")
+    items = sources.table("order_items", "item_id", "order_id", *PRICING_COLUMNS).where(F.isnotnull("order_id"))
     return (
-        orders.join(lines, "order_id", "left")
+        per_key(_with_line_totals, "order_id", orders, items)
         .withColumns({name: or_zero(name) for name in ("line_count", "unpriced_lines", "line_amount")})
         .withColumn("gap", F.col("final_amount") - F.col("line_amount"))
         .where(~F.col("gap").eqNullSafe(0))
@@ -87,3 +85,12 @@ def reconcile_source_to_fact(spark: SparkSession, source: Location, store: Store
             F.count_if(F.isnull("in_source")).alias("surplus_lines"),
         )
     )
+
+
+def _with_line_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+    lines = items.distinct().groupBy("order_id").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(F.isnull("quantity") | F.isnull("unit_price")).alias("unpriced_lines"),
+        total(net_amount()).alias("line_amount"),
+    )
+    return orders.distinct().join(lines, "order_id", "left")
