@@ -414,3 +414,9 @@ def test_distinct_keys_are_grouped_by_product_in_bounded_tasks(skewed_plans_of):
 
 def test_one_hot_order_leaves_the_totals_of_the_others_in_bounded_tasks(skewed_plans_of):
     assert_sized_by_rows(skewed_plans_of(audits.order_total_gaps), "order_id")
+
+
+def test_top_products_are_summed_and_costed_in_one_bounded_shuffle(skewed_plans_of):
+    plans = skewed_plans_of(reports.top_products_by_category)
+    assert_grouped_by_product_in_bounded_tasks(plans)
+    assert "Exchange hashpartitioning(coalesce(product_id" not in plans

@@ -34,15 +34,24 @@ def per_key(
     return ordinary.unionByName(step(*(table.where(apart) for table in tables)))
 
 
-def lookup_large(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """`lookup` in a table that may be too large to broadcast. Only its rows of hot keys are."""
-    count, hot = measure_keys(key, rows, table)
+def lookup_large(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """`lookup` in a table that may be too large to broadcast. Only its rows of hot keys are.
+
+    `combine` groups `rows` by the key and other columns first, in the same shuffle. `like` is as in `per_key`.
+    """
+    count, hot = measure_keys(key, rows if like is None else like, table)
     if not tasks_for(rows.sparkSession, count):
-        return lookup(rows, table, key)
+        return lookup(combine(rows), table, key)
     apart = _hot_or_null(key, hot)
     many, one = (spread(side.where(~apart), count, key) for side in (rows, table))
-    ordinary = many.join(one.hint("shuffle_hash"), key, "left")
-    return lookup(rows.where(apart), F.broadcast(table.where(apart)), key).unionByName(ordinary)
+    ordinary = combine(many).join(one.hint("shuffle_hash"), key, "left")
+    return lookup(combine(rows.where(apart)), F.broadcast(table.where(apart)), key).unionByName(ordinary)
 
 
 def _hot_or_null(key: str, hot: list) -> Column:

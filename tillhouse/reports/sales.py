@@ -43,7 +43,8 @@ def daily_channel_sales(spark: SparkSession, source: Location) -> DataFrame:
     """Lines, net amount, cost of goods and profit per day and channel."""
     sources = Sources(spark, source)
     lines = sources.lines("channel", "product_id", *PRICING_COLUMNS)
-    sold = profit_parts(lines, sources.products("cost_price"), "order_date", "channel")
+    products = sources.products("cost_price")
+    sold = profit_parts(lines, products, "order_date", "channel", like=sources.table("order_items", "product_id"))
     return (
         with_channel(sold, sources.channel_terms(), "channel_name")
         .groupBy("order_date", "channel_id", or_unknown("channel_name").alias("channel_name"))
@@ -88,7 +89,7 @@ def weekly_brand_sales(spark: SparkSession, source: Location) -> DataFrame:
     lines, products = sources.lines("product_id", *PRICING_COLUMNS), sources.products("cost_price", "brand")
     part_of_week = F.trunc("order_date", "week").alias("week_start"), is_weekend("order_date").alias("on_weekend")
     return (
-        profit_parts(lines, products, *part_of_week)
+        profit_parts(lines, products, *part_of_week, like=sources.table("order_items", "product_id"))
         .groupBy("week_start", F.weekofyear("week_start").alias("week_of_year"), or_unknown("brand").alias("brand"))
         .agg(
             or_zero(F.sum("units")).alias("units"),

@@ -22,10 +22,11 @@ def store_monthly_profit(spark: SparkSession, source: Location) -> DataFrame:
     """
     sources = Sources(spark, source)
     store_month = ["store_id", "month_start"]
+    items = sources.table("order_items", "product_id")
     lines = sources.lines("store_id", "product_id", *PRICING_COLUMNS)
     lines = lines.withColumn("month_start", month_start("order_date"))
     sales = materialize(
-        profit_parts(lines, sources.products("cost_price"), *store_month)
+        profit_parts(lines, sources.products("cost_price"), *store_month, like=items)
         .groupBy(*store_month)
         .agg(total("net").alias("amount"), total("profit").alias("gross_profit"))
     )

@@ -33,37 +33,43 @@ def lines_with_products(items: DataFrame, orders: DataFrame, products: DataFrame
     return join_distinct(items, orders, "order_id", extend=partial(lookup_large, table=products, key="product_id"))
 
 
-def profit_parts(lines: DataFrame, products: DataFrame, *by: Column | str) -> DataFrame:
+def profit_parts(lines: DataFrame, products: DataFrame, *by: Column | str, like: DataFrame | None = None) -> DataFrame:
     """Rows that add up like those of `summed_with_profit`, for a report that groups them further.
 
     A catalog that measures small is broadcast to the lines. Few lines share a product and a day, so summing them
     first pays only where they would have to be shuffled by product anyway.
     """
     if not fits_broadcast(products):
-        return summed_with_profit(lines, products, *by)
+        return summed_with_profit(lines, products, *by, like=like)
     priced = with_profit(lines.select("product_id", *PRICING_COLUMNS, *by), F.broadcast(products))
     return priced.withColumns({"lines": F.lit(1), "units": F.col("quantity")})
 
 
-def product_totals(lines: DataFrame, products: DataFrame, *by: Column | str) -> DataFrame:
+def product_totals(
+    lines: DataFrame, products: DataFrame, *by: Column | str, like: DataFrame | None = None
+) -> DataFrame:
     """The rows of `summed_with_profit` whose product is listed."""
-    return summed_with_profit(lines, products.withColumn("_listed", F.lit(True)), *by).where("_listed").drop("_listed")
+    listed = products.withColumn("_listed", F.lit(True))
+    return summed_with_profit(lines, listed, *by, like=like).where("_listed").drop("_listed")
 
 
-def summed_with_profit(lines: DataFrame, products: DataFrame, *by: Column | str) -> DataFrame:
+def summed_with_profit(
+    lines: DataFrame, products: DataFrame, *by: Column | str, like: DataFrame | None = None
+) -> DataFrame:
     """The sums of `with_profit` per product and `by`, and their `lines` and `units`, with the product's columns.
 
     The lines are summed before the catalog is joined, so a best seller enters the join once per group. A line
-    without a price has a cost but no profit.
+    without a price has a cost but no profit. `like`, the items as delivered, saves computing the lines to count them.
     """
-    sold = lines.groupBy("product_id", *by).agg(
+    sums = (
         F.count("*").alias("lines"),
         F.sum("quantity").alias("units"),
         F.sum(F.when(F.isnotnull("unit_price"), F.col("quantity"))).alias("priced_units"),
         F.sum(net_amount()).alias("net"),
     )
     amounts = {"cost": goods_cost("units"), "profit": F.col("net") - goods_cost("priced_units")}
-    return lookup(sold, products, "product_id").withColumns(amounts)
+    sold = lookup_large(lines, products, "product_id", lambda rows: rows.groupBy("product_id", *by).agg(*sums), like)
+    return sold.withColumns(amounts)
 
 
 def sales_transactions(items: DataFrame, orders: DataFrame, products: DataFrame, terms: DataFrame) -> DataFrame:
